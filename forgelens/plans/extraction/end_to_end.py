@@ -1,11 +1,12 @@
 """Extraction and analysis as one job, from the records on offer to the stars-versus-activity report."""
 
-from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from forgelens.operators.joins import join_skewed
-from forgelens.plans.extraction.landing import read_offered, snapshot_pages, source_folders
+from forgelens.plans.extraction.landing import source_folders
+from forgelens.plans.extraction.pages import PageSource, snapshot_pages
 from forgelens.plans.extraction.runs import latest_runs
 from forgelens.plans.layers import bronze, gold, silver
 from forgelens.plans.layers.analytics import published_table
@@ -13,17 +14,14 @@ from forgelens.schemas import COMMITS, REPOS, SNAPSHOT, SOURCES, TABLE_SCHEMAS
 from forgelens.sources.raw_zone import RawZone
 from forgelens.sources.scratch import materialize, scratch_path
 from forgelens.sources.stored_table import StoredTable
-from forgelens.sources.tables import read_runs
+from forgelens.sources.tables import read_records, read_runs
 
 # What makes two runs the same; a restarted run differs only in when it started.
 _RUN_IDENTITY = [*SNAPSHOT, "run_id", "repo_limit", "window_days", "deep_dive_repos"]
 
 
-def land_pending(zone: RawZone, warehouse: str, runs: DataFrame, pages_of: Callable[[DataFrame], DataFrame]) -> None:
-    """Land the runs that the warehouse has not recorded as landed, and then record them.
-
-    ``pages_of`` gives the pages of a frame of runs, from tables or from the API.
-    """
+def land_pending(zone: RawZone, warehouse: str, runs: DataFrame, pages_of: PageSource) -> None:
+    """Land the runs that the warehouse has not recorded as landed, and then record them."""
     landed = StoredTable(zone.spark, f"{warehouse}/landed_runs", SNAPSHOT, TABLE_SCHEMAS["extraction_runs"])
     pending = materialize(join_skewed(latest_runs(runs), landed.read(), _RUN_IDENTITY, "left_anti"), "runs")
     if not pending.isEmpty():
@@ -41,9 +39,7 @@ def report_popularity(zone: RawZone, warehouse: str, runs: DataFrame) -> DataFra
     return report.replace(gold.popularity_vs_activity(repositories, activity), clear=runs)
 
 
-def extract_and_report(
-    zone: RawZone, warehouse: str, runs: DataFrame, pages_of: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
+def extract_and_report(zone: RawZone, warehouse: str, runs: DataFrame, pages_of: PageSource) -> DataFrame:
     """Land the runs and report on them. After a stop, a second call goes straight to the analysis."""
     land_pending(zone, warehouse, runs, pages_of)
     return report_popularity(zone, warehouse, runs)
@@ -53,11 +49,8 @@ def query_extract_and_report(
     spark: SparkSession, data_dir: str, raw_root: str | None = None, warehouse: str | None = None
 ) -> DataFrame:
     """Land every snapshot, read it back, and set each selected repository's stars beside its commits."""
-
-    def pages_of(runs: DataFrame) -> DataFrame:
-        # Cleaning prefers the earlier arrival among equally recent records, and pages show it by order alone.
-        return snapshot_pages(runs, *read_offered(spark, data_dir), in_arrival_order=True)
-
+    # Cleaning prefers the earlier arrival among equally recent records, and pages show it by order alone.
+    pages_of = partial(snapshot_pages, offered=read_records(spark, data_dir), in_arrival_order=True)
     warehouse = warehouse or scratch_path(spark, "warehouse")
     zone = RawZone(spark, raw_root or f"{warehouse}/raw")
     return extract_and_report(zone, warehouse, read_runs(spark, data_dir), pages_of)

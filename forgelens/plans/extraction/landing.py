@@ -1,9 +1,12 @@
-"""Landing runs in a raw zone, from tables of the records that the API offers.
+"""Landing runs in a raw zone.
 
 Each job takes the zone and a frame of runs; see ``runs.single_run`` for one organisation and date.
 Landing a source of a snapshot replaces what the zone held for it and touches nothing else.
 """
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,13 +14,13 @@ from forgelens.functions.page_json import page_items
 from forgelens.functions.page_paths import source_folder
 from forgelens.functions.times import format_instant
 from forgelens.operators.joins import join_skewed, stack
-from forgelens.plans.extraction.pages import commit_pages, contributor_pages, repository_pages
+from forgelens.plans.extraction.pages import PageSource, commit_pages, contributor_pages, repository_pages, snapshot_pages
 from forgelens.plans.extraction.runs import latest_runs, window_start
 from forgelens.plans.zone.inventory import extraction_summary, with_item_counts
 from forgelens.schemas import COMMITS, CONTRIBUTORS, REPOS, SNAPSHOT, SNAPSHOT_REPO, SOURCES
 from forgelens.sources.raw_zone import RawZone, well_placed_pages
 from forgelens.sources.scratch import scratch_path
-from forgelens.sources.tables import read_commits, read_contributors, read_repos, read_runs
+from forgelens.sources.tables import read_commits, read_contributors, read_records, read_repos, read_runs
 
 
 def source_folders(runs: DataFrame, *sources: str) -> DataFrame:
@@ -58,35 +61,14 @@ def land_contributors(zone: RawZone, runs: DataFrame, raw_contributors: DataFram
     return landed.select(*SNAPSHOT_REPO, "page", "item_count", "anonymous_count")
 
 
-def snapshot_pages(
-    runs: DataFrame,
-    raw_repos: DataFrame,
-    raw_commits: DataFrame,
-    raw_contributors: DataFrame,
-    in_arrival_order: bool = False,
-) -> DataFrame:
-    """The pages of all three sources. What a run lists does not depend on the repositories it selects."""
-    return stack(
-        [
-            repository_pages(raw_repos, runs, in_arrival_order=in_arrival_order),
-            commit_pages(raw_commits, runs),
-            contributor_pages(raw_contributors, runs),
-        ]
-    )
-
-
-def landed_summary(zone: RawZone, runs: DataFrame) -> DataFrame:
-    """What the zone now holds for the runs' snapshots, counted from the files themselves."""
-    return extraction_summary(zone.files(source_folders(runs, *SOURCES)), expected=runs).drop("broken_pages")
-
+def land_snapshot(zone: RawZone, runs: DataFrame, pages_of: PageSource, sources: Sequence[str] = SOURCES) -> DataFrame:
+    """Carry out each snapshot's latest run, and summarise the snapshots from their landed files.
 
-def land_snapshot(
-    zone: RawZone, runs: DataFrame, raw_repos: DataFrame, raw_commits: DataFrame, raw_contributors: DataFrame
-) -> DataFrame:
-    """Carry out each snapshot's latest run in full, and return the summary of what was landed."""
+    ``pages_of`` gives the pages of those ``sources``, from tables or from the API.
+    """
     runs = latest_runs(runs)
-    zone.replace(source_folders(runs, *SOURCES), snapshot_pages(runs, raw_repos, raw_commits, raw_contributors))
-    return landed_summary(zone, runs)
+    zone.replace(source_folders(runs, *sources), pages_of(runs))
+    return extraction_summary(zone.files(source_folders(runs, *SOURCES)), expected=runs).drop("broken_pages")
 
 
 def reland_commits(zone: RawZone, runs: DataFrame, raw_commits: DataFrame) -> DataFrame:
@@ -110,35 +92,31 @@ def reland_commits(zone: RawZone, runs: DataFrame, raw_commits: DataFrame) -> Da
 
 def query_extract_repositories(spark: SparkSession, data_dir: str, raw_root: str | None = None) -> DataFrame:
     """Land every organisation's most recently pushed active repositories, and list them by page."""
-    return land_repositories(open_zone(spark, raw_root), read_runs(spark, data_dir), read_repos(spark, data_dir))
+    return land_repositories(_open_zone(spark, raw_root), read_runs(spark, data_dir), read_repos(spark, data_dir))
 
 
 def query_extract_commits(spark: SparkSession, data_dir: str, raw_root: str | None = None) -> DataFrame:
     """Land the trailing window of commits of every listed repository, and list the pages."""
-    return land_commits(open_zone(spark, raw_root), read_runs(spark, data_dir), read_commits(spark, data_dir))
+    return land_commits(_open_zone(spark, raw_root), read_runs(spark, data_dir), read_commits(spark, data_dir))
 
 
 def query_extract_contributors(spark: SparkSession, data_dir: str, raw_root: str | None = None) -> DataFrame:
     """Land the contributor list of every listed repository, and list the pages."""
-    zone = open_zone(spark, raw_root)
+    zone = _open_zone(spark, raw_root)
     return land_contributors(zone, read_runs(spark, data_dir), read_contributors(spark, data_dir))
 
 
 def query_land_snapshot(spark: SparkSession, data_dir: str, raw_root: str | None = None) -> DataFrame:
     """Run the whole extraction for every snapshot, and summarise the landed pages."""
-    return land_snapshot(open_zone(spark, raw_root), read_runs(spark, data_dir), *read_offered(spark, data_dir))
+    pages_of = partial(snapshot_pages, offered=read_records(spark, data_dir))
+    return land_snapshot(_open_zone(spark, raw_root), read_runs(spark, data_dir), pages_of)
 
 
 def query_reland_snapshot(spark: SparkSession, data_dir: str, raw_root: str | None = None) -> DataFrame:
     """Land every commit run, reruns over their predecessors, and count what remains."""
-    return reland_commits(open_zone(spark, raw_root), read_runs(spark, data_dir), read_commits(spark, data_dir))
-
-
-def read_offered(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The repository, commit and contributor records of a folder of input tables."""
-    return read_repos(spark, data_dir), read_commits(spark, data_dir), read_contributors(spark, data_dir)
+    return reland_commits(_open_zone(spark, raw_root), read_runs(spark, data_dir), read_commits(spark, data_dir))
 
 
-def open_zone(spark: SparkSession, raw_root: str | None) -> RawZone:
+def _open_zone(spark: SparkSession, raw_root: str | None) -> RawZone:
     """The zone at ``raw_root`` or, without one, a new zone that lasts as long as the application."""
     return RawZone(spark, raw_root or scratch_path(spark, "raw"))

@@ -4,12 +4,16 @@ A frame of pages has the keys of each file, its ``path``, its ``item_count`` and
 same records always give the same pages, whatever their order or partitioning.
 """
 
+from collections.abc import Callable, Mapping
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgelens.defaults import PAGE_SIZE
 from forgelens.functions.page_json import page_body, record_json
 from forgelens.functions.page_paths import page_file_name, page_path
+from forgelens.operators.joins import stack
 from forgelens.operators.paging import gather_pages, page_of, place_records, position_on_page
 from forgelens.operators.ranking import number_rows
 from forgelens.plans.extraction.runs import commits_in_window, listed_repos, scope_to_repos, select_active_repos
@@ -18,6 +22,9 @@ from forgelens.schemas import COMMITS, CONTRIBUTORS, REPOS, SNAPSHOT, SNAPSHOT_R
 from forgelens.sources.scratch import materialize
 from forgelens.sources.tables import read_commits
 
+# A function from runs to their pages.
+PageSource = Callable[[DataFrame], DataFrame]
+
 PAGE_KEYS = [*SNAPSHOT, "source", "repo_name", "page"]
 
 # Columns that say where a record was found, and so are no part of it.
@@ -65,6 +72,16 @@ def contributor_pages(raw_contributors: DataFrame, runs: DataFrame, page_size: i
     return _repo_pages(scope_to_repos(raw_contributors, listed), listed, CONTRIBUTORS, band, position, page_size)
 
 
+def snapshot_pages(runs: DataFrame, offered: Mapping[str, DataFrame], in_arrival_order: bool = False) -> DataFrame:
+    """The pages of each source whose records are ``offered``. What a run lists is apart from what it selects."""
+    paging = {
+        REPOS: partial(repository_pages, in_arrival_order=in_arrival_order),
+        COMMITS: commit_pages,
+        CONTRIBUTORS: contributor_pages,
+    }
+    return stack(paging[source](records, runs) for source, records in offered.items())
+
+
 def paginate_commits(commits: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """The page, position and file of each clean commit when a repository is listed newest first."""
     numbered = number_rows(commits, SNAPSHOT_REPO, [F.desc_nulls_last("commit_timestamp"), "sha"], "place")

@@ -6,7 +6,7 @@ one job extracts one organisation or a million.
 """
 
 from collections.abc import Sequence
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, time
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,9 +27,14 @@ def single_run(
     window_days: int | None = None,
     started_at: datetime | None = None,
 ) -> DataFrame:
-    """One run, by default starting now and dated today in UTC. Without ``repositories`` it lists all."""
-    started_at = started_at or datetime.now(UTC)
-    extract_date = extract_date or started_at.astimezone(UTC).date()
+    """One run, by default dated today in UTC. Without ``repositories`` it lists all of them.
+
+    Unless it is told when it ``started_at``, a run for today starts now, and one for another day at
+    that day's start.
+    """
+    now = datetime.now(UTC)
+    extract_date = extract_date or (started_at or now).astimezone(UTC).date()
+    started_at = started_at or (now if extract_date == now.date() else datetime.combine(extract_date, time(), UTC))
     listed = None if repositories is None else list(repositories)
     run = (0, org, extract_date, started_at, repo_limit, window_days, listed)
     return spark.createDataFrame([run], TABLE_SCHEMAS["extraction_runs"]).coalesce(1)

@@ -2,13 +2,12 @@
 
 import logging
 from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgelens.defaults import REPO_LIMIT
+from forgelens.operators.concurrency import side_by_side
 from forgelens.plans.layers import bronze, checks, gold, silver
 from forgelens.schemas import COMMITS, CONTRIBUTORS, REPOS, SNAPSHOT
 from forgelens.sources.raw_zone import table_files
@@ -17,9 +16,6 @@ from forgelens.sources.stored_table import StoredTable
 
 log = logging.getLogger(__name__)
 
-# Published but left out of the size report: two parts of contributor_behavior, and the verdicts.
-_UNCOUNTED = ("contributor_timeline", "contributor_concentration", "checks")
-
 
 def published_table(spark: SparkSession, warehouse: str, name: str) -> StoredTable:
     """A Silver or Gold table, or ``checks``, as :func:`run_analytics` stores it: by snapshot."""
@@ -48,9 +44,7 @@ def run_analytics(files: DataFrame, warehouse: str, repo_limit: int = REPO_LIMIT
             table = published_table(spark, warehouse, name)
             return table.replace(builders[name](), clear=snapshots.select(SNAPSHOT).toDF(*table.keys))
 
-        with ThreadPoolExecutor(len(builders)) as pool:
-            stored = [pool.submit(inheritable_thread_target(spark)(store), name) for name in builders]
-            return {name: table.result() for name, table in zip(builders, stored)}
+        return dict(zip(builders, side_by_side(spark, store, list(builders))))
 
     tables = publish({"repositories": lambda: silver.clean_repositories(raw[REPOS], repo_limit)})
     repositories = tables["repositories"]
@@ -61,22 +55,14 @@ def run_analytics(files: DataFrame, warehouse: str, repo_limit: int = REPO_LIMIT
         }
     )
     commits, contributors = tables["commits"], tables["contributors"]
-    tables |= publish(
-        {
-            "repo_activity": lambda: gold.repo_activity(commits),
-            "weekly_trends": lambda: gold.weekly_trends(commits),
-            "monthly_trends": lambda: gold.monthly_trends(commits),
-            "language_distribution": lambda: gold.language_distribution(repositories),
-            "contributor_counts": lambda: gold.contributor_counts(contributors),
-            "popularity_vs_activity": lambda: gold.popularity_vs_activity(repositories, gold.repo_activity(commits)),
-            "contributor_timeline": lambda: gold.contributor_timeline(commits),
-            "contributor_concentration": lambda: gold.contributor_concentration(commits),
-            "contributor_behavior": lambda: gold.contributor_behavior(commits),
-            "checks": lambda: checks.final_checks(raw[COMMITS], commits, contributors),
-        }
-    )
+    uncounted = {
+        "contributor_timeline": lambda: gold.contributor_timeline(commits),
+        "contributor_concentration": lambda: gold.contributor_concentration(commits),
+        "checks": lambda: checks.final_checks(raw[COMMITS], commits, contributors),
+    }
+    tables |= publish(gold.reports(repositories, commits, contributors) | uncounted)
     _log_findings(snapshots, tables["checks"])
-    counted = {name: rows for name, rows in tables.items() if name not in _UNCOUNTED}
+    counted = {name: rows for name, rows in tables.items() if name not in uncounted}
     readable = snapshots.where(F.col("pages") > F.col("broken_pages")).select(SNAPSHOT)
     return checks.dataset_row_counts(counted, readable)
 

@@ -4,7 +4,7 @@ A snapshot already is a trailing window of commits, so no report filters by date
 count everywhere and form a null week or month of their own.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -127,6 +127,19 @@ def contributor_behavior(commits: DataFrame) -> DataFrame:
     return weeks.select(*timeline, _contributor_status(), *standing)
 
 
+def reports(repositories: DataFrame, commits: DataFrame, contributors: DataFrame) -> dict[str, Callable[[], DataFrame]]:
+    """How to build each finished report from the Silver tables. Timeline and concentration are parts of the last."""
+    return {
+        "repo_activity": lambda: repo_activity(commits),
+        "weekly_trends": lambda: weekly_trends(commits),
+        "monthly_trends": lambda: monthly_trends(commits),
+        "language_distribution": lambda: language_distribution(repositories),
+        "contributor_counts": lambda: contributor_counts(contributors),
+        "popularity_vs_activity": lambda: popularity_vs_activity(repositories, repo_activity(commits)),
+        "contributor_behavior": lambda: contributor_behavior(commits),
+    }
+
+
 def activity_week() -> Column:
     """A commit's week, under the name that reports give it."""
     return utc_week("commit_timestamp").alias("activity_week")

@@ -2,13 +2,13 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgelens.defaults import PREVIEW_LINES
 from forgelens.operators.joins import stack
 from forgelens.operators.ranking import top_per_group
-from forgelens.plans.layers import gold
+from forgelens.plans.layers import gold, silver
 from forgelens.schemas import SNAPSHOT
 
 # Reports that are read from the greatest amount down: their label and amount columns.
@@ -27,14 +27,17 @@ TIMELINE_REPORTS = {
 }
 
 
+def reading_order(name: str) -> list[Column]:
+    """The order in which the named report is shown."""
+    if name in TIMELINE_REPORTS:
+        return [F.asc(column) for column in TIMELINE_REPORTS[name]]
+    label, amount = RANKED_REPORTS[name]
+    return [F.desc_nulls_last(amount), F.asc(label)]
+
+
 def preview(name: str, report: DataFrame, lines: int = PREVIEW_LINES) -> DataFrame:
-    """Each snapshot's first ``lines`` rows of the named report, in its reading order, numbered as ``line``."""
-    if name in RANKED_REPORTS:
-        label, amount = RANKED_REPORTS[name]
-        order = [F.desc_nulls_last(amount), label]
-    else:
-        order = TIMELINE_REPORTS[name]
-    return top_per_group(report, SNAPSHOT, order, lines, "line")
+    """Each snapshot's first ``lines`` rows of the named report, numbered as ``line``."""
+    return top_per_group(report, SNAPSHOT, reading_order(name), lines, "line")
 
 
 def ranked_previews(reports: Mapping[str, DataFrame], lines: int = PREVIEW_LINES) -> DataFrame:
@@ -60,6 +63,13 @@ def query_report_previews(spark: SparkSession, data_dir: str, lines: int = PREVI
     return ranked_previews(reports, lines)
 
 
+def query_report_preview(spark: SparkSession, data_dir: str, lines: int = PREVIEW_LINES) -> DataFrame:
+    """The repositories that head every snapshot's results page: the most recently pushed."""
+    leading = silver.top_by_push(silver.query_silver_repositories(spark, data_dir), lines)
+    shown = ["repo_name", "language", "stargazers_count", "forks_count"]
+    return leading.select(*SNAPSHOT, F.col("activity_rank").alias("line"), *shown)
+
+
 def query_weekly_trends_preview(spark: SparkSession, data_dir: str, lines: int = PREVIEW_LINES) -> DataFrame:
     """The first lines of every snapshot's weekly trends, by repository and week."""
     return preview("weekly_trends", gold.query_weekly_trends(spark, data_dir), lines)

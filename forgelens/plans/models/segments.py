@@ -1,8 +1,5 @@
 """Kinds of contributors, from passers-by to maintainers."""
 
-from concurrent.futures import ThreadPoolExecutor
-
-from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -10,6 +7,7 @@ from pyspark.sql import functions as F
 
 from forgelens.functions.people import is_person
 from forgelens.functions.times import utc_week
+from forgelens.operators.concurrency import side_by_side
 from forgelens.operators.joins import join_skewed
 from forgelens.plans.history.commits import read_history
 from forgelens.plans.models.fitting import Fitted
@@ -67,6 +65,4 @@ def _best_clustering(points: DataFrame, segments: int, starts: int) -> KMeansMod
     def fit(seed: int) -> KMeansModel:
         return KMeans(k=segments, weightCol="authors", seed=seed, tol=1e-3).fit(points)
 
-    with ThreadPoolExecutor(starts) as pool:
-        fits = [pool.submit(inheritable_thread_target(points.sparkSession)(fit), seed) for seed in range(starts)]
-        return min((done.result() for done in fits), key=lambda model: model.summary.trainingCost)
+    return min(side_by_side(points.sparkSession, fit, range(starts)), key=lambda model: model.summary.trainingCost)

@@ -23,10 +23,10 @@ spans AS (
 span_history AS (SELECT * FROM history JOIN spans USING (org) WHERE activity_date BETWEEN first_day AND last_day),
 repo_records AS (
     SELECT org, extract_date, id AS repo_id, name AS repo_name, full_name, language,
-           stargazers_count, forks_count, open_issues_count, archived, disabled, list_position,
+           stargazers_count, forks_count, open_issues_count, archived, disabled,
            make_timestamp(epoch_us(TRY_CAST(created_at AS TIMESTAMPTZ))) AS created_at,
            make_timestamp(epoch_us(TRY_CAST(updated_at AS TIMESTAMPTZ))) AS updated_at,
-           make_timestamp(epoch_us(TRY_CAST(pushed_at AS TIMESTAMPTZ))) AS pushed_at
+           make_timestamp(epoch_us(TRY_CAST(pushed_at AS TIMESTAMPTZ))) AS pushed_at, list_position
     FROM raw_repos
 ),
 latest_repos AS (
@@ -69,7 +69,8 @@ placed_pages AS (
 ),
 page_records AS (
     SELECT path, org, extract_date, source, repo_name, page,
-           unnest(items) AS record, generate_subscripts(items, 1)::INT AS page_position
+           unnest(items) AS record, generate_subscripts(items, 1)::INT AS page_position,
+           page * 2147483648 + page_position - 1 AS list_position
     FROM placed_pages
 ),
 latest_runs AS (

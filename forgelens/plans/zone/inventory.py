@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from forgelens.functions import page_paths
 from forgelens.functions.page_json import item_count, page_items
 from forgelens.functions.people import has_anonymous_type
-from forgelens.schemas import CONTRIBUTORS, REPOS, SNAPSHOT
+from forgelens.schemas import COMMITS, CONTRIBUTORS, REPOS, SNAPSHOT, SNAPSHOT_REPO, SOURCES
 from forgelens.sources.raw_zone import RawZone, only_pages, table_files
+from forgelens.sources.scratch import scratch_path
 
 
 class SnapshotNotFoundError(FileNotFoundError):
@@ -64,6 +65,11 @@ def extraction_summary(files: DataFrame, expected: DataFrame | None = None) -> D
     )
 
 
+def in_reading_order(summary: DataFrame) -> DataFrame:
+    """A summary sorted for people: repositories, commits, contributors, and by name within each."""
+    return summary.orderBy(*SNAPSHOT, F.array_position(F.lit(list(SOURCES)), F.col("source")), "repo_name")
+
+
 def latest_snapshots(files: DataFrame) -> DataFrame:
     """Each organisation's newest snapshot; that of the greatest name ``is_default``. Needs no bodies."""
     snapshots = only_pages(files).groupBy(SNAPSHOT).agg(F.count("*").alias("page_count"))
@@ -114,3 +120,25 @@ def query_extraction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def query_select_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which snapshot a job reads when it is given no date, or no organisation."""
     return latest_snapshots(table_files(spark, data_dir))
+
+
+def query_raw_commit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The commit records landed for each repository, before repeats are dropped."""
+    return _landed_lists(table_files(spark, data_dir), COMMITS).select(*SNAPSHOT_REPO, "item_count")
+
+
+def query_raw_contributor_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The contributor records landed for each repository, and how many are typed as anonymous."""
+    lists = _landed_lists(table_files(spark, data_dir), CONTRIBUTORS)
+    return lists.select(*SNAPSHOT_REPO, "item_count", "anonymous_count")
+
+
+def query_write_raw_zone(spark: SparkSession, data_dir: str, raw_root: str | None = None) -> DataFrame:
+    """Unpack the table of pages into a folder of page files, and measure each file as it reads back."""
+    zone = RawZone(spark, raw_root or scratch_path(spark, "raw"))
+    zone.write(only_pages(table_files(spark, data_dir)).select("path", "body"))
+    return page_manifest(zone.files()).select("path", "item_count", "size_bytes")
+
+
+def _landed_lists(files: DataFrame, source: str) -> DataFrame:
+    return extraction_summary(files.where((F.col("source") == source) & F.isnotnull("repo_name")))

@@ -26,9 +26,16 @@ _ENTRIES_PER_BATCH = 10_000
 _BODIES_PER_BATCH = 64
 
 
+def open_root(root: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system for a root as Hadoop spells it."""
+    if root.startswith("file:"):
+        return fs.LocalFileSystem(), root.removeprefix("file:")
+    return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", root))
+
+
 def list_entries(root: str, batches: Batches, recursive: bool, with_retired: bool) -> Batches:
     """Replace each folder by what is in it; files pass through, and a missing folder is empty."""
-    filesystem, base = _open(root)
+    filesystem, base = open_root(root)
 
     def contents(folder: str) -> Iterator[dict]:
         found = filesystem.get_file_info(fs.FileSelector(posixpath.join(base, folder), allow_not_found=True))
@@ -48,7 +55,7 @@ def list_entries(root: str, batches: Batches, recursive: bool, with_retired: boo
 
 def read_bodies(root: str, batches: Batches) -> Batches:
     """Add each file's bytes to its entry."""
-    filesystem, base = _open(root)
+    filesystem, base = open_root(root)
 
     def with_body(entry: dict) -> dict:
         with filesystem.open_input_stream(posixpath.join(base, entry["path"]), compression=None) as stream:
@@ -62,9 +69,11 @@ def write_bodies(root: str, batches: Batches) -> Batches:
 
     A file appears under its name only once it is whole, so a lost or repeated task does no harm.
     """
-    filesystem, base = _open(root)
+    filesystem, base = open_root(root)
 
     def write(path: str, body: str) -> bool:
+        if posixpath.isabs(path) or ".." in path.split("/"):
+            raise ValueError(f"{path!r} leads out of the raw zone")
         target = posixpath.join(base, path)
         folder, draft = posixpath.dirname(target), f"{target}.{uuid4().hex}.tmp"
         needs_folder = filesystem.get_file_info(folder).type == fs.FileType.NotFound
@@ -82,7 +91,7 @@ def write_bodies(root: str, batches: Batches) -> Batches:
 
 def remove_entries(root: str, batches: Batches) -> Batches:
     """Remove what :func:`write_bodies` made earlier in this run; a folder only if it is empty."""
-    filesystem, base = _open(root)
+    filesystem, base = open_root(root)
 
     def removed() -> Iterator[dict]:
         for entry in _rows(batches):
@@ -111,13 +120,6 @@ def _without_retired(filesystem: fs.FileSystem, found: list[fs.FileInfo]) -> lis
     return list(filter(is_current, found))
 
 
-def _open(root: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system for a root as Hadoop spells it."""
-    if root.startswith("file:"):
-        return fs.LocalFileSystem(), root.removeprefix("file:")
-    return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", root))
-
-
 def _rows(batches: Batches) -> Iterator[dict]:
     for batch in batches:
         yield from batch.to_pylist()

@@ -78,6 +78,21 @@ class RawZone:
         files = contents.select("path", "written_at", F.col("body").cast("string"))
         return with_plain_names(with_path_keys(files))
 
+    def stream(self, max_bytes_per_batch: int = tables.MAX_BYTES_PER_BATCH) -> DataFrame:
+        """The page files as they arrive, through Spark's file source: each path once, and none of length 0."""
+        arriving = (
+            self.spark.readStream.format("binaryFile")
+            .schema("path string, modificationTime timestamp, length bigint, content binary")
+            .options(recursiveFileLookup=True, pathGlobFilter="page=*.json", maxBytesPerTrigger=max_bytes_per_batch)
+            .load(self.root)
+        )
+        files = arriving.select(
+            F.substr("path", F.length(F.lit(f"{self.root}/")) + 1).alias("path"),
+            F.col("modificationTime").alias("written_at"),
+            F.col("content").cast("string").alias("body"),
+        )
+        return with_plain_names(with_path_keys(files))
+
     def write(self, files: DataFrame) -> DataFrame:
         """Write each ``body`` to its ``path`` now, and return the other columns as receipts."""
         receipt = files.drop("body").withColumn("made_folder", F.lit(None).cast("boolean")).schema

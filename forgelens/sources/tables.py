@@ -3,9 +3,11 @@
 The repository column, ``repo`` in storage, is ``repo_name`` everywhere in the library.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from forgelens.schemas import TABLE_SCHEMAS
+from forgelens.schemas import SOURCES, TABLE_SCHEMAS
 from forgelens.sources import filesystem
 
 MAX_BYTES_PER_BATCH = 16 * 2**30
@@ -26,6 +28,11 @@ def read_contributors(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "raw_contributors")
 
 
+def read_records(spark: SparkSession, data_dir: str, sources: Sequence[str] = SOURCES) -> dict[str, DataFrame]:
+    """The record tables, by source."""
+    return {source: _read(spark, data_dir, f"raw_{source}") for source in sources}
+
+
 def read_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """A raw zone kept as a table, one row per file."""
     return _read(spark, data_dir, "raw_pages")
