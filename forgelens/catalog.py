@@ -33,7 +33,10 @@ def equivalent_sql(query: Query) -> str | None:
     """One DuckDB statement over the input tables that returns what the query does, if there is one."""
     package = query.__module__.rpartition(".")[0]
     statement = resources.files(package) / "sql" / f"{query.__name__.removeprefix(_PREFIX)}.sql"
-    if not statement.is_file():
-        return None
+    return with_shared_views(statement.read_text(encoding="utf-8")) if statement.is_file() else None
+
+
+def with_shared_views(statement: str) -> str:
+    """A statement on top of the shared views, as one statement over the input tables."""
     shared_views = (resources.files(plans) / "shared_views.sql").read_text(encoding="utf-8")
-    return f"{shared_views}\nSELECT * FROM (\n{statement.read_text(encoding='utf-8')})"
+    return f"{shared_views}SELECT * FROM (\n{statement})"

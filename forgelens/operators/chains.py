@@ -17,8 +17,9 @@ def follow_chains(pointers: DataFrame, scope: Sequence[str], source: str, target
     iterations. The shortest open chain always ends in the next one; when none does, all that are
     left run into a cycle, and they are dropped.
     """
-    state = materialize(pointers.withColumns({"root": F.col(target), "depth": F.lit(1), "ended": F.lit(False)}), "chains")
-    finished = [state.where("ended")]
+    first_step = {"root": F.col(target), "depth": F.lit(1), "ended": F.lit(False)}
+    state = materialize(pointers.withColumns(first_step), "chains")
+    finished = []
     while True:
         unfinished = state.where(~F.col("ended"))
         jumps = stack([unfinished, *finished]).select(

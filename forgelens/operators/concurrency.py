@@ -2,12 +2,16 @@
 
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
 
-def side_by_side[Item, Result](spark: SparkSession, job: Callable[[Item], Result], items: Sequence[Item]) -> list[Result]:
+
+def side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Sequence[Item]) -> list[Result]:
     """The result of ``job`` for each item. The jobs keep the caller's job group and can be cancelled with it."""
     with ThreadPoolExecutor(len(items)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]

@@ -23,10 +23,9 @@ def place_records(records: DataFrame, keys: Sequence[str], band: Column, order:
     so ``band`` must cut even the largest group into pieces of bounded size. Copies are counted
     before anything is sorted, so that no number of them can overfill a band.
     """
-    counted = records.groupBy(*keys, band.alias("_band"), order.alias("_order"), "record").agg(
-        F.count("*").alias("copies")
-    )
-    bands = counted.groupBy(*keys, "_band").agg(F.sum("copies").alias("copies"))
+    banded = records.withColumns({"_band": band, "_order": order})
+    counted = banded.groupBy(*keys, "_band", "_order", "record").agg(F.count("*").alias("copies"))
+    bands = banded.groupBy(*keys, "_band").agg(F.count("*").alias("copies"))
     offsets = bands.select(*keys, "_band", _copies_before(keys, "_band").alias("_offset"))
     place = F.col("_offset") + _copies_before([*keys, "_band"], "_order", "record") + 1
     return counted.join(offsets, [*keys, "_band"]).select(*keys, "record", place.alias("place"), "copies")

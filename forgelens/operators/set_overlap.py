@@ -101,19 +101,16 @@ def _meetings(postings: DataFrame) -> DataFrame:
     postings = materialize(postings, "postings")
 
     def own_tile(count: str) -> Column:
-        return F.pmod(F.xxhash64("owner"), F.ceil(F.col(count) / _OWNERS_PER_TILE))
+        return F.pmod(F.xxhash64("owner"), F.ceil(F.col(count) / _OWNERS_PER_TILE)).alias(f"tile_of_{count}")
 
     def every_tile(count: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.ceil(F.col(count) / _OWNERS_PER_TILE) - 1))
+        return F.explode(F.sequence(F.lit(0), F.ceil(F.col(count) / _OWNERS_PER_TILE) - 1)).alias(f"tile_of_{count}")
 
     described = F.struct("size", "owner")
-    rows = postings.where("leads").select(
-        "item", own_tile("leaders").alias("row"), every_tile("owners").alias("column"), described.alias("smaller")
-    )
-    columns = postings.select(
-        "item", every_tile("leaders").alias("row"), own_tile("owners").alias("column"), described.alias("larger"), "weight"
-    )
-    return rows.join(columns.hint("merge"), ["item", "row", "column"]).where(F.col("smaller") < F.col("larger"))
+    rows = postings.where("leads").select("item", described.alias("smaller"), own_tile("leaders"), every_tile("owners"))
+    columns = postings.select("item", "weight", described.alias("larger"), every_tile("leaders"), own_tile("owners"))
+    tiles = rows.join(columns.hint("merge"), ["item", "tile_of_leaders", "tile_of_owners"])
+    return tiles.where(F.col("smaller") < F.col("larger"))
 
 
 def _by_name(pairs: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from forgelens.sources.tables import read_commits
 _LOG_REGISTERS = 14
 _LEVELS = ["snapshot", "org", "all"]
 
-_GAP_QUANTILES = {"p50_seconds": 0.5, "p90_seconds": 0.9, "p99_seconds": 0.99}
+_QUANTILES = {"p50_seconds": 0.5, "p90_seconds": 0.9, "p99_seconds": 0.99}
 _QUANTILE_STEPS = 1_000
 _QUANTILE_ACCURACY = 2_000
 
@@ -82,7 +82,7 @@ def gap_quantiles(gaps: DataFrame) -> DataFrame:
         step = F.round(beyond_zeros / F.col("positive") * _QUANTILE_STEPS).cast("int")
         return F.when(beyond_zeros > 0, F.col("grid")[step]).otherwise(0)
 
-    return summaries.select("org", "gap_count", *(quantile(share).alias(name) for name, share in _GAP_QUANTILES.items()))
+    return summaries.select("org", "gap_count", *(quantile(share).alias(name) for name, share in _QUANTILES.items()))
 
 
 def frequent_authors(raw_commits: DataFrame, min_share: float = 0.0015) -> DataFrame:

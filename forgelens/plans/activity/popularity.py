@@ -25,12 +25,13 @@ def activity_profile(commits: DataFrame) -> DataFrame:
 
 def repository_scorecard(repositories: DataFrame, commits: DataFrame, contributor_counts: DataFrame) -> DataFrame:
     """One line per selected repository: its stars, its :func:`activity_profile` and its community's size."""
-    lines = repositories.join(activity_profile(commits), SNAPSHOT_REPO, "left").join(
-        contributor_counts, SNAPSHOT_REPO, "left"
-    )
     activity = ["commit_count_30d", "bot_commits", "active_authors"]
-    return lines.fillna(0, [*activity, "contributor_count_snapshot"]).select(
-        *SNAPSHOT, "repo_id", "repo_name", "stargazers_count", *activity, "top_author_share", "contributor_count_snapshot"
+    repository = [*SNAPSHOT, "repo_id", "repo_name", "stargazers_count"]
+    return (
+        repositories.join(activity_profile(commits), SNAPSHOT_REPO, "left")
+        .join(contributor_counts, SNAPSHOT_REPO, "left")
+        .fillna(0, [*activity, "contributor_count_snapshot"])
+        .select(*repository, *activity, "top_author_share", "contributor_count_snapshot")
     )
 
 

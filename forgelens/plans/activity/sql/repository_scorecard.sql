@@ -1,5 +1,6 @@
 WITH activity AS (
-    SELECT org, extract_date, repo_name, count(*) AS commits, count(*) FILTER (ends_with(author_login, '[bot]')) AS bots,
+    SELECT org, extract_date, repo_name, count(*) AS commits,
+           count(*) FILTER (ends_with(author_login, '[bot]')) AS bots,
            count(DISTINCT author_login) AS authors,
            list_max(map_values(histogram(author_login))) / count(author_login) AS top_author_share
     FROM snapshot_commits GROUP BY ALL

@@ -78,7 +78,9 @@ def rolling_activity(history: DataFrame) -> DataFrame:
     )
 
 
-def activity_spikes(raw_commits: DataFrame, baseline_days: int = 28, factor: int = 5, min_commits: int = 5) -> DataFrame:
+def activity_spikes(
+    raw_commits: DataFrame, baseline_days: int = 28, factor: int = 5, min_commits: int = 5
+) -> DataFrame:
     """The days with ``min_commits`` or more and at least ``factor`` times the mean of the days before.
 
     Quiet days count as 0 in the baseline, so all of its days must lie within the span.

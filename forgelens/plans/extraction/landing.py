@@ -13,8 +13,14 @@ from pyspark.sql import functions as F
 from forgelens.functions.page_json import page_items
 from forgelens.functions.page_paths import source_folder
 from forgelens.functions.times import format_instant
-from forgelens.operators.joins import join_skewed, stack
-from forgelens.plans.extraction.pages import PageSource, commit_pages, contributor_pages, repository_pages, snapshot_pages
+from forgelens.operators.joins import join_skewed
+from forgelens.plans.extraction.pages import (
+    PageSource,
+    commit_pages,
+    contributor_pages,
+    repository_pages,
+    snapshot_pages,
+)
 from forgelens.plans.extraction.runs import latest_runs, window_start
 from forgelens.plans.zone.inventory import extraction_summary, with_item_counts
 from forgelens.schemas import COMMITS, CONTRIBUTORS, REPOS, SNAPSHOT, SNAPSHOT_REPO, SOURCES

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from forgelens.defaults import PAGE_SIZE
 from forgelens.functions.page_json import page_body, record_json
 from forgelens.functions.page_paths import page_file_name, page_path
+from forgelens.operators.concurrency import side_by_side
 from forgelens.operators.joins import stack
 from forgelens.operators.paging import gather_pages, page_of, place_records, position_on_page
 from forgelens.operators.ranking import number_rows
@@ -27,8 +28,8 @@ PageSource = Callable[[DataFrame], DataFrame]
 
 PAGE_KEYS = [*SNAPSHOT, "source", "repo_name", "page"]
 
-# Columns that say where a record was found, and so are no part of it.
-_PROVENANCE = {*SNAPSHOT_REPO, "list_position"}
+# Columns that say where a record was found or goes, and so are no part of it.
+_PROVENANCE = {*SNAPSHOT_REPO, "list_position", "place"}
 
 _COMMIT_BANDS = 4_096
 _POSITIONS_PER_BAND = 100_000
@@ -50,11 +51,9 @@ def repository_pages(
     raw_repos: DataFrame, runs: DataFrame, page_size: int = PAGE_SIZE, in_arrival_order: bool = False
 ) -> DataFrame:
     """Each run's selected repositories, latest push first unless ``in_arrival_order``. None gives no page."""
-    selected = select_active_repos(with_record_json(raw_repos), runs)
-    selected = selected.withColumn("repo_name", F.lit(None).cast("string"))
-    if in_arrival_order:
-        selected = number_rows(selected.drop("place"), SNAPSHOT, ["list_position"], "place")
-    return _pages(selected.withColumn("copies", F.lit(1)), REPOS, page_size)
+    selected = with_record_json(select_active_repos(raw_repos, runs, in_arrival_order))
+    placed = selected.withColumns({"repo_name": F.lit(None).cast("string"), "copies": F.lit(1)})
+    return _pages(placed, REPOS, page_size)
 
 
 def commit_pages(raw_commits: DataFrame, runs: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
@@ -79,7 +78,7 @@ def snapshot_pages(runs: DataFrame, offered: Mapping[str, DataFrame], in_arrival
         COMMITS: commit_pages,
         CONTRIBUTORS: contributor_pages,
     }
-    return stack(paging[source](records, runs) for source, records in offered.items())
+    return stack(side_by_side(runs.sparkSession, lambda source: paging[source](offered[source], runs), list(offered)))
 
 
 def paginate_commits(commits: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:

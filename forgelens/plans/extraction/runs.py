@@ -56,8 +56,8 @@ def may_be_active() -> Column:
     return ~(F.col("archived").eqNullSafe(True) | F.col("disabled").eqNullSafe(True))
 
 
-def select_active_repos(raw_repos: DataFrame, runs: DataFrame) -> DataFrame:
-    """Each run's most recently pushed active records, with their ``place`` from 1.
+def select_active_repos(raw_repos: DataFrame, runs: DataFrame, in_arrival_order: bool = False) -> DataFrame:
+    """Each run's most recently pushed active records, with their ``place`` by push or ``in_arrival_order``.
 
     Nothing is parsed or de-duplicated yet: ``pushed_at`` sorts as text, and ties keep arrival order.
     """
@@ -66,7 +66,10 @@ def select_active_repos(raw_repos: DataFrame, runs: DataFrame) -> DataFrame:
     largest = limits.agg(F.greatest(F.max("repo_limit"), F.lit(0))).first()[0]
     order = [F.coalesce("pushed_at", F.lit("")).desc(), "list_position"]
     leading = top_per_group(raw_repos.where(may_be_active()), SNAPSHOT, order, largest, "place")
-    return join_skewed(leading, limits, SNAPSHOT).where(F.col("place") <= F.col("repo_limit")).drop("repo_limit")
+    selected = join_skewed(leading, limits, SNAPSHOT).where("place <= repo_limit").drop("repo_limit")
+    if in_arrival_order:
+        return top_per_group(selected.drop("place"), SNAPSHOT, ["list_position"], largest, "place")
+    return selected
 
 
 def listed_repos(runs: DataFrame, offered: DataFrame) -> DataFrame:

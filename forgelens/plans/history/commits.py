@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgelens.operators.joins import join_skewed
-from forgelens.plans.history.snapshots import split_off_latest
+from forgelens.plans.history.snapshots import split_off_last_day, split_off_latest
 from forgelens.plans.layers.gold import activity_week
-from forgelens.plans.layers.silver import flatten_commits
+from forgelens.plans.layers.silver import distinct_commits, flatten_commits
 from forgelens.schemas import COMMIT, REPO
 from forgelens.sources.scratch import materialize, scratch_path
 from forgelens.sources.stored_table import StoredTable
@@ -76,13 +76,13 @@ def commit_and_author_counts() -> list[Column]:
     ]
 
 
-def refresh_weekly_trends(raw_commits: DataFrame, warehouse: str) -> DataFrame:
-    """Fold snapshots into the stored weekly table, recounting only the weeks they touch, and return it.
+def refresh_weekly_trends(commits: DataFrame, warehouse: str) -> DataFrame:
+    """Fold snapshots of clean commits into the stored weekly table, recounting only the weeks they touch.
 
     Distinct authors cannot be added up, so a narrow index of the commits is kept beside the weeks.
     The index is written last: until then a repeated refresh still sees which week a commit has left.
     """
-    spark = raw_commits.sparkSession
+    spark = commits.sparkSession
     index = StoredTable(
         spark,
         f"{warehouse}/commit_weeks",
@@ -97,10 +97,8 @@ def refresh_weekly_trends(raw_commits: DataFrame, warehouse: str) -> DataFrame:
         "commit_count bigint, author_count bigint, unattributed_count bigint",
     )
     indexed = index.read()
-    arriving = flatten_commits(raw_commits).select(
-        *COMMIT, "author_login", activity_week(), F.col("extract_date").alias("last_seen")
-    )
-    before = indexed.join(arriving.select(COMMIT).distinct(), COMMIT, "left_semi")
+    arriving = commits.select(*COMMIT, "author_login", activity_week(), F.col("extract_date").alias("last_seen"))
+    before = materialize(indexed.join(arriving, COMMIT, "left_semi"), "commits")
     after = materialize(newest_records(before.unionByName(arriving)), "commits")
     touched = materialize(before.unionByName(after).select(_REPO_WEEK).distinct(), "weeks")
     unchanged = join_skewed(indexed, touched, _REPO_WEEK, "left_semi").join(after, COMMIT, "left_anti")
@@ -110,9 +108,9 @@ def refresh_weekly_trends(raw_commits: DataFrame, warehouse: str) -> DataFrame:
 
 
 def query_merge_commit_history(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Build the commit history from the earlier snapshots, then upsert each organisation's latest."""
+    """Build the commit history from the earlier snapshots, then upsert the last day's."""
     warehouse = warehouse or scratch_path(spark, "warehouse")
-    earlier, latest = split_off_latest(read_commits(spark, data_dir))
+    earlier, latest = split_off_last_day(read_commits(spark, data_dir))
     merge_commits(earlier, warehouse)
     return merge_commits(latest, warehouse)
 
@@ -120,7 +118,8 @@ def query_merge_commit_history(spark: SparkSession, data_dir: str, warehouse: st
 def query_refresh_weekly_trends(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Build weekly trends from the earlier snapshots, then refresh them with each organisation's latest."""
     warehouse = warehouse or scratch_path(spark, "warehouse")
-    earlier, latest = split_off_latest(read_commits(spark, data_dir))
+    commits = distinct_commits(read_commits(spark, data_dir), "author_login", "commit_timestamp")
+    earlier, latest = split_off_latest(materialize(commits, "commits"))
     refresh_weekly_trends(earlier, warehouse)
     return refresh_weekly_trends(latest, warehouse)
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgelens.operators.joins import join_as_of, join_skewed
+from forgelens.plans.layers.silver import distinct_commits
 from forgelens.schemas import REPO, SNAPSHOT, SNAPSHOT_REPO
 from forgelens.sources.scratch import materialize
 from forgelens.sources.tables import read_commits, read_contributors, read_repos
@@ -25,7 +26,7 @@ def activity_across_renames(raw_commits: DataFrame, raw_repos: DataFrame) -> Dat
         F.min_by("repo_name", newest_then_least).alias("latest_name"),
         F.count_distinct("repo_name").alias("name_count"),
     )
-    commits = join_skewed(raw_commits, resolved, SNAPSHOT_REPO).groupBy("org", "repo_id")
+    commits = join_skewed(distinct_commits(raw_commits), resolved, SNAPSHOT_REPO).groupBy("org", "repo_id")
     return join_skewed(names, commits.agg(F.count_distinct("sha").alias("commit_count")), ["org", "repo_id"])
 
 

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forgelens.operators.joins import join_skewed
-from forgelens.plans.history.snapshots import split_off_latest
+from forgelens.plans.history.snapshots import split_off_last_day
 from forgelens.plans.layers.silver import REPO_COUNTS, REPO_FLAGS, latest_versions, project_repositories, recency
+from forgelens.schemas import SNAPSHOT
 from forgelens.sources.scratch import scratch_path
 from forgelens.sources.stored_table import StoredTable
 from forgelens.sources.tables import read_repos
@@ -36,7 +37,8 @@ def merge_repositories(raw_repos: DataFrame, warehouse: str) -> DataFrame:
         F.min("first_seen").alias("first_seen"),
         F.max("extract_date").alias("last_seen"),
     )
-    last_lists = sightings.groupBy("org").agg(F.max("extract_date").alias("last_list"))
+    list_dates = table.read().select("org", "last_seen").union(arriving.select(SNAPSHOT))
+    last_lists = list_dates.groupBy("org").agg(F.max("last_seen").alias("last_list"))
     still_listed = (F.col("last_seen") == F.col("last_list")).alias("still_listed")
     table.replace(join_skewed(merged, last_lists, ["org"]).select("*", "state.*", still_listed))
     return table.read().drop("list_position")
@@ -60,30 +62,31 @@ def update_versions(raw_repos: DataFrame, warehouse: str) -> DataFrame:
     """Fold snapshots into the stored versions, closing and opening them as needed, and return them all.
 
     The sightings are stored as well, because a snapshot that arrives late can split a past version.
-    Only the repositories in the new snapshots are versioned again.
+    Only the organisations of the new snapshots are versioned again.
     """
     spark = raw_repos.sparkSession
     sightings = StoredTable(
         spark,
         f"{warehouse}/repository_sightings",
-        ["org", "extract_date"],
+        SNAPSHOT,
         f"org string, extract_date date, repo_id bigint, {_VERSIONED_SCHEMA}",
     )
     versions = StoredTable(
         spark,
         f"{warehouse}/repository_versions",
-        _REPO_ID,
+        ["org"],
         f"org string, repo_id bigint, version int, {_VERSIONED_SCHEMA}, valid_from date, valid_to date",
     )
     arrived = sightings.replace(latest_versions(project_repositories(raw_repos)))
-    versions.replace(versions_of(sightings.read().join(arrived, _REPO_ID, "left_semi")))
+    touched = join_skewed(sightings.read(), arrived.select("org").distinct(), ["org"], "left_semi")
+    versions.replace(versions_of(touched))
     return versions.read()
 
 
 def query_merge_repositories(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Build each repository's latest state from the earlier snapshots, then upsert the latest ones."""
+    """Build each repository's latest state from the earlier snapshots, then upsert the last day's."""
     warehouse = warehouse or scratch_path(spark, "warehouse")
-    earlier, latest = split_off_latest(read_repos(spark, data_dir))
+    earlier, latest = split_off_last_day(read_repos(spark, data_dir))
     merge_repositories(earlier, warehouse)
     return merge_repositories(latest, warehouse)
 
@@ -91,6 +94,6 @@ def query_merge_repositories(spark: SparkSession, data_dir: str, warehouse: str
 def query_repository_versions(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Each repository's names, languages and flags with the dates between which they held."""
     warehouse = warehouse or scratch_path(spark, "warehouse")
-    earlier, latest = split_off_latest(read_repos(spark, data_dir))
+    earlier, latest = split_off_last_day(read_repos(spark, data_dir))
     update_versions(earlier, warehouse)
     return update_versions(latest, warehouse)

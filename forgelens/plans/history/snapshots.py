@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from forgelens.defaults import WINDOW_DAYS
 from forgelens.operators.joins import join_skewed
 from forgelens.schemas import SNAPSHOT
+from forgelens.sources.scratch import materialize
 
 
 def snapshot_sequence(records: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -27,7 +28,13 @@ def org_spans(raw_commits: DataFrame) -> DataFrame:
     )
 
 
+def split_off_last_day(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The records of all earlier days and those of the last: a first load and the daily one after it."""
+    is_last = F.col("extract_date") == F.lit(records.agg(F.max("extract_date")).first()[0])
+    return records.where(~is_last), records.where(is_last)
+
+
 def split_off_latest(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The records of all earlier snapshots, and those of each organisation's latest."""
-    latest = records.groupBy("org").agg(F.max("extract_date").alias("extract_date"))
+    latest = materialize(records.groupBy("org").agg(F.max("extract_date").alias("extract_date")), "latest")
     return join_skewed(records, latest, SNAPSHOT, "left_anti"), join_skewed(records, latest, SNAPSHOT, "left_semi")

@@ -53,8 +53,8 @@ def broken_page_table(spark: SparkSession, warehouse: str) -> StoredTable:
 def load_pages(files: DataFrame, warehouse: str, sources: Sequence[str] = SOURCES) -> DataFrame:
     """Read and parse each page once, set the broken ones aside, and return the parsed pages."""
     parsed = materialize(parse_pages(files, sources), "bronze")
-    quarantine = broken_page_table(files.sparkSession, warehouse)
-    quarantine.replace(broken_pages(parsed), clear=parsed.select(quarantine.keys).distinct())
+    reread = parsed.select(SNAPSHOT).distinct().withColumn("source", F.explode(F.lit(list(sources))))
+    broken_page_table(files.sparkSession, warehouse).replace(broken_pages(parsed), clear=reread)
     return parsed
 
 

@@ -57,7 +57,7 @@ def is_known_active() -> Column:
 
 def top_by_push(repos: DataFrame, limit: int = REPO_LIMIT, within: Sequence[str] = SNAPSHOT) -> DataFrame:
     """The most recently pushed repositories with their ``activity_rank``; name and id break ties."""
-    order = [F.desc_nulls_last("pushed_at"), "repo_name", "repo_id"]
+    order = [F.desc_nulls_last("pushed_at"), F.asc_nulls_last("repo_name"), F.asc_nulls_last("repo_id")]
     return top_per_group(repos, within, order, limit, "activity_rank")
 
 

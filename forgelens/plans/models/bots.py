@@ -35,9 +35,10 @@ def detect_bot_commits(history: DataFrame) -> Fitted:
     """
     terms = commit_terms(F.col("message"), F.col("commit_timestamp")).alias("terms")
     described = materialize(history.select(*COMMIT, is_bot(F.col("author_login")).alias("label"), terms), "terms")
-    commits = HashingTF(numFeatures=_HASHED_TERMS, binary=True, inputCol="terms", outputCol="features").transform(described)
+    hashing = HashingTF(numFeatures=_HASHED_TERMS, binary=True, inputCol="terms", outputCol="features")
+    commits = hashing.transform(described)
     is_unseen = F.isnull("label") | F.col("sha").rlike(_HELD_OUT_SHA)
-    scored = classify(commits.where(~is_unseen), commits.where(is_unseen), "bot_probability", penalty=0.01, iterations=25)
+    scored = classify(commits.where(~is_unseen), commits.where(is_unseen), "bot_probability", iterations=25)
     predictions = scored.select(*COMMIT, F.col("label").alias("is_bot"), "bot_probability")
     return Fitted(predictions, ranking_quality(predictions, "is_bot", "bot_probability"))
 

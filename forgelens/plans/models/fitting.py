@@ -5,7 +5,7 @@ from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forgelens.sources.scratch import scratch_path
@@ -13,9 +13,17 @@ from forgelens.sources.stored_table import StoredTable
 
 log = logging.getLogger(__name__)
 
+# A light ridge penalty, which keeps a fit finite when few examples happen to separate perfectly.
+PENALTY = 0.01
+
 _SCORE_DIGITS = 5
 
 
+def report_table(spark: SparkSession, warehouse: str, name: str) -> StoredTable:
+    """The report of the named model's latest fit."""
+    return StoredTable(spark, f"{warehouse}/{name}_report", ["model"])
+
+
 class Fitted(NamedTuple):
     """A model's ``predictions``, and a ``report`` of a few rows on what it learned or how well it did."""
 
@@ -23,15 +31,15 @@ class Fitted(NamedTuple):
     report: DataFrame
 
     def publish(self, name: str, warehouse: str | None = None) -> DataFrame:
-        """Store the report as the table ``<name>_report``, log it, and return the predictions."""
+        """Store the report, log it, and return the predictions."""
         spark = self.report.sparkSession
-        table = StoredTable(spark, f"{warehouse or scratch_path(spark, 'warehouse')}/{name}_report", ["model"])
+        table = report_table(spark, warehouse or scratch_path(spark, "warehouse"), name)
         for line in table.replace(self.report.select(F.lit(name).alias("model"), "*")).collect():
             log.info("%s", line.asDict())
         return self.predictions
 
 
-def classify(training: DataFrame, unseen: DataFrame, name: str, penalty: float, iterations: int) -> DataFrame:
+def classify(training: DataFrame, unseen: DataFrame, name: str, iterations: int = 50) -> DataFrame:
     """Learn the boolean ``label`` from ``features``, and add its probability to ``unseen`` as ``name``.
 
     Without examples of both labels nothing can be learned, and every row gets the smoothed base rate.
@@ -39,7 +47,7 @@ def classify(training: DataFrame, unseen: DataFrame, name: str, penalty: float,
     rows, positives = training.agg(F.count("*"), F.count_if("label")).first()
     if positives in (0, rows):
         return unseen.withColumn(name, F.lit((positives + 1) / (rows + 2)))
-    regression = LogisticRegression(family="binomial", regParam=penalty, maxIter=iterations, tol=1e-4)
+    regression = LogisticRegression(family="binomial", regParam=PENALTY, maxIter=iterations, tol=1e-4)
     model = regression.fit(training.select("features", F.col("label").cast("double")))
     return model.transform(unseen).withColumn(name, vector_to_array("probability")[1])
 

@@ -17,7 +17,7 @@ from forgelens.operators.joins import join_skewed
 from forgelens.plans.activity.timeseries import daily_commits
 from forgelens.plans.history.commits import commit_history
 from forgelens.plans.history.snapshots import org_spans
-from forgelens.plans.models.fitting import Fitted, classify, ranking_quality
+from forgelens.plans.models.fitting import PENALTY, Fitted, classify, ranking_quality
 from forgelens.schemas import REPO
 from forgelens.sources.scratch import materialize
 from forgelens.sources.tables import read_commits
@@ -60,7 +60,7 @@ def predict_contributor_return(raw_commits: DataFrame) -> Fitted:
         records.withColumns({"features": features, "label": F.col("next_commits") > 0})
         for records in track_records(raw_commits, [*REPO, "author_login"])
     )
-    predictions = classify(training, unseen, "return_probability", penalty=0.01, iterations=50).select(
+    predictions = classify(training, unseen, "return_probability").select(
         *REPO,
         "author_login",
         F.col("all_commits").alias("prior_commits"),
@@ -88,7 +88,7 @@ def forecast_commits(raw_commits: DataFrame) -> Fitted:
         forecasts = unseen.withColumn("prediction", level)
     else:
         regression = GeneralizedLinearRegression(
-            family="poisson", labelCol="next_commits", offsetCol="offset", regParam=0.01, tol=1e-4
+            family="poisson", labelCol="next_commits", offsetCol="offset", regParam=PENALTY, tol=1e-4
         )
         forecasts = regression.fit(training).transform(unseen)
     predictions = forecasts.select(

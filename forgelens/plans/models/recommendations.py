@@ -80,7 +80,7 @@ def query_recommend_repositories(spark: SparkSession, data_dir: str, warehouse:
 
 def _context(org: Column | None = None) -> Column:
     """The context of an organisation or of everybody: a repository with its name, or both parts, left open."""
-    return F.struct(F.lit(org).cast("string").alias("org"), F.lit(None).cast("string").alias("repo_name")).alias("context")
+    return F.struct(F.lit(org), F.lit(None)).cast("struct<org string, repo_name string>").alias("context")
 
 
 def _learn_lists(work: DataFrame, homes: DataFrame, repositories: DataFrame) -> DataFrame:

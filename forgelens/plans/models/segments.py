@@ -34,8 +34,8 @@ def segment_contributors(history: DataFrame, segments: int = 4, starts: int = 4)
     """
     authors = materialize(author_measures(history), "authors")
     points = authors.groupBy(MEASURES).agg(F.count("*").alias("authors"))
-    if authors.isEmpty():
-        clustered = points.withColumn("prediction", F.lit(0))
+    if points.count() <= segments:
+        clustered = points.withColumn("prediction", F.struct(MEASURES))
     else:
         points = materialize(points.withColumn("features", _standardized(authors)), "points")
         clustered = _best_clustering(points, segments, starts).transform(points)
@@ -63,6 +63,6 @@ def _standardized(authors: DataFrame) -> Column:
 
 def _best_clustering(points: DataFrame, segments: int, starts: int) -> KMeansModel:
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=segments, weightCol="authors", seed=seed, tol=1e-3).fit(points)
+        return KMeans(k=segments, weightCol="authors", solver="row", seed=seed, tol=1e-3).fit(points)
 
     return min(side_by_side(points.sparkSession, fit, range(starts)), key=lambda model: model.summary.trainingCost)

@@ -38,8 +38,8 @@ def repository_communities(links: DataFrame) -> DataFrame:
 
 def repository_influence(links: DataFrame) -> DataFrame:
     """How much time a walker along commits spends at each repository that has authors; the mean is 1."""
-    scores = walk_scores(_by_people(links))
-    return _author_counts(links).join(scores, "node").select("node.*", "author_count", F.col("score").alias("influence"))
+    scores = walk_scores(_by_people(links)).withColumnRenamed("score", "influence")
+    return _author_counts(links).join(scores, "node").select("node.*", "author_count", "influence")
 
 
 def collaboration_distance(links: DataFrame) -> DataFrame:

@@ -19,10 +19,8 @@ def revert_chains(raw_commits: DataFrame) -> DataFrame:
     reverts = commit_history(raw_commits, target).where(F.col("target_sha") != "").select(*COMMIT, "target_sha")
     chains = follow_chains(reverts, REPO, "sha", "target_sha")
 
-    root = [*REPO, "root"]
-    commits = raw_commits.select(*REPO, F.col("sha").alias("root"), F.lit(True).alias("root_found"))
-    found_roots = join_skewed(commits, chains.select(root).distinct(), root, "left_semi").distinct()
-    return join_skewed(chains, found_roots, root, "left").select(
+    known = raw_commits.select(*REPO, F.col("sha").alias("root")).distinct().withColumn("root_found", F.lit(True))
+    return join_skewed(chains, known, [*REPO, "root"], "left").select(
         *COMMIT,
         "target_sha",
         F.col("root").alias("root_sha"),

@@ -22,62 +22,34 @@ EVIDENCE = ["name_in_repo", "name_in_org", "similar_name_in_repo", "given_name_i
 PLACEHOLDER_NAMES = ["", "admin", "anonymous", "builder", "dev", "developer", "root", "test", "unknown", "user"]
 
 
-def account_aliases(raw_contributors: DataFrame, raw_commits: DataFrame) -> DataFrame:
-    """Each person's account in each repository that knows it, with every ``name`` it goes by there.
-
-    An account goes by its login, the names that it signs with in that repository, and the name that it
-    signs with most often anywhere. ``login`` is its latest.
-    """
-    signed = raw_commits.select(*REPO, "extract_date", "author.id", "author.login", "commit.author.name")
-    listed = raw_contributors.select(*REPO, "extract_date", "id", "login")
-    sightings = materialize(
-        signed.unionByName(listed, allowMissingColumns=True)
-        .where(F.isnotnull("id") & is_person(F.col("login")))
-        .groupBy(*REPO, "id", "login", "name")
-        .agg(F.max("extract_date").alias("last_seen"), F.count("name").alias("signatures")),
-        "accounts",
-    )
-    accounts = sightings.groupBy("id").agg(
-        F.max_by("login", F.struct("last_seen", "login")).alias("latest_login"),
-        F.max_by("name", F.struct("signatures", "name")).alias("usual_name"),
-    )
-    names = F.explode(F.array_compact(F.array("login", "name", "usual_name"))).alias("name")
-    return join_skewed(sightings, accounts, ["id"]).select(*REPO, "id", F.col("latest_login").alias("login"), names).distinct()
-
-
 def match_anonymous_contributors(raw_contributors: DataFrame, raw_commits: DataFrame) -> DataFrame:
     """One row per repository and anonymous name, with the account that it most likely belongs to.
 
     Only the strongest kind of ``evidence`` found counts. The ``status`` is ``matched`` if that points
     to one account, ``ambiguous`` if to several, and ``unmatched`` if there is none.
     """
-    aliases = account_aliases(raw_contributors, raw_commits)
-    account = F.struct("id", "login")
-    owners = (
-        _lookup_keys(aliases, given_name=F.get("words", 0))
-        .groupBy("key", "org", "scope", "strength")
-        .agg(F.min(account).alias("least"), F.max(account).alias("greatest"))
-    )
     anonymous = raw_contributors.where("login IS NULL AND name IS NOT NULL").select(*REPO, "name").distinct()
-    lone_word = F.when(F.array_size("words") == 1, F.get("words", 0))
-    findings = (
-        join_skewed(_lookup_keys(anonymous, given_name=lone_word), owners, ["key", "org", "scope", "strength"])
-        .groupBy("name", *REPO)
-        .agg(
-            F.min("strength").alias("strength"),
-            F.min_by("least", F.struct("strength", "least")).alias("least"),
-            F.max_by("greatest", F.struct(-F.col("strength"), "greatest")).alias("greatest"),
-        )
+    sightings = materialize(_account_sightings(raw_contributors, raw_commits), "accounts")
+    accounts = sightings.groupBy("contributor_id").agg(
+        F.max_by("login", F.struct("last_seen", "login")).alias("login"),
+        F.max_by("name", F.struct("signatures", "name")).alias("usual_name"),
+    )
+    # In a repository, an account goes by its login, its signatures there and its usual one anywhere.
+    aliases = (
+        join_skewed(sightings, accounts.drop("login"), ["contributor_id"])
+        .select(*REPO, "contributor_id", F.explode(F.array("login", "name", "usual_name")).alias("name"))
+        .dropna()
+        .distinct()
     )
-    is_unique = F.col("least") == F.col("greatest")
-    return anonymous.join(findings, [*REPO, "name"], "left").select(
+    is_unique = F.col("least_id") == F.col("greatest_id")
+    matches = anonymous.join(_strongest_evidence(anonymous, aliases), [*REPO, "name"], "left").select(
         *REPO,
         F.col("name").alias("anonymous_name"),
         F.when(is_unique, "matched").when(~is_unique, "ambiguous").otherwise("unmatched").alias("status"),
-        F.when(is_unique, F.col("least.id")).alias("contributor_id"),
-        F.when(is_unique, F.col("least.login")).alias("login"),
         F.get(F.lit(EVIDENCE), "strength").alias("evidence"),
+        F.when(is_unique, F.col("least_id")).alias("contributor_id"),
     )
+    return join_skewed(matches, accounts.drop("usual_name"), ["contributor_id"], "left")
 
 
 def query_match_anonymous_contributors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,21 +57,52 @@ def query_match_anonymous_contributors(spark: SparkSession, data_dir: str) -> Da
     return match_anonymous_contributors(read_contributors(spark, data_dir), read_commits(spark, data_dir))
 
 
+def _account_sightings(raw_contributors: DataFrame, raw_commits: DataFrame) -> DataFrame:
+    """Each person's account in each repository that knows it, once per login and name that it has there."""
+    signed = raw_commits.select(*REPO, "extract_date", "author.id", "author.login", "commit.author.name")
+    listed = raw_contributors.select(*REPO, "extract_date", "id", "login")
+    return (
+        signed.unionByName(listed, allowMissingColumns=True)
+        .where(F.isnotnull("id") & is_person(F.col("login")))
+        .groupBy(*REPO, F.col("id").alias("contributor_id"), "login", "name")
+        .agg(F.max("extract_date").alias("last_seen"), F.count("name").alias("signatures"))
+    )
+
+
+def _strongest_evidence(anonymous: DataFrame, aliases: DataFrame) -> DataFrame:
+    """For each anonymous name with any evidence, its best ``strength`` and the range of accounts behind it."""
+    owners = (
+        _lookup_keys(aliases, given_name=F.get("words", 0))
+        .groupBy("key")
+        .agg(F.min("contributor_id").alias("least_id"), F.max("contributor_id").alias("greatest_id"))
+    )
+    lone_word = F.when(F.array_size("words") == 1, F.get("words", 0))
+    return (
+        join_skewed(_lookup_keys(anonymous, given_name=lone_word), owners, ["key"])
+        .groupBy("name", *REPO)
+        .agg(
+            F.min("strength").alias("strength"),
+            F.min_by("least_id", F.struct("strength", "least_id")).alias("least_id"),
+            F.max_by("greatest_id", F.struct(-F.col("strength"), "greatest_id")).alias("greatest_id"),
+        )
+    )
+
+
 def _lookup_keys(named: DataFrame, given_name: Column) -> DataFrame:
-    """One row per name and ``key`` under which it is looked up, with its place in :data:`EVIDENCE`."""
-    full_name = F.col("full_name")
-    is_full = F.array_size("words") > 1
-    keys = {
+    """One row per name and hashed ``key`` to look it up by; ``strength`` is a place in :data:`EVIDENCE`."""
+    full_name, is_full = F.col("full_name"), F.array_size("words") > 1
+    spellings = {
         "name_in_repo": F.array(full_name),
         "name_in_org": F.when(is_full, F.array(full_name)),
         "similar_name_in_repo": F.when(is_full, near_spellings(full_name)),
         "given_name_in_repo": F.array(given_name),
     }
+    repo_scope = F.when(F.col("strength") != EVIDENCE.index("name_in_org"), F.col("repo_name"))
     return (
         named.withColumn("words", name_words(F.col("name")))
         .withColumn("full_name", name_key(F.col("words")))
-        .select("*", F.posexplode(F.array(*(keys[kind] for kind in EVIDENCE))).alias("strength", "keys"))
-        .withColumn("key", F.explode("keys"))
-        .where(~F.col("key").isin(PLACEHOLDER_NAMES))
-        .withColumn("scope", F.when(F.col("strength") != EVIDENCE.index("name_in_org"), F.col("repo_name")))
+        .select("*", F.posexplode(F.array(*(spellings[kind] for kind in EVIDENCE))).alias("strength", "spellings"))
+        .withColumn("spelling", F.explode("spellings"))
+        .where(~F.col("spelling").isin(PLACEHOLDER_NAMES))
+        .select(*named.columns, "strength", F.xxhash64("org", repo_scope, "strength", "spelling").alias("key"))
     )

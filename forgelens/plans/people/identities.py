@@ -29,7 +29,7 @@ def resolve_identities(raw_commits: DataFrame) -> DataFrame:
         people.groupBy("person_key")
         .agg(F.count("*").alias("email_count"))
         .join(count_per_person(links, "account", "account_count"), "person_key")
-        .join(count_per_person(records, "sha", "commit_count"), "person_key")
+        .join(count_per_person(records.drop("account").distinct(), "sha", "commit_count"), "person_key")
     )
     return join_skewed(people, totals, ["person_key"])
 

@@ -8,4 +8,5 @@ clean AS (
            count(*) FILTER (login IS NULL) AS clean_anonymous
     FROM snapshot_contributors GROUP BY ALL
 )
-SELECT *, clean_anonymous / clean_contributors AS anonymous_share FROM raw JOIN clean USING (org, extract_date, repo_name)
+SELECT *, clean_anonymous / clean_contributors AS anonymous_share
+FROM raw JOIN clean USING (org, extract_date, repo_name)

@@ -48,10 +48,10 @@ def extraction_summary(files: DataFrame, expected: DataFrame | None = None) -> D
     Any page makes a snapshot, and so does a row of ``expected``; its repository row may then be 0.
     """
     pages = with_item_counts(only_pages(files)).withColumn("is_broken", F.isnull("item_count"))
-    # A misplaced page keeps only its snapshot, and so joins the repository row without adding to it.
     in_place = page_paths.is_well_placed(F.col("source"), F.col("repo_name"))
-    details = ("source", "repo_name", "item_count", "anonymous_count", "is_broken")
-    entries = pages.select(*SNAPSHOT, *(F.when(in_place, F.col(name)).alias(name) for name in details))
+    details = F.when(in_place, F.struct("source", "repo_name", "item_count", "anonymous_count", "is_broken"))
+    # Every page also brings a blank entry, which makes its snapshot's repository row without adding to it.
+    entries = pages.select(*SNAPSHOT, F.inline(F.array(details, F.lit(None))))
     if expected is not None:
         entries = entries.unionByName(expected.select(SNAPSHOT), allowMissingColumns=True)
     return (

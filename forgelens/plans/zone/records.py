@@ -12,7 +12,7 @@ from forgelens.sources.stored_table import StoredTable
 
 _LINEAGE = [*SNAPSHOT, "source", "repo_name", "page"]
 _PAGE_VERSION = ["path", "page_digest"]
-_OCCURRENCE = ["record_count", "first_seen", "last_seen"]
+_SHAPE = ["source", "shape", "record_count", "first_seen", "last_seen"]
 
 
 class CompactionError(RuntimeError):
@@ -63,23 +63,35 @@ def profile_fields(files: DataFrame) -> DataFrame:
     Records come in few shapes, so they are first counted by shape, and only one example of each is
     taken apart, a level of nesting at a time, for as deep as the objects go.
     """
-    records = well_placed_pages(files).select("source", "extract_date", F.explode(page_items(F.col("body"))).alias("object"))
-    shape = F.coalesce(F.schema_of_variant(F.try_parse_json("object")), "object")
-    shapes = records.groupBy("source", shape.alias("shape")).agg(
-        F.min("object").alias("object"),
-        F.count("*").alias("record_count"),
-        F.min("extract_date").alias("first_seen"),
-        F.max("extract_date").alias("last_seen"),
+    texts = F.explode(page_items(F.col("body"))).alias("object")
+    shape = F.md5(F.coalesce(F.schema_of_variant(F.try_parse_json("object")), "object")).alias("shape")
+    shapes = materialize(
+        well_placed_pages(files)
+        .select("source", "extract_date", texts)
+        .groupBy("source", shape)
+        .agg(
+            F.min("object").alias("object"),
+            F.count("*").alias("record_count"),
+            F.min("extract_date").alias("first_seen"),
+            F.max("extract_date").alias("last_seen"),
+        ),
+        "shapes",
     )
-    levels = [materialize(shapes.drop("shape").withColumn("field", F.lit(None).cast("string")), "shapes")]
-    while len(levels) == 1 or not levels[-1].dropna(subset=["object"]).isEmpty():
+    levels = [_members(shapes.withColumn("field", F.lit(None).cast("string")))]
+    while not levels[-1].dropna(subset=["object"]).isEmpty():
         levels.append(materialize(_members(levels[-1]), "fields"))
 
-    totals = levels[0].groupBy("source").agg(F.sum("record_count").alias("source_records"))
-    fields = stack(levels[1:]).groupBy("source", "field", "json_type").agg(
-        F.sum("record_count").alias("record_count"),
-        F.min("first_seen").alias("first_seen"),
-        F.max("last_seen").alias("last_seen"),
+    totals = shapes.groupBy("source").agg(F.sum("record_count").alias("source_records"))
+    fields = (
+        stack(levels)
+        .drop("object")
+        .distinct()
+        .groupBy("source", "field", "json_type")
+        .agg(
+            F.sum("record_count").alias("record_count"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
+        )
     )
     share = (F.col("record_count") / F.col("source_records")).alias("record_share")
     return join_skewed(fields, totals, ["source"]).select(
@@ -99,14 +111,12 @@ def query_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _members(objects: DataFrame) -> DataFrame:
     """One row per member of each ``object``; a member that is an object in turn keeps its text."""
-    members = F.explode(F.from_json("object", "map<string, variant>")).alias("key", "value")
-    typed = objects.select("source", "field", *_OCCURRENCE, members).withColumn("json_type", _json_type(F.col("value")))
-    return typed.select(
-        "source",
+    members = objects.select("*", F.explode(F.from_json("object", "map<string, variant>")).alias("key", "value"))
+    return members.withColumn("json_type", _json_type(F.col("value"))).select(
+        *_SHAPE,
         F.concat_ws(".", "field", "key").alias("field"),
         "json_type",
         F.when(F.col("json_type") == "object", F.to_json("value")).alias("object"),
-        *_OCCURRENCE,
     )
 
 

@@ -55,7 +55,8 @@ def validate_zone(files: DataFrame, warehouse: str) -> DataFrame:
     """
     statuses = materialize(file_statuses(files), "statuses")
     quarantine = quarantine_table(files.sparkSession, warehouse)
-    faulty = files.select("path", "body").join(statuses.where("quarantined"), "path")
+    # Stored on their own, the faulty paths are seen to be few, and then no body has to be shuffled.
+    faulty = files.select("path", "body").join(materialize(statuses.where("quarantined"), "faulty"), "path")
     quarantine.replace(faulty, clear=quarantine.read().join(statuses, "path", "left_semi"))
     return statuses
 
@@ -105,7 +106,9 @@ def query_extraction_restart_plan(spark: SparkSession, data_dir: str) -> DataFra
     return restart_plan(table_files(spark, data_dir))
 
 
-def _vote(source: Column | str, repo_name: Column | None, number: Column | int, is_whole: Column | None = None) -> Column:
+def _vote(
+    source: Column | str, repo_name: Column | None, number: Column | int, is_whole: Column | None = None
+) -> Column:
     """A page number of a folder. ``is_whole`` is null unless the vote comes from that very page."""
     return F.struct(
         F.lit(source).alias("source"),

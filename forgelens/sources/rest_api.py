@@ -72,10 +72,13 @@ class ApiClient:
     transport: Callable[[str, Mapping[str, str], float], Response] = http_get
 
     def get(self, url: str) -> Response:
-        """Fetch one page, waiting out throttling and server errors and failing on any other error."""
+        """Fetch one page, waiting out throttling, outages and lost connections, and failing on any other error."""
         headers = {**API_HEADERS, "Authorization": f"Bearer {self.token}"}
         for attempt in range(1, self.attempts + 1):
-            response = self.transport(url, headers, self.timeout)
+            try:
+                response = self.transport(url, headers, self.timeout)
+            except OSError as error:
+                response = Response(HTTPStatus.SERVICE_UNAVAILABLE, str(error))
             wait = self._seconds_before_retry(response, attempt)
             if wait is None or attempt == self.attempts:
                 break

@@ -10,6 +10,9 @@ from pyspark.sql.types import StructType
 from forgelens.operators.joins import join_skewed
 from forgelens.sources import filesystem
 
+# With this many loads to read, a table is compacted before the next.
+MAX_LIVE_LOADS = 64
+
 _CHANGES, _FULL = "changes", "full"
 
 
@@ -41,27 +44,30 @@ class StoredTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows or, with ``before``, the rows as they were before the load of that number."""
-        loads = [load for load in self._finished_loads() if before is None or _number(load) < before]
-        last_full = max((load for load in loads if _FULL in load), default="")
-        return self._rows_of([load for load in loads if load >= last_full])
+        return self._rows_of(self._live_loads(before))
 
     def replace(self, rows: DataFrame, clear: DataFrame | None = None) -> DataFrame:
         """Store ``rows`` in place of the stored rows with the same keys, and return them as stored.
 
         The keys in ``clear`` lose their stored rows even if ``rows`` brings none for them.
         """
+        self.compact(min_loads=MAX_LIVE_LOADS)
         return self._rows_of([self._write(rows, clear, self._last_number() + 1, _CHANGES)])
 
     def replace_once(self, rows: DataFrame, batch_id: int) -> None:
         """:meth:`replace` for a stream: the load takes the batch's number, and a repeated batch is skipped."""
-        if batch_id > self._last_number():
+        last = self._last_number()
+        if batch_id < last:
+            raise ValueError(f"{self.path} is ahead of batch {batch_id}; it belongs to another checkpoint")
+        if batch_id > last:
+            self.compact(min_loads=MAX_LIVE_LOADS)
             self._write(rows, None, batch_id, _CHANGES)
 
-    def compact(self) -> None:
-        """Store the current rows as one load, so that readers no longer open the earlier ones."""
-        loads = self._finished_loads()
-        if len(loads) > 1 and _FULL not in loads[-1]:
-            self._write(self.read(), None, _number(loads[-1]), _FULL)
+    def compact(self, min_loads: int = 2) -> None:
+        """Store the current rows as one full load. Earlier folders are then unused and may be discarded."""
+        loads = self._live_loads()
+        if len(loads) >= min_loads:
+            self._write(self._rows_of(loads), None, _number(loads[-1]), _FULL)
 
     def _write(self, rows: DataFrame, clear: DataFrame | None, number: int, kind: str) -> str:
         self._schema = self._schema or rows.schema
@@ -98,11 +104,15 @@ class StoredTable:
         stored = StructType(list(self._schema)).add("_cleared", "boolean").add("_load", "string")
         return reader.schema(stored).parquet(*folders).select(stored.names)
 
-    def _finished_loads(self) -> list[str]:
-        return filesystem.child_names(self.spark, f"{self.path}/_finished")
+    def _live_loads(self, before: int | None = None) -> list[str]:
+        """The finished loads from the last full one on. Their names sort in the order they were made."""
+        finished = filesystem.child_names(self.spark, f"{self.path}/_finished")
+        loads = [load for load in finished if before is None or _number(load) < before]
+        last_full = max((load for load in loads if _FULL in load), default="")
+        return [load for load in loads if load >= last_full]
 
     def _last_number(self) -> int:
-        return max(map(_number, self._finished_loads()), default=-1)
+        return max(map(_number, self._live_loads()), default=-1)
 
 
 def _number(load: str) -> int:

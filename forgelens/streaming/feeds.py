@@ -9,6 +9,7 @@ from forgelens.schemas import COMMIT, COMMITS, SNAPSHOT_REPO
 from forgelens.sources.raw_zone import with_path_keys
 from forgelens.sources.scratch import scratch_path
 from forgelens.sources.tables import stream_table
+from forgelens.streaming.dedup import drop_repeats
 from forgelens.streaming.runner import await_all, start_appending
 
 INGESTED_COMMITS = "ingested_commits"
@@ -39,7 +40,7 @@ def start_page_ingest(files: DataFrame, warehouse: str, interval: str | None = N
         flatten_commits(bronze.page_records(parsed, COMMITS))
         .select(*SNAPSHOT_REPO, "sha", "author_login", "commit_timestamp", "message")
         .dropna(subset=["sha"])
-        .dropDuplicates(SNAPSHOT_COMMIT)
+        .transform(drop_repeats, SNAPSHOT_COMMIT)
     )
     return [
         start_appending(commits, warehouse, INGESTED_COMMITS, interval),
@@ -50,7 +51,7 @@ def start_page_ingest(files: DataFrame, warehouse: str, interval: str | None = N
 def start_commit_feed(raw_commits: DataFrame, warehouse: str, interval: str | None = None) -> StreamingQuery:
     """Announce each commit when it is first seen, and never again, however many snapshots hold it."""
     commits = flatten_commits(raw_commits).select(*COMMIT, "extract_date", "author_login", "commit_timestamp")
-    return start_appending(commits.dropDuplicates(COMMIT), warehouse, NEW_COMMITS, interval)
+    return start_appending(drop_repeats(commits, COMMIT), warehouse, NEW_COMMITS, interval)
 
 
 def query_stream_commit_pages(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:

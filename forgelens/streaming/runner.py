@@ -57,7 +57,9 @@ def await_all(*queries: StreamingQuery) -> None:
             query.stop()
 
 
-def _start(rows: DataFrame, writer: DataStreamWriter, warehouse: str, name: str, interval: str | None) -> StreamingQuery:
+def _start(
+    rows: DataFrame, writer: DataStreamWriter, warehouse: str, name: str, interval: str | None
+) -> StreamingQuery:
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     settings = rows.sparkSession.conf
     unset = [key for key in _STATE_SETTINGS if settings.get(key, None) is None]

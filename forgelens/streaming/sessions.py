@@ -14,6 +14,7 @@ from forgelens.plans.layers.silver import flatten_commits
 from forgelens.sources.scratch import scratch_path
 from forgelens.sources.stored_table import StoredTable
 from forgelens.sources.tables import stream_table
+from forgelens.streaming.dedup import drop_repeats
 from forgelens.streaming.runner import await_all, start_updating
 
 MAX_PAUSE_SECONDS = 3_600
@@ -53,7 +54,7 @@ def start_author_sessions(raw_commits: DataFrame, warehouse: str, interval: str
         sessions.replace_once(author_sessions(earlier.unionByName(arrived)), batch_id)
         events.replace_once(arrived, batch_id)
 
-    commits = flatten_commits(raw_commits).select(_EVENT).dropna().dropDuplicates()
+    commits = drop_repeats(flatten_commits(raw_commits).select(_EVENT).dropna())
     return start_updating(commits, regroup, warehouse, "author_sessions", interval)
 
 

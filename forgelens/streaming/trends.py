@@ -17,6 +17,7 @@ from forgelens.schemas import REPO
 from forgelens.sources.scratch import scratch_path
 from forgelens.sources.stored_table import StoredTable
 from forgelens.sources.tables import stream_table
+from forgelens.streaming.dedup import drop_repeats
 from forgelens.streaming.runner import await_all, start_updating
 
 _REPO_AUTHOR = [*REPO, "author_login"]
@@ -102,4 +103,4 @@ def query_stream_contributor_timeline(spark: SparkSession, data_dir: str, wareho
 
 
 def _count_shas(commits: DataFrame, group: Sequence[str], name: str) -> DataFrame:
-    return commits.select(*group, "sha").dropDuplicates().groupBy(*group).agg(F.count("*").alias(name))
+    return drop_repeats(commits.select(*group, "sha")).groupBy(*group).agg(F.count("*").alias(name))

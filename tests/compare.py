@@ -7,6 +7,7 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+from forgelens.catalog import with_shared_views
 from forgelens.schemas import TABLE_SCHEMAS
 
 
@@ -21,6 +22,11 @@ def run_sql(data_dir: str, statement: str) -> tuple[list[str], list[tuple]]:
         return result.columns, result.fetchall()
 
 
+def select(data_dir: str, statement: str) -> list[tuple]:
+    """The rows of a statement that may use the shared views."""
+    return run_sql(data_dir, with_shared_views(statement))[1]
+
+
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """A frame's rows as sorted tuples, with times in UTC whatever the zone of session or machine."""
     table = (frame.select(*columns) if columns else frame).toArrow()
