@@ -22,6 +22,7 @@ from forgelens.session import build_session
 from forgelens.sources import tables
 from forgelens.sources.raw_zone import RawZone
 from forgelens.sources.rest_api import API_URL, ApiClient
+from forgelens.sources.scratch import materialize
 
 # The environment variables for the API token and for the defaults of an extraction's options.
 TOKEN_VARIABLE = "GITHUB_TOKEN"
@@ -53,7 +54,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger("forgelens").setLevel(logging.INFO)
     try:
         result = options.run(spark or build_session(), options)
-    except (UsageError, inventory.SnapshotNotFoundError) as error:
+    except (UsageError, FileNotFoundError) as error:
         print(f"forgelens: {error}", file=sys.stderr)
         return 1
     if options.output:
@@ -89,6 +90,8 @@ def build_parser() -> argparse.ArgumentParser:
     analyze.add_argument("--all", action="store_true", help="every snapshot of the zone, without previews")
     analyze.add_argument("--limit", type=int, default=REPO_LIMIT, help="repositories to keep (default: %(default)s)")
 
+    command("table", _table, "--warehouse").add_argument("name", help="a Silver or Gold table, or 'checks'")
+
     command("snapshots", _snapshots, "--raw-root")
     for name, report in _ZONE_REPORTS.items():
         command(name, _zone_report, "--raw-root", described_by=report)
@@ -160,6 +163,11 @@ def _analyze(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return sizes
 
 
+def _table(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Show or export the current rows of a published table."""
+    return analytics.published_table(spark, options.warehouse, options.name).read()
+
+
 def _snapshots(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Show each organisation's newest snapshot, and which one is read by default."""
     return inventory.latest_snapshots(RawZone(spark, options.raw_root).listing())
@@ -170,7 +178,8 @@ def _zone_report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _zone_job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    return _ZONE_JOBS[options.command](RawZone(spark, options.raw_root).files(), options.warehouse)
+    files = materialize(RawZone(spark, options.raw_root).files(), "files")
+    return _ZONE_JOBS[options.command](files, options.warehouse)
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:

@@ -41,6 +41,8 @@ def connected_nodes(links: DataFrame) -> DataFrame:
 
 def hop_distances(links: DataFrame, origins: DataFrame) -> DataFrame:
     """Each ``node`` that can be reached from ``origins``, with its ``distance`` in shared members."""
+    bridging = links.groupBy("member").count().where(F.col("count") > 1)
+    links = materialize(join_skewed(links.select("node", "member"), bridging, ["member"], "left_semi"), "bridges")
     rings = [materialize(origins.select("node"), "ring")]
     while not rings[-1].isEmpty():
         members = join_skewed(links, rings[-1], ["node"], "left_semi").select("member").distinct()

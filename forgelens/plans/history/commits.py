@@ -54,7 +54,7 @@ def merge_commits(raw_commits: DataFrame, warehouse: str) -> DataFrame:
     )
     table = StoredTable(raw_commits.sparkSession, f"{warehouse}/commit_history", COMMIT, schema)
     arriving = flatten_commits(raw_commits).withColumnRenamed("extract_date", "last_seen")
-    known = table.read().join(arriving.select(COMMIT).distinct(), COMMIT, "left_semi")
+    known = table.lookup(arriving)
     sightings = known.withColumn("last_seen", F.explode("seen_on")).unionByName(arriving, allowMissingColumns=True)
     seen_on = F.array_sort(F.collect_set("last_seen")).alias("seen_on")
     table.replace(sightings.groupBy(HISTORY_COMMIT).agg(*map(_newest, _STORED_VALUES), seen_on))
@@ -96,11 +96,11 @@ def refresh_weekly_trends(commits: DataFrame, warehouse: str) -> DataFrame:
         "org string, repo_name string, activity_week timestamp, "
         "commit_count bigint, author_count bigint, unattributed_count bigint",
     )
-    indexed = index.read()
     arriving = commits.select(*COMMIT, "author_login", activity_week(), F.col("extract_date").alias("last_seen"))
-    before = materialize(indexed.join(arriving, COMMIT, "left_semi"), "commits")
+    before = materialize(index.lookup(arriving), "commits")
     after = materialize(newest_records(before.unionByName(arriving)), "commits")
     touched = materialize(before.unionByName(after).select(_REPO_WEEK).distinct(), "weeks")
+    indexed = index.lookup(touched, on=REPO)
     unchanged = join_skewed(indexed, touched, _REPO_WEEK, "left_semi").join(after, COMMIT, "left_anti")
     trends.replace(unchanged.unionByName(after).groupBy(_REPO_WEEK).agg(*commit_and_author_counts()), clear=touched)
     index.replace(after)

@@ -30,15 +30,14 @@ def merge_repositories(raw_repos: DataFrame, warehouse: str) -> DataFrame:
     )
     table = StoredTable(raw_repos.sparkSession, f"{warehouse}/known_repositories", ["org"], schema)
     arriving = project_repositories(raw_repos).withColumn("first_seen", F.col("extract_date"))
-    known = join_skewed(table.read(), arriving.select("org").distinct(), ["org"], "left_semi")
+    known = table.lookup(arriving)
     sightings = known.withColumnRenamed("last_seen", "extract_date").unionByName(arriving, allowMissingColumns=True)
     merged = sightings.groupBy("repo_id", "org").agg(
         F.max_by(F.struct(_STATE), recency()).alias("state"),
         F.min("first_seen").alias("first_seen"),
         F.max("extract_date").alias("last_seen"),
     )
-    list_dates = table.read().select("org", "last_seen").union(arriving.select(SNAPSHOT))
-    last_lists = list_dates.groupBy("org").agg(F.max("last_seen").alias("last_list"))
+    last_lists = sightings.groupBy("org").agg(F.max("extract_date").alias("last_list"))
     still_listed = (F.col("last_seen") == F.col("last_list")).alias("still_listed")
     table.replace(join_skewed(merged, last_lists, ["org"]).select("*", "state.*", still_listed))
     return table.read().drop("list_position")
@@ -78,8 +77,7 @@ def update_versions(raw_repos: DataFrame, warehouse: str) -> DataFrame:
         f"org string, repo_id bigint, version int, {_VERSIONED_SCHEMA}, valid_from date, valid_to date",
     )
     arrived = sightings.replace(latest_versions(project_repositories(raw_repos)))
-    touched = join_skewed(sightings.read(), arrived.select("org").distinct(), ["org"], "left_semi")
-    versions.replace(versions_of(touched))
+    versions.replace(versions_of(sightings.lookup(arrived, on=["org"])))
     return versions.read()
 
 

@@ -26,22 +26,23 @@ def recommend(work: DataFrame, repositories: DataFrame, people: DataFrame, count
 
     ``work`` has the ``commits`` per ``author_login`` and ``repo``, a struct of organisation and name.
     """
-    homes = work.groupBy("author_login").agg(
-        F.min_by("repo", F.struct(-F.col("commits"), "repo")).alias("home"), F.count("*").alias("known")
+    home = F.min_by("repo", F.struct(-F.col("commits"), "repo")).alias("home")
+    work = materialize(join_skewed(work, work.groupBy("author_login").agg(home), ["author_login"]), "work")
+    lists = _learn_lists(work, repositories)
+
+    contexts = {_HOME_WEIGHT: F.col("home"), _ORG_WEIGHT: _context(F.col("repo.org")), _EVERYBODY_WEIGHT: _context()}
+    weighted = [F.struct(F.lit(weight).alias("weight"), at.alias("context")) for weight, at in contexts.items()]
+    known = join_skewed(work, people, ["author_login"], "left_semi").select("*", F.inline(F.array(*weighted)))
+    # A list's first free places lie at its head, or right behind a place of the person's own repositories.
+    places = (
+        join_skewed(known, lists, ["context", "repo"], "left")
+        .withColumn("behind", F.explode(F.array_compact(F.array(F.lit(0), "place"))))
+        .withColumn("place", F.explode(F.sequence(F.col("behind") + 1, F.col("behind") + count)))
+        .select("author_login", "context", "weight", "place")
+        .distinct()
     )
-    homes = materialize(homes, "homes")
-    orgs = work.groupBy("author_login", _context(F.col("repo.org"))).agg(F.count("*").alias("known"))
-    contexts = stack(
-        [
-            homes.select("author_login", F.col("home").alias("context"), "known", F.lit(_HOME_WEIGHT).alias("weight")),
-            orgs.withColumn("weight", F.lit(_ORG_WEIGHT)),
-            homes.select("author_login", _context(), "known", F.lit(_EVERYBODY_WEIGHT).alias("weight")),
-        ]
-    ).join(people, "author_login", "left_semi")
-    # The person's own repositories may lead a list, so as many more places are looked at.
-    places = contexts.withColumn("place", F.explode(F.sequence(F.lit(1), F.col("known") + count)))
     scores = (
-        join_skewed(places, _learn_lists(work, homes, repositories), ["context", "place"])
+        join_skewed(places, lists, ["context", "place"])
         .groupBy("author_login", "repo")
         .agg(F.max(F.col("weight") * F.col("share")).alias("score"))
         .join(work, ["author_login", "repo"], "left_anti")
@@ -61,7 +62,7 @@ def recommend_repositories(history: DataFrame, count: int = 5) -> Fitted:
         F.min_by("repo", F.struct("least_sha", "repo")).alias("repo"), (F.count("*") > 1).alias("is_hidden")
     )
     hidden = materialize(hidden.where("is_hidden"), "hidden")
-    remaining = materialize(by_people.join(hidden, ["author_login", "repo"], "left_anti"), "remaining")
+    remaining = by_people.join(hidden, ["author_login", "repo"], "left_anti")
 
     recommended = recommend(remaining, work.select("repo").distinct(), hidden, count)
     predictions = recommended.join(hidden, ["author_login", "repo"], "left").select(
@@ -83,9 +84,9 @@ def _context(org: Column | None = None) -> Column:
     return F.struct(F.lit(org), F.lit(None)).cast("struct<org string, repo_name string>").alias("context")
 
 
-def _learn_lists(work: DataFrame, homes: DataFrame, repositories: DataFrame) -> DataFrame:
+def _learn_lists(work: DataFrame, repositories: DataFrame) -> DataFrame:
     """Each context's repositories by ``place``, with their ``share`` of its people's work."""
-    away = join_skewed(work, homes, ["author_login"]).where(F.col("repo") != F.col("home"))
+    away = work.where(F.col("repo") != F.col("home"))
     votes = stack(
         [
             away.select(F.col("home").alias("context"), "repo"),

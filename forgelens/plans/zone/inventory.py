@@ -87,19 +87,24 @@ def resolve_snapshot(files: DataFrame, org: str | None = None, extract_date: dat
     is_wanted = F.lit(True) if extract_date is None else F.col("extract_date") == extract_date
     newest_wanted = F.max(F.when(is_wanted, F.col("extract_date"))).alias("extract_date")
     found = pages.groupBy("org").agg(newest_wanted).orderBy(F.desc("org")).first()
-    if found is None:
-        raise SnapshotNotFoundError("The raw zone has no pages" + ("" if org is None else f" of {org!r}"))
-    if found.extract_date is None:
-        raise SnapshotNotFoundError(f"The raw zone has no pages of {found.org!r} dated {extract_date}")
+    if found is None or found.extract_date is None:
+        org = org if found is None else found.org
+        wanted = (f" of {org!r}" if org is not None else "") + (f" dated {extract_date}" if extract_date else "")
+        raise SnapshotNotFoundError(f"The raw zone has no pages{wanted}")
     return found.org, found.extract_date
 
 
 def snapshot_files(zone: RawZone, org: str | None = None, extract_date: date | None = None) -> DataFrame:
     """The files of the one snapshot that :func:`resolve_snapshot` picks; no other file is opened."""
-    one_row = zone.spark.range(1, numPartitions=1)
-    searched = None if org is None else one_row.select(page_paths.org_folder(F.lit(org)))
-    org, extract_date = resolve_snapshot(zone.listing(searched), org, extract_date)
-    return zone.files(one_row.select(page_paths.snapshot_folder(F.lit(org), F.lit(extract_date))))
+
+    def narrowest_folder(org: str | None, extract_date: date | None) -> DataFrame | None:
+        if org is None:
+            return None
+        snapshot = page_paths.snapshot_folder(F.lit(org), F.lit(extract_date))
+        return zone.spark.range(1, numPartitions=1).select(F.coalesce(snapshot, page_paths.org_folder(F.lit(org))))
+
+    found = resolve_snapshot(zone.listing(narrowest_folder(org, extract_date)), org, extract_date)
+    return zone.files(narrowest_folder(*found))
 
 
 def summarize_snapshot(zone: RawZone, org: str | None = None, extract_date: date | None = None) -> DataFrame:
@@ -141,4 +146,5 @@ def query_write_raw_zone(spark: SparkSession, data_dir: str, raw_root: str | Non
 
 
 def _landed_lists(files: DataFrame, source: str) -> DataFrame:
-    return extraction_summary(files.where((F.col("source") == source) & F.isnotnull("repo_name")))
+    of_source = F.col("source") == source
+    return extraction_summary(files.where(of_source)).where(of_source)

@@ -35,16 +35,21 @@ def compact_zone(files: DataFrame, warehouse: str) -> DataFrame:
     The records of a page that has since gone or broken are withdrawn.
     """
     table = record_table(files.sparkSession, warehouse)
-    pages = well_placed_pages(files).withColumn("page_digest", F.xxhash64("body"))
     stored = table.read().select(*SNAPSHOT, *_PAGE_VERSION).distinct()
-    fresh = pages.join(stored, _PAGE_VERSION, "left_anti").withColumn("records", page_items(F.col("body")))
-    fresh = materialize(fresh.drop("body"), "pages")
-    revisited = join_skewed(stored, pages.select(SNAPSHOT).distinct(), SNAPSHOT, "left_semi")
-    records = fresh.select(*_PAGE_VERSION, *_LINEAGE, F.posexplode("records").alias("index", "record")).withColumns(
+    pages = materialize(
+        well_placed_pages(files)
+        .withColumn("page_digest", F.xxhash64("body"))
+        .join(stored.select(*_PAGE_VERSION, F.lit(True).alias("is_stored")), _PAGE_VERSION, "left")
+        .withColumn("records", F.when(F.isnull("is_stored"), page_items(F.col("body"))))
+        .select(*_PAGE_VERSION, *_LINEAGE, "records"),
+        "pages",
+    )
+    records = pages.select("*", F.posexplode("records").alias("index", "record")).withColumns(
         {"page_position": F.col("index") + 1, "field_count": F.array_size(F.json_object_keys("record"))}
     )
+    revisited = join_skewed(stored, pages.select(SNAPSHOT).distinct(), SNAPSHOT, "left_semi")
     written = table.replace(records, clear=revisited.join(pages, _PAGE_VERSION, "left_anti"))
-    check_written_counts(fresh, written)
+    check_written_counts(pages, written)
     return table.read().drop("page_digest")
 
 

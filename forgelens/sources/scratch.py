@@ -8,6 +8,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from forgelens.session import is_local
 from forgelens.sources import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -58,6 +59,6 @@ def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if spark.sparkContext.master.partition("[")[0] == "local":
+    if is_local(spark):
         return f"file:{tempfile.gettempdir()}"
     raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -13,6 +13,9 @@ from forgelens.sources import filesystem
 # With this many loads to read, a table is compacted before the next.
 MAX_LIVE_LOADS = 64
 
+# A lookup pushes up to this many values of its first key into the scan.
+MAX_PUSHED_VALUES = 1_000
+
 _CHANGES, _FULL = "changes", "full"
 
 
@@ -39,13 +42,29 @@ class StoredTable:
         self.spark = spark
         self.path = path
         self.keys = list(keys)
-        self._schema = schema and StructType.fromDDL(schema)
+        self._schema = None if schema is None else StructType.fromDDL(schema)
         self._partition_by = list(partition_by)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows or, with ``before``, the rows as they were before the load of that number."""
         return self._rows_of(self._live_loads(before))
 
+    def lookup(self, wanted: DataFrame, on: Sequence[str] | None = None, before: int | None = None) -> DataFrame:
+        """The rows of :meth:`read` that agree with a row of ``wanted`` in the keys, or in those named ``on``.
+
+        A load usually concerns few values of the first key, such as a few organisations. Those are
+        then pushed into the scan, so that the rest of a large table is skipped instead of joined.
+        """
+        on, loads = list(on or self.keys), self._live_loads(before)
+        if not loads:
+            return self._rows_of(loads)
+        values = [value for (value,) in wanted.select(on[0]).distinct().take(MAX_PUSHED_VALUES + 1)]
+        pushed = F.col(on[0]).isin(values) if len(values) <= MAX_PUSHED_VALUES and None not in values else None
+        rows = self._rows_of(loads, pushed)
+        if pushed is not None and len(on) == 1:
+            return rows
+        return join_skewed(rows, wanted.select(on).distinct(), on, "left_semi")
+
     def replace(self, rows: DataFrame, clear: DataFrame | None = None) -> DataFrame:
         """Store ``rows`` in place of the stored rows with the same keys, and return them as stored.
 
@@ -82,27 +101,32 @@ class StoredTable:
         filesystem.create_marker(self.spark, f"{self.path}/_finished/{load}")
         return load
 
-    def _rows_of(self, loads: list[str]) -> DataFrame:
+    def _rows_of(self, loads: list[str], key_filter: Column | None = None) -> DataFrame:
         if not loads:
-            if self._schema is None:
-                raise FileNotFoundError(f"Nothing has been stored at {self.path}")
-            columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema)
-            return self.spark.range(0).select(*columns).limit(0)
-        rows = self._scan(loads)
+            return self._empty()
+        rows = self._scan(loads, key_filter)
         if len(loads) > 1:
             # Only keys of later loads can be outdated, so a large first load is not aggregated.
             number = F.substring_index("_load", "-", 1).cast("long")
-            newest = self._scan(loads[1:]).groupBy(self.keys).agg(F.max(number).alias("_newest"))
+            newest = self._scan(loads[1:], key_filter).groupBy(self.keys).agg(F.max(number).alias("_newest"))
             rows = join_skewed(rows, newest, self.keys, "left").where(F.coalesce("_newest", number) == number)
         return rows.where(~F.col("_cleared")).drop("_load", "_newest", "_cleared")
 
-    def _scan(self, loads: list[str]) -> DataFrame:
+    def _scan(self, loads: list[str], key_filter: Column | None) -> DataFrame:
         reader = self.spark.read.option("basePath", self.path)
         folders = [f"{self.path}/_load={load}" for load in loads]
         if self._schema is None:
-            return reader.parquet(*folders)
-        stored = StructType(list(self._schema)).add("_cleared", "boolean").add("_load", "string")
-        return reader.schema(stored).parquet(*folders).select(stored.names)
+            rows = reader.parquet(*folders)
+        else:
+            stored = StructType(list(self._schema)).add("_cleared", "boolean").add("_load", "string")
+            rows = reader.schema(stored).parquet(*folders).select(stored.names)
+        return rows if key_filter is None else rows.where(key_filter)
+
+    def _empty(self) -> DataFrame:
+        if self._schema is None:
+            raise FileNotFoundError(f"Nothing has been stored at {self.path}")
+        columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema)
+        return self.spark.range(0).select(*columns).limit(0)
 
     def _live_loads(self, before: int | None = None) -> list[str]:
         """The finished loads from the last full one on. Their names sort in the order they were made."""

@@ -37,16 +37,16 @@ def start_quality_monitor(raw_commits: DataFrame, warehouse: str, interval: str
     spark = raw_commits.sparkSession
     counts, alerts = count_table(spark, warehouse), alert_table(spark, warehouse)
     schema = f"{_KEY_SCHEMA}, sha string, records bigint, is_undated boolean, is_unattributed boolean"
-    counted = StoredTable(spark, f"{warehouse}/live_quality_tallies", SNAPSHOT_COMMIT, schema)
+    counted = StoredTable(spark, f"{warehouse}/live_quality_tallies", [*SNAPSHOT_REPO, "sha"], schema)
 
     def recount(changed: DataFrame, batch_id: int) -> None:
-        replaced = counted.read(before=batch_id).join(changed, SNAPSHOT_COMMIT, "left_semi")
-        standing = counts.read(before=batch_id).join(changed.select(SNAPSHOT_REPO).distinct(), SNAPSHOT_REPO)
+        replaced = counted.lookup(changed, before=batch_id)
+        standing = counts.lookup(changed, before=batch_id)
         totals = stack([standing, _contribution(replaced, -1), _contribution(changed, 1)]).groupBy(SNAPSHOT_REPO)
         current = totals.agg(*(F.sum(name).alias(name) for name in _COUNTS))
         counts.replace_once(current.withColumn("alert", F.col("undated_commits") > 0), batch_id)
         counted.replace_once(changed, batch_id)
-        unannounced = counts.read().where("alert").join(alerts.read(), SNAPSHOT_REPO, "left_anti")
+        unannounced = counts.lookup(changed).where("alert").join(alerts.lookup(changed), SNAPSHOT_REPO, "left_anti")
         alerts.replace_once(unannounced.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
 
     tallies = flatten_commits(raw_commits).groupBy(SNAPSHOT_COMMIT).agg(

@@ -63,9 +63,9 @@ def start_commit_enrichment(
     def enrich(changed: DataFrame, batch_id: int) -> None:
         new_owners = changed.where(F.isnull("sha")).select(*SNAPSHOT_REPO, "owner.*")
         owners.replace_once(new_owners, batch_id)
-        outdated = join_skewed(enriched.read(), new_owners, SNAPSHOT_REPO, "left_semi")
+        outdated = enriched.lookup(new_owners, on=SNAPSHOT_REPO)
         commits = changed.where(F.isnotnull("sha")).select(_COMMIT).union(outdated.select(_COMMIT)).distinct()
-        enriched.replace_once(join_skewed(commits, owners.read(), SNAPSHOT_REPO, "left"), batch_id)
+        enriched.replace_once(join_skewed(commits, owners.lookup(changed), SNAPSHOT_REPO, "left"), batch_id)
 
     claim = F.struct("repo_id", F.bitwise_not("list_position").alias("earliness"), "language").alias("owner")
     candidates = project_repositories(raw_repos).where(is_known_active()).select(*SNAPSHOT_REPO, claim)

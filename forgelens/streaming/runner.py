@@ -2,20 +2,15 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from forgelens.session import is_local
 from forgelens.sources.scratch import staged
 
 BatchHandler = Callable[[DataFrame, int], None]
 
-# Applied unless the session has its own. A query keeps the settings that it was started with.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+_ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def start_appending(rows: DataFrame, warehouse: str, name: str, interval: str | None = None) -> StreamingQuery:
@@ -50,8 +45,9 @@ def start_updating(
 def await_all(*queries: StreamingQuery) -> None:
     """Wait until all queries have ended. If one fails, stop the others and raise its error."""
     try:
-        while not all([query.awaitTermination(timeout=1) for query in queries]):
-            pass
+        running = queries
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
     finally:
         for query in queries:
             query.stop()
@@ -61,12 +57,24 @@ def _start(
     rows: DataFrame, writer: DataStreamWriter, warehouse: str, name: str, interval: str | None
 ) -> StreamingQuery:
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    settings = rows.sparkSession.conf
-    unset = [key for key in _STATE_SETTINGS if settings.get(key, None) is None]
-    for key in unset:
-        settings.set(key, _STATE_SETTINGS[key])
+    conf = rows.sparkSession.conf
+    added = {key: value for key, value in _state_settings(rows.sparkSession).items() if conf.get(key, None) is None}
+    for key, value in added.items():
+        conf.set(key, value)
     try:
         return writer.option("checkpointLocation", f"{warehouse}/checkpoints/{name}").start()
     finally:
-        for key in unset:
-            settings.unset(key)
+        for key in added:
+            conf.unset(key)
+
+
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """What a query starts with unless the session says otherwise. It keeps them for its whole life."""
+    settings = {
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB_PROVIDER,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+    if is_local(spark):
+        # Each partition is a state store of its own, and one machine gains nothing from Spark's default of 200.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return settings

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from forgelens.operators.joins import join_skewed
 from forgelens.operators.sessions import with_session_start
 from forgelens.plans.layers.silver import flatten_commits
 from forgelens.sources.scratch import scratch_path
@@ -50,7 +49,7 @@ def start_author_sessions(raw_commits: DataFrame, warehouse: str, interval: str
     events = StoredTable(spark, f"{warehouse}/live_session_commits", _EVENT, schema)
 
     def regroup(arrived: DataFrame, batch_id: int) -> None:
-        earlier = join_skewed(events.read(before=batch_id), arrived.select(_AUTHOR).distinct(), _AUTHOR, "left_semi")
+        earlier = events.lookup(arrived, on=_AUTHOR, before=batch_id)
         sessions.replace_once(author_sessions(earlier.unionByName(arrived)), batch_id)
         events.replace_once(arrived, batch_id)
 

@@ -70,7 +70,7 @@ def start_contributor_timeline(raw_commits: DataFrame, warehouse: str, interval:
     author_week = [*_REPO_AUTHOR, "activity_week"]
 
     def relabel(changed: DataFrame, batch_id: int) -> None:
-        stored = table.read().join(changed, _REPO_AUTHOR, "left_semi").select(changed.columns)
+        stored = table.lookup(changed).select(changed.columns)
         # Counts only grow, so the greater of a stored and a changed count is the current one.
         current = F.max("weekly_commit_count").alias("weekly_commit_count")
         weeks = stored.unionByName(changed).groupBy(author_week).agg(current)

@@ -46,6 +46,7 @@ def test_extract_inspect_and_analyze(command, tables, tmp_path, warehouse):
     assert f"|{ORG}|{DAY}|3|1|true|" in command("snapshots", *zone)
     assert command("validate", *zone, "--warehouse", warehouse).count("|ok|") == 3
     assert "|1|core|40|4|2|" in command("analyze", *zone, "--warehouse", warehouse)
+    assert "|core|2|" in command("table", "repo_activity", "--warehouse", warehouse)
 
 
 def test_extract_and_report(command, tables, tmp_path, warehouse):

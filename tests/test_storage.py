@@ -37,6 +37,17 @@ def test_a_load_replaces_all_rows_of_its_keys_and_no_others(spark, table, rows):
     assert rows_of(StoredTable(spark, table.path, ["key"]).read()) == [(None, 7), ("a", 6), ("b", 3)]
 
 
+@pytest.mark.parametrize("pushed_values", [0, 1_000])
+@pytest.mark.parametrize("wanted", [["a", "absent"], ["a", None], []])
+def test_a_lookup_finds_the_same_rows_with_or_without_pushdown(table, rows, monkeypatch, pushed_values, wanted):
+    monkeypatch.setattr(stored_table, "MAX_PUSHED_VALUES", pushed_values)
+    table.replace(rows(("a", 1), ("b", 2), (None, 3)))
+    table.replace(rows(("a", 4), ("b", 5)))
+
+    found = table.lookup(rows(*((key, 0) for key in wanted)))
+    assert rows_of(found) == [row for row in [(None, 3), ("a", 4)] if row[0] in wanted]
+
+
 def test_a_failed_load_leaves_the_previous_rows(table, rows):
     table.replace(rows(("a", 1)))
     with pytest.raises(Exception, match="stopped"):
