@@ -35,6 +35,11 @@ def page_file_name(page: Column) -> Column:
     return F.format_string("page=%03d.json", page)
 
 
+def is_first_page(path: Column) -> Column:
+    """Whether a file is the ``page=001.json`` of its folder."""
+    return F.substring_index(path, "/", -1) == page_file_name(F.lit(1))
+
+
 def folder_of(path: Column) -> Column:
     """A path without its file name."""
     return F.regexp_replace(path, r"/?[^/]*\z", "")

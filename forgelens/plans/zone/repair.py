@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgelens.functions.page_json import item_count
-from forgelens.functions.page_paths import folder_of, is_well_placed, page_file_name
+from forgelens.functions.page_paths import folder_of, is_first_page, is_well_placed
 from forgelens.operators.joins import join_skewed
 from forgelens.schemas import COMMITS, CONTRIBUTORS, REPOS, SNAPSHOT, SOURCES
 from forgelens.sources.raw_zone import table_files, well_placed_pages
@@ -20,7 +20,7 @@ def file_statuses(files: DataFrame) -> DataFrame:
     A run writes page 1 first, so a page older than the page 1 beside it is left from an earlier run.
     """
     located = files.withColumn("folder", folder_of(F.col("path")))
-    first_pages = located.where(F.substring_index("path", "/", -1) == page_file_name(F.lit(1)))
+    first_pages = located.where(is_first_page(F.col("path")))
     path_fault = (
         F.when(F.isnull("extract_date"), "stray")
         .when(~F.col("source").isin(*SOURCES), "unknown_source")

@@ -1,5 +1,9 @@
 """The few file operations that DataFrames lack, on whichever file system Spark resolves a path to."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
 
@@ -35,18 +39,28 @@ def create_marker(spark: SparkSession, path: str) -> None:
     filesystem.create(location, False).close()
 
 
-def create_session_folder(spark: SparkSession, path: str) -> None:
-    """Create a new folder that goes away, with all that is put in it, when the application ends."""
-    filesystem, location = _locate(spark, path)
-    if filesystem.exists(location) or not filesystem.mkdirs(location):
-        raise FileExistsError(f"Cannot create a new folder at {path}")
+def application_folder(spark: SparkSession, parent: str) -> str:
+    """Make a new folder in ``parent`` that goes away, with all that is put in it, when the application ends."""
+    filesystem, location = _make_folder(spark, parent)
     filesystem.deleteOnExit(location)
+    return location.toString()
 
 
-def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Remove a folder that this application made inside its session folder, ahead of the rest."""
-    filesystem, location = _locate(spark, path)
-    filesystem.delete(location, True)
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a new folder in ``parent`` that goes away, with all that is put in it, after the block."""
+    filesystem, location = _make_folder(spark, parent)
+    try:
+        yield location.toString()
+    finally:
+        filesystem.delete(location, True)
+
+
+def _make_folder(spark: SparkSession, parent: str):
+    filesystem, location = _locate(spark, f"{parent}/forgelens-{uuid4().hex}")
+    if not filesystem.mkdirs(location):
+        raise OSError(f"Cannot make a folder in {parent}")
+    return filesystem, location
 
 
 def _locate(spark: SparkSession, path: str):

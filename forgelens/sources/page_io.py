@@ -4,6 +4,7 @@ Each function takes the zone's root and the Arrow batches of ``mapInArrow``. Pat
 the root.
 """
 
+import math
 import posixpath
 import re
 from collections.abc import Iterable, Iterator
@@ -20,6 +21,7 @@ LAST_PAGE_MARKER = "_last_page"
 
 ENTRY = pa.schema([("path", pa.string()), ("is_folder", pa.bool_()), ("written_at", pa.timestamp("us", "UTC"))])
 CONTENT = ENTRY.append(pa.field("body", pa.binary()))
+RECEIPT = pa.schema([("path", pa.string()), ("made_folder", pa.bool_())])
 
 _PAGE_NAME = re.compile(r"page=([0-9]+)\.json")
 _ENTRIES_PER_BATCH = 10_000
@@ -33,15 +35,19 @@ def open_root(root: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", root))
 
 
-def list_entries(root: str, batches: Batches, recursive: bool, with_retired: bool) -> Batches:
-    """Replace each folder by what is in it; files pass through, and a missing folder is empty."""
+def list_entries(root: str, batches: Batches, with_retired: bool, max_subfolders: float = math.inf) -> Batches:
+    """Replace each folder by the files below it; files pass through, and a missing folder is empty.
+
+    Where a folder has more than ``max_subfolders``, those are returned unopened, for other tasks to share.
+    """
     filesystem, base = open_root(root)
 
     def contents(folder: str) -> Iterator[dict]:
         found = filesystem.get_file_info(fs.FileSelector(posixpath.join(base, folder), allow_not_found=True))
+        descend = sum(info.type == fs.FileType.Directory for info in found) <= max_subfolders
         for info in found if with_retired else _without_retired(filesystem, found):
             path, is_folder = posixpath.join(folder, info.base_name), info.type == fs.FileType.Directory
-            if is_folder and recursive:
+            if is_folder and descend:
                 yield from contents(path)
             else:
                 yield {"path": path, "is_folder": is_folder, "written_at": info.mtime}
@@ -65,13 +71,13 @@ def read_bodies(root: str, batches: Batches) -> Batches:
 
 
 def write_bodies(root: str, batches: Batches) -> Batches:
-    """Write each ``body`` to its ``path``; the row comes back without it, saying if it ``made_folder``.
+    """Write each ``body`` to its ``path``, and return a receipt that says if that ``made_folder`` too.
 
     A file appears under its name only once it is whole, so a lost or repeated task does no harm.
     """
     filesystem, base = open_root(root)
 
-    def write(path: str, body: str) -> bool:
+    def write(path: str, body: str) -> dict:
         if posixpath.isabs(path) or ".." in path.split("/"):
             raise ValueError(f"{path!r} leads out of the raw zone")
         target = posixpath.join(base, path)
@@ -82,11 +88,9 @@ def write_bodies(root: str, batches: Batches) -> Batches:
         with filesystem.open_output_stream(draft, compression=None) as stream:
             stream.write(body.encode())
         filesystem.move(draft, target)
-        return needs_folder
+        return {"path": path, "made_folder": needs_folder}
 
-    for batch in batches:
-        made_folder = [write(**file) for file in batch.select(["path", "body"]).to_pylist()]
-        yield batch.drop_columns("body").append_column("made_folder", pa.array(made_folder, pa.bool_()))
+    return _batches((write(**file) for file in _rows(batches)), RECEIPT, _ENTRIES_PER_BATCH)
 
 
 def remove_entries(root: str, batches: Batches) -> Batches:

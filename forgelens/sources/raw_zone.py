@@ -13,11 +13,11 @@ Jobs take a zone as a frame of *files*: ``path``, ``written_at`` and ``body``, p
 from collections.abc import Callable
 from functools import partial
 
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import StructType
 
 from forgelens.functions import page_paths
 from forgelens.operators.joins import stack
@@ -27,8 +27,8 @@ from forgelens.sources.scratch import materialize
 # The task functions travel with the job, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(page_io)
 
-_ENTRY = from_arrow_schema(page_io.ENTRY)
-_CONTENT = from_arrow_schema(page_io.CONTENT)
+# A task opens this many subfolders itself.
+_NARROW_FOLDER = 4
 
 
 def with_path_keys(files: DataFrame) -> DataFrame:
@@ -74,7 +74,7 @@ class RawZone:
 
     def files(self, folders: DataFrame | None = None) -> DataFrame:
         """The files with their bodies."""
-        contents = self._each(self._spread(self._list(folders)), page_io.read_bodies, _CONTENT)
+        contents = self._each(self._spread(self._list(folders)), page_io.read_bodies, page_io.CONTENT)
         files = contents.select("path", "written_at", F.col("body").cast("string"))
         return with_plain_names(with_path_keys(files))
 
@@ -93,12 +93,17 @@ class RawZone:
         )
         return with_plain_names(with_path_keys(files))
 
-    def write(self, files: DataFrame) -> DataFrame:
-        """Write each ``body`` to its ``path`` now, and return the other columns as receipts."""
-        receipt = files.drop("body").withColumn("made_folder", F.lit(None).cast("boolean")).schema
-        receipts = materialize(self._each(files, page_io.write_bodies, receipt), "receipts")
-        self._receipts.append(receipts.select("path", "made_folder"))
-        return receipts.drop("made_folder")
+    def write(self, pages: DataFrame) -> DataFrame:
+        """Write each ``body`` to its ``path``, and return the rows without their bodies.
+
+        All pages are computed before any is written. Then first pages go first, because validation
+        takes a page that is older than the page 1 beside it for a leftover.
+        """
+        pages = materialize(pages, "pages")
+        is_first = page_paths.is_first_page(F.col("path"))
+        for wave in (pages.where(is_first), pages.where(~is_first)):
+            self._receipts.append(materialize(self._written(wave), "receipts"))
+        return pages.drop("body")
 
     def replace(self, folders: DataFrame, pages: DataFrame) -> DataFrame:
         """:meth:`write` ``pages``, and make them the only pages in ``folders``.
@@ -114,7 +119,7 @@ class RawZone:
             is_page = page_paths.path_keys(F.col("path"))["extract_date"].isNotNull()
             is_marker = F.col("path").endswith(f"/{page_io.LAST_PAGE_MARKER}")
             leftovers = materialize(others.where(is_page | is_marker).select("path"), "leftovers")
-            own_pages = stack(self._receipts).where(~is_marker)
+            own_pages = stack(self._receipts)
             self._remove(leftovers.join(own_pages, "path", "left_semi"), own_pages)
             self._retire(leftovers.join(own_pages, "path", "left_anti"), written.select("path"))
         return written
@@ -140,27 +145,29 @@ class RawZone:
                 F.coalesce("last_page", F.lit(0)).cast("string").alias("body"),
             )
         )
-        self.write(markers)
+        self._written(markers).count()
+
+    def _written(self, files: DataFrame) -> DataFrame:
+        return self._each(files.select("path", "body"), page_io.write_bodies, page_io.RECEIPT)
 
     def _list(self, folders: DataFrame | None, with_retired: bool = False) -> DataFrame:
+        """List the tree, sharing out its folders anew wherever it widens: by organisation, date and repository."""
         if folders is None:
-            folders = self.spark.range(1, numPartitions=1).select(F.lit(""))
-            levels_above_snapshots = 2
+            entries, widenings = self.spark.range(1, numPartitions=1).select(F.lit("").alias("path")), 3
         else:
-            folders = self._spread(folders.toDF("path"))
-            levels_above_snapshots = 0
-        entries = folders.toDF("path").withColumn("is_folder", F.lit(True))
+            entries, widenings = self._spread(folders.toDF("path")), 1
+        entries = entries.withColumn("is_folder", F.lit(True))
         list_entries = partial(page_io.list_entries, with_retired=with_retired)
-        for _ in range(levels_above_snapshots):
-            entries = self._spread(self._each(entries, partial(list_entries, recursive=False)))
-        return self._each(entries, partial(list_entries, recursive=True))
+        for _ in range(widenings):
+            entries = self._spread(self._each(entries, partial(list_entries, max_subfolders=_NARROW_FOLDER)))
+        return self._each(entries, list_entries)
 
     def _spread(self, entries: DataFrame) -> DataFrame:
         """Paths are small but stand for slow work, so their number of tasks is not left to their size."""
         return entries.repartition(self.spark.sparkContext.defaultParallelism, "path")
 
-    def _each(self, entries: DataFrame, task: Callable, result: StructType = _ENTRY) -> DataFrame:
-        return entries.mapInArrow(partial(task, self.root), result)
+    def _each(self, entries: DataFrame, task: Callable, result: pa.Schema = page_io.ENTRY) -> DataFrame:
+        return entries.mapInArrow(partial(task, self.root), from_arrow_schema(result))
 
 
 def _folders_of(files: DataFrame) -> DataFrame:

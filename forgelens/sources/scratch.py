@@ -36,12 +36,9 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 @contextmanager
 def staged(rows: DataFrame, reader: SparkSession) -> Iterator[DataFrame]:
     """Like :func:`materialize`, but read through the session ``reader`` and removed after the block."""
-    path = scratch_path(reader, "staged")
-    try:
-        rows.write.parquet(path)
-        yield reader.read.schema(rows.schema).parquet(path)
-    finally:
-        filesystem.remove_own_folder(reader, path)
+    with filesystem.temporary_folder(reader, _own_folder(reader)) as folder:
+        rows.write.parquet(f"{folder}/rows")
+        yield reader.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
 def _own_folder(spark: SparkSession) -> str:
@@ -49,9 +46,7 @@ def _own_folder(spark: SparkSession) -> str:
     owner = (spark.sparkContext.applicationId, shared)
     with _own_folders_lock:
         if owner not in _own_folders:
-            folder = f"{shared}/forgelens-{uuid4().hex}"
-            filesystem.create_session_folder(spark, folder)
-            _own_folders[owner] = folder
+            _own_folders[owner] = filesystem.application_folder(spark, shared)
         return _own_folders[owner]
 
 

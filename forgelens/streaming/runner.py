@@ -1,6 +1,8 @@
 """Starting streams with a checkpoint in the warehouse, and running them until they have caught up."""
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -12,6 +14,8 @@ BatchHandler = Callable[[DataFrame, int], None]
 
 _ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+_settings_lock = threading.Lock()
+
 
 def start_appending(rows: DataFrame, warehouse: str, name: str, interval: str | None = None) -> StreamingQuery:
     """Append each row exactly once to the Parquet table ``<warehouse>/<name>``.
@@ -57,15 +61,22 @@ def _start(
     rows: DataFrame, writer: DataStreamWriter, warehouse: str, name: str, interval: str | None
 ) -> StreamingQuery:
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    conf = rows.sparkSession.conf
-    added = {key: value for key, value in _state_settings(rows.sparkSession).items() if conf.get(key, None) is None}
-    for key, value in added.items():
-        conf.set(key, value)
-    try:
+    with _session_defaults(rows.sparkSession, _state_settings(rows.sparkSession)):
         return writer.option("checkpointLocation", f"{warehouse}/checkpoints/{name}").start()
-    finally:
+
+
+@contextmanager
+def _session_defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """For the block, apply those of the settings that the session has left unset."""
+    with _settings_lock:
+        added = [key for key in settings if spark.conf.get(key, None) is None]
         for key in added:
-            conf.unset(key)
+            spark.conf.set(key, settings[key])
+        try:
+            yield
+        finally:
+            for key in added:
+                spark.conf.unset(key)
 
 
 def _state_settings(spark: SparkSession) -> dict[str, str]:

@@ -9,6 +9,7 @@ import pytest
 from forgelens.plans.extraction import end_to_end, landing
 from forgelens.plans.extraction.pages import snapshot_pages
 from forgelens.plans.extraction.runs import single_run
+from forgelens.plans.zone.repair import file_statuses
 from forgelens.sources.raw_zone import RawZone
 from tests.compare import rows_of
 from tests.records import DAY, ORG, commit, contributor, files_below, frame, repository, run, sha_of
@@ -81,6 +82,12 @@ def test_landing_again_leaves_the_same_pages(spark, zone, root, busy_commits):
     assert files_below(root) == first
 
 
+def test_pages_written_in_parallel_pass_validation(spark, zone):
+    offered = frame(spark, "raw_commits", [commit(sha_of(number)) for number in range(3_000)])
+    landing.land_commits(zone, single_run(spark, ORG, DAY), offered)
+    assert rows_of(file_statuses(zone.files()), "status") == [("ok",)] * 30
+
+
 def test_the_most_recently_pushed_active_repositories_are_landed_in_order(spark, zone, root):
     offered = [
         repository(1, "older", "2026-03-14T12:00:00Z"),

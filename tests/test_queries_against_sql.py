@@ -1,23 +1,41 @@
 """Every query with a SQL statement returns what DuckDB computes from it, and every query copes with no rows."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from forgelens.catalog import all_queries, equivalent_sql
-from tests.compare import assert_matches_sql
-from tests.records import add_rows
+from tests.compare import assert_matches_sql, rows_of
 
 QUERIES = all_queries()
-STATED_IN_SQL = [name for name, query in QUERIES.items() if equivalent_sql(query)]
+CASES = [
+    *((name, tables) for name in QUERIES if equivalent_sql(QUERIES[name]) for tables in ("sample", "odd")),
+    *((name, "empty") for name in QUERIES),
+]
+
+
+@pytest.fixture(scope="module")
+def outcomes(request, spark, sample_dir, odd_dir, empty_dir) -> Iterator[dict[tuple, Future]]:
+    """The selected cases, checked a few at a time, because one small query leaves most cores idle."""
 
+    def check(name: str, tables: str) -> None:
+        data_dir = {"sample": sample_dir, "odd": odd_dir, "empty": empty_dir}[tables]
+        result = QUERIES[name](spark, data_dir)
+        if tables == "empty":
+            assert rows_of(result) == []
+        else:
+            assert_matches_sql(result, data_dir, equivalent_sql(QUERIES[name]))
 
-@pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_query_matches_its_sql(spark, data_dir, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, equivalent_sql(QUERIES[name]))
+    selected = [test.callspec.params["case"] for test in request.session.items if test.function is test_query]
+    with ThreadPoolExecutor(5) as pool:
+        yield {case: pool.submit(check, *case) for case in selected}
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables_give_no_rows(spark, tmp_path, name):
-    assert QUERIES[name](spark, add_rows(tmp_path)).collect() == []
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_query(outcomes, case):
+    outcomes[case].result()
 
 
 def test_every_query_says_what_it_is_for():

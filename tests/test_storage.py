@@ -93,7 +93,7 @@ def test_staged_rows_are_gone_after_their_block(spark, rows):
     with scratch.staged(rows(("a", 1)), spark) as stored:
         file = Path(stored.inputFiles()[0].removeprefix("file:"))
         assert file.exists()
-    assert not file.parent.exists() and file.parent.parent.exists()
+    assert not file.parent.exists() and Path(spark.conf.get("spark.checkpoint.dir")).exists()
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
