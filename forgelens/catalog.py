@@ -3,12 +3,15 @@
 A query is a function ``query_<name>(spark, data_dir)`` in any module of the package. Where its result
 can be stated in SQL, ``sql/<name>.sql`` beside the module does so for DuckDB, on top of the views in
 ``plans/shared_views.sql``. That statement documents the query and is what the tests compare it with.
+For an estimate or a model, a statement under another name gives the part that is exact.
 """
 
 import importlib
+import inspect
 import pkgutil
 from collections.abc import Callable
 from importlib import resources
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -31,8 +34,12 @@ def all_queries() -> dict[str, Query]:
 
 def equivalent_sql(query: Query) -> str | None:
     """One DuckDB statement over the input tables that returns what the query does, if there is one."""
-    package = query.__module__.rpartition(".")[0]
-    statement = resources.files(package) / "sql" / f"{query.__name__.removeprefix(_PREFIX)}.sql"
+    return sql_beside(inspect.getmodule(query), query.__name__.removeprefix(_PREFIX))
+
+
+def sql_beside(module: ModuleType, name: str) -> str | None:
+    """The statement in ``sql/<name>.sql`` beside a module, if there is one."""
+    statement = resources.files(module.__package__) / "sql" / f"{name}.sql"
     return with_shared_views(statement.read_text(encoding="utf-8")) if statement.is_file() else None
 
 

@@ -35,7 +35,10 @@ def name_key(words: Column) -> Column:
 
 
 def near_spellings(key: Column) -> Column:
-    """The key and each way to drop one character of it. Two keys a single typo apart share one of these."""
+    """The key and each way to drop one character of it. Two keys a single typo apart share one of these.
+
+    A key with a digit has none, since ``build 17`` is no typo of ``build 18``.
+    """
     length = F.length(key)
     spellings = F.transform(F.sequence(F.lit(1), length + 1), lambda place: F.overlay(key, F.lit(""), place, 1))
-    return F.when(length.between(*_NEAR_SPELLING_LENGTHS), spellings)
+    return F.when(length.between(*_NEAR_SPELLING_LENGTHS) & ~key.rlike(r"\d"), spellings)

@@ -30,9 +30,8 @@ def join_as_of(
     """
     over_time = Window.partitionBy(*keys).orderBy(since)
     start = F.when(F.row_number().over(over_time) > 1, F.col(since)) if backdate_first else F.col(since)
-    periods = versions.withColumns(
-        {"_from": start, "_until": F.lead(since).over(over_time), "_version_key": F.struct(*keys)}
-    ).drop(*keys, since)
+    bounds = {"_from": start, "_until": F.lead(since).over(over_time), "_version_key": F.struct(*keys)}
+    periods = versions.withColumns(bounds).drop(*keys, since)
     is_current = (
         (F.struct(*keys) == F.col("_version_key"))
         & (F.isnull("_from") | (F.col("_from") <= F.col(at)))

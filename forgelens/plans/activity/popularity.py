@@ -15,7 +15,8 @@ def activity_profile(commits: DataFrame) -> DataFrame:
     """Per repository of a snapshot: its commits, those by bots, its authors and the busiest one's share."""
     count, login = F.col("count"), F.col("author_login")
     attributed = F.when(login.isNotNull(), count)
-    return commits.groupBy(gold.SNAPSHOT_AUTHOR).count().groupBy(SNAPSHOT_REPO).agg(
+    per_author = commits.groupBy(gold.SNAPSHOT_AUTHOR).count()
+    return per_author.groupBy(SNAPSHOT_REPO).agg(
         F.sum(count).alias("commit_count_30d"),
         F.sum(F.when(is_bot(login), count).otherwise(0)).alias("bot_commits"),
         F.count(login).alias("active_authors"),
@@ -45,7 +46,8 @@ def popularity_correlation(popularity: DataFrame) -> DataFrame:
         F.col("stargazers_count").alias("stars"),
         F.col("commit_count_30d").alias("commits"),
     )
-    ranked = observed = materialize(observed, "observations")
+    observed = materialize(observed, "observations")
+    ranked = observed
     for measure in ("stars", "commits"):
         ranked = join_skewed(ranked, _mean_ranks(observed, measure), ["org", measure])
     return ranked.groupBy("org").agg(

@@ -7,13 +7,14 @@ Landing a source of a snapshot replaces what the zone held for it and touches no
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgelens.functions.page_json import page_items
 from forgelens.functions.page_paths import source_folder
 from forgelens.functions.times import format_instant
 from forgelens.operators.joins import join_skewed
+from forgelens.operators.ranking import top_per_group
 from forgelens.plans.extraction.pages import (
     PageSource,
     commit_pages,
@@ -25,7 +26,7 @@ from forgelens.plans.extraction.runs import latest_runs, window_start
 from forgelens.plans.zone.inventory import extraction_summary, with_item_counts
 from forgelens.schemas import COMMITS, CONTRIBUTORS, REPOS, SNAPSHOT, SNAPSHOT_REPO, SOURCES
 from forgelens.sources.raw_zone import RawZone, well_placed_pages
-from forgelens.sources.scratch import scratch_path
+from forgelens.sources.scratch import materialize, scratch_path
 from forgelens.sources.tables import read_commits, read_contributors, read_records, read_repos, read_runs
 
 
@@ -77,14 +78,15 @@ def land_snapshot(zone: RawZone, runs: DataFrame, pages_of: PageSource, sources:
     return extraction_summary(zone.files(source_folders(runs, *SOURCES)), expected=runs).drop("broken_pages")
 
 
-def reland_commits(zone: RawZone, runs: DataFrame, raw_commits: DataFrame) -> DataFrame:
-    """Land the commits of every run in order of id, and return what each snapshot's folder ends up with.
+def reland_commits(zone: RawZone, runs: DataFrame, raw_commits: DataFrame, max_turns: int = 4) -> DataFrame:
+    """Land the commits of each snapshot's runs in order of id, and return what its folder ends up with.
 
-    All first runs go in one job, then all second runs, each replacing its predecessor entirely.
+    All snapshots take their turns together, and each run replaces its predecessor entirely. That is
+    also why a queue longer than ``max_turns`` can lose its oldest runs without changing the outcome.
     """
-    queued = runs.withColumn("turn", F.row_number().over(Window.partitionBy(SNAPSHOT).orderBy("run_id")))
-    for turn in range(queued.agg(F.max("turn")).first()[0] or 0):
-        land_commits(zone, queued.where(F.col("turn") == turn + 1), raw_commits)
+    queued = materialize(top_per_group(runs, SNAPSHOT, [F.desc("run_id")], max_turns, "turns_left"), "runs")
+    for turns_left in range(queued.agg(F.max("turns_left")).first()[0] or 0, 0, -1):
+        land_commits(zone, queued.where(F.col("turns_left") == turns_left), raw_commits)
 
     pages = with_item_counts(well_placed_pages(zone.files(source_folders(runs, COMMITS))))
     contents = pages.groupBy(SNAPSHOT).agg(
@@ -119,7 +121,7 @@ def query_land_snapshot(spark: SparkSession, data_dir: str, raw_root: str | None
 
 
 def query_reland_snapshot(spark: SparkSession, data_dir: str, raw_root: str | None = None) -> DataFrame:
-    """Land every commit run, reruns over their predecessors, and count what remains."""
+    """Land the commit runs, reruns over their predecessors, and count what remains."""
     return reland_commits(_open_zone(spark, raw_root), read_runs(spark, data_dir), read_commits(spark, data_dir))
 
 

@@ -19,7 +19,8 @@ MEASURES = ["commit_count", "repo_count", "active_weeks"]
 
 def author_measures(history: DataFrame) -> DataFrame:
     """How much, how widely and how steadily each person commits, across all organisations."""
-    return history.where(is_person(F.col("author_login"))).groupBy("author_login").agg(
+    by_people = history.where(is_person(F.col("author_login")))
+    return by_people.groupBy("author_login").agg(
         F.count("*").alias("commit_count"),
         F.count_distinct(*REPO).alias("repo_count"),
         F.count_distinct(utc_week("commit_timestamp")).alias("active_weeks"),

@@ -25,9 +25,8 @@ def expected_stars(repositories: DataFrame, commits: DataFrame) -> Fitted:
     observed = materialize(observed.select(*SNAPSHOT, "repo_id", "stargazers_count", *_PREDICTORS), "observations")
 
     *inputs, target = variables = [F.log1p(name) for name in (*_PREDICTORS, "stargazers_count")]
-    moments = observed.agg(
-        F.array(*map(F.avg, variables)), F.array(*(F.array(*(F.covar_pop(x, y) for y in variables)) for x in variables))
-    ).first()
+    covariance_rows = (F.array(*(F.covar_pop(x, y) for y in variables)) for x in variables)
+    moments = observed.agg(F.array(*map(F.avg, variables)), F.array(*covariance_rows)).first()
     means, covariances = (np.nan_to_num(np.array(values, dtype=float)) for values in moments)
     slopes = np.linalg.pinv(covariances[:-1, :-1], rcond=1e-12) @ covariances[:-1, -1]
     intercept = F.lit(float(means[-1] - slopes @ means[:-1]))

@@ -16,9 +16,8 @@ def resolve_identities(raw_commits: DataFrame) -> DataFrame:
     A record with both an email and an account links the two, and a person is everything that a chain
     of links connects. Names and logins link nothing, since they are neither unique nor lasting.
     """
-    records = raw_commits.select(
-        normalize_email(F.col("commit.author.email")).alias("email"), F.col("author.id").alias("account"), "sha"
-    ).dropna(subset=["email"])
+    email = normalize_email(F.col("commit.author.email")).alias("email")
+    records = raw_commits.select(email, F.col("author.id").alias("account"), "sha").dropna(subset=["email"])
     links = materialize(records.select("email", "account").distinct(), "links")
     people = materialize(connected_nodes(links.toDF("node", "member")).toDF("email", "person_key"), "people")
 

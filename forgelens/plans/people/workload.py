@@ -38,13 +38,12 @@ def bus_factor(commits: DataFrame) -> DataFrame:
     share, above = each / F.col("commit_count"), F.col("people_above")
     below = F.col("author_count") - above - people
     needed_for_half = F.ceil((F.col("commit_count") / 2 - F.col("commits_above")) / each)
+    # Over all pairs of people, a count is added once for each person below it and taken once for each above.
+    pairwise_differences = F.sum(people.cast("double") * each * (below - above))
     return tiers.groupBy(*SNAPSHOT_REPO, "author_count", "commit_count").agg(
         F.sum(F.least(people, F.greatest(needed_for_half, F.lit(0)))).alias("bus_factor"),
         F.sum(people * share * share).alias("concentration_index"),
-        # Over all pairs, a count is added once for each person below it and taken once for each above.
-        (F.sum(people.cast("double") * each * (below - above)) / F.col("author_count") / F.col("commit_count")).alias(
-            "gini"
-        ),
+        (pairwise_differences / F.col("author_count") / F.col("commit_count")).alias("gini"),
     )
 
 
@@ -53,7 +52,8 @@ def top_authors(history: DataFrame, limit: int = PREVIEW_LINES) -> DataFrame:
     author = ["org", "author_login"]
     commits = history.where(is_person(F.col("author_login")))
     totals = commits.groupBy(author).agg(F.count_distinct("sha").alias("commit_count"))
-    repos = commits.groupBy(*author, "repo_name").count().groupBy(author).agg(
+    per_repo = commits.groupBy(*author, "repo_name").count()
+    repos = per_repo.groupBy(author).agg(
         F.count("*").alias("repo_count"),
         F.min_by("repo_name", F.struct(-F.col("count"), "repo_name")).alias("main_repo"),
     )
@@ -76,7 +76,8 @@ def coauthor_credits(raw_commits: DataFrame) -> DataFrame:
         F.array_distinct(F.array_compact(F.array_append("coauthors", author))).alias("addresses"),
     )
     is_author = F.col("email").eqNullSafe(F.col("author"))
-    return signed.withColumn("email", F.explode("addresses")).groupBy(*REPO, "email").agg(
+    credited = signed.withColumn("email", F.explode("addresses"))
+    return credited.groupBy(*REPO, "email").agg(
         F.count_if(is_author).alias("authored"),
         F.count_if(~is_author).alias("coauthored"),
         F.sum(1 / F.array_size("addresses")).alias("credit"),

@@ -56,7 +56,8 @@ def quarantine_commit_times(raw_commits: DataFrame, warehouse: str, window_days:
 
 def late_commits(raw_commits: DataFrame) -> DataFrame:
     """The commits that a snapshot of their repository missed although they were already written."""
-    first_records = flatten_commits(raw_commits).groupBy(COMMIT).agg(
+    records = flatten_commits(raw_commits)
+    first_records = records.groupBy(COMMIT).agg(
         F.min_by("commit_timestamp", "extract_date").alias("commit_timestamp"),
         F.min("extract_date").alias("first_seen"),
     )

@@ -46,10 +46,13 @@ def extraction_summary(files: DataFrame, expected: DataFrame | None = None) -> D
     """Landed records, repeats included: one row for a snapshot's repositories, and one per fetched list.
 
     Any page makes a snapshot, and so does a row of ``expected``; its repository row may then be 0.
+    Repository pages count at any depth, but commits and contributors only in a repository's folder.
     """
     pages = with_item_counts(only_pages(files)).withColumn("is_broken", F.isnull("item_count"))
-    in_place = page_paths.is_well_placed(F.col("source"), F.col("repo_name"))
-    details = F.when(in_place, F.struct("source", "repo_name", "item_count", "anonymous_count", "is_broken"))
+    source = F.col("source")
+    is_counted = (source == REPOS) | page_paths.is_well_placed(source, F.col("repo_name"))
+    repo_name = F.when(source != REPOS, F.col("repo_name")).alias("repo_name")
+    details = F.when(is_counted, F.struct(source, repo_name, "item_count", "anonymous_count", "is_broken"))
     # Every page also brings a blank entry, which makes its snapshot's repository row without adding to it.
     entries = pages.select(*SNAPSHOT, F.inline(F.array(details, F.lit(None))))
     if expected is not None:
@@ -74,11 +77,12 @@ def latest_snapshots(files: DataFrame) -> DataFrame:
     """Each organisation's newest snapshot; that of the greatest name ``is_default``. Needs no bodies."""
     snapshots = only_pages(files).groupBy(SNAPSHOT).agg(F.count("*").alias("page_count"))
     default_org = only_pages(files).agg(F.max("org")).scalar()
-    return snapshots.groupBy("org").agg(
+    latest = snapshots.groupBy("org").agg(
         F.max("extract_date").alias("extract_date"),
         F.max_by("page_count", "extract_date").alias("page_count"),
         F.count("*").alias("snapshot_count"),
-    ).withColumn("is_default", F.col("org") == default_org)
+    )
+    return latest.withColumn("is_default", F.col("org") == default_org)
 
 
 def resolve_snapshot(files: DataFrame, org: str | None = None, extract_date: date | None = None) -> tuple[str, date]:

@@ -1,7 +1,8 @@
 WITH entries AS (
-    SELECT org, extract_date, source, repo_name, len(items) AS item_count, items IS NULL AS is_broken,
+    SELECT org, extract_date, source, CASE WHEN source <> 'repos' THEN repo_name END AS repo_name,
+           len(items) AS item_count, items IS NULL AS is_broken,
            len([item FOR item IN items IF (item->>'type') = 'Anonymous']) AS anonymous_count
-    FROM placed_pages
+    FROM zone_pages WHERE source = 'repos' OR path IN (SELECT path FROM placed_pages)
     UNION ALL BY NAME
     SELECT org, extract_date, 'repos' AS source FROM zone_pages
 )

@@ -91,7 +91,7 @@ class StoredTable:
     def _write(self, rows: DataFrame, clear: DataFrame | None, number: int, kind: str) -> str:
         self._schema = self._schema or rows.schema
         changes = rows.select(*self._schema.names, F.lit(False).alias("_cleared"))
-        if clear is not None:
+        if clear is not None and number > 0:
             cleared = clear.select(*self.keys, F.lit(True).alias("_cleared"))
             changes = changes.unionByName(cleared, allowMissingColumns=True)
         if self._partition_by:

@@ -49,7 +49,8 @@ def start_quality_monitor(raw_commits: DataFrame, warehouse: str, interval: str
         unannounced = counts.lookup(changed).where("alert").join(alerts.lookup(changed), SNAPSHOT_REPO, "left_anti")
         alerts.replace_once(unannounced.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
 
-    tallies = flatten_commits(raw_commits).groupBy(SNAPSHOT_COMMIT).agg(
+    records = flatten_commits(raw_commits)
+    tallies = records.groupBy(SNAPSHOT_COMMIT).agg(
         F.count("*").alias("records"),
         F.bool_or(F.isnull("commit_timestamp")).alias("is_undated"),
         F.bool_or(F.isnull("author_login")).alias("is_unattributed"),

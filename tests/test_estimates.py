@@ -5,8 +5,9 @@ from itertools import pairwise
 
 from pyspark.sql import functions as F
 
+from forgelens.catalog import sql_beside
 from forgelens.plans.activity import estimates
-from tests.compare import rows_of, select
+from tests.compare import rows_of, run_sql, select
 from tests.records import commit, frame
 
 
@@ -19,8 +20,7 @@ def many_logins(spark, records: int, login):
 
 
 def test_active_authors(spark, data_dir):
-    statement = "SELECT org, extract_date, count(*), count(DISTINCT author_login) FROM commit_records"
-    exact = {row[:2]: row[2:] for row in select(data_dir, f"{statement} GROUP BY ROLLUP (org, extract_date)")}
+    exact = {row[:2]: row[2:] for row in run_sql(data_dir, sql_beside(estimates, "exact_active_authors"))[1]}
     found = rows_of(estimates.query_approx_active_authors(spark, data_dir))
 
     assert len(found) == len(exact)

@@ -7,15 +7,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from forgelens.catalog import sql_beside
 from forgelens.functions.times import parse_instant, utc_day
 from forgelens.plans.history.commits import read_history
 from forgelens.plans.history.snapshots import org_spans
 from forgelens.plans.models import bots, outlook, recommendations, segments, stars
 from forgelens.plans.models.fitting import report_table
 from forgelens.sources.tables import read_commits
-from tests.compare import assert_same_rows, rows_of, select
-
-WITH_CUTOFFS = "(SELECT *, activity_date - (last_day - 28) AS day FROM history JOIN spans USING (org))"
+from tests.compare import assert_same_rows, rows_of, run_sql, select
 
 
 def area_under_roc(outcomes: list[tuple]) -> float:
@@ -29,11 +28,8 @@ def report(spark, warehouse: str, name: str) -> dict:
 
 def test_contributor_return(spark, data_dir, sample_dir, warehouse):
     found = rows_of(outlook.query_predict_contributor_return(spark, data_dir, warehouse))
-    statement = f"""
-        SELECT org, repo_name, author_login, count(*) FILTER (day < 0) AS prior, bool_or(day BETWEEN 0 AND 27)
-        FROM {WITH_CUTOFFS} WHERE author_login IS NOT NULL GROUP BY ALL HAVING prior > 0
-    """
-    assert_same_rows([row[:-1] for row in found], select(data_dir, statement))
+    _, exact = run_sql(data_dir, sql_beside(outlook, "contributor_return_outcomes"))
+    assert_same_rows([row[:-1] for row in found], exact)
     assert all(0 <= row[-1] <= 1 for row in found)
 
     area = area_under_roc([row[-2:] for row in found])
@@ -43,11 +39,8 @@ def test_contributor_return(spark, data_dir, sample_dir, warehouse):
 
 def test_commit_forecast(spark, data_dir, sample_dir, warehouse):
     found = rows_of(outlook.query_forecast_commits(spark, data_dir, warehouse))
-    statement = f"""
-        SELECT org, repo_name, count(*) FILTER (day BETWEEN -28 AND -1), count(*) FILTER (day BETWEEN 0 AND 27)
-        FROM {WITH_CUTOFFS} GROUP BY ALL HAVING min(day) < 0
-    """
-    assert_same_rows([row[:-1] for row in found], select(data_dir, statement))
+    _, exact = run_sql(data_dir, sql_beside(outlook, "commit_forecast_outcomes"))
+    assert_same_rows([row[:-1] for row in found], exact)
 
     prior, actual, forecast = np.array([row[2:] for row in found]).T
     errors = report(spark, warehouse, "commit_forecast")
@@ -70,12 +63,7 @@ def test_commits_from_the_cutoff_on_change_no_prediction(spark, sample_dir, mode
 
 
 def test_expected_stars_are_the_least_squares_fit(spark, data_dir, warehouse):
-    statement = """
-        SELECT org, extract_date, repo_id, stargazers_count, count(*), count(DISTINCT author_login)
-        FROM selected_repos JOIN snapshot_commits USING (org, extract_date, repo_name)
-        WHERE stargazers_count >= 0 GROUP BY ALL
-    """
-    observed = select(data_dir, statement)
+    _, observed = run_sql(data_dir, sql_beside(stars, "star_observations"))
     target, *inputs = np.log1p([row[3:] for row in observed]).T
     design = np.column_stack([np.ones_like(target), *inputs])
     coefficients = np.linalg.lstsq(design, target)[0]
@@ -99,11 +87,8 @@ def test_expected_stars_with_predictors_that_move_together(spark):
 
 def test_segments(spark, data_dir, sample_dir, warehouse):
     found = rows_of(segments.query_segment_contributors(spark, data_dir, warehouse))
-    statement = """
-        SELECT author_login, count(*), count(DISTINCT (org, repo_name)), count(DISTINCT activity_week)
-        FROM people_history GROUP BY ALL
-    """
-    assert_same_rows([row[:-1] for row in found], select(data_dir, statement))
+    _, exact = run_sql(data_dir, sql_beside(segments, "author_measures"))
+    assert_same_rows([row[:-1] for row in found], exact)
     assert len({row[1:] for row in found}) == len({row[1:-1] for row in found})
 
     measures, labels = np.array([row[1:-1] for row in found]), np.array([row[-1] for row in found])
@@ -126,11 +111,8 @@ def test_people_who_are_all_alike_form_one_segment(spark):
 
 def test_bot_commits(spark, data_dir, sample_dir):
     found = rows_of(bots.query_detect_bot_commits(spark, data_dir))
-    statement = """
-        SELECT org, repo_name, sha, ends_with(author_login, '[bot]')
-        FROM history WHERE author_login IS NULL OR sha < '4'
-    """
-    assert_same_rows([row[:-1] for row in found], select(data_dir, statement))
+    _, exact = run_sql(data_dir, sql_beside(bots, "commits_to_score"))
+    assert_same_rows([row[:-1] for row in found], exact)
     assert all(0 <= row[-1] <= 1 for row in found)
     assert area_under_roc([row[-2:] for row in found]) >= 0.9 or data_dir != sample_dir
 

@@ -4,11 +4,12 @@ from collections import Counter
 
 import pytest
 
+from forgelens.catalog import sql_beside
 from forgelens.plans.network import collaboration
 from forgelens.plans.people import anonymous, identities
 from forgelens.sources.tables import read_commits
 from tests import brute_force
-from tests.compare import rows_of, select
+from tests.compare import rows_of, run_sql, select
 from tests.records import commit, contributor, frame
 
 
@@ -97,15 +98,7 @@ def test_anonymous_names_are_matched_by_the_strongest_evidence(spark):
 
 def test_name_matches_agree_with_the_emails_that_they_never_see(spark, sample_dir):
     """People who commit both with and without an account under one email are the held-out truth."""
-    statement = """
-        SELECT bare.org, bare.repo_name, bare.commit_author_name, list(DISTINCT linked.author_id)
-        FROM commit_records AS bare JOIN commit_records AS linked
-            ON lower(trim(bare.commit_author_email)) = lower(trim(linked.commit_author_email)) AND bare.org = linked.org
-        WHERE bare.author_id IS NULL AND NOT ends_with(linked.author_login, '[bot]')
-            AND bare.commit_author_email LIKE '%.%@%' AND bare.commit_author_name IS NOT NULL
-        GROUP BY ALL
-    """
-    truth = {row[:3]: row[3] for row in select(sample_dir, statement)}
+    truth = {row[:3]: row[3] for row in run_sql(sample_dir, sql_beside(anonymous, "accounts_sharing_an_email"))[1]}
     entries = [contributor(place, name=name, org=org, repo=repo) for place, (org, repo, name) in enumerate(truth)]
 
     matches = anonymous.match_anonymous_contributors(

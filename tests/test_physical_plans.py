@@ -46,9 +46,9 @@ def test_reports_need_no_python_no_cross_join_and_no_single_task(spark, small_di
     assert not re.search("Python|Arrow|Cartesian|NestedLoop|SinglePartition", plan)
 
 
-@pytest.mark.parametrize("name, parses", [("scan_commits", 1), ("page_manifest", 1), ("extraction_restart_plan", 1)])
-def test_a_page_is_parsed_once(spark, small_dir, plan_of, name, parses):
-    assert plan_of(QUERIES[name](spark, small_dir)).count("from_json(") == parses
+@pytest.mark.parametrize("name", ["scan_commits", "page_manifest", "extraction_restart_plan"])
+def test_a_page_is_parsed_once(spark, small_dir, plan_of, name):
+    assert plan_of(QUERIES[name](spark, small_dir)).count("from_json(") == 1
 
 
 def test_the_selection_is_cut_before_each_shuffle(spark, small_dir, plan_of):

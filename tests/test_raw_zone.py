@@ -6,9 +6,10 @@ from datetime import date
 
 import pytest
 
+from forgelens.catalog import sql_beside
 from forgelens.plans.zone import inventory, records, repair
 from forgelens.sources.raw_zone import RawZone, table_files
-from tests.compare import in_order, rows_of, select
+from tests.compare import in_order, rows_of, run_sql
 from tests.records import DAY, ORG, file, files_below, frame, page, read_rows
 
 LATER = date(2026, 3, 17)
@@ -90,8 +91,7 @@ def test_validation_quarantines_copies_and_releases_repaired_files(spark, tmp_pa
 
 
 def test_compaction_keeps_every_field_of_every_record(spark, data_dir):
-    statement = "SELECT path, page_position, org, extract_date, source, repo_name, page, record FROM page_records"
-    landed = select(data_dir, statement)
+    _, landed = run_sql(data_dir, sql_beside(records, "landed_records"))
     expected = [(*lineage, json.loads(record), len(json.loads(record))) for *lineage, record in in_order(landed)]
 
     compacted = rows_of(records.query_compact_raw_zone(spark, data_dir))
