@@ -5,7 +5,7 @@ import inspect
 import logging
 import os
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
 
@@ -31,13 +31,6 @@ LIMIT_VARIABLE = "REPO_METADATA_LIMIT"
 REPOS_VARIABLE = "DEEP_DIVE_REPOS"
 WINDOW_VARIABLE = "COMMIT_WINDOW_DAYS"
 
-_ZONE_REPORTS = {
-    "manifest": inventory.page_manifest,
-    "restart-plan": repair.restart_plan,
-    "schema-drift": records.profile_fields,
-}
-_ZONE_JOBS = {"validate": repair.validate_zone, "compact": records.compact_zone}
-
 
 class UsageError(ValueError):
     """The options or the environment do not describe a job that can run."""
@@ -69,8 +62,8 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="forgelens", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
 
-    def command(name: str, run, *required_folders: str, described_by=None) -> argparse.ArgumentParser:
-        purpose = _summary_line(described_by or run)
+    def command(name: str, run: Callable, *required_folders: str) -> argparse.ArgumentParser:
+        purpose = _summary_line(run)
         added = commands.add_parser(name, help=purpose, description=purpose)
         added.set_defaults(run=run)
         for folder in required_folders:
@@ -87,16 +80,17 @@ def build_parser() -> argparse.ArgumentParser:
 
     analyze = command("analyze", _analyze, "--raw-root", "--warehouse")
     _add_snapshot_options(analyze)
-    analyze.add_argument("--all", action="store_true", help="every snapshot of the zone, without previews")
+    analyze.add_argument("--all", action="store_true", help="every snapshot of the zone, showing only table sizes")
     analyze.add_argument("--limit", type=int, default=REPO_LIMIT, help="repositories to keep (default: %(default)s)")
 
     command("table", _table, "--warehouse").add_argument("name", help="a Silver or Gold table, or 'checks'")
 
     command("snapshots", _snapshots, "--raw-root")
-    for name, report in _ZONE_REPORTS.items():
-        command(name, _zone_report, "--raw-root", described_by=report)
-    for name, job in _ZONE_JOBS.items():
-        command(name, _zone_job, "--raw-root", "--warehouse", described_by=job)
+    command("manifest", _manifest, "--raw-root")
+    command("restart-plan", _restart_plan, "--raw-root")
+    command("schema-drift", _schema_drift, "--raw-root")
+    command("validate", _validate, "--raw-root", "--warehouse")
+    command("compact", _compact, "--raw-root", "--warehouse")
 
     query = command("query", _query, "--tables")
     query.add_argument("name", help="see the command 'list'")
@@ -159,8 +153,8 @@ def _analyze(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     for name in (*previews.RANKED_REPORTS, *previews.TIMELINE_REPORTS):
         print(name)
         published(name).orderBy(previews.reading_order(name)).drop(*SNAPSHOT).show(options.lines, truncate=False)
-    published("checks").show(truncate=False)
-    return sizes
+    sizes.show(truncate=False)
+    return published("checks")
 
 
 def _table(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -173,13 +167,30 @@ def _snapshots(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return inventory.latest_snapshots(RawZone(spark, options.raw_root).listing())
 
 
-def _zone_report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    return _ZONE_REPORTS[options.command](RawZone(spark, options.raw_root).files())
+def _manifest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """List every page with its keys and size."""
+    return inventory.page_manifest(RawZone(spark, options.raw_root).files())
+
+
+def _restart_plan(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """List the folders that must be fetched again, and from which page."""
+    return repair.restart_plan(RawZone(spark, options.raw_root).files())
+
 
+def _schema_drift(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Show which fields and types the records have, and since when."""
+    return records.profile_fields(RawZone(spark, options.raw_root).files())
 
-def _zone_job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+
+def _validate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Check every file, and copy the faulty ones to a quarantine table."""
     files = materialize(RawZone(spark, options.raw_root).files(), "files")
-    return _ZONE_JOBS[options.command](files, options.warehouse)
+    return repair.validate_zone(files, options.warehouse)
+
+
+def _compact(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Copy the records of new and changed pages to a table of few large files."""
+    return records.compact_zone(RawZone(spark, options.raw_root).files(), options.warehouse)
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -214,5 +225,5 @@ def _names(text: str) -> list[str]:
     return text.replace(",", " ").split()
 
 
-def _summary_line(function) -> str:
+def _summary_line(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0]

@@ -95,8 +95,8 @@ def _one_item_per_class(postings: DataFrame) -> DataFrame:
 def _meetings(postings: DataFrame) -> DataFrame:
     """The ``smaller`` and ``larger`` set of each pair that holds an item which ``leads`` in the smaller.
 
-    An item's owners are cut into a grid of tiles that different tasks join, because Spark measures
-    skew by a join's input, and here it is the output that can be large.
+    An item's owners are cut into a grid of tiles that a fixed number of tasks share, because Spark
+    sizes a join by its input, and here it is the output that can be large.
     """
     postings = materialize(postings, "postings")
 
@@ -109,8 +109,9 @@ def _meetings(postings: DataFrame) -> DataFrame:
     described = F.struct("size", "owner")
     rows = postings.where("leads").select("item", described.alias("smaller"), own_tile("leaders"), every_tile("owners"))
     columns = postings.select("item", "weight", described.alias("larger"), every_tile("leaders"), own_tile("owners"))
-    tiles = rows.join(columns.hint("merge"), ["item", "tile_of_leaders", "tile_of_owners"])
-    return tiles.where(F.col("smaller") < F.col("larger"))
+    tile = ["item", "tile_of_leaders", "tile_of_owners"]
+    tasks = int(postings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(tasks, *tile).join(columns.repartition(tasks, *tile), tile).where("smaller < larger")
 
 
 def _by_name(pairs: DataFrame) -> DataFrame:

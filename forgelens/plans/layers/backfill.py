@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from forgelens.operators.joins import join_skewed
 from forgelens.plans.layers.silver import dedup_commits, flatten_commits
 from forgelens.schemas import SNAPSHOT
-from forgelens.sources.scratch import scratch_path
+from forgelens.sources.scratch import materialize, scratch_path
 from forgelens.sources.stored_table import StoredTable
 from forgelens.sources.tables import read_commits
 
@@ -51,7 +51,7 @@ def backfill(
     """
     spark = raw_commits.sparkSession
     ledger = ledger_table(spark, warehouse)
-    pending = raw_commits.select(SNAPSHOT).distinct().join(ledger.read(), SNAPSHOT, "left_anti")
+    pending = materialize(raw_commits.select(SNAPSHOT).distinct().join(ledger.read(), SNAPSHOT, "left_anti"), "pending")
     for dates in batched(extract_dates(pending)[:max_dates], dates_per_load):
         records = join_skewed(_on(raw_commits, dates), _on(pending, dates), SNAPSHOT, "left_semi")
         stored = commit_table(spark, warehouse).replace(dedup_commits(flatten_commits(records)))

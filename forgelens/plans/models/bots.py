@@ -34,12 +34,12 @@ def detect_bot_commits(history: DataFrame) -> Fitted:
     A logistic regression learns from the remaining commits, whose logins say which are by bots.
     """
     terms = commit_terms(F.col("message"), F.col("commit_timestamp")).alias("terms")
-    described = materialize(history.select(*COMMIT, is_bot(F.col("author_login")).alias("label"), terms), "terms")
+    described = history.select(*COMMIT, is_bot(F.col("author_login")).alias("label"), terms)
     hashing = HashingTF(numFeatures=_HASHED_TERMS, binary=True, inputCol="terms", outputCol="features")
-    commits = hashing.transform(described)
+    commits = materialize(hashing.transform(described).drop("terms"), "features")
     is_unseen = F.isnull("label") | F.col("sha").rlike(_HELD_OUT_SHA)
     scored = classify(commits.where(~is_unseen), commits.where(is_unseen), "bot_probability", iterations=25)
-    predictions = scored.select(*COMMIT, F.col("label").alias("is_bot"), "bot_probability")
+    predictions = materialize(scored.select(*COMMIT, F.col("label").alias("is_bot"), "bot_probability"), "scores")
     return Fitted(predictions, ranking_quality(predictions, "is_bot", "bot_probability"))
 
 

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from forgelens.functions.names import name_key, name_words, near_spellings
 from forgelens.functions.people import is_person
 from forgelens.operators.joins import join_skewed
-from forgelens.schemas import REPO
+from forgelens.plans.layers.silver import distinct_contributors
+from forgelens.schemas import REPO, SNAPSHOT_REPO
 from forgelens.sources.scratch import materialize
 from forgelens.sources.tables import read_commits, read_contributors
 
@@ -52,11 +53,34 @@ def match_anonymous_contributors(raw_contributors: DataFrame, raw_commits: DataF
     return join_skewed(matches, accounts.drop("usual_name"), ["contributor_id"], "left")
 
 
+def people_counts(contributors: DataFrame, matches: DataFrame) -> DataFrame:
+    """Per snapshot and repository, its clean ``contributors`` and how many people those are.
+
+    Entries of one account are one person, whatever their logins, and so are the anonymous entries
+    that ``matches`` gives to it. Every other entry stays a person of its own.
+    """
+    owners = matches.select(*REPO, "anonymous_name", F.col("contributor_id").alias("matched_id"))
+    entries = contributors.withColumn("anonymous_name", F.when(F.col("is_anonymous"), F.col("contributor_name")))
+    entries = join_skewed(entries, owners, [*REPO, "anonymous_name"], "left")
+    account = F.coalesce("contributor_id", "matched_id")
+    return entries.groupBy(SNAPSHOT_REPO).agg(
+        F.count("*").alias("contributor_count_snapshot"),
+        F.count("matched_id").alias("matched_entries"),
+        (F.count_distinct(account) + F.count_if(account.isNull())).alias("people_count"),
+    )
+
+
 def query_match_anonymous_contributors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which anonymous contributors are people who also have an account."""
     return match_anonymous_contributors(read_contributors(spark, data_dir), read_commits(spark, data_dir))
 
 
+def query_people_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size of each repository's community once renamed and anonymous doubles are taken out."""
+    contributors = distinct_contributors(read_contributors(spark, data_dir))
+    return people_counts(contributors, query_match_anonymous_contributors(spark, data_dir))
+
+
 def _account_sightings(raw_contributors: DataFrame, raw_commits: DataFrame) -> DataFrame:
     """Each person's account in each repository that knows it, once per login and name that it has there."""
     signed = raw_commits.select(*REPO, "extract_date", "author.id", "author.login", "commit.author.name")

@@ -4,12 +4,13 @@ Nothing is inferred: a field that no record happens to carry is still a column,
 called ``007`` stays text. Times inside records are text until the Silver layer parses them.
 """
 
-# A snapshot is what one extraction saw of one organisation on one day.
+# Key columns. A snapshot is what one extraction saw of one organisation on one day.
 SNAPSHOT = ["org", "extract_date"]
 SNAPSHOT_REPO = [*SNAPSHOT, "repo_name"]
 REPO = ["org", "repo_name"]
 COMMIT = [*REPO, "sha"]
 
+# The three sources, as the raw zone's ``source=`` folders name them.
 REPOS = "repos"
 COMMITS = "commits"
 CONTRIBUTORS = "contributors"

@@ -84,6 +84,7 @@ def _state_settings(spark: SparkSession) -> dict[str, str]:
     settings = {
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB_PROVIDER,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     }
     if is_local(spark):
         # Each partition is a state store of its own, and one machine gains nothing from Spark's default of 200.

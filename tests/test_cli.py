@@ -44,6 +44,9 @@ def test_extract_inspect_and_analyze(command, tables, tmp_path, warehouse):
     assert "|contributors|core|1|1|" in command(*extract, "--sources", "contributors")
     assert "|commits|core|2|" in command("summary", *zone)
     assert f"|{ORG}|{DAY}|3|1|true|" in command("snapshots", *zone)
+    assert command("manifest", *zone).count("page=001.json") == 3
+    assert "|commits|sha|string|2|1.0|" in command("schema-drift", *zone, "--lines", 99)
+    assert command("compact", *zone, "--warehouse", warehouse).count("page=001.json") == 4
     assert command("validate", *zone, "--warehouse", warehouse).count("|ok|") == 3
     assert "|1|core|40|4|2|" in command("analyze", *zone, "--warehouse", warehouse)
     assert "|core|2|" in command("table", "repo_activity", "--warehouse", warehouse)

@@ -10,7 +10,7 @@ from forgelens.plans.people import anonymous, identities
 from forgelens.sources.tables import read_commits
 from tests import brute_force
 from tests.compare import rows_of, run_sql, select
-from tests.records import commit, contributor, frame
+from tests.records import add_rows, commit, contributor, frame
 
 
 @pytest.fixture
@@ -96,6 +96,20 @@ def test_anonymous_names_are_matched_by_the_strongest_evidence(spark):
     assert found == sorted((name, *outcome) for name, outcome in expected.items())
 
 
+def test_nobody_is_counted_twice(spark, tmp_path):
+    entries = [
+        contributor(1, "marta", id=1),
+        contributor(2, "marta-renamed", id=1),
+        contributor(3, name="Doe, Marta"),
+        contributor(4, name="Somebody Else"),
+        contributor(5),
+        contributor(6, "no-id"),
+    ]
+    signed = [commit("a", "marta", account=1, name="Marta Doe")]
+    counts = anonymous.query_people_counts(spark, add_rows(tmp_path, raw_contributors=entries * 2, raw_commits=signed))
+    assert rows_of(counts, "contributor_count_snapshot", "matched_entries", "people_count") == [(6, 1, 4)]
+
+
 def test_name_matches_agree_with_the_emails_that_they_never_see(spark, sample_dir):
     """People who commit both with and without an account under one email are the held-out truth."""
     truth = {row[:3]: row[3] for row in run_sql(sample_dir, sql_beside(anonymous, "accounts_sharing_an_email"))[1]}
