@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from forgelens.operators.joins import join_skewed
 from forgelens.operators.ranking import number_rows
+from forgelens.session import parallelism
 from forgelens.sources.scratch import materialize
 
 _OWNERS_PER_TILE = 256
@@ -110,7 +111,7 @@ def _meetings(postings: DataFrame) -> DataFrame:
     rows = postings.where("leads").select("item", described.alias("smaller"), own_tile("leaders"), every_tile("owners"))
     columns = postings.select("item", "weight", described.alias("larger"), every_tile("leaders"), own_tile("owners"))
     tile = ["item", "tile_of_leaders", "tile_of_owners"]
-    tasks = int(postings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = parallelism(postings.sparkSession)
     return rows.repartition(tasks, *tile).join(columns.repartition(tasks, *tile), tile).where("smaller < larger")
 
 

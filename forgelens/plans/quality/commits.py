@@ -44,14 +44,14 @@ def time_fault(window_days: int = WINDOW_DAYS) -> Column:
 def quarantine_commit_times(raw_commits: DataFrame, warehouse: str, window_days: int = WINDOW_DAYS) -> DataFrame:
     """Store each snapshot's commits as ``accepted_commits`` or ``rejected_commits``, and return the rejected."""
     records = flatten_commits(raw_commits, F.col("commit.author.date").alias("raw_date"))
-    judged = records.withColumn("reason", time_fault(window_days))
+    examined = records.withColumn("reason", time_fault(window_days))
 
     def store(name: str, commits: DataFrame) -> DataFrame:
         table = StoredTable(commits.sparkSession, f"{warehouse}/{name}", SNAPSHOT)
         return table.replace(dedup_commits(commits), clear=raw_commits.select(SNAPSHOT).distinct())
 
-    store("accepted_commits", judged.where(F.isnull("reason")).drop("raw_date", "reason"))
-    return store("rejected_commits", judged.where(F.isnotnull("reason")))
+    store("accepted_commits", examined.where(F.isnull("reason")).drop("raw_date", "reason"))
+    return store("rejected_commits", examined.where(F.isnotnull("reason")))
 
 
 def late_commits(raw_commits: DataFrame) -> DataFrame:

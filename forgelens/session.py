@@ -10,6 +10,8 @@ def build_session(app_name: str = "forgelens") -> SparkSession:
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        # Beyond 2,000 partitions Spark records only average block sizes, which would hide a hot key.
+        .config("spark.shuffle.accurateBlockSkewedFactor", "5")
         .config("spark.ui.enabled", "false")
         .getOrCreate()
     )
@@ -18,3 +20,9 @@ def build_session(app_name: str = "forgelens") -> SparkSession:
 def is_local(spark: SparkSession) -> bool:
     """Whether the session runs in a single process."""
     return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def parallelism(spark: SparkSession) -> int:
+    """The number of tasks for work that adaptive execution cannot size by its input."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_local(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))

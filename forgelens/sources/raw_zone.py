@@ -21,6 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from forgelens.functions import page_paths
 from forgelens.operators.joins import stack
+from forgelens.session import parallelism
 from forgelens.sources import filesystem, page_io, tables
 from forgelens.sources.scratch import materialize
 
@@ -164,7 +165,7 @@ class RawZone:
 
     def _spread(self, entries: DataFrame) -> DataFrame:
         """Paths are small but stand for slow work, so their number of tasks is not left to their size."""
-        return entries.repartition(self.spark.sparkContext.defaultParallelism, "path")
+        return entries.repartition(parallelism(self.spark), "path")
 
     def _each(self, entries: DataFrame, task: Callable, result: pa.Schema = page_io.ENTRY) -> DataFrame:
         return entries.mapInArrow(partial(task, self.root), from_arrow_schema(result))

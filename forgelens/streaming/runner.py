@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from forgelens.session import is_local
+from forgelens.session import parallelism
 from forgelens.sources.scratch import staged
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -81,12 +81,9 @@ def _session_defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator
 
 def _state_settings(spark: SparkSession) -> dict[str, str]:
     """What a query starts with unless the session says otherwise. It keeps them for its whole life."""
-    settings = {
+    return {
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB_PROVIDER,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+        "spark.sql.shuffle.partitions": str(parallelism(spark)),
     }
-    if is_local(spark):
-        # Each partition is a state store of its own, and one machine gains nothing from Spark's default of 200.
-        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    return settings

@@ -22,9 +22,9 @@ MANY_SMALL_JOBS = {
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
-    """A session far from UTC, so that any dependence on its time zone fails a test."""
+    """A session far from UTC, so that any dependence on its time zone fails a test. Tasks get one retry."""
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*, 2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))

@@ -78,6 +78,7 @@ def test_spellings_of_one_name_share_a_key(check):
 
 def test_a_page_is_exactly_one_whole_array(check):
     whole = {"[]": 0, ' [ {"a": [1, 2]}, {} ]\n': 2, '[{"a": "],null]}"}]': 1}
+    # Made-up bodies that are nearly JSON arrays.
     broken = [*BROKEN_BODIES, "[{},]", '[{"a": NaN}]', "[],[]", "[],null", '[{"a": "\t"}]', '"[]"']
     check(page_json.item_count, whole | dict.fromkeys(broken))
 

@@ -1,12 +1,14 @@
-"""The API client and the fetch job, against scripted answers. Tokens and addresses are made up."""
+"""The API client and the fetch job, against scripted answers."""
 
 import json
+from dataclasses import replace
 from functools import partial
 from io import BytesIO
 from urllib.error import HTTPError
 from urllib.parse import parse_qs, urlsplit
 
 import pytest
+from pyspark import TaskContext
 
 from forgelens.plans.extraction.fetching import api_snapshot_pages, fetch_api_pages
 from forgelens.plans.extraction.landing import land_snapshot
@@ -16,6 +18,7 @@ from forgelens.sources.rest_api import ApiClient, ApiError, Response, fetch_list
 from tests.compare import rows_of
 from tests.records import DAY, files_below, frame, run
 
+# Made up for the tests; neither leads anywhere.
 HOST = "https://api.invalid"
 TOKEN = "made-up-token"
 
@@ -114,6 +117,19 @@ def test_every_page_of_a_long_list_is_fetched_once(spark, last_page):
     assert rows_of(fetch_lists(lists, client), "name", "page", "body") == expected
 
 
+def test_a_task_that_dies_halfway_is_repeated_without_doubling_pages(spark):
+    steady = serving({"/long": [[number] for number in range(1, 9)]})
+
+    def dying_once(url, headers, timeout):
+        if url.endswith("page=5") and TaskContext.get().attemptNumber() == 0:
+            raise MemoryError
+        return steady.transport(url, headers, timeout)
+
+    lists = spark.createDataFrame([(f"{HOST}/long",)], "url string")
+    fetched = fetch_lists(lists, replace(steady, transport=dying_once))
+    assert rows_of(fetched, "page") == [(number,) for number in range(1, 9)]
+
+
 @pytest.fixture
 def organisation() -> ApiClient:
     repos = [
