@@ -23,6 +23,8 @@ from forgelens.sources import tables
 from forgelens.sources.raw_zone import RawZone
 from forgelens.sources.rest_api import API_URL, ApiClient
 from forgelens.sources.scratch import materialize
+from forgelens.streaming import feeds
+from forgelens.streaming.runner import await_all
 
 # The environment variables for the API token and for the defaults of an extraction's options.
 TOKEN_VARIABLE = "GITHUB_TOKEN"
@@ -76,6 +78,7 @@ def build_parser() -> argparse.ArgumentParser:
     _add_run_options(extract)
     extract.add_argument("--sources", nargs="+", choices=SOURCES, default=SOURCES, help="default: all three")
     _add_run_options(command("extract-and-report", _extract_and_report, "--raw-root", "--warehouse"))
+    _add_api_option(command("extract-runs", _extract_runs, "--raw-root", "--tables"))
     _add_snapshot_options(command("summary", _summary, "--raw-root"))
 
     analyze = command("analyze", _analyze, "--raw-root", "--warehouse")
@@ -91,6 +94,8 @@ def build_parser() -> argparse.ArgumentParser:
     command("schema-drift", _schema_drift, "--raw-root")
     command("validate", _validate, "--raw-root", "--warehouse")
     command("compact", _compact, "--raw-root", "--warehouse")
+    ingest = command("ingest", _ingest, "--raw-root", "--warehouse")
+    ingest.add_argument("--interval", help="keep running and look for pages this often, as in '1 minute'")
 
     query = command("query", _query, "--tables")
     query.add_argument("name", help="see the command 'list'")
@@ -111,6 +116,10 @@ def _add_run_options(parser: argparse.ArgumentParser) -> None:
     option("--window-days", WINDOW_VARIABLE, "days of commits; default: %(default)s", WINDOW_DAYS, type=int)
     parser.add_argument("--date", type=date.fromisoformat, help="the snapshot's date (default: today in UTC)")
     parser.add_argument("--tables", metavar="FOLDER", help="take the records from input tables, not from the API")
+    _add_api_option(parser)
+
+
+def _add_api_option(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--api-url", default=API_URL, help="default: %(default)s")
 
 
@@ -132,6 +141,12 @@ def _extract_and_report(spark: SparkSession, options: argparse.Namespace) -> Dat
     return report.orderBy(previews.reading_order("popularity_vs_activity"))
 
 
+def _extract_runs(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Land the snapshots of many organisations from the API, as the table extraction_runs lists them."""
+    zone, pages_of = RawZone(spark, options.raw_root), _api_page_source(options, SOURCES)
+    return landing.land_snapshot(zone, tables.read_runs(spark, options.tables), pages_of)
+
+
 def _summary(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Count the records that one snapshot holds."""
     summary = inventory.summarize_snapshot(RawZone(spark, options.raw_root), options.org, options.date)
@@ -193,6 +208,12 @@ def _compact(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return records.compact_zone(RawZone(spark, options.raw_root).files(), options.warehouse)
 
 
+def _ingest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Stream the commit pages that have arrived since the last call into a clean table."""
+    await_all(*feeds.start_page_ingest(RawZone(spark, options.raw_root).stream(), options.warehouse, options.interval))
+    return feeds.read_feed(spark, options.warehouse, feeds.INGESTED_COMMITS)
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run one query over a folder of input tables."""
     query = catalog.all_queries().get(options.name)
@@ -211,9 +232,13 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def _page_source(spark: SparkSession, options: argparse.Namespace, sources: Sequence[str]) -> pages.PageSource:
     if options.tables:
         return partial(pages.snapshot_pages, offered=tables.read_records(spark, options.tables, sources))
+    return _api_page_source(options, sources)
+
+
+def _api_page_source(options: argparse.Namespace, sources: Sequence[str]) -> pages.PageSource:
     token = _environment(TOKEN_VARIABLE)
     if not token:
-        raise UsageError(f"set {TOKEN_VARIABLE} to an API token, or extract from --tables")
+        raise UsageError(f"set {TOKEN_VARIABLE} to an API token")
     return partial(fetching.api_snapshot_pages, client=ApiClient(token), api_url=options.api_url, sources=sources)
 
 

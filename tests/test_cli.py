@@ -1,10 +1,13 @@
 """The command line, from extraction to reports."""
 
+from functools import partial
+
 import pytest
 
 from forgelens import cli
+from forgelens.sources.rest_api import ApiClient, Response
 from tests.compare import rows_of
-from tests.records import DAY, ORG, add_rows, commit, contributor, repository
+from tests.records import DAY, ORG, add_rows, commit, contributor, repository, run
 
 
 @pytest.fixture(autouse=True)
@@ -52,6 +55,21 @@ def test_extract_inspect_and_analyze(command, tables, tmp_path, warehouse):
     assert "|core|2|" in command("table", "repo_activity", "--warehouse", warehouse)
 
 
+def test_many_organisations_are_fetched_and_then_ingested(command, tmp_path, warehouse, monkeypatch):
+    def transport(url, headers, timeout):
+        return Response(200, '[{"sha": "abc"}]' if "/commits?" in url else "[]")
+
+    # The token is made up for the test.
+    monkeypatch.setenv(cli.TOKEN_VARIABLE, "made-up-token")
+    monkeypatch.setattr(cli, "ApiClient", partial(ApiClient, transport=transport))
+    zone = ("--raw-root", tmp_path / "raw")
+    runs = [run(number, ["core"], org=f"org{number}") for number in (1, 2)]
+
+    command("extract-runs", *zone, "--tables", add_rows(tmp_path / "tables", extraction_runs=runs))
+    ingested = command("ingest", *zone, "--warehouse", warehouse)
+    assert all(f"|org{number}|{DAY}|core|abc|" in ingested for number in (1, 2))
+
+
 def test_extract_and_report(command, tables, tmp_path, warehouse):
     folders = ("--raw-root", tmp_path / "raw", "--warehouse", warehouse, "--tables", tables)
     assert "|1|core|40|4|2|" in command("extract-and-report", *folders, "--org", ORG, "--date", DAY)
