@@ -125,8 +125,8 @@ class StoredTable:
     def _empty(self) -> DataFrame:
         if self._schema is None:
             raise FileNotFoundError(f"Nothing has been stored at {self.path}")
-        columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema)
-        return self.spark.range(0).select(*columns).limit(0)
+        # The limit tells the optimiser that there are no rows, so it drops the joins with them.
+        return self.spark.createDataFrame([], self._schema).limit(0)
 
     def _live_loads(self, before: int | None = None) -> list[str]:
         """The finished loads from the last full one on. Their names sort in the order they were made."""

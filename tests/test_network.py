@@ -1,16 +1,12 @@
-"""The graph reports and identities against brute force on the same tables."""
+"""The reports on the network of repositories, against brute force on the same tables."""
 
 from collections import Counter
 
 import pytest
 
-from forgelens.catalog import sql_beside
 from forgelens.plans.network import collaboration
-from forgelens.plans.people import anonymous, identities
-from forgelens.sources.tables import read_commits
 from tests import brute_force
-from tests.compare import rows_of, run_sql, select
-from tests.records import add_rows, commit, contributor, frame
+from tests.compare import rows_of, select
 
 
 @pytest.fixture
@@ -51,73 +47,3 @@ def test_influence(spark, data_dir, weights):
     authors, scores = Counter(repo for repo, _ in weights), brute_force.walk_scores(weights)
     expected = [(*repo, authors[repo], pytest.approx(scores[repo], rel=0.005)) for repo in sorted(scores)]
     assert rows_of(collaboration.query_repository_influence(spark, data_dir)) == expected
-
-
-def test_identities(spark, data_dir):
-    statement = "SELECT lower(trim(commit_author_email, ' ')) AS email, author_id, sha FROM commit_records"
-    records = select(data_dir, f"{statement} WHERE email <> ''")
-    person = brute_force.components({(email, account) for email, account, _ in records})
-    counts = [
-        Counter(key for key, value in {(person[record[0]], record[field]) for record in records} if value is not None)
-        for field in range(3)
-    ]
-
-    expected = sorted((email, key, *(count[key] for count in counts)) for email, key in person.items())
-    assert rows_of(identities.query_resolve_identities(spark, data_dir)) == expected
-
-
-def test_anonymous_names_are_matched_by_the_strongest_evidence(spark):
-    signatures = [
-        ("core", 1, "Marta O'Doe"),
-        ("docs", 2, "Marta ODoe"),
-        ("docs", 3, "Pat Elsewhere"),
-        ("core", 4, "Sam Twice"),
-        ("core", 5, "Sam Twice"),
-        ("core", 6, "dev"),
-    ]
-    commits = [commit(str(n), f"user{n}", repo=repo, account=n, name=name) for repo, n, name in signatures]
-    commits.append(commit("x", "far", org="other", account=7, name="Far Away"))
-    commits.append(commit("y", "b[bot]", account=8, name="B B"))
-    expected = {
-        "O'Døe, Márta": ("matched", "name_in_repo", "user1"),
-        "Pat Elsewhere": ("matched", "name_in_org", "user3"),
-        "Martha O'Doe": ("matched", "similar_name_in_repo", "user1"),
-        "marta": ("matched", "given_name_in_repo", "user1"),
-        "USER4": ("matched", "name_in_repo", "user4"),
-        "Sam Twice": ("ambiguous", "name_in_repo", None),
-        **dict.fromkeys(["Marta Other", "pat", "Dev ", "Far Away", "B B", ""], ("unmatched", None, None)),
-    }
-    entries = [contributor(place, name=name) for place, name in enumerate([*expected, "marta", None])]
-
-    matches = anonymous.match_anonymous_contributors(
-        frame(spark, "raw_contributors", entries), frame(spark, "raw_commits", commits)
-    )
-    found = rows_of(matches, "anonymous_name", "status", "evidence", "login")
-    assert found == sorted((name, *outcome) for name, outcome in expected.items())
-
-
-def test_nobody_is_counted_twice(spark, tmp_path):
-    entries = [
-        contributor(1, "marta", id=1),
-        contributor(2, "marta-renamed", id=1),
-        contributor(3, name="Doe, Marta"),
-        contributor(4, name="Somebody Else"),
-        contributor(5),
-        contributor(6, "no-id"),
-    ]
-    signed = [commit("a", "marta", account=1, name="Marta Doe")]
-    counts = anonymous.query_people_counts(spark, add_rows(tmp_path, raw_contributors=entries * 2, raw_commits=signed))
-    assert rows_of(counts, "contributor_count_snapshot", "matched_entries", "people_count") == [(6, 1, 4)]
-
-
-def test_name_matches_agree_with_the_emails_that_they_never_see(spark, sample_dir):
-    """People who commit both with and without an account under one email are the held-out truth."""
-    truth = {row[:3]: row[3] for row in run_sql(sample_dir, sql_beside(anonymous, "accounts_sharing_an_email"))[1]}
-    entries = [contributor(place, name=name, org=org, repo=repo) for place, (org, repo, name) in enumerate(truth)]
-
-    matches = anonymous.match_anonymous_contributors(
-        frame(spark, "raw_contributors", entries), read_commits(spark, sample_dir)
-    )
-    matched = rows_of(matches.where("status = 'matched'"), "org", "repo_name", "anonymous_name", "contributor_id")
-    right = sum(row[3] in truth[row[:3]] for row in matched)
-    assert len(truth) >= 20 and right >= 0.9 * len(matched) and right >= 0.6 * len(truth)
