@@ -89,8 +89,8 @@ def profile_fields(files: DataFrame) -> DataFrame:
     totals = shapes.groupBy("source").agg(F.sum("record_count").alias("source_records"))
     fields = (
         stack(levels)
-        .drop("object")
-        .distinct()
+        # A key with a dot in it can spell the same field as a nested one; the record still counts once.
+        .dropDuplicates(["source", "shape", "field", "json_type"])
         .groupBy("source", "field", "json_type")
         .agg(
             F.sum("record_count").alias("record_count"),

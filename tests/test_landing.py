@@ -7,6 +7,7 @@ from functools import partial
 import pytest
 
 from forgelens.plans.extraction import end_to_end, landing
+from forgelens.plans.extraction.coverage import coverage_gaps
 from forgelens.plans.extraction.pages import snapshot_pages
 from forgelens.plans.extraction.runs import single_run
 from forgelens.plans.zone.repair import file_statuses
@@ -128,6 +129,14 @@ def test_a_rerun_removes_the_pages_and_folders_of_the_run_before(spark, zone, ro
     assert rows_of(report.drop("extract_date")) == [(ORG, 9, 2, 1, 1, 1), ("other", 2, 1, 1, 1, 1)]
 
 
+def test_a_long_queue_of_runs_ends_with_the_pages_of_its_last(spark, zone, root, busy_commits):
+    runs = frame(spark, "extraction_runs", [*map(run, range(50)), run(50, ["docs"])])
+    report = landing.reland_commits(zone, runs, busy_commits, max_turns=2)
+
+    assert set(files_below(root)) == {f"{COMMITS}/repo=docs/page=001.json"}
+    assert rows_of(report, "run_id", "run_count", "item_count") == [(50, 51, 1)]
+
+
 def test_pages_of_an_earlier_job_are_retired_but_not_deleted(spark, root, busy_commits):
     def land(**arguments) -> list[tuple]:
         zone = RawZone(spark, str(root))
@@ -156,6 +165,14 @@ def test_the_analysis_restarts_without_landing_again(spark, zone, warehouse, pag
     assert rows_of(report, "repo_name", "stargazers_count", "commit_count_30d") == [("core", 40, 2)]
 
 
+@pytest.mark.parametrize("last_window, gap_days", [(7, [(3.0,), (3.0,)]), (18, [(2.0,)]), (20, [])])
+def test_a_long_window_closes_the_gaps_before_it(spark, last_window, gap_days):
+    windows = {1: 7, 11: 7, 21: last_window}
+    runs = [run(day, ["core"], day=date(2026, 1, day), window_days=days) for day, days in windows.items()]
+    gaps = coverage_gaps(frame(spark, "extraction_runs", runs), frame(spark, "raw_commits", []))
+    assert rows_of(gaps, "gap_days") == gap_days
+
+
 def test_a_run_is_dated_by_its_start_in_utc(spark):
     runs = single_run(spark, ORG, started_at=datetime.fromisoformat("2026-03-16T22:00:00-08:00"))
     assert rows_of(runs, "extract_date", "deep_dive_repos") == [(date(2026, 3, 17), None)]

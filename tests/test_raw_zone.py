@@ -116,6 +116,15 @@ def test_compacting_again_writes_only_what_changed(spark, warehouse):
     assert rows_on_disk() == 5
 
 
+def test_a_field_that_a_record_spells_twice_counts_once(spark):
+    files = frame(spark, "raw_pages", [page("repos", [{"a.b": 1, "a": {"b": 2}}, {"a": None}])])
+    assert rows_of(records.profile_fields(files), "field", "json_type", "record_count", "record_share") == [
+        ("a", "null", 1, 0.5),
+        ("a", "object", 1, 0.5),
+        ("a.b", "number", 1, 0.5),
+    ]
+
+
 def test_compaction_notices_a_missing_record(spark):
     pages = spark.createDataFrame([("p", ["{}", "{}"])], "path string, records array<string>")
     with pytest.raises(records.CompactionError, match="off by -1"):
