@@ -230,9 +230,11 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _page_source(spark: SparkSession, options: argparse.Namespace, sources: Sequence[str]) -> pages.PageSource:
-    if options.tables:
-        return partial(pages.snapshot_pages, offered=tables.read_records(spark, options.tables, sources))
-    return _api_page_source(options, sources)
+    if not options.tables:
+        return _api_page_source(options, sources)
+    stored = tables.read_records(spark, options.tables, sources)
+    offered = {source: rows.where(rows["org"] == options.org) for source, rows in stored.items()}
+    return partial(pages.snapshot_pages, offered=offered)
 
 
 def _api_page_source(options: argparse.Namespace, sources: Sequence[str]) -> pages.PageSource:
