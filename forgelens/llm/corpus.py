@@ -35,7 +35,8 @@ def identified_texts(docs: DataFrame) -> DataFrame:
 
 def keep_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Each document that ``verdicts`` marks as ``kept``, once, with all its columns."""
-    return docs.join(verdicts.where("kept").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    kept = store(verdicts.where("kept").select("doc_id"), "kept-ids")
+    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
 
 
 def store(rows: DataFrame, label: str) -> DataFrame:
