@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from forgelens.sources.scratch import materialize
 
+MAX_BROADCAST_BYTES = 64 * 2**20
+
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -39,6 +41,11 @@ def keep_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
 
 
+def broadcast_if_small(rows: DataFrame, bytes_per_row: int) -> DataFrame:
+    """Count rows of a bounded width, and have them broadcast if they fit, which spares a join the shuffle of the corpus."""
+    return F.broadcast(rows) if rows.count() * bytes_per_row <= MAX_BROADCAST_BYTES else rows
+
+
 def store(rows: DataFrame, label: str) -> DataFrame:
     """Write rows to the shared folder and read them from there; the shuffle files that led to them are freed.
 

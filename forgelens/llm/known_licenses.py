@@ -51,7 +51,7 @@ LICENSES = (
 # The parts of a one-line notice, such as "This work is licensed under the MIT License".
 _SUBJECTS = ("", "This work is", "This project is", "This software is")
 _VERBS = ("licensed under", "released under", "distributed under")
-_ARTICLES = ("", "the", "a")
+_ARTICLES = ("", "the")
 
 # The paragraphs that these licences recommend for the head of a file.
 _HEADERS = {

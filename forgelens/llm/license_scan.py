@@ -10,11 +10,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forgelens.llm.corpus import identified_texts, read_documents, store
+from forgelens.llm.corpus import broadcast_if_small, identified_texts, read_documents, store
 from forgelens.llm.known_licenses import TERMS, known_licenses
 
-MAX_BROADCAST_DIGESTS = 500_000
-
 # Beginnings of words that licences spell in two ways, each with the spelling that counts.
 EQUIVALENT_SPELLINGS = {
     "acknowledgement": "acknowledgment",
@@ -32,6 +30,7 @@ EQUIVALENT_SPELLINGS = {
     "programme": "program",
     "recognis": "recogniz",
     "sublicenc": "sublicens",
+    "under a ": "under the ",
     "utilis": "utiliz",
     "whilst": "while",
     "wilful": "willful",
@@ -70,8 +69,7 @@ def scan_licenses(docs: DataFrame, wordings: DataFrame | None = None) -> DataFra
     repeated row counts once, a row without an id is left out, and other columns are ignored.
     """
     known = store(license_digests(known_licenses(docs.sparkSession) if wordings is None else wordings), "licenses")
-    if known.count() <= MAX_BROADCAST_DIGESTS:
-        known = F.broadcast(known)
+    known = broadcast_if_small(known, bytes_per_row=256)
 
     text = F.col("text")
     paragraphs = F.when(text.contains("\n\n"), F.split(F.regexp_replace(text, r"\n(?!\n)", ""), "\n"))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgelens.llm.arrays import GOLDEN, Batches, bounds, mix, owners, run_starts, small_batches
-from forgelens.llm.corpus import identified_texts, read_documents, read_labels, store, text_or_empty
+from forgelens.llm.corpus import broadcast_if_small, identified_texts, read_documents, read_labels, store, text_or_empty
 from forgelens.llm.ftrl import Ftrl
 from forgelens.llm.words import byte_class, hash_words
 
@@ -120,6 +120,6 @@ def query_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_documents(spark, data_dir)
     is_held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     labels = read_labels(spark, data_dir).where(~is_held_out).select("doc_id", F.col("toxic").alias("label"))
-    scores = score(docs, train(identified_texts(docs).join(labels, "doc_id")))
+    scores = score(docs, train(identified_texts(docs).join(broadcast_if_small(labels, bytes_per_row=32), "doc_id")))
     predicted = (F.col("score") >= TOXIC_FROM).cast("int")
     return scores.select("doc_id", is_held_out.alias("held_out"), "score", predicted.alias("predicted"))
