@@ -52,7 +52,7 @@ def merge_commits(raw_commits: DataFrame, warehouse: str) -> DataFrame:
         "org string, repo_name string, sha string, author_login string, author_id bigint, "
         "commit_author_email string, commit_timestamp timestamp, message string, seen_on array<date>"
     )
-    table = StoredTable(raw_commits.sparkSession, f"{warehouse}/commit_history", COMMIT, schema)
+    table = StoredTable(raw_commits.sparkSession, f"{warehouse}/commit_history", COMMIT, schema, bucketed=True)
     arriving = flatten_commits(raw_commits).withColumnRenamed("extract_date", "last_seen")
     known = table.lookup(arriving)
     sightings = known.withColumn("last_seen", F.explode("seen_on")).unionByName(arriving, allowMissingColumns=True)
@@ -88,6 +88,7 @@ def refresh_weekly_trends(commits: DataFrame, warehouse: str) -> DataFrame:
         f"{warehouse}/commit_weeks",
         COMMIT,
         "org string, repo_name string, sha string, author_login string, activity_week timestamp, last_seen date",
+        bucketed=True,
     )
     trends = StoredTable(
         spark,

@@ -39,6 +39,13 @@ def create_marker(spark: SparkSession, path: str) -> None:
     filesystem.create(location, False).close()
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder another path on the same file system."""
+    filesystem, destination = _locate(spark, target)
+    if not (filesystem.mkdirs(destination.getParent()) and filesystem.rename(_locate(spark, source)[1], destination)):
+        raise OSError(f"Cannot move {source} to {target}")
+
+
 def application_folder(spark: SparkSession, parent: str) -> str:
     """Make a new folder in ``parent`` that goes away, with all that is put in it, when the application ends."""
     filesystem, location = _make_folder(spark, parent)

@@ -2,8 +2,8 @@
 
 import tempfile
 import threading
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,13 +34,28 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 
 @contextmanager
-def staged(rows: DataFrame, reader: SparkSession) -> Iterator[DataFrame]:
+def staged(rows: DataFrame, reader: SparkSession, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
     """Like :func:`materialize`, but read through the session ``reader`` and removed after the block."""
     with filesystem.temporary_folder(reader, _own_folder(reader)) as folder:
-        rows.write.parquet(f"{folder}/rows")
+        rows.write.partitionBy(*partition_by).parquet(f"{folder}/rows")
         yield reader.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
+class LoopTables(ExitStack):
+    """The tables of an iteration. Storing one frees its previous version, and leaving the block frees them all."""
+
+    def __init__(self) -> None:
+        super().__init__()
+        self._latest: dict[str, ExitStack] = {}
+
+    def store(self, name: str, rows: DataFrame) -> DataFrame:
+        """Like :func:`materialize`. The rows may come from the previous version, which nothing may read afterwards."""
+        if name not in self._latest:
+            self._latest[name] = self.enter_context(ExitStack())
+        with self._latest[name].pop_all():
+            return self._latest[name].enter_context(staged(rows, rows.sparkSession))
+
+
 def _own_folder(spark: SparkSession) -> str:
     shared = _shared_folder(spark)
     owner = (spark.sparkContext.applicationId, shared)

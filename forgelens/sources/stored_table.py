@@ -1,6 +1,6 @@
 """Upserts on plain Parquet, for the jobs that keep a table up to date."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,14 +8,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from forgelens.operators.joins import join_skewed
+from forgelens.operators.pruning import bucket_of, in_any, key_ranges
 from forgelens.sources import filesystem
 
 # With this many loads to read, a table is compacted before the next.
 MAX_LIVE_LOADS = 64
 
-# A lookup pushes up to this many values of its first key into the scan.
-MAX_PUSHED_VALUES = 1_000
-
 _CHANGES, _FULL = "changes", "full"
 
 
@@ -25,10 +23,11 @@ class StoredTable:
     The keys are the unit of replacement: a row's own key for an upsert, or a snapshot for a job that
     publishes one snapshot at a time. A load writes only its own rows, to a new ``_load=`` folder,
     and counts from the moment its marker appears under ``_finished``. So a load costs what it
-    changes, one that stops halfway is never seen, and nothing stored earlier is touched. A table
+    changes, one that stops halfway is never seen, and nothing stored earlier is deleted. A table
     has one writer at a time.
 
-    With a ``schema``, a DDL column list, the table reads as empty before its first load.
+    With a ``schema``, a DDL column list, the table reads as empty before its first load. A table that is
+    ``bucketed`` is laid out for :meth:`lookup`: in folders by a hash of its first key, sorted by its keys.
     """
 
     def __init__(
@@ -38,49 +37,50 @@ class StoredTable:
         keys: Sequence[str],
         schema: str | None = None,
         partition_by: Sequence[str] = (),
+        bucketed: bool = False,
     ):
         self.spark = spark
         self.path = path
         self.keys = list(keys)
         self._schema = None if schema is None else StructType.fromDDL(schema)
-        self._partition_by = list(partition_by)
+        self._bucketed = bucketed
+        self._partition_by = ["_bucket"] if bucketed else list(partition_by)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows or, with ``before``, the rows as they were before the load of that number."""
         return self._rows_of(self._live_loads(before))
 
     def lookup(self, wanted: DataFrame, on: Sequence[str] | None = None, before: int | None = None) -> DataFrame:
-        """The rows of :meth:`read` that agree with a row of ``wanted`` in the keys, or in those named ``on``.
+        """The rows of :meth:`read` that agree with a row of ``wanted`` in the keys, or in the leading ones ``on``.
 
-        A load usually concerns few values of the first key, such as a few organisations. Those are
-        then pushed into the scan, so that the rest of a large table is skipped instead of joined.
+        Only the buckets of the wanted keys are opened, and in those only the row groups that can hold them.
         """
         on, loads = list(on or self.keys), self._live_loads(before)
         if not loads:
-            return self._rows_of(loads)
-        values = [value for (value,) in wanted.select(on[0]).distinct().take(MAX_PUSHED_VALUES + 1)]
-        pushed = F.col(on[0]).isin(values) if len(values) <= MAX_PUSHED_VALUES and None not in values else None
-        rows = self._rows_of(loads, pushed)
-        if pushed is not None and len(on) == 1:
-            return rows
-        return join_skewed(rows, wanted.select(on).distinct(), on, "left_semi")
-
-    def replace(self, rows: DataFrame, clear: DataFrame | None = None) -> DataFrame:
+            return self._empty()
+        ranges = key_ranges(wanted, on)
+        pushed = in_any(ranges) & F.col("_bucket").isin(*ranges) if self._bucketed else in_any(ranges)
+        return join_skewed(self._rows_of(loads, pushed), wanted.select(on).distinct(), on, "left_semi")
+
+    def replace(
+        self, rows: DataFrame, clear: DataFrame | None = None, check: Callable[[DataFrame], None] | None = None
+    ) -> DataFrame:
         """Store ``rows`` in place of the stored rows with the same keys, and return them as stored.
 
-        The keys in ``clear`` lose their stored rows even if ``rows`` brings none for them.
+        The keys in ``clear`` lose their stored rows even if ``rows`` brings none for them. ``check`` sees the
+        rows as written, before they count; if it raises an error, the table stays as it was.
         """
         self.compact(min_loads=MAX_LIVE_LOADS)
-        return self._rows_of([self._write(rows, clear, self._last_number() + 1, _CHANGES)])
+        return self._rows_of([self._write(rows, clear, self._last_number() + 1, _CHANGES, check)])
 
-    def replace_once(self, rows: DataFrame, batch_id: int) -> None:
+    def replace_once(self, rows: DataFrame, batch_id: int, clear: DataFrame | None = None) -> None:
         """:meth:`replace` for a stream: the load takes the batch's number, and a repeated batch is skipped."""
         last = self._last_number()
         if batch_id < last:
             raise ValueError(f"{self.path} is ahead of batch {batch_id}; it belongs to another checkpoint")
         if batch_id > last:
             self.compact(min_loads=MAX_LIVE_LOADS)
-            self._write(rows, None, batch_id, _CHANGES)
+            self._write(rows, clear, batch_id, _CHANGES)
 
     def compact(self, min_loads: int = 2) -> None:
         """Store the current rows as one full load. Earlier folders are then unused and may be discarded."""
@@ -88,37 +88,67 @@ class StoredTable:
         if len(loads) >= min_loads:
             self._write(self._rows_of(loads), None, _number(loads[-1]), _FULL)
 
-    def _write(self, rows: DataFrame, clear: DataFrame | None, number: int, kind: str) -> str:
-        self._schema = self._schema or rows.schema
-        changes = rows.select(*self._schema.names, F.lit(False).alias("_cleared"))
-        if clear is not None and number > 0:
-            cleared = clear.select(*self.keys, F.lit(True).alias("_cleared"))
-            changes = changes.unionByName(cleared, allowMissingColumns=True)
+    def retire_superseded(self) -> None:
+        """Leave only current rows where a plain Parquet reader looks.
+
+        What is still current in a load with replaced rows is stored again. That load, and any unused or unfinished
+        one, is then kept under ``_retired``, which such readers skip. Other loads are not touched.
+        """
+        loads, outdated = self._live_loads(), []
+        if len(loads) > 1:
+            rows = self._with_currency(loads)
+            outdated = [load for (load,) in rows.where("NOT _is_current").select("_load").distinct().collect()]
+            if outdated:
+                survivors = rows.where(F.col("_is_current") & F.col("_load").isin(outdated))
+                self._write(survivors, None, _number(loads[-1]) + 1)
+        for load in self._stored_loads() - (set(self._live_loads()) - set(outdated)):
+            filesystem.move(self.spark, f"{self.path}/_load={load}", f"{self.path}/_retired/{load}")
+
+    def _write(
+        self, rows: DataFrame, clear: DataFrame | None, number: int, kind: str = _CHANGES, check: Callable | None = None
+    ) -> str:
+        self._schema = self._schema or rows.drop("_load", "_is_current").schema
+        rows = rows.select(self._schema.names)
+        if self._bucketed:
+            rows = rows.withColumn("_bucket", bucket_of(self.keys[0]))
         if self._partition_by:
-            changes = changes.hint("rebalance", *self._partition_by)
+            rows = rows.hint("rebalance", *self._partition_by).sortWithinPartitions(*self._partition_by, *self.keys)
         load = f"{number:010d}-{kind}-{uuid4().hex}"
-        changes.write.partitionBy(self._partition_by).parquet(f"{self.path}/_load={load}")
+        rows.write.partitionBy(self._partition_by).parquet(f"{self.path}/_load={load}")
+        if clear is not None and number > 0:
+            clear.select(self.keys).write.parquet(f"{self.path}/_cleared/_load={load}")
+        if check is not None:
+            check(self._rows_of([load]))
         filesystem.create_marker(self.spark, f"{self.path}/_finished/{load}")
         return load
 
     def _rows_of(self, loads: list[str], key_filter: Column | None = None) -> DataFrame:
         if not loads:
             return self._empty()
-        rows = self._scan(loads, key_filter)
-        if len(loads) > 1:
-            # Only keys of later loads can be outdated, so a large first load is not aggregated.
-            number = F.substring_index("_load", "-", 1).cast("long")
-            newest = self._scan(loads[1:], key_filter).groupBy(self.keys).agg(F.max(number).alias("_newest"))
-            rows = join_skewed(rows, newest, self.keys, "left").where(F.coalesce("_newest", number) == number)
-        return rows.where(~F.col("_cleared")).drop("_load", "_newest", "_cleared")
-
-    def _scan(self, loads: list[str], key_filter: Column | None) -> DataFrame:
-        reader = self.spark.read.option("basePath", self.path)
-        folders = [f"{self.path}/_load={load}" for load in loads]
-        if self._schema is None:
+        rows = self._with_currency(loads, key_filter).where("_is_current")
+        return rows.drop("_load", "_bucket", "_is_current")
+
+    def _with_currency(self, loads: list[str], key_filter: Column | None = None) -> DataFrame:
+        """The rows of the loads, each with its ``_load`` and whether it ``_is_current``."""
+        rows = self._scan(self.path, loads, self._schema, key_filter)
+        if len(loads) == 1:
+            return rows.withColumn("_is_current", F.lit(True))
+        # Only keys of later loads can be outdated, so a large first load is not aggregated.
+        named = rows.where(F.col("_load") != loads[0]).select(*self.keys, "_load")
+        if clearing := sorted(self._stored_loads("/_cleared").intersection(loads[1:])):
+            cleared = self._scan(f"{self.path}/_cleared", clearing, named.drop("_load").schema, None)
+            named = named.unionByName(cleared.select(named.columns))
+        newest = named.groupBy(self.keys).agg(F.max(_load_number()).alias("_newest"))
+        is_current = F.coalesce("_newest", _load_number()) == _load_number()
+        return join_skewed(rows, newest, self.keys, "left").withColumn("_is_current", is_current).drop("_newest")
+
+    def _scan(self, folder: str, loads: list[str], schema: StructType | None, key_filter: Column | None) -> DataFrame:
+        reader = self.spark.read.option("basePath", folder)
+        folders = [f"{folder}/_load={load}" for load in loads]
+        if schema is None:
             rows = reader.parquet(*folders)
         else:
-            stored = StructType(list(self._schema)).add("_cleared", "boolean").add("_load", "string")
+            stored = StructType(list(schema)).add("_load", "string").add("_bucket", "integer")
             rows = reader.schema(stored).parquet(*folders).select(stored.names)
         return rows if key_filter is None else rows.where(key_filter)
 
@@ -133,11 +163,19 @@ class StoredTable:
         finished = filesystem.child_names(self.spark, f"{self.path}/_finished")
         loads = [load for load in finished if before is None or _number(load) < before]
         last_full = max((load for load in loads if _FULL in load), default="")
-        return [load for load in loads if load >= last_full]
+        return sorted(load for load in self._stored_loads().intersection(loads) if load >= last_full)
+
+    def _stored_loads(self, below: str = "") -> set[str]:
+        names = filesystem.child_names(self.spark, self.path + below)
+        return {name.removeprefix("_load=") for name in names if name.startswith("_load=")}
 
     def _last_number(self) -> int:
-        return max(map(_number, self._live_loads()), default=-1)
+        return max(map(_number, filesystem.child_names(self.spark, f"{self.path}/_finished")), default=-1)
 
 
 def _number(load: str) -> int:
     return int(load.partition("-")[0])
+
+
+def _load_number() -> Column:
+    return F.substring_index("_load", "-", 1).cast("long")

@@ -19,7 +19,7 @@ _COUNTS = ["record_count", "commit_count", "duplicate_keys", "undated_commits",
 def count_table(spark: SparkSession, warehouse: str) -> StoredTable:
     """The running counts per snapshot and repository."""
     schema = f"{_KEY_SCHEMA}, {', '.join(f'{name} bigint' for name in _COUNTS)}, alert boolean"
-    return StoredTable(spark, f"{warehouse}/live_quality_counts", SNAPSHOT_REPO, schema)
+    return StoredTable(spark, f"{warehouse}/live_quality_counts", SNAPSHOT_REPO, schema, bucketed=True)
 
 
 def alert_table(spark: SparkSession, warehouse: str) -> StoredTable:
@@ -37,7 +37,7 @@ def start_quality_monitor(raw_commits: DataFrame, warehouse: str, interval: str
     spark = raw_commits.sparkSession
     counts, alerts = count_table(spark, warehouse), alert_table(spark, warehouse)
     schema = f"{_KEY_SCHEMA}, sha string, records bigint, is_undated boolean, is_unattributed boolean"
-    counted = StoredTable(spark, f"{warehouse}/live_quality_tallies", [*SNAPSHOT_REPO, "sha"], schema)
+    counted = StoredTable(spark, f"{warehouse}/live_quality_tallies", [*SNAPSHOT_REPO, "sha"], schema, bucketed=True)
 
     def recount(changed: DataFrame, batch_id: int) -> None:
         replaced = counted.lookup(changed, before=batch_id)

@@ -43,7 +43,7 @@ def active_repositories(states: DataFrame, limit: int = REPO_LIMIT) -> DataFrame
 def enriched_table(spark: SparkSession, warehouse: str) -> StoredTable:
     """Each snapshot's commits with the id and language of their repository, as far as those are known."""
     schema = "org string, extract_date date, repo_name string, sha string, repo_id bigint, language string"
-    return StoredTable(spark, f"{warehouse}/live_enriched_commits", _COMMIT, schema)
+    return StoredTable(spark, f"{warehouse}/live_enriched_commits", _COMMIT, schema, bucketed=True)
 
 
 def start_commit_enrichment(
@@ -58,7 +58,7 @@ def start_commit_enrichment(
     spark = raw_commits.sparkSession
     enriched = enriched_table(spark, warehouse)
     schema = "org string, extract_date date, repo_name string, repo_id bigint, language string"
-    owners = StoredTable(spark, f"{warehouse}/live_name_owners", SNAPSHOT_REPO, schema)
+    owners = StoredTable(spark, f"{warehouse}/live_name_owners", SNAPSHOT_REPO, schema, bucketed=True)
 
     def enrich(changed: DataFrame, batch_id: int) -> None:
         new_owners = changed.where(F.isnull("sha")).select(*SNAPSHOT_REPO, "owner.*")

@@ -1,16 +1,17 @@
 """Authors' working sessions, kept current even when a late commit joins two of them.
 
 Spark's session windows can update a table only after a watermark, and cannot count distinct values.
-So the commits are stored, and the sessions of the authors in each batch are derived anew from them.
+So the commits are stored by the hour, and each batch derives anew only the sessions next to its own commits.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from forgelens.operators.joins import join_skewed
 from forgelens.operators.sessions import with_session_start
 from forgelens.plans.layers.silver import flatten_commits
-from forgelens.sources.scratch import scratch_path
+from forgelens.sources.scratch import scratch_path, staged
 from forgelens.sources.stored_table import StoredTable
 from forgelens.sources.tables import stream_table
 from forgelens.streaming.dedup import drop_repeats
@@ -20,6 +21,8 @@ MAX_PAUSE_SECONDS = 3_600
 
 _AUTHOR = ["org", "author_login"]
 _EVENT = [*_AUTHOR, "commit_timestamp", "repo_name", "sha"]
+_AUTHOR_HOUR = [*_AUTHOR, "hour"]
+_SESSION = [*_AUTHOR, "session_start"]
 
 
 def author_sessions(commits: DataFrame) -> DataFrame:
@@ -33,24 +36,29 @@ def author_sessions(commits: DataFrame) -> DataFrame:
 
 
 def session_table(spark: SparkSession, warehouse: str) -> StoredTable:
-    """The sessions, replaced author by author so that joined ones disappear."""
+    """The sessions. Those that a late commit joins or lengthens give way to the new one."""
     schema = (
         "org string, author_login string, session_start timestamp, session_end timestamp, "
         "commit_count bigint, repo_count bigint"
     )
-    return StoredTable(spark, f"{warehouse}/live_author_sessions", _AUTHOR, schema)
+    return StoredTable(spark, f"{warehouse}/live_author_sessions", _SESSION, schema, bucketed=True)
 
 
 def start_author_sessions(raw_commits: DataFrame, warehouse: str, interval: str | None = None) -> StreamingQuery:
     """Keep :func:`session_table` current. Commits without a time or a login belong to no session."""
     spark = raw_commits.sparkSession
     sessions = session_table(spark, warehouse)
-    schema = "org string, author_login string, commit_timestamp timestamp, repo_name string, sha string"
-    events = StoredTable(spark, f"{warehouse}/live_session_commits", _EVENT, schema)
+    schema = "org string, author_login string, hour bigint, commit_timestamp timestamp, repo_name string, sha string"
+    keys = [*_AUTHOR_HOUR, "commit_timestamp", "repo_name", "sha"]
+    events = StoredTable(spark, f"{warehouse}/live_session_commits", keys, schema, bucketed=True)
 
     def regroup(arrived: DataFrame, batch_id: int) -> None:
-        earlier = events.lookup(arrived, on=_AUTHOR, before=batch_id)
-        sessions.replace_once(author_sessions(earlier.unionByName(arrived)), batch_id)
+        arrived = arrived.withColumn("hour", _hour("commit_timestamp"))
+        known = sessions.lookup(arrived, on=_AUTHOR, before=batch_id)
+        with staged(_hours_of_neighbours(known, arrived), spark) as touched:
+            earlier = events.lookup(touched, on=_AUTHOR_HOUR, before=batch_id)
+            regrouped = author_sessions(earlier.unionByName(arrived))
+            sessions.replace_once(regrouped, batch_id, clear=touched.select(_SESSION).distinct())
         events.replace_once(arrived, batch_id)
 
     commits = drop_repeats(flatten_commits(raw_commits).select(_EVENT).dropna())
@@ -62,3 +70,20 @@ def query_stream_author_sessions(spark: SparkSession, data_dir: str, warehouse:
     warehouse = warehouse or scratch_path(spark, "warehouse")
     await_all(start_author_sessions(stream_table(spark, data_dir, "raw_commits"), warehouse))
     return session_table(spark, warehouse).read()
+
+
+def _hours_of_neighbours(sessions: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Every hour of the sessions that reach into, or next to, the hour of an arrived commit.
+
+    Two sessions of an author lie more than an hour apart, so all commits of such an hour belong to that session.
+    """
+    hours = sessions.select(
+        *_SESSION, F.explode(F.sequence(_hour("session_start"), _hour("session_end"))).alias("hour")
+    )
+    near = arrived.select(*_AUTHOR, F.explode(F.sequence(F.col("hour") - 1, F.col("hour") + 1)).alias("hour"))
+    neighbours = join_skewed(hours, near.distinct(), _AUTHOR_HOUR, "left_semi").select(_SESSION).distinct()
+    return join_skewed(hours, neighbours, _SESSION, "left_semi")
+
+
+def _hour(time: str) -> Column:
+    return F.floor(F.unix_seconds(time) / MAX_PAUSE_SECONDS)

@@ -44,7 +44,7 @@ def timeline_table(spark: SparkSession, warehouse: str) -> StoredTable:
         "org string, repo_name string, author_login string, activity_week timestamp, weekly_commit_count bigint, "
         "first_active_week timestamp, contributor_status string"
     )
-    return StoredTable(spark, f"{warehouse}/live_contributor_timeline", _REPO_AUTHOR, schema)
+    return StoredTable(spark, f"{warehouse}/live_contributor_timeline", _REPO_AUTHOR, schema, bucketed=True)
 
 
 def start_weekly_trends(raw_commits: DataFrame, warehouse: str, interval: str | None = None) -> StreamingQuery:

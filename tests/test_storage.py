@@ -3,6 +3,7 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -37,10 +38,10 @@ def test_a_load_replaces_all_rows_of_its_keys_and_no_others(spark, table, rows):
     assert rows_of(StoredTable(spark, table.path, ["key"]).read()) == [(None, 7), ("a", 6), ("b", 3)]
 
 
-@pytest.mark.parametrize("pushed_values", [0, 1_000])
+@pytest.mark.parametrize("bucketed", [False, True])
 @pytest.mark.parametrize("wanted", [["a", "absent"], ["a", None], []])
-def test_a_lookup_finds_the_same_rows_with_or_without_pushdown(table, rows, monkeypatch, pushed_values, wanted):
-    monkeypatch.setattr(stored_table, "MAX_PUSHED_VALUES", pushed_values)
+def test_a_lookup_finds_the_same_rows_with_or_without_buckets(spark, warehouse, rows, bucketed, wanted):
+    table = StoredTable(spark, warehouse, ["key"], SCHEMA, bucketed=bucketed)
     table.replace(rows(("a", 1), ("b", 2), (None, 3)))
     table.replace(rows(("a", 4), ("b", 5)))
 
@@ -48,6 +49,33 @@ def test_a_lookup_finds_the_same_rows_with_or_without_pushdown(table, rows, monk
     assert rows_of(found) == [row for row in [(None, 3), ("a", 4)] if row[0] in wanted]
 
 
+def test_a_lookup_of_one_key_opens_only_the_files_of_its_bucket(spark, warehouse, rows):
+    table = StoredTable(spark, warehouse, ["key"], SCHEMA, bucketed=True)
+    for value in (1, 2):
+        table.replace(rows(*((f"org{number}", value) for number in range(100))))
+    files = list(Path(warehouse).rglob("*.parquet"))
+    others = [file for file in files if "org7" not in pq.ParquetFile(file).read()["key"].to_pylist()]
+    for file in others:
+        # Corrupted on purpose, so that opening one fails.
+        file.write_bytes(b"unreadable")
+
+    assert len(files) > 50 and len(others) == len(files) - 2
+    assert rows_of(table.lookup(rows(("org7", 0)))) == [("org7", 2)]
+
+
+def test_after_retiring_a_plain_reader_sees_only_current_rows(spark, table, rows):
+    table.replace(rows(("untouched", 0)))
+    untouched = table.read().inputFiles()
+    table.replace(rows(("a", 1), ("b", 2), ("c", 3)))
+    table.replace(rows(("a", 4)), clear=rows(("c", 0)))
+    table.retire_superseded()
+
+    current = [("a", 4), ("b", 2), ("untouched", 0)]
+    assert rows_of(spark.read.parquet(table.path), "key", "value") == rows_of(table.read()) == current
+    assert set(untouched) < set(table.read().inputFiles())
+    assert sum(pq.ParquetFile(file).metadata.num_rows for file in Path(table.path).glob("_retired/*/*.parquet")) == 3
+
+
 def test_a_failed_load_leaves_the_previous_rows(table, rows):
     table.replace(rows(("a", 1)))
     with pytest.raises(Exception, match="stopped"):
@@ -80,7 +108,7 @@ def test_many_loads_are_compacted_into_one(table, rows, monkeypatch):
         table.replace(rows(("same", number), (f"k{number}", number)), clear=rows(("k0", 0)) if number else None)
 
     assert rows_of(table.read()) == [("k1", 1), ("k2", 2), ("k3", 3), ("same", 3)]
-    assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
+    assert len({Path(file).parent.name for file in table.read().inputFiles()}) == 2
 
 
 def test_materialized_rows_lie_in_the_configured_folder(spark, rows):
@@ -96,6 +124,15 @@ def test_staged_rows_are_gone_after_their_block(spark, rows):
     assert not file.parent.exists() and Path(spark.conf.get("spark.checkpoint.dir")).exists()
 
 
+def test_a_loop_keeps_only_the_latest_version_of_a_table(rows):
+    with scratch.LoopTables() as tables:
+        first = tables.store("state", rows(("a", 1)))
+        second = tables.store("state", first.withColumn("value", F.col("value") + 1))
+        first_file, second_file = (Path(state.inputFiles()[0].removeprefix("file:")) for state in (first, second))
+        assert rows_of(second) == [("a", 2)] and not first_file.exists()
+    assert not second_file.exists()
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

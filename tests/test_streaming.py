@@ -85,6 +85,18 @@ def test_a_late_commit_joins_two_sessions_of_a_running_stream(spark, tmp_path, w
         query.stop()
 
 
+def test_a_late_commit_rewrites_only_the_sessions_next_to_it(spark, tmp_path, warehouse):
+    def after(*times: str) -> list[tuple]:
+        arriving = [commit(time, at=f"2026-03-10T{time}:00Z") for time in times]
+        found = sessions.query_stream_author_sessions(spark, add_rows(tmp_path, raw_commits=arriving), warehouse)
+        return [(start.hour, count) for start, count in rows_of(found, "session_start", "commit_count")]
+
+    assert after("01:00", "10:30", "11:20", "12:10", "13:00", "20:00") == [(1, 1), (10, 4), (20, 1)]
+    assert after("09:30") == [(1, 1), (9, 5), (20, 1)]
+    rewritten = max(Path(sessions.session_table(spark, warehouse).path).glob("_load=*"))
+    assert rows_of(spark.read.parquet(str(rewritten)), "commit_count") == [(5,)]
+
+
 def test_a_commit_is_completed_when_its_repository_arrives(spark, tmp_path, warehouse):
     def after(**arriving) -> list[tuple]:
         enriched = repositories.query_stream_commit_enrichment(spark, add_rows(tmp_path, **arriving), warehouse)
