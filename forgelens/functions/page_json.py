@@ -1,5 +1,7 @@
 """Page bodies: one JSON array of records per file."""
 
+from uuid import uuid4
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,6 +11,15 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "unparsed",
 }
 
+# A word that no page can hold, because it is drawn anew in every process.
+_SEAL = f"s{uuid4().hex}"
+
+# From the end of the last match: everything up to the next number with a fraction or an exponent, and that number.
+_NEXT_DECIMAL = (
+    r"""\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|-?\d++(?![.eE]))*+)"""
+    r"(-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?!\s*:)"
+)
+
 
 def page_items(body: Column, fields: str | None = None) -> Column:
     """The elements of a page, or null unless the body is exactly one whole JSON array.
@@ -17,23 +28,33 @@ def page_items(body: Column, fields: str | None = None) -> Column:
 
     Spark's JSON functions stop at the first complete value and wrap a lone object in an array, so
     they would accept an error object, or a short page written over a longer one. The body is
-    therefore parsed inside an envelope, whose end is only reached if nothing follows the array.
+    therefore parsed inside an envelope, whose seal is only reached if nothing follows the array.
     """
     element = "string" if fields is None else f"struct<{fields}>"
     envelope = F.from_json(
-        F.concat(F.lit('{"parts":['), body, F.lit(",null]}")),
-        f"parts array<array<{element}>>, unparsed string",
+        F.concat(F.lit(f'{{"{_SEAL}":{{"parts":['), body, F.lit(f'],"{_SEAL}":null}}}}')),
+        f"{_SEAL} map<string, array<array<{element}>>>, unparsed string",
         _STRICT_JSON,
     )
 
     def items_if_whole(parsed: Column) -> Column:
-        parts = parsed["parts"]
-        return F.when(parsed["unparsed"].isNull() & (F.size(parts) == 2) & F.get(parts, 1).isNull(), parts[0])
+        is_sealed = parsed["unparsed"].isNull() & (F.map_keys(parsed[_SEAL]) == F.lit(["parts", _SEAL]))
+        parts = parsed[_SEAL]["parts"]
+        return F.when(is_sealed & (F.size(parts) == 1), parts[0])
 
     # Passing the envelope through a lambda has it parsed once, however often it is looked at.
     return F.transform(F.array(envelope), items_if_whole)[0]
 
 
+def exact_page_items(body: Column) -> Column:
+    """The texts of :func:`page_items` with every number as it was written.
+
+    Spark would pass fractions through a double, so they cross the parser as sealed strings.
+    """
+    items = page_items(F.regexp_replace(body, _NEXT_DECIMAL, f'$1"{_SEAL}$2"'))
+    return F.transform(items, lambda item: F.regexp_replace(item, f'"{_SEAL}([^"]*)"', "$1"))
+
+
 def item_count(body: Column) -> Column:
     """The number of elements of a page, or null if it is broken."""
     return F.array_size(page_items(body)).cast("long")

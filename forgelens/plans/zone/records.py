@@ -1,9 +1,11 @@
 """Jobs on the whole text of the landed records, undeclared fields included: compaction and profiling."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forgelens.functions.page_json import page_items
+from forgelens.functions.page_json import exact_page_items, page_items
 from forgelens.operators.joins import join_skewed, stack
 from forgelens.schemas import SNAPSHOT
 from forgelens.sources.raw_zone import table_files, well_placed_pages
@@ -32,7 +34,8 @@ def compact_zone(files: DataFrame, warehouse: str) -> DataFrame:
     """Bring the record table in line with the snapshots among ``files``, and return it.
 
     Only pages that are new or have changed are parsed and written, so a second run adds nothing.
-    The records of a page that has since gone or broken are withdrawn.
+    The records of a page that has since gone or broken are withdrawn. The written records are
+    counted against their pages before they take effect.
     """
     table = record_table(files.sparkSession, warehouse)
     stored = table.read().select(*SNAPSHOT, *_PAGE_VERSION).distinct()
@@ -40,7 +43,7 @@ def compact_zone(files: DataFrame, warehouse: str) -> DataFrame:
         well_placed_pages(files)
         .withColumn("page_digest", F.xxhash64("body"))
         .join(stored.select(*_PAGE_VERSION, F.lit(True).alias("is_stored")), _PAGE_VERSION, "left")
-        .withColumn("records", F.when(F.isnull("is_stored"), page_items(F.col("body"))))
+        .withColumn("records", F.when(F.isnull("is_stored"), exact_page_items(F.col("body"))))
         .select(*_PAGE_VERSION, *_LINEAGE, "records"),
         "pages",
     )
@@ -48,8 +51,8 @@ def compact_zone(files: DataFrame, warehouse: str) -> DataFrame:
         {"page_position": F.col("index") + 1, "field_count": F.array_size(F.json_object_keys("record"))}
     )
     revisited = join_skewed(stored, pages.select(SNAPSHOT).distinct(), SNAPSHOT, "left_semi")
-    written = table.replace(records, clear=revisited.join(pages, _PAGE_VERSION, "left_anti"))
-    check_written_counts(pages, written)
+    withdrawn = revisited.join(pages, _PAGE_VERSION, "left_anti")
+    table.replace(records, clear=withdrawn, check=partial(check_written_counts, pages))
     return table.read().drop("page_digest")
 
 

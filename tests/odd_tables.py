@@ -19,6 +19,7 @@ BAD_TIMES = [None, "", "unknown", "2026-02-30T00:00:00Z", "0000-00-00T00:00:00Z"
 FAR_TIMES = ["1970-01-01T00:00:00Z", "1969-12-28T23:59:59Z", "1970-01-01T00:00:00+05:30", "2099-06-01T12:00:00Z"]
 # Corrupted on purpose: cut short, not an array, or followed by something else.
 BROKEN_BODIES = ["", '[{"sha": "a"', '{"message": "later"}', '[{"id": 1}] x', "[][]", "[{'id': 1}]", "null", "[{}]]"]
+BROKEN_BODIES += ['[{"a":1}],null]} junk', '[{}]],"more":[[]', '[]],"parts":[[{}]']
 
 
 def odd_tables(seed: int = 0) -> dict[str, list[dict]]:

@@ -9,6 +9,7 @@ from forgelens.functions import names, page_json, page_paths, people, times
 from forgelens.plans.people.workload import coauthor_addresses
 from tests.compare import rows_of
 from tests.odd_tables import BROKEN_BODIES
+from tests.odd_tables import BROKEN_BODIES
 
 
 @pytest.fixture
@@ -80,7 +81,7 @@ def test_a_page_is_exactly_one_whole_array(check):
     whole = {"[]": 0, ' [ {"a": [1, 2]}, {} ]\n': 2, '[{"a": "],null]}"}]': 1}
     # Made-up bodies that are nearly JSON arrays.
     broken = [*BROKEN_BODIES, "[{},]", '[{"a": NaN}]', "[],[]", "[],null", '[{"a": "\t"}]', '"[]"']
-    check(page_json.item_count, whole | dict.fromkeys(broken))
+    check(page_json.item_count, whole | dict.fromkeys([*broken, *BROKEN_BODIES]))
 
 
 def test_only_well_formed_paths_have_a_snapshot_date(check):
