@@ -9,6 +9,9 @@ _PAGE_PATH = (
     r"^org=([^/]+)/extract_date=(\d{4}-\d\d-\d\d)/source=([^/]+)(?:/repo=([^/]+))?/page=(\d+)\.json\z"
 )
 
+# How many parts of a path name its snapshot, and its repository.
+SNAPSHOT_FOLDER_DEPTH, REPO_FOLDER_DEPTH = 2, 4
+
 
 def path_keys(path: Column) -> dict[str, Column]:
     """The keys in a page's path as exact text. ``extract_date`` is null if the file is no page."""

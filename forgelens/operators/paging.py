@@ -16,6 +16,16 @@ def position_on_page(place: Column, page_size: int) -> Column:
     return ((place - 1) % page_size + 1).cast("int")
 
 
+def place_in_small_groups(records: DataFrame, keys: Sequence[str], order: Column) -> DataFrame:
+    """Give each ``record`` its ``place`` in a group that one task may sort. A null record takes no place of its own.
+
+    The rows stay with their group, so :func:`gather_pages` does not move them again.
+    """
+    so_far = Window.partitionBy(*keys).orderBy(order, "record").rowsBetween(Window.unboundedPreceding, 0)
+    place = F.greatest(F.count("record").over(so_far), F.lit(1))
+    return records.select(*keys, "record", place.alias("place"), F.lit(1).alias("copies"))
+
+
 def place_records(records: DataFrame, keys: Sequence[str], band: Column, order: Column) -> DataFrame:
     """Give each distinct ``record`` of a group the ``place`` of its first copy and its number of ``copies``.
 
@@ -23,8 +33,10 @@ def place_records(records: DataFrame, keys: Sequence[str], band: Column, order:
     so ``band`` must cut even the largest group into pieces of bounded size. Copies are counted
     before anything is sorted, so that no number of them can overfill a band.
     """
-    banded = records.withColumns({"_band": band, "_order": order})
-    counted = banded.groupBy(*keys, "_band", "_order", "record").agg(F.count("*").alias("copies"))
+    banded = records.withColumns({"_band": band, "_order": order, "_digest": F.xxhash64("record")})
+    counted = banded.groupBy(*keys, "_band", "_order", "_digest").agg(
+        F.any_value("record").alias("record"), F.count("*").alias("copies")
+    )
     bands = banded.groupBy(*keys, "_band").agg(F.count("*").alias("copies"))
     offsets = bands.select(*keys, "_band", _copies_before(keys, "_band").alias("_offset"))
     place = F.col("_offset") + _copies_before([*keys, "_band"], "_order", "record") + 1

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forgelens.operators.joins import join_skewed
@@ -18,13 +18,18 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFra
     return top_per_group(rows, keys, order, 1, "_place").drop("_place")
 
 
+def map_side_limit(spark: SparkSession) -> int:
+    """The largest limit that :func:`top_per_group` applies before the shuffle."""
+    return int(spark.conf.get(_MAP_SIDE_LIMIT_SETTING))
+
+
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, limit: int, name: str) -> DataFrame:
     """The first ``limit`` rows of each group, with their place from 1 in the column ``name``.
 
     Spark applies a small limit inside every map task, so few rows of a hot group reach the shuffle.
     A limit too large for that goes through :func:`number_rows`.
     """
-    if limit <= int(rows.sparkSession.conf.get(_MAP_SIDE_LIMIT_SETTING)):
+    if limit <= map_side_limit(rows.sparkSession):
         numbered = rows.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     else:
         numbered = number_rows(rows, keys, order, name)

@@ -3,40 +3,50 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from forgelens.operators.joins import join_skewed
-from forgelens.plans.extraction.landing import source_folders
+from forgelens.plans.extraction.landing import landed_files, source_folders
 from forgelens.plans.extraction.pages import PageSource, snapshot_pages
 from forgelens.plans.extraction.runs import latest_runs
 from forgelens.plans.layers import bronze, gold, silver
 from forgelens.plans.layers.analytics import published_table
 from forgelens.schemas import COMMITS, REPOS, SNAPSHOT, SOURCES, TABLE_SCHEMAS
-from forgelens.sources.raw_zone import RawZone
+from forgelens.sources.raw_zone import RawZone, only_pages, with_plain_names
 from forgelens.sources.scratch import materialize, scratch_path
 from forgelens.sources.stored_table import StoredTable
 from forgelens.sources.tables import read_records, read_runs
 
 # What makes two runs the same; a restarted run differs only in when it started.
-_RUN_IDENTITY = [*SNAPSHOT, "run_id", "repo_limit", "window_days", "deep_dive_repos"]
+_RUN_IDENTITY = [*SNAPSHOT, "run_id", "repo_limit", "window_days", "deep_dive_repos", "since"]
 
 
 def land_pending(zone: RawZone, warehouse: str, runs: DataFrame, pages_of: PageSource) -> None:
-    """Land the runs that the warehouse has not recorded as landed, and then record them."""
-    landed = StoredTable(zone.spark, f"{warehouse}/landed_runs", SNAPSHOT, TABLE_SCHEMAS["extraction_runs"])
-    pending = materialize(join_skewed(latest_runs(runs), landed.read(), _RUN_IDENTITY, "left_anti"), "runs")
+    """Land the runs, except those that the warehouse has recorded for this zone and whose pages are still there."""
+    schema = f"{TABLE_SCHEMAS['extraction_runs']}, raw_root string, page_count bigint"
+    ledger = StoredTable(zone.spark, f"{warehouse}/landed_runs", [*SNAPSHOT, "raw_root"], schema)
+
+    def entries(some_runs: DataFrame, pages: DataFrame) -> DataFrame:
+        counts = pages.groupBy(SNAPSHOT).agg(F.count("*").alias("page_count"))
+        return some_runs.join(counts, SNAPSHOT, "left").withColumn("raw_root", F.lit(zone.root))
+
+    present = entries(latest_runs(runs), only_pages(with_plain_names(zone.listing(source_folders(runs, *SOURCES)))))
+    pending = join_skewed(present, ledger.read(), [*_RUN_IDENTITY, "raw_root", "page_count"], "left_anti")
+    pending = materialize(pending.select(runs.columns), "runs")
     if not pending.isEmpty():
-        zone.replace(source_folders(pending, *SOURCES), pages_of(pending))
-        landed.replace(pending)
+        ledger.replace(entries(pending, zone.replace(source_folders(pending, *SOURCES), pages_of(pending))))
 
 
 def report_popularity(zone: RawZone, warehouse: str, runs: DataFrame) -> DataFrame:
     """Publish stars against activity for the runs' snapshots, from nothing but their landed pages."""
     sources = (REPOS, COMMITS)
-    parsed = bronze.load_pages(zone.files(source_folders(runs, *sources)), warehouse, sources)
+    parsed = bronze.load_pages(landed_files(zone, runs, *sources), warehouse, sources)
     repositories = silver.clean_repositories(bronze.page_records(parsed, REPOS))
     activity = gold.repo_activity(silver.distinct_commits(bronze.page_records(parsed, COMMITS)))
     report = published_table(zone.spark, warehouse, "popularity_vs_activity")
-    return report.replace(gold.popularity_vs_activity(repositories, activity), clear=runs)
+    published = report.replace(gold.popularity_vs_activity(repositories, activity), clear=runs)
+    report.retire_superseded()
+    return published
 
 
 def extract_and_report(zone: RawZone, warehouse: str, runs: DataFrame, pages_of: PageSource) -> DataFrame:
@@ -49,8 +59,7 @@ def query_extract_and_report(
     spark: SparkSession, data_dir: str, raw_root: str | None = None, warehouse: str | None = None
 ) -> DataFrame:
     """Land every snapshot, read it back, and set each selected repository's stars beside its commits."""
-    # Cleaning prefers the earlier arrival among equally recent records, and pages show it by order alone.
-    pages_of = partial(snapshot_pages, offered=read_records(spark, data_dir), in_arrival_order=True)
+    pages_of = partial(snapshot_pages, offered=read_records(spark, data_dir))
     warehouse = warehouse or scratch_path(spark, "warehouse")
     zone = RawZone(spark, raw_root or f"{warehouse}/raw")
     return extract_and_report(zone, warehouse, read_runs(spark, data_dir), pages_of)

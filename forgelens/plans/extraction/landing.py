@@ -7,25 +7,18 @@ Landing a source of a snapshot replaces what the zone held for it and touches no
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forgelens.functions.page_json import page_items
 from forgelens.functions.page_paths import source_folder
 from forgelens.functions.times import format_instant
 from forgelens.operators.joins import join_skewed
-from forgelens.operators.ranking import top_per_group
-from forgelens.plans.extraction.pages import (
-    PageSource,
-    commit_pages,
-    contributor_pages,
-    repository_pages,
-    snapshot_pages,
-)
+from forgelens.plans.extraction.pages import PageSource, snapshot_pages
 from forgelens.plans.extraction.runs import latest_runs, window_start
 from forgelens.plans.zone.inventory import extraction_summary, with_item_counts
 from forgelens.schemas import COMMITS, CONTRIBUTORS, REPOS, SNAPSHOT, SNAPSHOT_REPO, SOURCES
-from forgelens.sources.raw_zone import RawZone, well_placed_pages
+from forgelens.sources.raw_zone import RawZone, well_placed_pages, with_plain_names
 from forgelens.sources.scratch import materialize, scratch_path
 from forgelens.sources.tables import read_commits, read_contributors, read_records, read_repos, read_runs
 
@@ -36,11 +29,16 @@ def source_folders(runs: DataFrame, *sources: str) -> DataFrame:
     return runs.select(F.explode(F.array(*folders))).distinct()
 
 
+def landed_files(zone: RawZone, runs: DataFrame, *sources: str) -> DataFrame:
+    """The files in those folders, under the names that the runs know their organisations and repositories by."""
+    return with_plain_names(zone.files(source_folders(runs, *sources)))
+
+
 def land_repositories(zone: RawZone, runs: DataFrame, raw_repos: DataFrame) -> DataFrame:
     """Land each run's selection of repositories, and return where each record went."""
     runs = latest_runs(runs)
     contents = page_items(F.col("body"), "id bigint, name string, pushed_at string")
-    pages = repository_pages(raw_repos, runs).withColumn("contents", contents)
+    pages = snapshot_pages(runs, {REPOS: raw_repos}).withColumn("contents", contents)
     landed = zone.replace(source_folders(runs, REPOS), pages)
     return landed.select(*SNAPSHOT, "page", F.posexplode("contents").alias("index", "record")).select(
         *SNAPSHOT,
@@ -55,7 +53,7 @@ def land_repositories(zone: RawZone, runs: DataFrame, raw_repos: DataFrame) -> D
 def land_commits(zone: RawZone, runs: DataFrame, raw_commits: DataFrame) -> DataFrame:
     """Land the listed repositories' recent commits, and return the pages with the start of their window."""
     runs = latest_runs(runs)
-    landed = zone.replace(source_folders(runs, COMMITS), commit_pages(raw_commits, runs))
+    landed = zone.replace(source_folders(runs, COMMITS), snapshot_pages(runs, {COMMITS: raw_commits}))
     windows = runs.select(*SNAPSHOT, format_instant(window_start()).alias("since"))
     return join_skewed(landed.select(*SNAPSHOT_REPO, "page", "item_count"), windows, SNAPSHOT)
 
@@ -63,7 +61,7 @@ def land_commits(zone: RawZone, runs: DataFrame, raw_commits: DataFrame) -> Data
 def land_contributors(zone: RawZone, runs: DataFrame, raw_contributors: DataFrame) -> DataFrame:
     """Land the listed repositories' contributors, and return the pages with their anonymous entries."""
     runs = latest_runs(runs)
-    pages = with_item_counts(contributor_pages(raw_contributors, runs))
+    pages = with_item_counts(snapshot_pages(runs, {CONTRIBUTORS: raw_contributors}))
     landed = zone.replace(source_folders(runs, CONTRIBUTORS), pages)
     return landed.select(*SNAPSHOT_REPO, "page", "item_count", "anonymous_count")
 
@@ -73,22 +71,23 @@ def land_snapshot(zone: RawZone, runs: DataFrame, pages_of: PageSource, sources:
 
     ``pages_of`` gives the pages of those ``sources``, from tables or from the API.
     """
-    runs = latest_runs(runs)
+    runs = materialize(latest_runs(runs), "runs")
     zone.replace(source_folders(runs, *sources), pages_of(runs))
-    return extraction_summary(zone.files(source_folders(runs, *SOURCES)), expected=runs).drop("broken_pages")
+    return extraction_summary(landed_files(zone, runs, *SOURCES), expected=runs).drop("broken_pages")
 
 
-def reland_commits(zone: RawZone, runs: DataFrame, raw_commits: DataFrame, max_turns: int = 4) -> DataFrame:
-    """Land the commits of each snapshot's runs in order of id, and return what its folder ends up with.
+def reland_commits(zone: RawZone, runs: DataFrame, raw_commits: DataFrame) -> DataFrame:
+    """Land the commits of every run of each snapshot, in order of id, and return what its folder ends up with.
 
-    All snapshots take their turns together, and each run replaces its predecessor entirely. That is
-    also why a queue longer than ``max_turns`` can lose its oldest runs without changing the outcome.
+    All snapshots take their turns together, and each run replaces its predecessor entirely. A turn reads only
+    the snapshots that still have a run in it.
     """
-    queued = materialize(top_per_group(runs, SNAPSHOT, [F.desc("run_id")], max_turns, "turns_left"), "runs")
-    for turns_left in range(queued.agg(F.max("turns_left")).first()[0] or 0, 0, -1):
-        land_commits(zone, queued.where(F.col("turns_left") == turns_left), raw_commits)
+    queue = Window.partitionBy(SNAPSHOT).orderBy("run_id")
+    queued = materialize(runs.withColumn("turn", F.dense_rank().over(queue)), "runs")
+    for turn in range(1, (queued.agg(F.max("turn")).first()[0] or 0) + 1):
+        land_commits(zone, queued.where(F.col("turn") == turn), raw_commits)
 
-    pages = with_item_counts(well_placed_pages(zone.files(source_folders(runs, COMMITS))))
+    pages = with_item_counts(well_placed_pages(landed_files(zone, runs, COMMITS)))
     contents = pages.groupBy(SNAPSHOT).agg(
         F.count_distinct("repo_name").alias("repo_count"),
         F.count("*").alias("page_count"),

@@ -5,7 +5,6 @@ same records always give the same pages, whatever their order or partitioning.
 """
 
 from collections.abc import Callable, Mapping
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,10 +13,17 @@ from forgelens.defaults import PAGE_SIZE
 from forgelens.functions.page_json import page_body, record_json
 from forgelens.functions.page_paths import page_file_name, page_path
 from forgelens.operators.concurrency import side_by_side
-from forgelens.operators.joins import stack
-from forgelens.operators.paging import gather_pages, page_of, place_records, position_on_page
+from forgelens.operators.joins import join_skewed, stack
+from forgelens.operators.paging import gather_pages, page_of, place_in_small_groups, place_records, position_on_page
+from forgelens.operators.pruning import in_any, key_ranges
 from forgelens.operators.ranking import number_rows
-from forgelens.plans.extraction.runs import commits_in_window, listed_repos, scope_to_repos, select_active_repos
+from forgelens.plans.extraction.runs import (
+    commits_in_window,
+    listed_repos,
+    near_snapshots,
+    scope_to_repos,
+    select_active_repos,
+)
 from forgelens.plans.layers.silver import distinct_commits
 from forgelens.schemas import COMMITS, CONTRIBUTORS, REPOS, SNAPSHOT, SNAPSHOT_REPO
 from forgelens.sources.scratch import materialize
@@ -31,8 +37,10 @@ PAGE_KEYS = [*SNAPSHOT, "source", "repo_name", "page"]
 # Columns that say where a record was found or goes, and so are no part of it.
 _PROVENANCE = {*SNAPSHOT_REPO, "list_position", "place"}
 
-_COMMIT_BANDS = 4_096
-_POSITIONS_PER_BAND = 100_000
+# One task sorts up to about this many records of a repository.
+RECORDS_PER_BAND = 100_000
+
+_HASH_RANGE = 2**31
 
 
 def with_record_json(records: DataFrame) -> DataFrame:
@@ -47,38 +55,39 @@ def with_page_path(pages: DataFrame) -> DataFrame:
     return pages.withColumn("path", page_path(*map(F.col, PAGE_KEYS)))
 
 
-def repository_pages(
-    raw_repos: DataFrame, runs: DataFrame, page_size: int = PAGE_SIZE, in_arrival_order: bool = False
-) -> DataFrame:
-    """Each run's selected repositories, latest push first unless ``in_arrival_order``. None gives no page."""
-    selected = with_record_json(select_active_repos(raw_repos, runs, in_arrival_order))
+def repository_pages(raw_repos: DataFrame, runs: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
+    """Each run's selected repositories, latest push first. None gives no page."""
+    selected = with_record_json(select_active_repos(raw_repos, runs))
     placed = selected.withColumns({"repo_name": F.lit(None).cast("string"), "copies": F.lit(1)})
     return _pages(placed, REPOS, page_size)
 
 
 def commit_pages(raw_commits: DataFrame, runs: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """The trailing window of each listed repository, in an order that a hash of the sha spreads evenly."""
-    listed = materialize(listed_repos(runs, raw_commits), "listed")
-    band = F.pmod(F.xxhash64("sha"), F.lit(_COMMIT_BANDS))
-    return _repo_pages(commits_in_window(raw_commits, listed), listed, COMMITS, band, F.col("sha"), page_size)
+    lot = F.pmod(F.xxhash64("sha"), F.lit(_HASH_RANGE))
+    band = F.floor(lot / _HASH_RANGE * F.col("offered") / RECORDS_PER_BAND)
+    return _repo_pages(raw_commits, runs, COMMITS, commits_in_window, band, F.struct(lot, "sha"), page_size)
 
 
 def contributor_pages(raw_contributors: DataFrame, runs: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """The whole contributor list of each listed repository, in arrival order."""
-    listed = materialize(listed_repos(runs, raw_contributors), "listed")
     position = F.col("list_position")
-    band = F.floor(position / _POSITIONS_PER_BAND)
-    return _repo_pages(scope_to_repos(raw_contributors, listed), listed, CONTRIBUTORS, band, position, page_size)
+    band = F.floor(position / RECORDS_PER_BAND)
+    return _repo_pages(raw_contributors, runs, CONTRIBUTORS, scope_to_repos, band, position, page_size)
+
+
+def snapshot_pages(runs: DataFrame, offered: Mapping[str, DataFrame]) -> DataFrame:
+    """The pages of each source whose records are ``offered``. What a run lists is apart from what it selects.
+
+    Only the runs' organisations and dates are read.
+    """
+    paging = {REPOS: repository_pages, COMMITS: commit_pages, CONTRIBUTORS: contributor_pages}
+    is_wanted = near_snapshots(runs)
 
+    def pages_of(source: str) -> DataFrame:
+        return paging[source](offered[source].where(is_wanted), runs)
 
-def snapshot_pages(runs: DataFrame, offered: Mapping[str, DataFrame], in_arrival_order: bool = False) -> DataFrame:
-    """The pages of each source whose records are ``offered``. What a run lists is apart from what it selects."""
-    paging = {
-        REPOS: partial(repository_pages, in_arrival_order=in_arrival_order),
-        COMMITS: commit_pages,
-        CONTRIBUTORS: contributor_pages,
-    }
-    return stack(side_by_side(runs.sparkSession, lambda source: paging[source](offered[source], runs), list(offered)))
+    return stack(side_by_side(runs.sparkSession, pages_of, list(offered)))
 
 
 def paginate_commits(commits: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
@@ -100,12 +109,22 @@ def query_paginate_commits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _repo_pages(
-    records: DataFrame, listed: DataFrame, source: str, band: Column, order: Column, page_size: int
+    offered: DataFrame, runs: DataFrame, source: str, scope: Callable, band: Column, order: Column, page_size: int
 ) -> DataFrame:
-    placed = place_records(with_record_json(records), SNAPSHOT_REPO, band, order)
-    # A blank in first place gives every listed repository a page 1, which shows that it was asked for.
-    blanks = listed.select(*SNAPSHOT_REPO, F.lit(1).alias("place"), F.lit(1).alias("copies"))
-    return _pages(placed.unionByName(blanks, allowMissingColumns=True), source, page_size)
+    """Page the records that ``scope`` keeps. A repository of one band, as nearly all are, is shuffled just once."""
+    listed = materialize(listed_repos(runs, offered), "listed")
+    is_small = F.col("offered") <= RECORDS_PER_BAND
+    small, large = listed.where(is_small), listed.where(~is_small)
+
+    # A blank record gives every listed repository a page 1, which shows that it was asked for.
+    records = stack([with_record_json(scope(offered, small)), small.select(SNAPSHOT_REPO)])
+    pages = _pages(place_in_small_groups(records, SNAPSHOT_REPO, order), source, page_size)
+    if ranges := key_ranges(large, SNAPSHOT_REPO):
+        records = join_skewed(with_record_json(scope(offered.where(in_any(ranges)), large)), large, SNAPSHOT_REPO)
+        blanks = large.select(*SNAPSHOT_REPO, F.lit(1).alias("place"), F.lit(1).alias("copies"))
+        placed = stack([place_records(records, SNAPSHOT_REPO, band, order), blanks])
+        pages = pages.union(_pages(placed, source, page_size))
+    return pages
 
 
 def _pages(placed: DataFrame, source: str, page_size: int) -> DataFrame:

@@ -1,8 +1,8 @@
 """What an extraction run asks for, and which of the records on offer that selects.
 
 A run is a row: ``run_id``, the ``org`` and ``extract_date`` that it writes, its ``started_at``, and
-the optional ``repo_limit``, ``window_days`` and ``deep_dive_repos``. Jobs take a frame of runs, so
-one job extracts one organisation or a million.
+the optional ``repo_limit``, ``window_days``, ``deep_dive_repos`` and ``since``. Jobs take a frame of
+runs, so one job extracts one organisation or a million.
 """
 
 from collections.abc import Sequence
@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from forgelens.defaults import REPO_LIMIT, WINDOW_DAYS
 from forgelens.functions.times import SECONDS_PER_DAY, parse_instant
 from forgelens.operators.joins import join_skewed
-from forgelens.operators.ranking import first_per_key, top_per_group
+from forgelens.operators.pruning import in_any, key_ranges
+from forgelens.operators.ranking import first_per_key, map_side_limit, top_per_group
 from forgelens.schemas import SNAPSHOT, SNAPSHOT_REPO, TABLE_SCHEMAS
 
 
@@ -26,17 +27,18 @@ def single_run(
     repo_limit: int | None = None,
     window_days: int | None = None,
     started_at: datetime | None = None,
+    since: datetime | None = None,
 ) -> DataFrame:
     """One run, by default dated today in UTC. Without ``repositories`` it lists all of them.
 
     Unless it is told when it ``started_at``, a run for today starts now, and one for another day at
-    that day's start.
+    that day's start. An explicit ``since`` wins over ``window_days``, and is UTC unless it says otherwise.
     """
     now = datetime.now(UTC)
     extract_date = extract_date or (started_at or now).astimezone(UTC).date()
     started_at = started_at or (now if extract_date == now.date() else datetime.combine(extract_date, time(), UTC))
     listed = None if repositories is None else list(repositories)
-    run = (0, org, extract_date, started_at, repo_limit, window_days, listed)
+    run = (0, org, extract_date, started_at, repo_limit, window_days, listed, since and since.isoformat())
     return spark.createDataFrame([run], TABLE_SCHEMAS["extraction_runs"]).coalesce(1)
 
 
@@ -46,9 +48,15 @@ def latest_runs(runs: DataFrame) -> DataFrame:
 
 
 def window_start() -> Column:
-    """The instant ``since`` which a run wants commits: its start in whole seconds, less its window."""
+    """The instant ``since`` which a run wants commits, in whole seconds: its own, or its start less its window."""
     days = F.coalesce("window_days", F.lit(WINDOW_DAYS)).cast("long")
-    return F.timestamp_seconds(F.unix_seconds("started_at") - days * SECONDS_PER_DAY).alias("since")
+    stated = F.unix_seconds(parse_instant(F.col("since")))
+    return F.timestamp_seconds(F.coalesce(stated, F.unix_seconds("started_at") - days * SECONDS_PER_DAY)).alias("since")
+
+
+def near_snapshots(runs: DataFrame) -> Column:
+    """A filter that lets a scan skip the organisations and dates that the runs do not concern."""
+    return in_any(key_ranges(runs, SNAPSHOT))
 
 
 def may_be_active() -> Column:
@@ -56,28 +64,44 @@ def may_be_active() -> Column:
     return ~(F.col("archived").eqNullSafe(True) | F.col("disabled").eqNullSafe(True))
 
 
-def select_active_repos(raw_repos: DataFrame, runs: DataFrame, in_arrival_order: bool = False) -> DataFrame:
-    """Each run's most recently pushed active records, with their ``place`` by push or ``in_arrival_order``.
+def select_active_repos(raw_repos: DataFrame, runs: DataFrame) -> DataFrame:
+    """Each run's most recently pushed active records, with their ``place`` by push.
 
     Nothing is parsed or de-duplicated yet: ``pushed_at`` sorts as text, and ties keep arrival order.
     """
     limits = runs.select(*SNAPSHOT, F.coalesce("repo_limit", F.lit(REPO_LIMIT)).alias("repo_limit"))
-    # Only a constant limit is applied before the shuffle, so the largest goes first and each run's own after.
-    largest = limits.agg(F.greatest(F.max("repo_limit"), F.lit(0))).first()[0]
     order = [F.coalesce("pushed_at", F.lit("")).desc(), "list_position"]
-    leading = top_per_group(raw_repos.where(may_be_active()), SNAPSHOT, order, largest, "place")
-    selected = join_skewed(leading, limits, SNAPSHOT).where("place <= repo_limit").drop("repo_limit")
-    if in_arrival_order:
-        return top_per_group(selected.drop("place"), SNAPSHOT, ["list_position"], largest, "place")
-    return selected
+
+    def select(active: DataFrame, own_limits: DataFrame, largest: int) -> DataFrame:
+        """Only a constant limit is applied before the shuffle, so the largest goes first and each run's own after."""
+        leading = top_per_group(active, SNAPSHOT, order, largest, "place")
+        return join_skewed(leading, own_limits, SNAPSHOT).where("place <= repo_limit").drop("repo_limit")
+
+    active, limit = raw_repos.where(may_be_active()), F.col("repo_limit")
+    is_usual = limit <= map_side_limit(runs.sparkSession)
+    usual, unusual = limits.agg(F.max(F.when(is_usual, limit)), F.max(F.when(~is_usual, limit))).first()
+    selected = select(active, limits.where(is_usual), max(usual or 0, 0))
+    if unusual is None:
+        return selected
+    # A very large limit needs a full sort, which only the snapshots that ask for one go through.
+    demanding = limits.where(~is_usual)
+    return selected.unionByName(select(join_skewed(active, demanding, SNAPSHOT, "left_semi"), demanding, unusual))
 
 
 def listed_repos(runs: DataFrame, offered: DataFrame) -> DataFrame:
-    """One row per run and repository that it lists, with ``since``. No list means all that are ``offered``."""
-    named = runs.select(*SNAPSHOT, F.explode(F.array_distinct("deep_dive_repos")).alias("repo_name"), window_start())
-    unrestricted = runs.where(F.isnull("deep_dive_repos")).select(*SNAPSHOT, window_start())
-    every = join_skewed(offered.select(SNAPSHOT_REPO).distinct(), unrestricted, SNAPSHOT)
-    return named.unionByName(every).where(F.col("repo_name").isNotNull())
+    """One row per run and repository that it lists, with ``since`` and how many records are ``offered`` for it.
+
+    No list means all repositories that have any.
+    """
+    named = runs.select(*SNAPSHOT, F.explode("deep_dive_repos").alias("repo_name"), F.lit(True).alias("is_named"))
+    repos = (
+        named.unionByName(offered.select(SNAPSHOT_REPO), allowMissingColumns=True)
+        .groupBy(SNAPSHOT_REPO)
+        .agg(F.count_if(F.isnull("is_named")).alias("offered"), F.bool_or("is_named").alias("is_named"))
+    )
+    scopes = runs.select(*SNAPSHOT, window_start(), F.isnull("deep_dive_repos").alias("lists_all"))
+    listed = join_skewed(repos, scopes, SNAPSHOT).where("repo_name IS NOT NULL AND (is_named OR lists_all)")
+    return listed.select(*SNAPSHOT_REPO, "since", "offered")
 
 
 def scope_to_repos(records: DataFrame, listed: DataFrame) -> DataFrame:
@@ -88,4 +112,4 @@ def scope_to_repos(records: DataFrame, listed: DataFrame) -> DataFrame:
 def commits_in_window(raw_commits: DataFrame, listed: DataFrame) -> DataFrame:
     """The listed repositories' commit records dated at or after ``since``; undated ones drop out."""
     is_recent = parse_instant(F.col("commit.author.date")) >= F.col("since")
-    return join_skewed(raw_commits, listed, SNAPSHOT_REPO).where(is_recent).drop("since")
+    return join_skewed(raw_commits, listed.drop("offered"), SNAPSHOT_REPO).where(is_recent).drop("since")

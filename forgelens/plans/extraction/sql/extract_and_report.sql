@@ -1,6 +1,6 @@
 WITH versions AS (
     SELECT *, TRY_CAST(pushed_at AS TIMESTAMPTZ) AS pushed FROM landed_repos
-    QUALIFY row_number() OVER (PARTITION BY org, extract_date, id ORDER BY pushed DESC NULLS LAST, list_position) = 1
+    QUALIFY row_number() OVER (PARTITION BY org, extract_date, id ORDER BY pushed DESC NULLS LAST, place) = 1
 ),
 repositories AS (
     SELECT org, extract_date, id AS repo_id, name AS repo_name, stargazers_count, forks_count

@@ -74,7 +74,7 @@ page_records AS (
     FROM placed_pages
 ),
 latest_runs AS (
-    SELECT *, make_timestamp(
+    SELECT run_id, org, extract_date, started_at, repo_limit, deep_dive_repos, make_timestamp(
         (floor(epoch(started_at))::BIGINT - coalesce(window_days, 30)::BIGINT * 86400) * 1000000) AS since
     FROM extraction_runs
     QUALIFY row_number() OVER (PARTITION BY org, extract_date ORDER BY run_id DESC) = 1

@@ -9,13 +9,20 @@ from forgelens.functions import page_paths
 from forgelens.functions.page_json import item_count, page_items
 from forgelens.functions.people import has_anonymous_type
 from forgelens.schemas import COMMITS, CONTRIBUTORS, REPOS, SNAPSHOT, SNAPSHOT_REPO, SOURCES
-from forgelens.sources.raw_zone import RawZone, only_pages, table_files
+from forgelens.sources.raw_zone import RawZone, only_pages, table_files, with_plain_names
 from forgelens.sources.scratch import scratch_path
 
 
 class SnapshotNotFoundError(FileNotFoundError):
     """The raw zone has no page for the requested organisation or date."""
 
+    def __init__(self, org: str | None = None, extract_date: date | None = None):
+        wanted = (f" of {org!r}" if org is not None else "") + (f" dated {extract_date}" if extract_date else "")
+        super().__init__(
+            f"The raw zone has no pages{wanted}. Its root must be the folder that directly holds the org=... folders; "
+            "if those lie in a folder for their service, such as raw/github, pass that one."
+        )
+
 
 def page_manifest(files: DataFrame) -> DataFrame:
     """Every page of any source with its keys and size; a broken one has a null ``item_count``."""
@@ -92,12 +99,16 @@ def resolve_snapshot(files: DataFrame, org: str | None = None, extract_date: dat
     newest_wanted = F.max(F.when(is_wanted, F.col("extract_date"))).alias("extract_date")
     found = pages.groupBy("org").agg(newest_wanted).orderBy(F.desc("org")).first()
     if found is None or found.extract_date is None:
-        org = org if found is None else found.org
-        wanted = (f" of {org!r}" if org is not None else "") + (f" dated {extract_date}" if extract_date else "")
-        raise SnapshotNotFoundError(f"The raw zone has no pages{wanted}")
+        raise SnapshotNotFoundError(org if found is None else found.org, extract_date)
     return found.org, found.extract_date
 
 
+def require_pages(zone: RawZone) -> None:
+    """Fail, saying which folder to pass, if a zone has no page at all."""
+    if only_pages(zone.listing()).isEmpty():
+        raise SnapshotNotFoundError()
+
+
 def snapshot_files(zone: RawZone, org: str | None = None, extract_date: date | None = None) -> DataFrame:
     """The files of the one snapshot that :func:`resolve_snapshot` picks; no other file is opened."""
 
@@ -107,8 +118,10 @@ def snapshot_files(zone: RawZone, org: str | None = None, extract_date: date | N
         snapshot = page_paths.snapshot_folder(F.lit(org), F.lit(extract_date))
         return zone.spark.range(1, numPartitions=1).select(F.coalesce(snapshot, page_paths.org_folder(F.lit(org))))
 
-    found = resolve_snapshot(zone.listing(narrowest_folder(org, extract_date)), org, extract_date)
-    return zone.files(narrowest_folder(*found))
+    pages = only_pages(with_plain_names(zone.listing(narrowest_folder(org, extract_date))))
+    org, extract_date = resolve_snapshot(pages, org, extract_date)
+    pages = pages.where((F.col("org") == org) & (F.col("extract_date") == extract_date))
+    return zone.files(pages.select(F.substring_index("path", "/", page_paths.SNAPSHOT_FOLDER_DEPTH)).distinct())
 
 
 def summarize_snapshot(zone: RawZone, org: str | None = None, extract_date: date | None = None) -> DataFrame:

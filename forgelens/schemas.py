@@ -31,6 +31,12 @@ RECORD_FIELDS = {
     CONTRIBUTORS: "login string, id bigint, name string, contributions bigint, type string",
 }
 
+# A table of runs may lack ``since``, the explicit start of the commit window.
+_RUN = (
+    "run_id bigint, org string, extract_date date, started_at timestamp, "
+    "repo_limit int, window_days int, deep_dive_repos array<string>, since string"
+)
+
 TABLE_SCHEMAS = {
     "raw_repos": f"{RECORD_FIELDS[REPOS]}, org string, extract_date date, list_position bigint",
     "raw_commits": f"{RECORD_FIELDS[COMMITS]}, org string, extract_date date, repo string",
@@ -38,8 +44,10 @@ TABLE_SCHEMAS = {
         f"{RECORD_FIELDS[CONTRIBUTORS]}, org string, extract_date date, repo string, list_position bigint"
     ),
     "raw_pages": "path string, written_at timestamp, body string",
-    "extraction_runs": (
-        "run_id bigint, org string, extract_date date, started_at timestamp, "
-        "repo_limit int, window_days int, deep_dive_repos array<string>"
+    "extraction_runs": _RUN,
+    "api_runs": _RUN,
+    "api_responses": (
+        "response_id bigint, run_id bigint, url string, status int, link string, "
+        "rate_limit struct<limit int, remaining int, reset bigint, retry_after int>, body string"
     ),
 }

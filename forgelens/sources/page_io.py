@@ -1,4 +1,4 @@
-"""What a task does with its share of a raw zone's files: list, read, write or remove them.
+"""What a task does with its share of a raw zone's files: list, read, write or archive them.
 
 Each function takes the zone's root and the Arrow batches of ``mapInArrow``. Paths are relative to
 the root.
@@ -16,14 +16,11 @@ from pyarrow import fs
 
 Batches = Iterable[pa.RecordBatch]
 
-# A file that holds the number of a folder's last current page; pages beyond it are retired.
-LAST_PAGE_MARKER = "_last_page"
-
 ENTRY = pa.schema([("path", pa.string()), ("is_folder", pa.bool_()), ("written_at", pa.timestamp("us", "UTC"))])
 CONTENT = ENTRY.append(pa.field("body", pa.binary()))
-RECEIPT = pa.schema([("path", pa.string()), ("made_folder", pa.bool_())])
+RECEIPT = pa.schema([("path", pa.string())])
 
-_PAGE_NAME = re.compile(r"page=([0-9]+)\.json")
+_WITH_REAL_FOLDERS = ("local", "hdfs")
 _ENTRIES_PER_BATCH = 10_000
 _BODIES_PER_BATCH = 64
 
@@ -35,7 +32,7 @@ def open_root(root: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", root))
 
 
-def list_entries(root: str, batches: Batches, with_retired: bool, max_subfolders: float = math.inf) -> Batches:
+def list_entries(root: str, batches: Batches, max_subfolders: float = math.inf) -> Batches:
     """Replace each folder by the files below it; files pass through, and a missing folder is empty.
 
     Where a folder has more than ``max_subfolders``, those are returned unopened, for other tasks to share.
@@ -45,7 +42,7 @@ def list_entries(root: str, batches: Batches, with_retired: bool, max_subfolders
     def contents(folder: str) -> Iterator[dict]:
         found = filesystem.get_file_info(fs.FileSelector(posixpath.join(base, folder), allow_not_found=True))
         descend = sum(info.type == fs.FileType.Directory for info in found) <= max_subfolders
-        for info in found if with_retired else _without_retired(filesystem, found):
+        for info in found:
             path, is_folder = posixpath.join(folder, info.base_name), info.type == fs.FileType.Directory
             if is_folder and descend:
                 yield from contents(path)
@@ -71,7 +68,7 @@ def read_bodies(root: str, batches: Batches) -> Batches:
 
 
 def write_bodies(root: str, batches: Batches) -> Batches:
-    """Write each ``body`` to its ``path``, and return a receipt that says if that ``made_folder`` too.
+    """Write each ``body`` to its ``path``, and return the paths.
 
     A file appears under its name only once it is whole, so a lost or repeated task does no harm.
     """
@@ -81,47 +78,33 @@ def write_bodies(root: str, batches: Batches) -> Batches:
         if posixpath.isabs(path) or ".." in path.split("/"):
             raise ValueError(f"{path!r} leads out of the raw zone")
         target = posixpath.join(base, path)
-        folder, draft = posixpath.dirname(target), f"{target}.{uuid4().hex}.tmp"
-        needs_folder = filesystem.get_file_info(folder).type == fs.FileType.NotFound
-        if needs_folder:
-            filesystem.create_dir(folder)
+        draft = f"{target}.{uuid4().hex}.tmp"
+        filesystem.create_dir(posixpath.dirname(target))
         with filesystem.open_output_stream(draft, compression=None) as stream:
             stream.write(body.encode())
         filesystem.move(draft, target)
-        return {"path": path, "made_folder": needs_folder}
+        return {"path": path}
 
     return _batches((write(**file) for file in _rows(batches)), RECEIPT, _ENTRIES_PER_BATCH)
 
 
-def remove_entries(root: str, batches: Batches) -> Batches:
-    """Remove what :func:`write_bodies` made earlier in this run; a folder only if it is empty."""
+def archive_entries(root: str, batches: Batches, archive: str) -> Batches:
+    """Move each file or folder, unchanged, to the same path below ``archive``, unless it has moved already."""
     filesystem, base = open_root(root)
-
-    def removed() -> Iterator[dict]:
-        for entry in _rows(batches):
-            target = posixpath.join(base, entry["path"])
-            found = filesystem.get_file_info(target).type
-            if found == fs.FileType.File:
-                filesystem.delete_file(target)
-            elif found == fs.FileType.Directory and not filesystem.get_file_info(fs.FileSelector(target)):
-                filesystem.delete_dir(target)
-            yield entry
-
-    return _batches(removed(), ENTRY, _ENTRIES_PER_BATCH)
-
-
-def _without_retired(filesystem: fs.FileSystem, found: list[fs.FileInfo]) -> list[fs.FileInfo]:
-    marker = next((info for info in found if info.base_name == LAST_PAGE_MARKER), None)
-    if marker is None:
-        return found
-    with filesystem.open_input_stream(marker.path) as stream:
-        last_page = int(stream.read())
-
-    def is_current(info: fs.FileInfo) -> bool:
-        page = _PAGE_NAME.fullmatch(info.base_name)
-        return info is not marker if page is None else int(page[1]) <= last_page
-
-    return list(filter(is_current, found))
+    _, archive_base = open_root(archive)
+
+    def move(path: str) -> dict:
+        source, target = posixpath.join(base, path), posixpath.join(archive_base, path)
+        found = filesystem.get_file_info(source).type
+        if found == fs.FileType.Directory and filesystem.type_name not in _WITH_REAL_FOLDERS:
+            for info in filesystem.get_file_info(fs.FileSelector(source)):
+                move(posixpath.join(path, info.base_name))
+        elif found != fs.FileType.NotFound:
+            filesystem.create_dir(posixpath.dirname(target))
+            filesystem.move(source, target)
+        return {"path": path}
+
+    return _batches((move(entry["path"]) for entry in _rows(batches)), RECEIPT, _ENTRIES_PER_BATCH)
 
 
 def _rows(batches: Batches) -> Iterator[dict]:

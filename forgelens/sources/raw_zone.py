@@ -11,6 +11,7 @@ Jobs take a zone as a frame of *files*: ``path``, ``written_at`` and ``body``, p
 """
 
 from collections.abc import Callable
+from datetime import UTC, datetime
 from functools import partial
 
 import pyarrow as pa
@@ -20,10 +21,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from forgelens.functions import page_paths
-from forgelens.operators.joins import stack
+from forgelens.operators.joins import join_skewed
 from forgelens.session import parallelism
 from forgelens.sources import filesystem, page_io, tables
-from forgelens.sources.scratch import materialize
+from forgelens.sources.scratch import materialize, staged
 
 # The task functions travel with the job, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(page_io)
@@ -61,23 +62,25 @@ class RawZone:
     """A folder of page files, directly above its ``org=`` folders.
 
     ``folders`` arguments are frames with one column of distinct paths below the root; only those
-    are listed.
+    are listed. Names are read as the exact text of their folders.
+
+    Nothing in a zone is ever deleted. Pages that a rerun supersedes are kept in the ``archive``, a folder
+    on the same file system that defaults to ``<root>-superseded``.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, archive: str | None = None):
         self.spark = spark
         self.root = filesystem.qualify(spark, root)
-        self._receipts: list[DataFrame] = []
+        self.archive = filesystem.qualify(spark, archive or f"{self.root}-superseded")
 
     def listing(self, folders: DataFrame | None = None) -> DataFrame:
         """The files without their bodies."""
-        return with_plain_names(with_path_keys(self._list(folders).drop("is_folder")))
+        return with_path_keys(self._list(folders).drop("is_folder"))
 
     def files(self, folders: DataFrame | None = None) -> DataFrame:
         """The files with their bodies."""
         contents = self._each(self._spread(self._list(folders)), page_io.read_bodies, page_io.CONTENT)
-        files = contents.select("path", "written_at", F.col("body").cast("string"))
-        return with_plain_names(with_path_keys(files))
+        return with_path_keys(contents.select("path", "written_at", F.col("body").cast("string")))
 
     def stream(self, max_bytes_per_batch: int = tables.MAX_BYTES_PER_BATCH) -> DataFrame:
         """The page files as they arrive, through Spark's file source: each path once, and none of length 0."""
@@ -92,7 +95,7 @@ class RawZone:
             F.col("modificationTime").alias("written_at"),
             F.col("content").cast("string").alias("body"),
         )
-        return with_plain_names(with_path_keys(files))
+        return with_path_keys(files)
 
     def write(self, pages: DataFrame) -> DataFrame:
         """Write each ``body`` to its ``path``, and return the rows without their bodies.
@@ -100,68 +103,42 @@ class RawZone:
         All pages are computed before any is written. Then first pages go first, because validation
         takes a page that is older than the page 1 beside it for a leftover.
         """
-        pages = materialize(pages, "pages")
-        is_first = page_paths.is_first_page(F.col("path"))
-        for wave in (pages.where(is_first), pages.where(~is_first)):
-            self._receipts.append(materialize(self._written(wave), "receipts"))
-        return pages.drop("body")
+        pages = pages.withColumn("wave", F.when(page_paths.is_first_page(F.col("path")), 1).otherwise(2))
+        with staged(pages, self.spark, partition_by=["wave"]) as computed:
+            for wave in (1, 2):
+                self._run(computed.where(F.col("wave") == wave).select("path", "body"), page_io.write_bodies)
+            return materialize(computed.drop("body", "wave"), "written")
 
     def replace(self, folders: DataFrame, pages: DataFrame) -> DataFrame:
         """:meth:`write` ``pages``, and make them the only pages in ``folders``.
 
-        A shorter run leaves pages of the run before it. Those that this object wrote are removed,
-        with their folders. Those that it found in the zone are not its to delete: they stay on
-        disk, and a marker in their folder retires them from every listing.
+        A shorter run leaves pages of the run before it. Once the new pages are written, those go to a dated folder
+        of the archive, and so does a folder that holds nothing else. Files that are no pages stay where they are.
         """
         may_have_leftovers = filesystem.exists(self.spark, self.root)
         written = self.write(pages)
         if may_have_leftovers:
-            others = self._list(folders, with_retired=True).join(written, "path", "left_anti")
-            is_page = page_paths.path_keys(F.col("path"))["extract_date"].isNotNull()
-            is_marker = F.col("path").endswith(f"/{page_io.LAST_PAGE_MARKER}")
-            leftovers = materialize(others.where(is_page | is_marker).select("path"), "leftovers")
-            own_pages = stack(self._receipts)
-            self._remove(leftovers.join(own_pages, "path", "left_semi"), own_pages)
-            self._retire(leftovers.join(own_pages, "path", "left_anti"), written.select("path"))
+            current = written.select("path", F.lit(True).alias("is_current"))
+            is_leftover = F.isnotnull("extract_date") & F.isnull("is_current")
+            found = self.listing(folders).join(current, "path", "left").select("path", is_leftover.alias("is_leftover"))
+            with staged(found, self.spark) as files:
+                archive = f"{self.archive}/{datetime.now(UTC):%Y%m%dT%H%M%S.%fZ}"
+                self._run(self._spread(_leftover_entries(files)), partial(page_io.archive_entries, archive=archive))
         return written
 
-    def _remove(self, leftovers: DataFrame, own_pages: DataFrame) -> None:
-        if self._each(leftovers, page_io.remove_entries).count():
-            own_folders = _folders_of(leftovers).intersect(_folders_of(own_pages.where("made_folder")))
-            self._each(own_folders, page_io.remove_entries).count()
-
-    def _retire(self, leftovers: DataFrame, written: DataFrame) -> None:
-        if leftovers.isEmpty():
-            return
-        last_pages = (
-            only_pages(with_path_keys(written))
-            .groupBy(page_paths.folder_of(F.col("path")).alias("path"))
-            .agg(F.max("page").alias("last_page"))
-        )
-        markers = (
-            _folders_of(leftovers)
-            .join(last_pages, "path", "left")
-            .select(
-                F.concat_ws("/", "path", F.lit(page_io.LAST_PAGE_MARKER)).alias("path"),
-                F.coalesce("last_page", F.lit(0)).cast("string").alias("body"),
-            )
-        )
-        self._written(markers).count()
-
-    def _written(self, files: DataFrame) -> DataFrame:
-        return self._each(files.select("path", "body"), page_io.write_bodies, page_io.RECEIPT)
+    def _run(self, entries: DataFrame, task: Callable) -> None:
+        self._each(entries, task, page_io.RECEIPT).write.format("noop").mode("append").save()
 
-    def _list(self, folders: DataFrame | None, with_retired: bool = False) -> DataFrame:
+    def _list(self, folders: DataFrame | None) -> DataFrame:
         """List the tree, sharing out its folders anew wherever it widens: by organisation, date and repository."""
         if folders is None:
             entries, widenings = self.spark.range(1, numPartitions=1).select(F.lit("").alias("path")), 3
         else:
             entries, widenings = self._spread(folders.toDF("path")), 1
         entries = entries.withColumn("is_folder", F.lit(True))
-        list_entries = partial(page_io.list_entries, with_retired=with_retired)
         for _ in range(widenings):
-            entries = self._spread(self._each(entries, partial(list_entries, max_subfolders=_NARROW_FOLDER)))
-        return self._each(entries, list_entries)
+            entries = self._spread(self._each(entries, partial(page_io.list_entries, max_subfolders=_NARROW_FOLDER)))
+        return self._each(entries, page_io.list_entries)
 
     def _spread(self, entries: DataFrame) -> DataFrame:
         """Paths are small but stand for slow work, so their number of tasks is not left to their size."""
@@ -171,5 +148,10 @@ class RawZone:
         return entries.mapInArrow(partial(task, self.root), from_arrow_schema(result))
 
 
-def _folders_of(files: DataFrame) -> DataFrame:
-    return files.select(page_paths.folder_of(F.col("path")).alias("path")).distinct()
+def _leftover_entries(files: DataFrame) -> DataFrame:
+    """The ``path`` of each repository folder that holds only leftovers, and of each other leftover."""
+    files = files.withColumn("folder", F.substring_index("path", "/", page_paths.REPO_FOLDER_DEPTH))
+    folders = files.groupBy("folder").agg(F.bool_and("is_leftover").alias("is_abandoned"))
+    leftovers = join_skewed(files.where("is_leftover"), folders, ["folder"])
+    entry = F.when(F.col("is_abandoned"), F.col("folder")).otherwise(F.col("path"))
+    return leftovers.select(entry.alias("path")).distinct()

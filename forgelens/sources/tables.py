@@ -43,6 +43,11 @@ def read_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "extraction_runs")
 
 
+def read_recorded_api(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Runs against the API, and the answers that were recorded for them."""
+    return _read(spark, data_dir, "api_runs"), _read(spark, data_dir, "api_responses")
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, max_bytes_per_batch: int = MAX_BYTES_PER_BATCH
 ) -> DataFrame:

@@ -6,12 +6,14 @@ from functools import partial
 
 import pytest
 
-from forgelens.plans.extraction import end_to_end, landing
+from forgelens.plans.extraction import end_to_end, landing, pages
 from forgelens.plans.extraction.coverage import coverage_gaps
 from forgelens.plans.extraction.pages import snapshot_pages
 from forgelens.plans.extraction.runs import single_run
 from forgelens.plans.zone.repair import file_statuses
 from forgelens.sources.raw_zone import RawZone
+from forgelens.streaming import feeds
+from forgelens.streaming.runner import await_all
 from tests.compare import rows_of
 from tests.records import DAY, ORG, commit, contributor, files_below, frame, repository, run, sha_of
 
@@ -129,26 +131,48 @@ def test_a_rerun_removes_the_pages_and_folders_of_the_run_before(spark, zone, ro
     assert rows_of(report.drop("extract_date")) == [(ORG, 9, 2, 1, 1, 1), ("other", 2, 1, 1, 1, 1)]
 
 
-def test_a_long_queue_of_runs_ends_with_the_pages_of_its_last(spark, zone, root, busy_commits):
-    runs = frame(spark, "extraction_runs", [*map(run, range(50)), run(50, ["docs"])])
-    report = landing.reland_commits(zone, runs, busy_commits, max_turns=2)
+def test_every_run_of_a_long_queue_lands_in_order(spark, zone, root, busy_commits, monkeypatch):
+    landed, replace = [], zone.replace
 
-    assert set(files_below(root)) == {f"{COMMITS}/repo=docs/page=001.json"}
-    assert rows_of(report, "run_id", "run_count", "item_count") == [(50, 51, 1)]
+    def record_outcome(folders, new_pages):
+        written = replace(folders, new_pages)
+        landed.append(set(files_below(root)))
+        return written
 
+    monkeypatch.setattr(zone, "replace", record_outcome)
+    runs = frame(spark, "extraction_runs", [run(number, [f"r{number}"]) for number in (3, 0, 5, 1, 4, 2)])
+    report = landing.reland_commits(zone, runs, busy_commits)
+
+    assert landed == [{f"{COMMITS}/repo=r{number}/page=001.json"} for number in range(6)]
+    assert rows_of(report, "run_id", "run_count", "page_count") == [(5, 6, 1)]
 
-def test_pages_of_an_earlier_job_are_retired_but_not_deleted(spark, root, busy_commits):
-    def land(**arguments) -> list[tuple]:
+
+def test_pages_of_an_earlier_job_leave_the_zone_for_its_archive(spark, root, warehouse, busy_commits):
+    def land(*runs: dict) -> RawZone:
         zone = RawZone(spark, str(root))
-        landing.land_commits(zone, frame(spark, "extraction_runs", [run(**arguments)]), busy_commits)
-        return rows_of(zone.listing(), "repo_name", "page")
+        landing.land_commits(zone, frame(spark, "extraction_runs", list(runs)), busy_commits)
+        return zone
+
+    land(run(), run(2, org="other"))
+    (root / COMMITS / "repo=core/notes.txt").write_text("not a page")
+    before = files_below(root)
+    zone = land(run(3, ["core"], window_days=7))
+
+    superseded = {f"{COMMITS}/repo={name}.json" for name in ("core/page=002", "core/page=003", "docs/page=001")}
+    (archived,) = root.with_name(f"{root.name}-superseded").iterdir()
+    assert files_below(archived) == {path: before[path] for path in superseded}
+    assert set(files_below(root)) == {path for (path,) in rows_of(zone.listing(), "path")} == set(before) - superseded
+    assert not (root / COMMITS / "repo=docs").exists()
+    await_all(*feeds.start_page_ingest(zone.stream(), warehouse))
+    assert rows_of(feeds.read_feed(spark, warehouse, feeds.INGESTED_COMMITS), "sha") == [("new",), ("o",)]
 
-    everything = land()
-    on_disk = set(files_below(root))
 
-    assert land(repos=["core"], window_days=7) == [("core", 1)]
-    assert on_disk <= set(files_below(root))
-    assert land() == everything == [("core", 1), ("core", 2), ("core", 3), ("docs", 1)]
+def test_a_repository_of_many_bands_gets_the_same_pages(spark, busy_commits, monkeypatch):
+    people = frame(spark, "raw_contributors", [contributor(place % 150, f"u{place % 150}") for place in range(230)])
+    offered = {"commits": busy_commits.union(busy_commits), "contributors": people}
+    whole = rows_of(snapshot_pages(single_run(spark, ORG, DAY), offered))
+    monkeypatch.setattr(pages, "RECORDS_PER_BAND", 37)
+    assert rows_of(snapshot_pages(single_run(spark, ORG, DAY), offered)) == whole
 
 
 def test_no_path_leads_out_of_the_zone(spark, zone, tmp_path):
@@ -165,6 +189,18 @@ def test_the_analysis_restarts_without_landing_again(spark, zone, warehouse, pag
     assert rows_of(report, "repo_name", "stargazers_count", "commit_count_30d") == [("core", 40, 2)]
 
 
+def test_a_new_root_or_a_lost_page_is_landed_again(spark, zone, tmp_path, warehouse, pages_of):
+    runs, elsewhere = single_run(spark, ORG, DAY), tmp_path / "elsewhere"
+    end_to_end.land_pending(zone, warehouse, runs, pages_of)
+    report = end_to_end.extract_and_report(RawZone(spark, str(elsewhere)), warehouse, runs, pages_of)
+    assert rows_of(report, "repo_name", "commit_count_30d") == [("core", 2)]
+
+    landed = files_below(elsewhere)
+    (elsewhere / COMMITS / "repo=core/page=001.json").unlink()
+    end_to_end.land_pending(RawZone(spark, str(elsewhere)), warehouse, runs, pages_of)
+    assert files_below(elsewhere) == landed
+
+
 @pytest.mark.parametrize("last_window, gap_days", [(7, [(3.0,), (3.0,)]), (18, [(2.0,)]), (20, [])])
 def test_a_long_window_closes_the_gaps_before_it(spark, last_window, gap_days):
     windows = {1: 7, 11: 7, 21: last_window}

@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from forgelens.catalog import all_queries
 from forgelens.operators.joins import join_skewed
 from forgelens.operators.ranking import number_rows
+from forgelens.plans.extraction.pages import snapshot_pages
+from forgelens.plans.extraction.runs import single_run
+from forgelens.sources.tables import read_records
+from tests.records import DAY, ORG
 
 QUERIES = all_queries()
 
@@ -56,6 +60,18 @@ def test_the_selection_is_cut_before_each_shuffle(spark, small_dir, plan_of):
     assert re.findall(r"row_number\(\), (\d+), Partial", plan) == ["200", "1"]
 
 
+def test_one_run_scans_its_own_snapshot_once_and_shuffles_each_record_once(spark, odd_dir, plan_of):
+    plan = plan_of(snapshot_pages(single_run(spark, ORG, DAY), read_records(spark, odd_dir, ["commits"])))
+    (scan,) = (line for line in plan.splitlines() if "raw_commits" in line)
+    pushed = scan.partition("PushedFilters")[2]
+    assert all(
+        f"{side}ThanOrEqual({key})" in pushed
+        for side in ("Less", "Greater")
+        for key in (f"org,{ORG}", f"extract_date,{DAY}")
+    )
+    assert plan.count("Exchange hashpartitioning") == 1 and not re.search(r"keys=\[[^\]]*record", plan)
+
+
 def test_a_hot_join_key_is_split_even_between_two_aggregates(spark, configure, plan_of):
     configure(
         {

@@ -3,6 +3,7 @@
 import json
 import os
 from datetime import date
+from decimal import Decimal
 
 import pytest
 
@@ -42,6 +43,12 @@ def test_a_folder_reads_exactly_like_the_table(spark, odd_dir, tmp_path):
     assert rows_of(folder.files()) == rows_of(table_files(spark, odd_dir))
 
 
+def test_folder_names_are_exact_text(spark, tmp_path):
+    folder = unpack(spark, tmp_path, [page("commits", [{}], org="100%25", repo="a%2Fb")])
+    assert rows_of(inventory.page_manifest(folder.files()), "org", "repo_name") == [("100%25", "a%2Fb")]
+    assert rows_of(inventory.summarize_snapshot(folder), "repo_name", "item_count") == [(None, 0), ("a%2Fb", 1)]
+
+
 def test_the_default_snapshot_is_the_newest_of_the_greatest_organisation(zone):
     assert rows_of(inventory.summarize_snapshot(zone)) == [(ORG, LATER, "repos", None, 0, None, 0)]
 
@@ -98,12 +105,38 @@ def test_compaction_keeps_every_field_of_every_record(spark, data_dir):
     assert [(*lineage, json.loads(record), fields) for *lineage, record, fields in compacted] == expected
 
 
+def test_compaction_keeps_numbers_as_they_were_written(spark, warehouse):
+    body = r'[{"fine": 0.12345678901234567890123, "s": "a \" 1.5 \\"}, {"huge": [1e400, -0.0, 12], "2.5": 1E-400}]'
+    # The other pages are corrupted on purpose.
+    files = [
+        page("repos", text, number) for number, text in enumerate([body, "[{1.5: 1}]", '[{"a": 01.5}]', '[{"a": 1.}]'])
+    ]
+    compacted = rows_of(records.compact_zone(frame(spark, "raw_pages", files), warehouse), "page_position", "record")
+    assert [json.loads(text, parse_float=Decimal) for _, text in compacted] == json.loads(body, parse_float=Decimal)
+
+
+def test_a_failed_count_leaves_the_earlier_records_in_force(spark, warehouse, monkeypatch):
+    def compact(number: int) -> list[tuple]:
+        files = frame(spark, "raw_pages", [page("repos", [{"id": number}])])
+        return rows_of(records.compact_zone(files, warehouse), "record")
+
+    earlier, check = compact(1), records.check_written_counts
+    with monkeypatch.context() as losing, pytest.raises(records.CompactionError):
+        losing.setattr(records, "check_written_counts", lambda pages, written: check(pages, written.limit(0)))
+        compact(2)
+    assert rows_of(records.record_table(spark, warehouse).read(), "record") == earlier
+    assert compact(2) == [('{"id":2}',)]
+
+
 def test_compacting_again_writes_only_what_changed(spark, warehouse):
     def compact(*files: dict) -> list[tuple]:
         return rows_of(records.compact_zone(frame(spark, "raw_pages", list(files)), warehouse), "record")
 
+    def record_files() -> list[str]:
+        return [part for part in table.read().inputFiles() if "/_cleared/" not in part]
+
     def rows_on_disk() -> int:
-        return sum(spark.read.parquet(part).where("record IS NOT NULL").count() for part in table.read().inputFiles())
+        return sum(spark.read.parquet(part).count() for part in record_files())
 
     table = records.record_table(spark, warehouse)
     kept, changed, dropped = (page("repos", [{"id": number}], number) for number in (1, 2, 3))
@@ -111,7 +144,7 @@ def test_compacting_again_writes_only_what_changed(spark, warehouse):
 
     first = compact(kept, changed, dropped, other_snapshot)
     assert compact(kept, changed, dropped) == first and rows_on_disk() == 4
-    assert all("/source=repos/extract_date=2026-03-1" in part for part in table.read().inputFiles())
+    assert all("/source=repos/extract_date=2026-03-1" in part for part in record_files())
     assert compact(kept, page("repos", [{"id": 5}], 2)) == [('{"id":1}',), ('{"id":4}',), ('{"id":5}',)]
     assert rows_on_disk() == 5
 
