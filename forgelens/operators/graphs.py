@@ -2,16 +2,18 @@
 
 Nodes are related through the members they share. The algorithms step from nodes to members and back,
 so a member of a million nodes costs a million rows and never their pairs. Each iteration is stored
-in the shared folder, and none stops before it has converged. Pass in links that are cheap to read.
+in the shared folder until the next one is, and none stops before it has converged. Pass in links that
+are cheap to read.
 """
 
 import math
+from itertools import count, cycle
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgelens.operators.joins import join_skewed, stack
-from forgelens.sources.scratch import materialize
+from forgelens.sources.scratch import LoopTables, materialize, scratch_path
 
 
 def connected_nodes(links: DataFrame) -> DataFrame:
@@ -21,47 +23,68 @@ def connected_nodes(links: DataFrame) -> DataFrame:
     shrinks the graph by a constant factor, so even a long chain takes a logarithmic number of them.
     """
     hubs = links.dropna(subset=["member"]).groupBy("member").agg(F.min("node").alias("hub"))
-    edges = _distinct_edges(join_skewed(links, hubs, ["member"]), "node", "hub")
-    merges = []
-    while not edges.isEmpty():
-        leaders = materialize(_elect_leaders(edges, seed=len(merges)), "leaders")
-        merges.append(leaders)
-        for end in ("a", "b"):
-            edges = join_skewed(edges, leaders.toDF(end, f"leader_{end}"), [end])
-        edges = _distinct_edges(edges, "leader_a", "leader_b")
-
-    *earlier, labels = [links.select("node", F.col("node").alias("leader")).distinct(), *merges]
-    for leaders in reversed(earlier):
-        final = join_skewed(leaders, labels.toDF("leader", "final"), ["leader"], "left")
-        labels = final.select("node", F.coalesce("final", "leader").alias("leader"))
-    labels = materialize(labels, "labels")
+    with LoopTables() as tables:
+        edges = tables.store("edges", _distinct_edges(join_skewed(links, hubs, ["member"]), "node", "hub"))
+        merges = []
+        while not edges.isEmpty():
+            merges.append(tables.store(f"leaders {len(merges)}", _elect_leaders(edges, seed=len(merges))))
+            for end in ("a", "b"):
+                edges = join_skewed(edges, merges[-1].toDF(end, f"leader_{end}"), [end])
+            edges = tables.store("edges", _distinct_edges(edges, "leader_a", "leader_b"))
+
+        *earlier, labels = [links.select("node", F.col("node").alias("leader")).distinct(), *merges]
+        for leaders in reversed(earlier):
+            final = join_skewed(leaders, labels.toDF("leader", "final"), ["leader"], "left")
+            labels = final.select("node", F.coalesce("final", "leader").alias("leader"))
+        labels = materialize(labels, "labels")
     names = labels.groupBy("leader").agg(F.min("node").alias("component"))
     return join_skewed(labels, names, ["leader"]).drop("leader")
 
 
 def hop_distances(links: DataFrame, origins: DataFrame) -> DataFrame:
-    """Each ``node`` that can be reached from ``origins``, with its ``distance`` in shared members."""
+    """Each ``node`` that can be reached from ``origins``, with its ``distance`` in shared members.
+
+    Each step crosses the members of the newest nodes and drops their links, so the table shrinks as it is searched.
+    """
+    spark, folder = links.sparkSession, scratch_path(links.sparkSession, "rings")
     bridging = links.groupBy("member").count().where(F.col("count") > 1)
-    links = materialize(join_skewed(links.select("node", "member"), bridging, ["member"], "left_semi"), "bridges")
-    rings = [materialize(origins.select("node"), "ring")]
-    while not rings[-1].isEmpty():
-        members = join_skewed(links, rings[-1], ["node"], "left_semi").select("member").distinct()
-        reached = join_skewed(links, members, ["member"], "left_semi").select("node").distinct()
-        # A neighbour of the outer ring lies in that ring, the one before it or the next.
-        rings.append(materialize(reached.join(stack(rings[-2:]), "node", "left_anti"), "ring"))
-    return stack(ring.withColumn("distance", F.lit(distance)) for distance, ring in enumerate(rings))
+    unvisited, ring = join_skewed(links.select("node", "member"), bridging, ["member"], "left_semi"), origins
+    with LoopTables() as tables:
+        for distance in count():
+            ring = ring.select("node", F.lit(distance).alias("distance"))
+            ring.write.parquet(f"{folder}/{distance}")
+            ring = spark.read.schema(ring.schema).parquet(f"{folder}/{distance}")
+            if ring.isEmpty():
+                return spark.read.schema(ring.schema).option("recursiveFileLookup", True).parquet(folder)
+            crossed = join_skewed(unvisited, ring, ["node"], "left_semi").select("member", F.lit(True).alias("crossed"))
+            marked = tables.store("links", join_skewed(unvisited, crossed.distinct(), ["member"], "left"))
+            ring = marked.where("crossed").select("node").subtract(ring.select("node"))
+            unvisited = marked.where(F.isnull("crossed")).drop("crossed")
 
 
 def dense_core(links: DataFrame, min_members: int, min_nodes: int) -> DataFrame:
-    """The most links among which every node has ``min_members`` members and every member ``min_nodes`` nodes."""
-    size, previous_size = links.count(), None
-    while size != previous_size:
-        for end, minimum in (("member", min_nodes), ("node", min_members)):
-            weak = links.groupBy(end).count().where(F.col("count") < minimum)
-            links = join_skewed(links, weak, [end], "left_anti")
-        links = materialize(links, "core")
-        size, previous_size = links.count(), size
-    return links
+    """The most links among which every node has ``min_members`` members and every member ``min_nodes`` nodes.
+
+    Degrees are counted once. After that, only the links of those that have just dropped out lower the other side's.
+    """
+    is_strong = {"node": F.col("count") >= min_members, "member": F.col("count") >= min_nodes}
+    degrees: dict[str, DataFrame] = {}
+
+    def of_strong(rows: DataFrame, end: str) -> DataFrame:
+        return join_skewed(rows, degrees[end].where(is_strong[end]), [end], "left_semi")
+
+    with LoopTables() as tables:
+        degrees["member"] = tables.store("member", links.groupBy("member").count())
+        links = tables.store("links", of_strong(links, "member"))
+        degrees["node"] = tables.store("node", links.groupBy("node").count())
+        for end, other in cycle((("node", "member"), ("member", "node"))):
+            dropped = degrees[end].where(~is_strong[end])
+            if dropped.isEmpty():
+                return materialize(of_strong(of_strong(links, "node"), "member"), "core")
+            losses = join_skewed(links, dropped, [end], "left_semi").select(other, F.lit(-1).alias("count"))
+            lowered = stack([degrees[other].where(is_strong[other]), losses]).groupBy(other)
+            lowered = lowered.agg(F.sum("count").alias("count"), (F.max("count") > 0).alias("was_strong"))
+            degrees[other] = tables.store(other, lowered.where("was_strong").drop("was_strong"))
 
 
 def walk_scores(links: DataFrame, damping: float = 0.85, tolerance: float = 0.005) -> DataFrame:
@@ -87,19 +110,20 @@ def walk_scores(links: DataFrame, damping: float = 0.85, tolerance: float = 0.00
         return join_skewed(moves, amounts, [source]).groupBy(target).agg(F.sum(share).alias("score"))
 
     scores = moves.select("node", F.lit(1.0).alias("score"), F.lit(0.0).alias("velocity")).distinct()
-    while True:
-        inflow = spread(spread(scores, "node", "member"), "member", "node").toDF("node", "inflow")
-        miss = restart + carried * F.col("inflow") - F.col("score")
-        state = materialize(scores.join(inflow, "node").withColumn("miss", miss), "scores")
-        if state.where(F.abs("miss") > tolerance * restart).isEmpty():
-            return state.select("node", (F.col("score") + F.col("miss")).alias("score"))
-        velocity = step * F.col("miss") + momentum * F.col("velocity")
-        scores = state.select("node", (F.col("score") + velocity).alias("score"), velocity.alias("velocity"))
+    with LoopTables() as tables:
+        while True:
+            inflow = spread(spread(scores, "node", "member"), "member", "node").toDF("node", "inflow")
+            miss = restart + carried * F.col("inflow") - F.col("score")
+            state = tables.store("scores", scores.join(inflow, "node").withColumn("miss", miss))
+            if state.where(F.abs("miss") > tolerance * restart).isEmpty():
+                return materialize(state.select("node", (F.col("score") + F.col("miss")).alias("score")), "scores")
+            velocity = step * F.col("miss") + momentum * F.col("velocity")
+            scores = state.select("node", (F.col("score") + velocity).alias("score"), velocity.alias("velocity"))
 
 
 def _distinct_edges(pairs: DataFrame, one: str, other: str) -> DataFrame:
     edges = pairs.select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b"))
-    return materialize(edges.where(F.col("a") != F.col("b")).distinct(), "edges")
+    return edges.where(F.col("a") != F.col("b")).distinct()
 
 
 def _elect_leaders(edges: DataFrame, seed: int) -> DataFrame:
