@@ -5,9 +5,6 @@ import unicodedata
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Shorter names differ by one letter too often to be the same, and longer ones are no names.
-_NEAR_SPELLING_LENGTHS = (10, 64)
-
 
 def _plain_letters() -> dict[str, str]:
     """Each Latin letter with an accent or stroke, and the plain letter that its Unicode name mentions."""
@@ -35,10 +32,16 @@ def name_key(words: Column) -> Column:
 
 
 def near_spellings(key: Column) -> Column:
-    """The key and each way to drop one character of it. Two keys a single typo apart share one of these.
+    """Hashes of the key and of each way to drop one character of it. Two keys a single typo apart share one."""
+    places = F.sequence(F.lit(1), F.length(key) + 1)
+    return F.array_distinct(F.transform(places, lambda place: F.xxhash64(F.overlay(key, F.lit(""), place, 1))))
+
+
+def name_similarity(one: Column, other: Column) -> Column:
+    """One less the edits between two keys for each character of the longer.
 
-    A key with a digit has none, since ``build 17`` is no typo of ``build 18``.
+    It is 0 if their digits differ, since ``build 17`` is no typo of ``build 18``.
     """
-    length = F.length(key)
-    spellings = F.transform(F.sequence(F.lit(1), length + 1), lambda place: F.overlay(key, F.lit(""), place, 1))
-    return F.when(length.between(*_NEAR_SPELLING_LENGTHS) & ~key.rlike(r"\d"), spellings)
+    has_same_digits = F.regexp_replace(one, r"\D", "") == F.regexp_replace(other, r"\D", "")
+    longer = F.greatest(F.length(one), F.length(other), F.lit(1))
+    return F.when(has_same_digits, (longer - F.levenshtein(one, other)) / longer).otherwise(0.0)

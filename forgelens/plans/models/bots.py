@@ -38,9 +38,9 @@ def detect_bot_commits(history: DataFrame) -> Fitted:
     hashing = HashingTF(numFeatures=_HASHED_TERMS, binary=True, inputCol="terms", outputCol="features")
     commits = materialize(hashing.transform(described).drop("terms"), "features")
     is_unseen = F.isnull("label") | F.col("sha").rlike(_HELD_OUT_SHA)
-    scored = classify(commits.where(~is_unseen), commits.where(is_unseen), "bot_probability", iterations=25)
+    scored, method = classify(commits.where(~is_unseen), commits.where(is_unseen), "bot_probability", iterations=25)
     predictions = materialize(scored.select(*COMMIT, F.col("label").alias("is_bot"), "bot_probability"), "scores")
-    return Fitted(predictions, ranking_quality(predictions, "is_bot", "bot_probability"))
+    return Fitted(predictions, ranking_quality(predictions, "is_bot", "bot_probability"), method)
 
 
 def query_detect_bot_commits(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:

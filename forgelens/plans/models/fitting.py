@@ -25,31 +25,33 @@ def report_table(spark: SparkSession, warehouse: str, name: str) -> StoredTable:
 
 
 class Fitted(NamedTuple):
-    """A model's ``predictions``, and a ``report`` of a few rows on what it learned or how well it did."""
+    """A model's ``predictions``, a short ``report`` on what it learned or how well it did, and its ``method``."""
 
     predictions: DataFrame
     report: DataFrame
+    method: str
 
     def publish(self, name: str, warehouse: str | None = None) -> DataFrame:
         """Store the report, log it, and return the predictions."""
         spark = self.report.sparkSession
         table = report_table(spark, warehouse or scratch_path(spark, "warehouse"), name)
-        for line in table.replace(self.report.select(F.lit(name).alias("model"), "*")).collect():
+        report = self.report.select(F.lit(name).alias("model"), F.lit(self.method).alias("method"), "*")
+        for line in table.replace(report).collect():
             log.info("%s", line.asDict())
         return self.predictions
 
 
-def classify(training: DataFrame, unseen: DataFrame, name: str, iterations: int = 50) -> DataFrame:
-    """Learn the boolean ``label`` from ``features``, and add its probability to ``unseen`` as ``name``.
+def classify(training: DataFrame, unseen: DataFrame, name: str, iterations: int = 50) -> tuple[DataFrame, str]:
+    """Learn ``label`` from ``features``; return ``unseen`` with its probability as ``name``, and the method.
 
     Without examples of both labels nothing can be learned, and every row gets the smoothed base rate.
     """
     rows, positives = training.agg(F.count("*"), F.count_if("label")).first()
     if positives in (0, rows):
-        return unseen.withColumn(name, F.lit((positives + 1) / (rows + 2)))
+        return unseen.withColumn(name, F.lit((positives + 1) / (rows + 2))), "base rate"
     regression = LogisticRegression(family="binomial", regParam=PENALTY, maxIter=iterations, tol=1e-4)
     model = regression.fit(training.select("features", F.col("label").cast("double")))
-    return model.transform(unseen).withColumn(name, vector_to_array("probability")[1])
+    return model.transform(unseen).withColumn(name, vector_to_array("probability")[1]), "logistic regression"
 
 
 def ranking_quality(predictions: DataFrame, label: str, probability: str) -> DataFrame:

@@ -60,14 +60,15 @@ def predict_contributor_return(raw_commits: DataFrame) -> Fitted:
         records.withColumns({"features": features, "label": F.col("next_commits") > 0})
         for records in track_records(raw_commits, [*REPO, "author_login"])
     )
-    predictions = classify(training, unseen, "return_probability").select(
+    scored, method = classify(training, unseen, "return_probability")
+    predictions = scored.select(
         *REPO,
         "author_login",
         F.col("all_commits").alias("prior_commits"),
         F.col("label").alias("returned"),
         "return_probability",
     )
-    return Fitted(predictions, ranking_quality(predictions, "returned", "return_probability"))
+    return Fitted(predictions, ranking_quality(predictions, "returned", "return_probability"), method)
 
 
 def forecast_commits(raw_commits: DataFrame) -> Fitted:
@@ -75,6 +76,7 @@ def forecast_commits(raw_commits: DataFrame) -> Fitted:
 
     A Poisson regression learns the factor by which the level of the last eight weeks will change. It
     sees only the shape of those weeks, so a repository far larger than any in training is no surprise.
+    Only if no repository is old enough to train on is the level itself the forecast, and the report says so.
     """
     recent, older = F.col("recent_commits"), F.col("older_commits")
     level = (recent + older + 1) / 2
@@ -83,14 +85,13 @@ def forecast_commits(raw_commits: DataFrame) -> Fitted:
         records.withColumns({"features": array_to_vector(F.array(*shape)), "offset": F.log(level)})
         for records in track_records(raw_commits, REPO)
     )
-    # With no more examples than coefficients, the level itself is the best forecast.
-    if training.where(F.col("next_commits") > 0).select(*shape).distinct().count() <= len(shape) + 1:
-        forecasts = unseen.withColumn("prediction", level)
+    if training.isEmpty():
+        forecasts, method = unseen.withColumn("prediction", level), "unchanged level"
     else:
         regression = GeneralizedLinearRegression(
             family="poisson", labelCol="next_commits", offsetCol="offset", regParam=PENALTY, tol=1e-4
         )
-        forecasts = regression.fit(training).transform(unseen)
+        forecasts, method = regression.fit(training).transform(unseen), "Poisson regression"
     predictions = forecasts.select(
         *REPO,
         recent.alias("prior_commits"),
@@ -106,7 +107,7 @@ def forecast_commits(raw_commits: DataFrame) -> Fitted:
         relative_error("forecast_commits").alias("forecast_error"),
         relative_error("prior_commits").alias("repeat_error"),
     )
-    return Fitted(predictions, report)
+    return Fitted(predictions, report, method)
 
 
 def query_predict_contributor_return(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:

@@ -71,7 +71,7 @@ def recommend_repositories(history: DataFrame, count: int = 5) -> Fitted:
     predictions = materialize(predictions, "recommendations")
     tested = F.count_if(F.col("recommendation_rank") == 1)
     report = predictions.agg(tested.alias("authors"), F.try_divide(F.count_if("is_hit"), tested).alias("hit_share"))
-    return Fitted(predictions, report)
+    return Fitted(predictions, report, "popularity by context")
 
 
 def query_recommend_repositories(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:

@@ -36,10 +36,10 @@ def segment_contributors(history: DataFrame, segments: int = 4, starts: int = 4)
     authors = materialize(author_measures(history), "authors")
     points = authors.groupBy(MEASURES).agg(F.count("*").alias("authors"))
     if points.count() <= segments:
-        clustered = points.withColumn("prediction", F.struct(MEASURES))
+        clustered, method = points.withColumn("prediction", F.struct(MEASURES)), "one segment per distinct point"
     else:
         points = materialize(points.withColumn("features", _standardized(authors)), "points")
-        clustered = _best_clustering(points, segments, starts).transform(points)
+        clustered, method = _best_clustering(points, segments, starts).transform(points), "k-means"
 
     centres = clustered.groupBy("prediction").agg(
         F.sum("authors").alias("authors"),
@@ -48,7 +48,7 @@ def segment_contributors(history: DataFrame, segments: int = 4, starts: int = 4)
     number = F.row_number().over(Window.orderBy("mean_commit_count", "prediction")) - 1
     centres = materialize(centres.select(number.alias("segment"), "*"), "centres")
     segment_of = join_skewed(clustered, centres, ["prediction"]).select(*MEASURES, "segment")
-    return Fitted(join_skewed(authors, segment_of, MEASURES), centres.drop("prediction"))
+    return Fitted(join_skewed(authors, segment_of, MEASURES), centres.drop("prediction"), method)
 
 
 def query_segment_contributors(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:

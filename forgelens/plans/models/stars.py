@@ -37,7 +37,8 @@ def expected_stars(repositories: DataFrame, commits: DataFrame) -> Fitted:
         intercept.alias("intercept"),
         *(F.lit(float(slope)).alias(f"per_log_{name}") for slope, name in zip(slopes, _PREDICTORS)),
     )
-    return Fitted(observed.withColumns({"expected_log_stars": fitted, "star_ratio": F.exp(target - fitted)}), report)
+    predictions = observed.withColumns({"expected_log_stars": fitted, "star_ratio": F.exp(target - fitted)})
+    return Fitted(predictions, report, "least squares")
 
 
 def query_expected_stars(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ are reduced to one row first, so a name that thousands share costs no more than
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forgelens.functions.names import name_key, name_words, near_spellings
+from forgelens.functions.names import name_key, name_similarity, name_words, near_spellings
 from forgelens.functions.people import is_person
 from forgelens.operators.joins import join_skewed
 from forgelens.plans.layers.silver import distinct_contributors
@@ -19,11 +19,16 @@ from forgelens.sources.tables import read_commits, read_contributors
 # The kinds of evidence, strongest first.
 EVIDENCE = ["name_in_repo", "name_in_org", "similar_name_in_repo", "given_name_in_repo"]
 
+# The least ``name_similarity`` of two names that are a typo apart: one wrong letter in five, or a swap in ten.
+MIN_SIMILARITY = 0.8
+
 # Names that machines and careless setups give to anybody.
 PLACEHOLDER_NAMES = ["", "admin", "anonymous", "builder", "dev", "developer", "root", "test", "unknown", "user"]
 
 
-def match_anonymous_contributors(raw_contributors: DataFrame, raw_commits: DataFrame) -> DataFrame:
+def match_anonymous_contributors(
+    raw_contributors: DataFrame, raw_commits: DataFrame, min_similarity: float = MIN_SIMILARITY
+) -> DataFrame:
     """One row per repository and anonymous name, with the account that it most likely belongs to.
 
     Only the strongest kind of ``evidence`` found counts. The ``status`` is ``matched`` if that points
@@ -43,7 +48,7 @@ def match_anonymous_contributors(raw_contributors: DataFrame, raw_commits: DataF
         .distinct()
     )
     is_unique = F.col("least_id") == F.col("greatest_id")
-    matches = anonymous.join(_strongest_evidence(anonymous, aliases), [*REPO, "name"], "left").select(
+    matches = anonymous.join(_strongest_evidence(anonymous, aliases, min_similarity), [*REPO, "name"], "left").select(
         *REPO,
         F.col("name").alias("anonymous_name"),
         F.when(is_unique, "matched").when(~is_unique, "ambiguous").otherwise("unmatched").alias("status"),
@@ -93,16 +98,17 @@ def _account_sightings(raw_contributors: DataFrame, raw_commits: DataFrame) -> D
     )
 
 
-def _strongest_evidence(anonymous: DataFrame, aliases: DataFrame) -> DataFrame:
+def _strongest_evidence(anonymous: DataFrame, aliases: DataFrame, min_similarity: float) -> DataFrame:
     """For each anonymous name with any evidence, its best ``strength`` and the range of accounts behind it."""
     owners = (
         _lookup_keys(aliases, given_name=F.get("words", 0))
-        .groupBy("key")
+        .groupBy("key", F.col("spelling").alias("known_spelling"))
         .agg(F.min("contributor_id").alias("least_id"), F.max("contributor_id").alias("greatest_id"))
     )
     lone_word = F.when(F.array_size("words") == 1, F.get("words", 0))
     return (
         join_skewed(_lookup_keys(anonymous, given_name=lone_word), owners, ["key"])
+        .where(name_similarity(F.col("spelling"), F.col("known_spelling")) >= min_similarity)
         .groupBy("name", *REPO)
         .agg(
             F.min("strength").alias("strength"),
@@ -113,20 +119,23 @@ def _strongest_evidence(anonymous: DataFrame, aliases: DataFrame) -> DataFrame:
 
 
 def _lookup_keys(named: DataFrame, given_name: Column) -> DataFrame:
-    """One row per name and hashed ``key`` to look it up by; ``strength`` is a place in :data:`EVIDENCE`."""
+    """One row per name and hashed ``key`` of a ``spelling`` of it; ``strength`` is a place in :data:`EVIDENCE`."""
     full_name, is_full = F.col("full_name"), F.array_size("words") > 1
     spellings = {
         "name_in_repo": F.array(full_name),
         "name_in_org": F.when(is_full, F.array(full_name)),
-        "similar_name_in_repo": F.when(is_full, near_spellings(full_name)),
+        "similar_name_in_repo": F.when(is_full, F.array_distinct(F.array(full_name, F.array_join("words", " ")))),
         "given_name_in_repo": F.array(given_name),
     }
     repo_scope = F.when(F.col("strength") != EVIDENCE.index("name_in_org"), F.col("repo_name"))
+    allows_typo, spelling = F.col("strength") == EVIDENCE.index("similar_name_in_repo"), F.col("spelling")
+    variants = F.when(allows_typo, near_spellings(spelling)).otherwise(F.array(F.xxhash64(spelling)))
     return (
         named.withColumn("words", name_words(F.col("name")))
         .withColumn("full_name", name_key(F.col("words")))
         .select("*", F.posexplode(F.array(*(spellings[kind] for kind in EVIDENCE))).alias("strength", "spellings"))
         .withColumn("spelling", F.explode("spellings"))
-        .where(~F.col("spelling").isin(PLACEHOLDER_NAMES))
-        .select(*named.columns, "strength", F.xxhash64("org", repo_scope, "strength", "spelling").alias("key"))
+        .where(~spelling.isin(PLACEHOLDER_NAMES))
+        .withColumn("variant", F.explode(variants))
+        .select(*named.columns, "strength", spelling, F.xxhash64("org", repo_scope, "strength", "variant").alias("key"))
     )

@@ -15,6 +15,7 @@ from forgelens.plans.models import bots, outlook, recommendations, segments, sta
 from forgelens.plans.models.fitting import report_table
 from forgelens.sources.tables import read_commits
 from tests.compare import assert_same_rows, rows_of, run_sql, select
+from tests.records import commit, frame
 
 
 def area_under_roc(outcomes: list[tuple]) -> float:
@@ -50,6 +51,17 @@ def test_commit_forecast(spark, data_dir, sample_dir, warehouse):
     assert errors["forecast_error"] <= 0.5 or data_dir != sample_dir
 
 
+@pytest.mark.parametrize(
+    "days, method", [
+        (["01-05", "02-01"], "Poisson regression"), (["01-05"], "Poisson regression"), (["02-01"], "unchanged level")
+    ]
+)
+def test_one_training_row_is_enough_to_fit_and_the_report_names_the_method(spark, warehouse, days, method):
+    commits = frame(spark, "raw_commits", [commit(day, at=f"2026-{day}T12:00:00Z") for day in days])
+    ((forecast,),) = rows_of(outlook.forecast_commits(commits).publish("forecast", warehouse), "forecast_commits")
+    assert 0 <= forecast < 10 and report(spark, warehouse, "forecast")["method"] == method
+
+
 @pytest.mark.parametrize(
     "model, outcome", [(outlook.predict_contributor_return, "returned"), (outlook.forecast_commits, "actual_commits")]
 )
@@ -70,7 +82,7 @@ def test_expected_stars_are_the_least_squares_fit(spark, data_dir, warehouse):
 
     expected = [(*row, fitted, (1 + row[3]) / np.exp(fitted)) for row, fitted in zip(observed, design @ coefficients)]
     assert_same_rows(rows_of(stars.query_expected_stars(spark, data_dir, warehouse)), expected)
-    assert list(report(spark, warehouse, "stars").values())[2:] == pytest.approx(coefficients)
+    assert list(report(spark, warehouse, "stars").values())[3:] == pytest.approx(coefficients)
 
 
 def test_expected_stars_with_predictors_that_move_together(spark):

@@ -53,6 +53,19 @@ def test_anonymous_names_are_matched_by_the_strongest_evidence(spark):
     assert found == sorted((name, *outcome) for name, outcome in expected.items())
 
 
+def test_one_typo_is_forgiven_in_names_of_any_length(spark):
+    long_name = "Maximiliana Wilhelmina Theodora von Hohenberg zu Niederwald am Bergsee"
+    signed = ["Kim Jones", long_name, "A Li", "Build 17"]
+    typed = {"Kim Joness": 0, "Him Jones": 0, long_name.replace("dora", "dore"): 1, "A Lu": None, "Build 18": None}
+    commits = [commit(str(number), f"user{number}", account=number, name=name) for number, name in enumerate(signed)]
+    entries = [contributor(place, name=name) for place, name in enumerate(typed)]
+
+    matches = anonymous.match_anonymous_contributors(
+        frame(spark, "raw_contributors", entries), frame(spark, "raw_commits", commits)
+    )
+    assert dict(rows_of(matches, "anonymous_name", "contributor_id")) == typed
+
+
 def test_nobody_is_counted_twice(spark, tmp_path):
     entries = [
         contributor(1, "marta", id=1),
