@@ -6,7 +6,7 @@ import logging
 import os
 import sys
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +15,7 @@ from forgelens import catalog
 from forgelens.defaults import PREVIEW_LINES, REPO_LIMIT, WINDOW_DAYS
 from forgelens.operators.joins import join_skewed
 from forgelens.plans.extraction import end_to_end, fetching, landing, pages, runs
-from forgelens.plans.layers import analytics, previews
+from forgelens.plans.layers import analytics, previews, promotion
 from forgelens.plans.zone import inventory, records, repair
 from forgelens.schemas import SNAPSHOT, SOURCES
 from forgelens.session import build_session
@@ -84,7 +84,8 @@ def build_parser() -> argparse.ArgumentParser:
     analyze = command("analyze", _analyze, "--raw-root", "--warehouse")
     _add_snapshot_options(analyze)
     analyze.add_argument("--all", action="store_true", help="every snapshot of the zone, showing only table sizes")
-    analyze.add_argument("--limit", type=int, default=REPO_LIMIT, help="repositories to keep (default: %(default)s)")
+    for publishing in (analyze, command("promote", _promote, "--raw-root", "--warehouse")):
+        publishing.add_argument("--limit", type=int, default=REPO_LIMIT, help="repositories (default: %(default)s)")
 
     command("table", _table, "--warehouse").add_argument("name", help="a Silver or Gold table, or 'checks'")
 
@@ -114,6 +115,7 @@ def _add_run_options(parser: argparse.ArgumentParser) -> None:
     option("--repos", REPOS_VARIABLE, "whose commits and contributors to fetch, as a,b,c; default: all", type=_names)
     option("--limit", LIMIT_VARIABLE, "repositories to keep; default: %(default)s", REPO_LIMIT, type=int)
     option("--window-days", WINDOW_VARIABLE, "days of commits; default: %(default)s", WINDOW_DAYS, type=int)
+    parser.add_argument("--since", type=datetime.fromisoformat, help="commits from this ISO-8601 instant, not by days")
     parser.add_argument("--date", type=date.fromisoformat, help="the snapshot's date (default: today in UTC)")
     parser.add_argument("--tables", metavar="FOLDER", help="take the records from input tables, not from the API")
     _add_api_option(parser)
@@ -157,6 +159,7 @@ def _analyze(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Clean and aggregate a snapshot, publish its tables, and show its reports and checks."""
     zone = RawZone(spark, options.raw_root)
     if options.all:
+        inventory.require_pages(zone)
         return analytics.run_analytics(zone.files(), options.warehouse, options.limit)
     files = inventory.snapshot_files(zone, options.org, options.date)
     sizes = analytics.run_analytics(files, options.warehouse, options.limit)
@@ -165,13 +168,23 @@ def _analyze(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         table = analytics.published_table(spark, options.warehouse, name).read()
         return join_skewed(table, sizes, SNAPSHOT, "left_semi")
 
+    def show(title: str, rows: DataFrame) -> None:
+        print(title)
+        rows.drop(*SNAPSHOT).show(options.lines, truncate=False)
+
+    show("bronze_counts", published("bronze_counts"))
+    show("row_counts", sizes)
+    show("repositories", previews.repository_preview(published("repositories"), options.lines).orderBy("line"))
     for name in (*previews.RANKED_REPORTS, *previews.TIMELINE_REPORTS):
-        print(name)
-        published(name).orderBy(previews.reading_order(name)).drop(*SNAPSHOT).show(options.lines, truncate=False)
-    sizes.show(truncate=False)
+        show(name, published(name).orderBy(previews.reading_order(name)))
     return published("checks")
 
 
+def _promote(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Check every snapshot, and make each organisation's newest that passes the live one."""
+    return promotion.promote_zone(RawZone(spark, options.raw_root), options.warehouse, options.limit)
+
+
 def _table(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Show or export the current rows of a published table."""
     return analytics.published_table(spark, options.warehouse, options.name).read()
@@ -226,7 +239,8 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    return runs.single_run(spark, options.org, options.date, options.repos, options.limit, options.window_days)
+    scope = (options.repos, options.limit, options.window_days)
+    return runs.single_run(spark, options.org, options.date, *scope, since=options.since)
 
 
 def _page_source(spark: SparkSession, options: argparse.Namespace, sources: Sequence[str]) -> pages.PageSource:

@@ -1,7 +1,8 @@
 """The whole analysis as one job: page files in, published Silver and Gold tables and checks out."""
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,16 +10,21 @@ from pyspark.sql import functions as F
 from forgelens.defaults import REPO_LIMIT
 from forgelens.operators.concurrency import side_by_side
 from forgelens.plans.layers import bronze, checks, gold, silver
-from forgelens.schemas import COMMITS, CONTRIBUTORS, REPOS, SNAPSHOT
+from forgelens.schemas import COMMITS, CONTRIBUTORS, REPOS, SNAPSHOT, SOURCES
 from forgelens.sources.raw_zone import table_files
-from forgelens.sources.scratch import materialize, scratch_path
+from forgelens.sources.scratch import scratch_path
 from forgelens.sources.stored_table import StoredTable
 
 log = logging.getLogger(__name__)
 
+# Stores rows as the table of a name, and returns them as stored.
+Publisher = Callable[[str, DataFrame], DataFrame]
+
+_UNCOUNTED = ("contributor_timeline", "contributor_concentration", "checks")
+
 
 def published_table(spark: SparkSession, warehouse: str, name: str) -> StoredTable:
-    """A Silver or Gold table, or ``checks``, as :func:`run_analytics` stores it: by snapshot."""
+    """A Silver or Gold table, ``bronze_counts`` or ``checks``, as :func:`run_analytics` stores it: by snapshot."""
     keys = ["org", "snapshot_date"] if name == "contributors" else SNAPSHOT
     return StoredTable(spark, f"{warehouse}/{name}", keys)
 
@@ -30,41 +36,52 @@ def run_analytics(files: DataFrame, warehouse: str, repo_limit: int = REPO_LIMIT
     back to the JSON. Publishing a snapshot again replaces its rows and leaves other snapshots alone.
     Broken pages and failed checks are stored and logged; neither stops the job.
     """
-    spark = files.sparkSession
+    table_of = partial(published_table, files.sparkSession, warehouse)
     parsed = bronze.load_pages(files, warehouse)
-    raw = {source: bronze.page_records(parsed, source) for source in (REPOS, COMMITS, CONTRIBUTORS)}
-    snapshots = materialize(
-        parsed.groupBy(SNAPSHOT).agg(F.count("*").alias("pages"), F.count("body").alias("broken_pages")), "snapshots"
-    )
+    snapshots = publish(table_of, None, "bronze_counts", bronze.page_counts(parsed))
+    tables = publish_layers(parsed, partial(publish, table_of, snapshots), repo_limit)
+    _log_findings(snapshots, tables["checks"])
+    counted = {name: tables[name] for name in sorted(tables) if name not in _UNCOUNTED}
+    readable = snapshots.where(F.col("pages") > F.col("broken_pages")).select(SNAPSHOT)
+    return checks.dataset_row_counts(counted, readable)
+
 
-    def publish(builders: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
-        """Build and store independent tables side by side, and return the rows as stored."""
+def publish(
+    table_of: Callable[[str], StoredTable], snapshots: DataFrame | None, name: str, rows: DataFrame
+) -> DataFrame:
+    """Store rows in place of all that the named table has for the ``snapshots``, and leave it fit for plain readers."""
+    table = table_of(name)
+    stored = table.replace(rows, clear=snapshots and snapshots.withColumn("snapshot_date", F.col("extract_date")))
+    table.retire_superseded()
+    return stored
 
-        def store(name: str) -> DataFrame:
-            table = published_table(spark, warehouse, name)
-            return table.replace(builders[name](), clear=snapshots.select(SNAPSHOT).toDF(*table.keys))
 
-        return dict(zip(builders, side_by_side(spark, store, list(builders))))
+def publish_layers(parsed: DataFrame, store: Publisher, repo_limit: int = REPO_LIMIT) -> dict[str, DataFrame]:
+    """Build and store Silver, Gold and the checks from parsed pages, and return each table's rows as stored.
 
-    tables = publish({"repositories": lambda: silver.clean_repositories(raw[REPOS], repo_limit)})
-    repositories = tables["repositories"]
-    tables |= publish(
-        {
-            "commits": lambda: silver.clean_commits(raw[COMMITS], repositories),
-            "contributors": lambda: silver.clean_contributors(raw[CONTRIBUTORS], repositories),
-        }
+    Each table is built from the stored tables before it, so commits are cleaned, counted and ranked once.
+    """
+    raw = {source: bronze.page_records(parsed, source) for source in SOURCES}
+    tables: dict[str, DataFrame] = {}
+
+    def add(**builders: Callable[[], DataFrame]) -> None:
+        stored = side_by_side(parsed.sparkSession, lambda name: store(name, builders[name]()), list(builders))
+        tables.update(zip(builders, stored))
+
+    add(repositories=lambda: silver.clean_repositories(raw[REPOS], repo_limit))
+    add(
+        commits=lambda: silver.clean_commits(raw[COMMITS], tables["repositories"]),
+        contributors=lambda: silver.clean_contributors(raw[CONTRIBUTORS], tables["repositories"]),
     )
-    commits, contributors = tables["commits"], tables["contributors"]
-    uncounted = {
-        "contributor_timeline": lambda: gold.contributor_timeline(commits),
-        "contributor_concentration": lambda: gold.contributor_concentration(commits),
-        "checks": lambda: checks.final_checks(raw[COMMITS], commits, contributors),
-    }
-    tables |= publish(gold.reports(repositories, commits, contributors) | uncounted)
-    _log_findings(snapshots, tables["checks"])
-    counted = {name: rows for name, rows in tables.items() if name not in uncounted}
-    readable = snapshots.where(F.col("pages") > F.col("broken_pages")).select(SNAPSHOT)
-    return checks.dataset_row_counts(counted, readable)
+    reports = gold.reports(**tables)
+    del reports["popularity_vs_activity"]
+    add(**reports, checks=lambda: checks.final_checks(raw[COMMITS], tables["commits"], tables["contributors"]))
+    parts = gold.split_behavior(tables["contributor_behavior"])
+    add(
+        popularity_vs_activity=lambda: gold.popularity_vs_activity(tables["repositories"], tables["repo_activity"]),
+        **{name: partial(parts.get, name) for name in parts},
+    )
+    return tables
 
 
 def query_run_analytics(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:

@@ -39,6 +39,14 @@ def page_records(parsed: DataFrame, source: str) -> DataFrame:
     return records.select(*lineage, "record.*", arrival_position(F.col("page"), F.col("index")))
 
 
+def page_counts(parsed: DataFrame, *more: Column) -> DataFrame:
+    """Each snapshot's ``pages``, how many are broken, the records of each source, and any ``more`` aggregates."""
+    records = (F.coalesce(F.sum(F.array_size(source)), F.lit(0)).alias(f"bronze_{source}") for source in SOURCES)
+    return parsed.groupBy(SNAPSHOT).agg(
+        F.count("*").alias("pages"), F.count("body").alias("broken_pages"), *records, *more
+    )
+
+
 def broken_pages(parsed: DataFrame) -> DataFrame:
     """The pages that gave no records because they are cut short, empty or not an array."""
     return parsed.where(F.col("body").isNotNull()).select("path", *SNAPSHOT, "source", "body")

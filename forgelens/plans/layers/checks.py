@@ -28,10 +28,15 @@ def count_anonymous_contributors(contributors: DataFrame) -> DataFrame:
 
 def final_checks(raw_commits: DataFrame, commits: DataFrame, contributors: DataFrame) -> DataFrame:
     """All checks per snapshot. It passes if its clean commits are unique and dated."""
+    # Both checks on the clean commits share one pass over them.
+    tallies = commits.groupBy(silver.SNAPSHOT_COMMIT).agg(
+        F.count("*").alias("rows"), F.count_if(F.isnull("commit_timestamp")).alias("undated")
+    )
     counts = sum_per_snapshot(
         count_duplicate_commits(raw_commits, "raw_duplicate_commits"),
-        count_duplicate_commits(commits),
-        count_null_timestamps(commits),
+        tallies.groupBy(SNAPSHOT).agg(
+            F.count_if(F.col("rows") > 1).alias("duplicate_commits"), F.sum("undated").alias("null_commit_timestamps")
+        ),
         count_anonymous_contributors(contributors),
     )
     return counts.withColumn("passed", F.col("duplicate_commits") + F.col("null_commit_timestamps") == 0)

@@ -18,6 +18,8 @@ from forgelens.sources.tables import read_commits, read_contributors
 SNAPSHOT_AUTHOR = [*SNAPSHOT_REPO, "author_login"]
 UNKNOWN_LANGUAGE = "Unknown"
 
+_TIMELINE = [*SNAPSHOT_AUTHOR, "activity_week", "weekly_commit_count", "first_active_week"]
+
 
 def repo_activity(commits: DataFrame) -> DataFrame:
     """Commits per repository, selected or not."""
@@ -122,9 +124,18 @@ def contributor_behavior(commits: DataFrame) -> DataFrame:
         )
     )
     weeks = rank_authors(authors).select("*", F.inline("weeks"))
-    timeline = [*SNAPSHOT_AUTHOR, "activity_week", "weekly_commit_count", "first_active_week"]
     standing = ["contributor_rank", "total_commits", "repo_commit_total", "contribution_share"]
-    return weeks.select(*timeline, _contributor_status(), *standing)
+    return weeks.select(*_TIMELINE, _contributor_status(), *standing)
+
+
+def split_behavior(behavior: DataFrame) -> dict[str, DataFrame]:
+    """The timeline and the concentration that a finished :func:`contributor_behavior` holds."""
+    one_row_each = behavior.where(F.col("activity_week").eqNullSafe(F.col("first_active_week")))
+    standing = ["total_commits", "contributor_rank", "repo_commit_total", "contribution_share"]
+    return {
+        "contributor_timeline": behavior.select(*_TIMELINE, "contributor_status"),
+        "contributor_concentration": one_row_each.select(*SNAPSHOT_AUTHOR, *standing),
+    }
 
 
 def reports(repositories: DataFrame, commits: DataFrame, contributors: DataFrame) -> dict[str, Callable[[], DataFrame]]:

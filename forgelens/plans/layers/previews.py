@@ -40,6 +40,12 @@ def preview(name: str, report: DataFrame, lines: int = PREVIEW_LINES) -> DataFra
     return top_per_group(report, SNAPSHOT, reading_order(name), lines, "line")
 
 
+def repository_preview(repositories: DataFrame, lines: int = PREVIEW_LINES) -> DataFrame:
+    """The name, language, stars and forks of each snapshot's most recently pushed repositories."""
+    shown = ["repo_name", "language", "stargazers_count", "forks_count"]
+    return silver.top_by_push(repositories, lines).select(*SNAPSHOT, F.col("activity_rank").alias("line"), *shown)
+
+
 def ranked_previews(reports: Mapping[str, DataFrame], lines: int = PREVIEW_LINES) -> DataFrame:
     """The previews of all ranked reports in one table of labels and amounts."""
     entries = stack(
@@ -65,9 +71,7 @@ def query_report_previews(spark: SparkSession, data_dir: str, lines: int = PREVI
 
 def query_report_preview(spark: SparkSession, data_dir: str, lines: int = PREVIEW_LINES) -> DataFrame:
     """The repositories that head every snapshot's results page: the most recently pushed."""
-    leading = silver.top_by_push(silver.query_silver_repositories(spark, data_dir), lines)
-    shown = ["repo_name", "language", "stargazers_count", "forks_count"]
-    return leading.select(*SNAPSHOT, F.col("activity_rank").alias("line"), *shown)
+    return repository_preview(silver.query_silver_repositories(spark, data_dir), lines)
 
 
 def query_weekly_trends_preview(spark: SparkSession, data_dir: str, lines: int = PREVIEW_LINES) -> DataFrame:

@@ -1,6 +1,7 @@
 """The command line, from extraction to reports."""
 
 from functools import partial
+from pathlib import Path
 
 import pytest
 
@@ -51,7 +52,9 @@ def test_extract_inspect_and_analyze(command, tables, tmp_path, warehouse):
     assert "|commits|sha|string|2|1.0|" in command("schema-drift", *zone, "--lines", 99)
     assert command("compact", *zone, "--warehouse", warehouse).count("page=001.json") == 4
     assert command("validate", *zone, "--warehouse", warehouse).count("|ok|") == 3
-    assert "|1|core|40|4|2|" in command("analyze", *zone, "--warehouse", warehouse)
+    analysis = command("analyze", *zone, "--warehouse", warehouse)
+    bronze_counts, silver_count, preview, report = "|3|0|1|2|1|", "|commits|2|", "|1|core|NULL|40|4|", "|1|core|40|4|2|"
+    assert all(line in analysis for line in (bronze_counts, silver_count, preview, report))
     assert "|core|2|" in command("table", "repo_activity", "--warehouse", warehouse)
 
 
@@ -75,6 +78,21 @@ def test_extract_and_report(command, tables, tmp_path, warehouse):
     assert "|1|core|40|4|2|" in command("extract-and-report", *folders, "--org", ORG, "--date", DAY)
 
 
+def test_an_explicit_instant_wins_over_the_window(command, tables, tmp_path):
+    add_rows(Path(tables), raw_commits=[commit("just-before", at="2026-03-10T11:59:59Z")])
+    extract = ("extract", "--raw-root", tmp_path / "raw", "--org", ORG, "--date", DAY, "--tables", tables)
+    since = ("--window-days", 1, "--since", "2026-03-10T13:00:00+01:00")
+    assert "|commits|core|2|" in command(*extract, "--sources", "commits", *since)
+
+
+@pytest.mark.parametrize("job", [["analyze"], ["analyze", "--all"], ["promote"]], ids=" ".join)
+def test_a_root_above_the_zone_is_told_which_folder_to_pass(command, tmp_path, warehouse, job):
+    folder = tmp_path / f"raw/github/org={ORG}/extract_date={DAY}/source=repos"
+    folder.mkdir(parents=True)
+    (folder / "page=001.json").write_text("[]")
+    assert "raw/github" in command(*job, "--raw-root", tmp_path / "raw", "--warehouse", warehouse, status=1)
+
+
 def test_a_query_is_written_whole(spark, command, tables, tmp_path):
     command("query", "repo_activity", "--tables", tables, "--output", tmp_path / "out")
     assert rows_of(spark.read.parquet(str(tmp_path / "out"))) == [(ORG, DAY, "core", 2)]
