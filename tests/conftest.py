@@ -40,15 +40,23 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 
 
 @pytest.fixture(scope="session")
-def sample_dir() -> str:
+def test_data() -> str:
+    """The folder of the sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds the sample tables sf0.001 and sf0.01.")
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def sample_dir(test_data) -> str:
     """Tables with some ten thousand commits."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return os.path.join(test_data, "sf0.01")
 
 
 @pytest.fixture(scope="session")
-def small_dir() -> str:
+def small_dir(test_data) -> str:
     """Tables with about a thousand commits."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return os.path.join(test_data, "sf0.001")
 
 
 @pytest.fixture(scope="session")
