@@ -1,6 +1,6 @@
 """Finding queries by name.
 
-A query is a function ``query_<name>(spark, data_dir)`` in any module of the package. Where its result
+A query is a function ``query_<name>(spark, data_dir)`` in ``plans`` or ``streaming``. Where its result
 can be stated in SQL, ``sql/<name>.sql`` beside the module does so for DuckDB, on top of the views in
 ``plans/shared_views.sql``. That statement documents the query and is what the tests compare it with.
 For an estimate or a model, a statement under another name gives the part that is exact.
@@ -40,7 +40,10 @@ def equivalent_sql(query: Query) -> str | None:
 def sql_beside(module: ModuleType, name: str) -> str | None:
     """The statement in ``sql/<name>.sql`` beside a module, if there is one."""
     statement = resources.files(module.__package__) / "sql" / f"{name}.sql"
-    return with_shared_views(statement.read_text(encoding="utf-8")) if statement.is_file() else None
+    if not statement.is_file():
+        return None
+    text = statement.read_text(encoding="utf-8")
+    return with_shared_views(text) if module.__name__.startswith((plans.__name__, streaming.__name__)) else text
 
 
 def with_shared_views(statement: str) -> str:

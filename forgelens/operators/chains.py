@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgelens.operators.joins import join_skewed, stack
-from forgelens.sources.scratch import materialize
+from forgelens.sources.scratch import LoopTables, materialize
 
 
 def follow_chains(pointers: DataFrame, scope: Sequence[str], source: str, target: str) -> DataFrame:
@@ -35,3 +35,33 @@ def follow_chains(pointers: DataFrame, scope: Sequence[str], source: str, target
         finished.append(state.where("ended"))
         if not state.agg(F.bool_or("ended") & ~F.bool_and("ended")).first()[0]:
             return stack(finished).drop("ended")
+
+
+def walk_chains(starts: DataFrame, pointers: DataFrame, scope: Sequence[str], source: str, target: str) -> DataFrame:
+    """Each distinct row of ``starts`` once for every ``source`` that its chain passes, with the ``step`` from 1.
+
+    A chain that runs into a cycle ends with the first source that it comes to again, which ``is_revisit``.
+    Every iteration doubles both the walked stretch and the pointers' reach, so n steps take log n iterations.
+    """
+
+    def advance(rows: DataFrame, jumps: DataFrame, reach: int) -> DataFrame:
+        moved = join_skewed(rows, jumps, [*scope, source])
+        return moved.withColumns({source: F.col(target), "step": F.col("step") + reach}).drop(target)
+
+    pointers = pointers.select(*scope, source, target)
+    with LoopTables() as tables:
+        walked, jumps, reach = starts.withColumn("step", F.lit(1)), pointers, 1
+        while True:
+            further = walked.union(advance(walked, jumps, reach))
+            walked = tables.store("walked", further.groupBy(starts.columns).agg(F.min("step").alias("step")))
+            reach *= 2
+            if walked.where(F.col("step") == reach).isEmpty():
+                break
+            via = jumps.toDF(*scope, source, "_via"), jumps.toDF(*scope, "_via", target)
+            jumps = tables.store("jumps", join_skewed(*via, [*scope, "_via"]).drop("_via"))
+        walked = materialize(walked, "chains")
+
+    chain = [name for name in starts.columns if name != source]
+    ends = walked.groupBy(chain).agg(F.max_by(source, "step").alias(source), F.max("step").alias("step"))
+    revisits = advance(ends, pointers, 1).withColumn("is_revisit", F.lit(True))
+    return walked.withColumn("is_revisit", F.lit(False)).unionByName(revisits)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgelens.defaults import PAGE_SIZE
-from forgelens.functions.page_json import page_items
+from forgelens.functions.page_json import exact_page_items
 from forgelens.functions.times import format_instant
 from forgelens.operators.joins import stack
 from forgelens.plans.extraction.pages import PAGE_KEYS, repository_pages, with_page_path
@@ -23,6 +23,11 @@ _ENDPOINTS = {
 }
 
 
+def first_page_url(source: str, api_url: Column | str, org: Column, *repo_and_since: Column) -> Column:
+    """The address at which a list of the source begins."""
+    return F.format_string(_ENDPOINTS[source], F.lit(api_url), org, F.lit(PAGE_SIZE), *repo_and_since)
+
+
 def fetch_api_pages(
     runs: DataFrame, client: ApiClient, api_url: Column | str = API_URL, sources: Sequence[str] = SOURCES
 ) -> DataFrame:
@@ -34,7 +39,7 @@ def fetch_api_pages(
     """
 
     def requests(wanted: DataFrame, source: str, *arguments: Column) -> DataFrame:
-        url = F.format_string(_ENDPOINTS[source], F.lit(api_url), _quote("org"), F.lit(PAGE_SIZE), *arguments)
+        url = first_page_url(source, api_url, _quote("org"), *arguments)
         return wanted.select(*SNAPSHOT_REPO, F.lit(source).alias("source"), url.alias("url"))
 
     needing_list = runs if REPOS in sources else runs.where(F.isnull("deep_dive_repos"))
@@ -61,7 +66,7 @@ def api_snapshot_pages(
 
 def _repo_records(pages: DataFrame) -> DataFrame:
     """The declared fields of each listed repository beside its whole text, so that no field is lost."""
-    records = pages.select(*SNAPSHOT, "page", F.posexplode(page_items(F.col("body"))).alias("index", "record"))
+    records = pages.select(*SNAPSHOT, "page", F.posexplode(exact_page_items(F.col("body"))).alias("index", "record"))
     parsed = records.withColumn("fields", F.from_json("record", RECORD_FIELDS[REPOS]))
     return parsed.select(*SNAPSHOT, "record", "fields.*", arrival_position(F.col("page"), F.col("index")))
 

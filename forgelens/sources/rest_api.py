@@ -1,5 +1,6 @@
 """The code-hosting service's REST API as a source: executors fetch the pages of many lists at once."""
 
+import math
 import re
 import sys
 import time
@@ -7,7 +8,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 from functools import partial
 from http import HTTPStatus
-from itertools import islice
+from itertools import count, islice
 from urllib.error import HTTPError
 from urllib.parse import urlsplit
 from urllib.request import Request, urlopen
@@ -17,13 +18,14 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgelens.sources.scratch import materialize
+from forgelens.sources.scratch import scratch_path, staged
 
 # The address of the public API, and the headers with which it asks to be called.
 API_URL = "https://api.github.com"
 API_HEADERS = {"Accept": "application/vnd.github+json", "X-GitHub-Api-Version": "2022-11-28"}
 
 PAGES_PER_STRETCH = 20
+PAGES_PER_TASK = 200
 
 _LINK = re.compile(r'<([^>]*)>\s*;\s*rel="(\w+)"')
 _PAGE_PARAMETER = r"(?<=[?&]page=)\d+"
@@ -115,28 +117,52 @@ def fetch_lists(lists: DataFrame, client: ApiClient) -> DataFrame:
     """Fetch every page of each row's ``url``: the rows repeated per ``page``, with its ``url`` and ``body``.
 
     First pages come first. Where one names the list's last page, the rest is cut into stretches
-    that different tasks fetch, so one huge list does not hold up the job. Each wave is stored as it
-    arrives, so no later step or lost executor calls the API again.
+    that different tasks fetch, so one huge list does not hold up the job. Any other list goes on a
+    stretch at a time. Pages are stored as they arrive, so no later step or lost executor calls the
+    API again, and a failed task repeats only its own few stretches.
     """
-    first_pages = _fetch(lists.withColumns({"page": F.lit(1), "length": F.lit(1)}), client)
-    is_numbered = F.col("next_url").rlike(_PAGE_PARAMETER)
+    folder, keys = scratch_path(lists.sparkSession, "api-pages"), lists.columns
+    start = {"first_url": F.col("url"), "page": F.lit(1), "length": F.lit(1), "is_open": F.lit(True)}
+    latest = _fetch(lists.withColumns(start), client, f"{folder}/0")
+    reader = lists.sparkSession.read.schema(latest.schema).option("recursiveFileLookup", True)
+
+    for step in count(1):
+        open_ends = latest.where("is_open AND next_url IS NOT NULL")
+        if open_ends.isEmpty():
+            return reader.parquet(folder).select(*keys, "page", "body")
+        seen = reader.parquet(folder).select("first_url", F.col("url").alias("next_url"))
+        if looping := seen.join(open_ends, ["first_url", "next_url"], "left_semi").first():
+            raise ApiError(f"The pages of {looping.first_url} lead back to {looping.next_url}")
+        latest = _fetch(_next_stretches(open_ends), client, f"{folder}/{step}")
+
+
+def _next_stretches(open_ends: DataFrame) -> DataFrame:
+    """What follows each page, up to the last one that it names. The final stretch stays open, as lists can grow."""
+    following = F.col("page") + 1
+    is_numbered = F.regexp_extract("next_url", _PAGE_PARAMETER, 0) == following.cast("string")
     last_page = F.when(is_numbered, F.regexp_extract("last_url", _PAGE_PARAMETER, 0).try_cast("int"))
-    starts = F.sequence(F.lit(2), F.greatest(last_page, F.lit(2)), F.lit(PAGES_PER_STRETCH))
-    stretches = (
-        first_pages.where(F.col("next_url").isNotNull())
-        .withColumn("page", F.explode(starts))
-        .withColumn("url", F.regexp_replace("next_url", F.lit(_PAGE_PARAMETER), F.col("page").cast("string")))
-        # The final stretch has no length: it follows the links to the end, wherever that is by then.
-        .withColumn("length", F.when(F.col("page") + PAGES_PER_STRETCH <= last_page, PAGES_PER_STRETCH))
-    )
-    return first_pages.unionByName(_fetch(stretches, client)).select(*lists.columns, "page", "body")
-
-
-def _fetch(stretches: DataFrame, client: ApiClient) -> DataFrame:
-    blank = F.lit(None).cast("string")
+    starts = F.sequence(following, F.greatest(last_page, following), F.lit(PAGES_PER_STRETCH))
+    numbered_url = F.regexp_replace("next_url", F.lit(_PAGE_PARAMETER), F.col("start").cast("string"))
+    stretch = {
+        "page": F.col("start"),
+        "url": F.when(is_numbered, numbered_url).otherwise(F.col("next_url")),
+        "length": F.lit(PAGES_PER_STRETCH),
+        "is_open": F.ifnull(F.col("start") + PAGES_PER_STRETCH > last_page, F.lit(True)),
+    }
+    return open_ends.withColumn("start", F.explode(starts)).withColumns(stretch).drop("start")
+
+
+def _fetch(stretches: DataFrame, client: ApiClient, folder: str) -> DataFrame:
+    """Fetch the stretches into a folder, in waves of one task for each connection."""
+    spark, blank = stretches.sparkSession, F.lit(None).cast("string")
     requests = stretches.withColumns({"body": blank, "next_url": blank, "last_url": blank})
-    spread = requests.repartition(client.connections, "url")
-    return materialize(spread.mapInArrow(partial(_fetch_stretches, client), requests.schema), "api-pages")
+    waves = math.ceil((requests.agg(F.sum("length")).first()[0] or 1) / (client.connections * PAGES_PER_TASK))
+    dealt = requests.withColumn("wave", F.pmod(F.xxhash64("url"), F.lit(waves))).repartition("wave")
+    with staged(dealt, spark, partition_by=["wave"]) as queued:
+        for wave in range(waves):
+            spread = queued.where(F.col("wave") == wave).drop("wave").repartition(client.connections, "url")
+            spread.mapInArrow(partial(_fetch_stretches, client), spread.schema).write.parquet(f"{folder}/{wave}")
+    return spark.read.schema(requests.schema).option("recursiveFileLookup", True).parquet(folder)
 
 
 def _fetch_stretches(client: ApiClient, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,7 +171,8 @@ def _fetch_stretches(client: ApiClient, batches: Iterable[pa.RecordBatch]) -> It
             responses = islice(client.follow(stretch["url"]), stretch["length"])
             for page, (url, response) in enumerate(responses, stretch["page"]):
                 links = {"next_url": response.link("next"), "last_url": response.link("last")}
-                row = {**stretch, "page": page, "url": url, "body": response.body, **links}
+                is_open = stretch["is_open"] and page == stretch["page"] + stretch["length"] - 1
+                row = {**stretch, "page": page, "url": url, "body": response.body, "is_open": is_open, **links}
                 yield pa.RecordBatch.from_pylist([row], batch.schema)
 
 

@@ -130,6 +130,25 @@ def test_a_task_that_dies_halfway_is_repeated_without_doubling_pages(spark):
     assert rows_of(fetched, "page") == [(number,) for number in range(1, 9)]
 
 
+def test_no_task_fetches_more_than_a_few_stretches(spark, monkeypatch):
+    def name_the_task(url, headers, timeout):
+        return Response(200, f"[{TaskContext.get().taskAttemptId()}]")
+
+    monkeypatch.setattr(rest_api, "PAGES_PER_TASK", 10)
+    lists = spark.createDataFrame([(f"{HOST}/{number}",) for number in range(80)], "url string")
+    per_task = fetch_lists(lists, ApiClient(TOKEN, connections=2, transport=name_the_task)).groupBy("body").count()
+    counts = [count for (count,) in rows_of(per_task, "count")]
+    assert sum(counts) == 80 and max(counts) <= 20
+
+
+def test_links_that_lead_back_fail_the_job(spark):
+    def circle(url, headers, timeout):
+        return Response(200, "[]", {"link": f'<{HOST}/list?after=x>; rel="next"'})
+
+    with pytest.raises(ApiError, match="lead back"):
+        fetch_lists(spark.createDataFrame([(f"{HOST}/list",)], "url string"), ApiClient(TOKEN, transport=circle))
+
+
 @pytest.fixture
 def organisation() -> ApiClient:
     repos = [
