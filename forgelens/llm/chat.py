@@ -236,4 +236,6 @@ def _render(moves: Sequence[Move], texts: Sequence[str], is_open: bool, closes:
 def query_chat_formatting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every conversation with legal roles, as ChatML, with the repairs that it took and the spans to train on."""
     spans = F.transform("assistant_spans", lambda span: F.concat_ws(":", span["start"], span["end"]))
-    return format_conversations(read_conversations(spark, data_dir)).withColumn("assistant_spans", F.array_join(spans, ","))
+    return format_conversations(read_conversations(spark, data_dir)).withColumn(
+        "assistant_spans", F.array_join(spans, ",")
+    )

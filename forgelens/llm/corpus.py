@@ -42,7 +42,7 @@ def keep_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
 
 
 def broadcast_if_small(rows: DataFrame, bytes_per_row: int) -> DataFrame:
-    """Count rows of a bounded width, and have them broadcast if they fit, which spares a join the shuffle of the corpus."""
+    """Count rows of a bounded width, and broadcast them if they fit. A join then need not shuffle the corpus."""
     return F.broadcast(rows) if rows.count() * bytes_per_row <= MAX_BROADCAST_BYTES else rows
 
 

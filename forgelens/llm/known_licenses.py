@@ -93,5 +93,7 @@ def _wordings(known: License) -> list[str]:
     full_text = resources.files(__package__) / "license_texts" / f"{known.identifier}.txt"
     if full_text.is_file():
         title, _, body = full_text.read_text(encoding="utf-8").partition("\n")
-        wordings += [f"{heading}\n{body}" for heading in ("", title, f"The {title}", f"The {title} ({known.identifier})")]
+        wordings += [
+            f"{heading}\n{body}" for heading in ("", title, f"The {title}", f"The {title} ({known.identifier})")
+        ]
     return wordings

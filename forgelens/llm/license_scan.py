@@ -37,7 +37,8 @@ EQUIVALENT_SPELLINGS = {
 }
 
 _COMMENT_MARKS = r"[ \t#*/;%!<-]*+"
-_COPYRIGHT_LINE = rf"(?:copyright[ :]*(?:\(c\)|©|\d{{4}}|[<\[])|\(c\) *\d{{4}}|©).*(?:\R{_COMMENT_MARKS}all rights reserved\.?$)?"
+_COPYRIGHT_SIGN = r"(?:copyright[ :]*(?:\(c\)|©|\d{4}|[<\[])|\(c\) *\d{4}|©)"
+_COPYRIGHT_LINE = rf"{_COPYRIGHT_SIGN}.*(?:\R{_COMMENT_MARKS}all rights reserved\.?$)?"
 _LIST_MARK = r"\(?\d{1,2}[.)][ \t]"
 _IGNORED_LINE_START = rf"(?m)^{_COMMENT_MARKS}(?:{_COPYRIGHT_LINE}|{_LIST_MARK})"
 
@@ -57,7 +58,9 @@ def with_canonical_text(rows: DataFrame) -> DataFrame:
 def license_digests(wordings: DataFrame) -> DataFrame:
     """The ``digest``, ``license`` and ``terms`` of each wording. One without letters or digits is left out."""
     canonical = with_canonical_text(wordings.select("license", "terms", "text")).withColumn("text", _unbroken("text"))
-    return canonical.where(F.col("text") != "").select(F.sha2("text", 256).alias("digest"), "license", "terms").distinct()
+    return canonical.where(F.col("text") != "").select(
+        F.sha2("text", 256).alias("digest"), "license", "terms"
+    ).distinct()
 
 
 def scan_licenses(docs: DataFrame, wordings: DataFrame | None = None) -> DataFrame:
@@ -77,7 +80,7 @@ def scan_licenses(docs: DataFrame, wordings: DataFrame | None = None) -> DataFra
     digests = (
         with_canonical_text(identified_texts(docs))
         .select("doc_id", F.posexplode(units).alias("number", "unit"))
-        .select("doc_id", (F.col("number") == 0).alias("is_whole"), F.ifnull(F.sha2("unit", 256), F.lit("")).alias("digest"))
+        .select("doc_id", (F.col("number") == 0).alias("is_whole"), F.sha2("unit", 256).alias("digest"))
     )
     whole = F.col("is_whole")
     matches = digests.join(known, "digest", "left").where(whole | F.isnotnull("license"))

@@ -92,7 +92,9 @@ def schedule(
     first_missing = [(own, -(-epochs * length // block_size)) for own, length in zip(slots, lengths) if own]
     end = min((block // len(own) * period + own[block % len(own)] for own, block in first_missing), default=0)
 
-    weight, length = (F.get(F.lit(values).cast("array<long>"), F.col("stream").cast("int")) for values in (shares, lengths))
+    weight, length = (
+        F.get(F.lit(values).cast("array<long>"), F.col("stream").cast("int")) for values in (shares, lengths)
+    )
     blocks = (
         line_up(sizes, "stream", ["doc_id"], F.col("size"), "start", seed)
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))))

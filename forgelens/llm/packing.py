@@ -128,7 +128,7 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence, from packed pieces with ``ids``: all its ``ids``, and the ``pieces`` that they belong to."""
+    """One row per sequence, from packed pieces with ``ids``: all its ``ids``, and the ``pieces`` among them."""
     in_order = F.array_sort(F.collect_list(F.struct("offset", "length", "doc_id", "piece", "ids")))
     sequences = packed.groupBy("sequence_id").agg(in_order.alias("pieces"))
     return sequences.select(

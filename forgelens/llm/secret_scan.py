@@ -17,7 +17,7 @@ from forgelens.operators.joins import join_skewed
 from forgelens.sources import filesystem
 from forgelens.sources.scratch import scratch_path
 
-LEDGER = "blob binary, rule_versions array<string>, findings array<struct<rule_version: string, start: long, end: long>>"
+LEDGER = "blob binary, rule_versions array<string>, findings array<struct<rule_version string, start long, end long>>"
 
 
 class Rule(NamedTuple):
@@ -79,7 +79,9 @@ def scan_versions(
     _scan(join_skewed(texts, unseen, ["path", "blob"]), rules).write.mode("append").parquet(ledger_path)
 
     found = _current_findings(read_ledger(spark, ledger_path), rules)
-    return join_skewed(paths, found, ["blob"], "left").select("path.*", F.ifnull("findings", F.array()).alias("findings"))
+    return join_skewed(paths, found, ["blob"], "left").select(
+        "path.*", F.ifnull("findings", F.array()).alias("findings")
+    )
 
 
 def _unseen_blobs(paths: DataFrame, ledger: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -128,7 +130,9 @@ def _scan(blobs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     end = F.sum(F.col("gap") + F.col("length")).over(Window.partitionBy("blob", "rule_version").orderBy("number"))
     finding = F.struct("rule_version", (F.col("end") - F.col("length")).alias("start"), "end")
     placed = lengths.repartition("blob").withColumn("end", end)
-    return placed.groupBy("blob", "rule_versions").agg(F.collect_list(F.when(F.col("counts"), finding)).alias("findings"))
+    return placed.groupBy("blob", "rule_versions").agg(
+        F.collect_list(F.when(F.col("counts"), finding)).alias("findings")
+    )
 
 
 def _current_findings(ledger: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -152,7 +156,9 @@ def query_secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("findings", lambda finding: finding["kind"].isin(*kinds))
 
     def listed(findings: Column) -> Column:
-        return F.array_join(F.transform(findings, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"])), ",")
+        return F.array_join(
+            F.transform(findings, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"])), ","
+        )
 
     basic = [rule.kind for rule in BASE_RULES]
     return scan_versions(read_documents(spark, data_dir), ["doc_id"], scratch_path(spark, "secret-ledger")).select(

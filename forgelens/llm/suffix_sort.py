@@ -129,7 +129,9 @@ class _Level:
     def _sorted_valleys(self) -> Iterator[np.ndarray]:
         """The valleys, greatest first."""
         workspace, length = self.workspace, len(self.text)
-        valleys, numbers, count = workspace.zeros(length // 2 + 1, np.int32), workspace.zeros(length // 2 + 1, np.int32), 0
+        # No two valleys are neighbours, so half its position is enough to look up a valley's number.
+        valleys, numbers = (workspace.zeros(length // 2 + 1, np.int32) for _ in range(2))
+        count = 0
         for block in workspace.blocks(length):
             found = self._valleys_among(np.arange(block.start, block.stop))
             valleys[count : count + len(found)], numbers[found // 2] = found, np.arange(count, count + len(found))
@@ -164,8 +166,8 @@ class _Level:
         lengths = np.where(ends < len(self.text), ends - starts + 1, 0)
         is_new = run_starts(lengths)
         alike = np.flatnonzero(~is_new)
-        differs = self.text[ranges(starts[alike], lengths[alike])] != self.text[ranges(starts[alike - 1], lengths[alike])]
-        is_new[alike] = np.logical_or.reduceat(differs, bounds(lengths[alike])[:-1])
+        own, before = (self.text[ranges(starts[alike - back], lengths[alike])] for back in (0, 1))
+        is_new[alike] = np.logical_or.reduceat(own != before, bounds(lengths[alike])[:-1])
         return is_new
 
 
@@ -218,7 +220,9 @@ class _ByteLevel(_Level):
 
         common = np.append(block["common"], np.int32(self._depth))
         between = np.roll(np.minimum.reduceat(common, inducing + 1), 1)
-        between[is_first] = np.minimum(least_since[buckets[is_first]], np.minimum.accumulate(common)[inducing[is_first]])
+        between[is_first] = np.minimum(
+            least_since[buckets[is_first]], np.minimum.accumulate(common)[inducing[is_first]]
+        )
         least_after = np.minimum.accumulate(common[::-1])[::-1]
         np.minimum(least_since, least_after[0], out=least_since)
         least_since[buckets[is_last]] = least_after[inducing[is_last] + 1]
