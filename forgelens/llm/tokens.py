@@ -1,26 +1,22 @@
 """Turning documents into token ids, cut into pieces that fit a training sequence."""
 
 import os
-from itertools import batched
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from tokenizers import Tokenizer
 
 from forgelens.llm.arrays import Batches, binary_array, bounds, owners, ranges, small_batches, utf8_bytes
 from forgelens.llm.corpus import identified_texts
+from forgelens.llm.encoder import TOKEN_ID, open_encoder
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
 SEQUENCE_TOKENS = 4096
-TOKEN_ID = np.dtype("<u4")
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
-_MAX_CACHED_WORDS = 600_000
-_PROBE = " It's  a\ttest,\n\nof 12 3 words: Ünï - ( x ) 's . "
 
 
 def default_tokenizer() -> str:
@@ -42,8 +38,8 @@ def cut_pieces(
 
     def cut(batches: Batches) -> Batches:
         encoder = None
-        for batch in small_batches(batches, max_bytes=4 * 2**20):
-            encoder = encoder or _Encoder(definition.value)
+        for batch in small_batches(batches, max_bytes=12 * 2**20, max_rows=2**14):
+            encoder = encoder or open_encoder(definition.value)
             content, offsets = utf8_bytes(pc.binary_join_element_wise(encoder.encode(batch["text"]), ending, b""))
             totals = np.diff(offsets) // TOKEN_ID.itemsize
             counts = -(-totals // capacity)
@@ -60,39 +56,3 @@ def cut_pieces(
             )
 
     return identified_texts(docs).mapInArrow(cut, _PIECES)
-
-
-class _Encoder:
-    """Encodes texts to the bytes of their ids.
-
-    A tokenizer that drops white space gives a word the same ids wherever it stands. With such a tokenizer each
-    distinct word is encoded once, which is several times faster; any other gets the whole texts.
-    """
-
-    def __init__(self, definition: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._by_word = self._ids([_PROBE]) == [b"".join(self._ids(_PROBE.split()))]
-        self._cache: dict[str, bytes] = {}
-
-    def encode(self, texts: pa.Array) -> pa.Array:
-        if not self._by_word:
-            return pa.array(self._ids(texts.to_pylist()), pa.binary())
-        split = pc.ascii_split_whitespace(texts)
-        words = split.flatten().dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        if len(self._cache) > _MAX_CACHED_WORDS:
-            self._cache.clear()
-        unseen = [word for word in distinct if word not in self._cache]
-        self._cache.update(zip(unseen, self._ids(unseen)))
-        ids = pa.array([self._cache[word] for word in distinct], pa.binary()).take(words.indices)
-        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), b"")
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        return [
-            np.array(encoding.ids, TOKEN_ID).tobytes()
-            for some in batched(texts, 256)
-            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-        ]
