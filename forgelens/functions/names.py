@@ -20,9 +20,9 @@ _PLAIN_LETTERS = _plain_letters()
 
 
 def name_words(name: Column) -> Column:
-    """The words of a name in any script, in lower case and without accents or punctuation."""
+    """The words of a name in any script, in lower case and without accents, punctuation or a final Jr or Sr."""
     plain = F.translate(F.lower(name), "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values()))
-    joined = F.regexp_replace(plain, r"['’\p{InCombiningDiacriticalMarks}]", "")
+    joined = F.regexp_replace(plain, r"['’\p{InCombiningDiacriticalMarks}]| [js]r\.? *$", "")
     return F.regexp_extract_all(joined, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
 
 

@@ -5,7 +5,7 @@ organisation sign their commits. Names meet on shared lookup keys, and the accou
 are reduced to one row first, so a name that thousands share costs no more than a rare one.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgelens.functions.names import name_key, name_similarity, name_words, near_spellings
@@ -17,7 +17,14 @@ from forgelens.sources.scratch import materialize
 from forgelens.sources.tables import read_commits, read_contributors
 
 # The kinds of evidence, strongest first.
-EVIDENCE = ["name_in_repo", "name_in_org", "similar_name_in_repo", "given_name_in_repo"]
+EVIDENCE = [
+    "name_in_repo",
+    "name_in_org",
+    "similar_name_in_repo",
+    "similar_name_in_org",
+    "initial_in_repo",
+    "given_name_in_repo",
+]
 
 # The least ``name_similarity`` of two names that are a typo apart: one wrong letter in five, or a swap in ten.
 MIN_SIMILARITY = 0.8
@@ -101,13 +108,12 @@ def _account_sightings(raw_contributors: DataFrame, raw_commits: DataFrame) -> D
 def _strongest_evidence(anonymous: DataFrame, aliases: DataFrame, min_similarity: float) -> DataFrame:
     """For each anonymous name with any evidence, its best ``strength`` and the range of accounts behind it."""
     owners = (
-        _lookup_keys(aliases, given_name=F.get("words", 0))
+        _lookup_keys(aliases, shorten=True)
         .groupBy("key", F.col("spelling").alias("known_spelling"))
         .agg(F.min("contributor_id").alias("least_id"), F.max("contributor_id").alias("greatest_id"))
     )
-    lone_word = F.when(F.array_size("words") == 1, F.get("words", 0))
     return (
-        join_skewed(_lookup_keys(anonymous, given_name=lone_word), owners, ["key"])
+        join_skewed(_lookup_keys(anonymous, shorten=False), owners, ["key"])
         .where(name_similarity(F.col("spelling"), F.col("known_spelling")) >= min_similarity)
         .groupBy("name", *REPO)
         .agg(
@@ -118,17 +124,25 @@ def _strongest_evidence(anonymous: DataFrame, aliases: DataFrame, min_similarity
     )
 
 
-def _lookup_keys(named: DataFrame, given_name: Column) -> DataFrame:
-    """One row per name and hashed ``key`` of a ``spelling`` of it; ``strength`` is a place in :data:`EVIDENCE`."""
+def _lookup_keys(named: DataFrame, shorten: bool) -> DataFrame:
+    """One row per name and hashed ``key`` of a ``spelling`` of it; ``strength`` is a place in :data:`EVIDENCE`.
+
+    With ``shorten``, a full name also gets the keys of its short forms; otherwise only a name that is one does.
+    """
     full_name, is_full = F.col("full_name"), F.array_size("words") > 1
+    given_name, family_name = F.get("words", 0), F.try_element_at("words", F.lit(-1))
+    either_order = F.array_distinct(F.array(full_name, F.array_join("words", " ")))
+    with_initial = F.concat_ws(" ", F.left(given_name, F.lit(1)), family_name)
     spellings = {
         "name_in_repo": F.array(full_name),
         "name_in_org": F.when(is_full, F.array(full_name)),
-        "similar_name_in_repo": F.when(is_full, F.array_distinct(F.array(full_name, F.array_join("words", " ")))),
-        "given_name_in_repo": F.array(given_name),
+        "similar_name_in_repo": either_order,
+        "similar_name_in_org": F.when(is_full, either_order),
+        "initial_in_repo": F.when(is_full & ((F.length(given_name) == 1) | shorten), F.array(with_initial)),
+        "given_name_in_repo": F.when(~is_full | shorten, F.array(given_name)),
     }
-    repo_scope = F.when(F.col("strength") != EVIDENCE.index("name_in_org"), F.col("repo_name"))
-    allows_typo, spelling = F.col("strength") == EVIDENCE.index("similar_name_in_repo"), F.col("spelling")
+    evidence, spelling = F.get(F.lit(EVIDENCE), "strength"), F.col("spelling")
+    repo_scope, allows_typo = F.when(evidence.endswith("_repo"), F.col("repo_name")), evidence.startswith("similar")
     variants = F.when(allows_typo, near_spellings(spelling)).otherwise(F.array(F.xxhash64(spelling)))
     return (
         named.withColumn("words", name_words(F.col("name")))

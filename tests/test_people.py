@@ -7,7 +7,7 @@ from forgelens.plans.people import anonymous, identities
 from forgelens.sources.tables import read_commits
 from tests import brute_force
 from tests.compare import rows_of, run_sql, select
-from tests.records import add_rows, commit, contributor, frame
+from tests.records import add_rows, commit, contributor, frame, read_rows
 
 
 def test_identities(spark, data_dir):
@@ -39,6 +39,8 @@ def test_anonymous_names_are_matched_by_the_strongest_evidence(spark):
         "O'Døe, Márta": ("matched", "name_in_repo", "user1"),
         "Pat Elsewhere": ("matched", "name_in_org", "user3"),
         "Martha O'Doe": ("matched", "similar_name_in_repo", "user1"),
+        "Pat Elsewehre": ("matched", "similar_name_in_org", "user3"),
+        "M. O'Doe Jr.": ("matched", "initial_in_repo", "user1"),
         "marta": ("matched", "given_name_in_repo", "user1"),
         "USER4": ("matched", "name_in_repo", "user4"),
         "Sam Twice": ("ambiguous", "name_in_repo", None),
@@ -91,3 +93,21 @@ def test_name_matches_agree_with_the_emails_that_they_never_see(spark, sample_di
     matched = rows_of(matches.where("status = 'matched'"), "org", "repo_name", "anonymous_name", "contributor_id")
     right = sum(row[3] in truth[row[:3]] for row in matched)
     assert len(truth) >= 20 and right >= 0.9 * len(matched) and right >= 0.6 * len(truth)
+
+
+def test_misspelled_names_of_imported_history_find_the_accounts_of_their_emails(spark, sample_dir):
+    statement = "SELECT org, lower(trim(commit_author_email)), min(author_id) FROM commit_records GROUP BY ALL"
+    owners = {row[:2]: row[2] for row in select(sample_dir, f"{statement} HAVING count(DISTINCT author_id) = 1")}
+    truth = {
+        (entry["org"], entry["repo"], entry["name"]): owners[key]
+        for entry in read_rows(sample_dir, "imported_contributors")
+        if entry["name"] and entry["email"] and (key := (entry["org"], entry["email"].strip().lower())) in owners
+    }
+    entries = [contributor(place, name=name, org=org, repo=repo) for place, (org, repo, name) in enumerate(truth)]
+
+    matches = anonymous.match_anonymous_contributors(
+        frame(spark, "raw_contributors", entries), read_commits(spark, sample_dir)
+    )
+    matched = rows_of(matches.where("status = 'matched'"), "org", "repo_name", "anonymous_name", "contributor_id")
+    right = sum(row[3] == truth[row[:3]] for row in matched)
+    assert len(truth) >= 100 and right >= 0.98 * len(matched) and right >= 0.8 * len(truth)
