@@ -11,8 +11,9 @@ class Ftrl(NamedTuple):
     """Each weight learns at the rate ``alpha / (beta + sqrt(sum of its squared gradients))``.
 
     It stays exactly zero until its accumulated gradient exceeds ``l1``, which leaves most weights out of the model.
-    Each step hides the share ``dropout`` of an example's features, so that every telling feature learns to decide
-    alone. Only the bias can be negative, so no amount of harmless text outweighs what else an example holds.
+    Each step hides the share ``dropout`` of an example's features, and the weights are not scaled back afterwards,
+    so that a short example is decided by the few telling features that it has. Only the bias can be negative, so no
+    amount of harmless text outweighs what else an example holds.
     """
 
     alpha: float = 10.0
@@ -38,9 +39,7 @@ class Ftrl(NamedTuple):
                 own_squares += gradient**2
                 pull[features] = own_pull + gradient - (np.sqrt(own_squares) - root) / self.alpha * weights
                 squares[features] = own_squares
-        weights = self._weights(pull, np.sqrt(squares))
-        weights[1:] *= 1 - self.dropout
-        return weights
+        return self._weights(pull, np.sqrt(squares))
 
     def _weights(self, pull: np.ndarray, root: np.ndarray) -> np.ndarray:
         excess = np.maximum(-pull - self.l1, 0)
