@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgelens.operators.joins import join_skewed, stack
-from forgelens.sources.scratch import LoopTables, materialize
+from forgelens.sources.scratch import ScratchTables, materialize
 
 
 def follow_chains(pointers: DataFrame, scope: Sequence[str], source: str, target: str) -> DataFrame:
@@ -49,7 +49,7 @@ def walk_chains(starts: DataFrame, pointers: DataFrame, scope: Sequence[str], so
         return moved.withColumns({source: F.col(target), "step": F.col("step") + reach}).drop(target)
 
     pointers = pointers.select(*scope, source, target)
-    with LoopTables() as tables:
+    with ScratchTables() as tables:
         walked, jumps, reach = starts.withColumn("step", F.lit(1)), pointers, 1
         while True:
             further = walked.union(advance(walked, jumps, reach))

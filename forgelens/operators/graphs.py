@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgelens.operators.joins import join_skewed, stack
-from forgelens.sources.scratch import LoopTables, materialize, scratch_path
+from forgelens.sources.scratch import ScratchTables, materialize, scratch_path
 
 
 def connected_nodes(links: DataFrame) -> DataFrame:
@@ -23,7 +23,7 @@ def connected_nodes(links: DataFrame) -> DataFrame:
     shrinks the graph by a constant factor, so even a long chain takes a logarithmic number of them.
     """
     hubs = links.dropna(subset=["member"]).groupBy("member").agg(F.min("node").alias("hub"))
-    with LoopTables() as tables:
+    with ScratchTables() as tables:
         edges = tables.store("edges", _distinct_edges(join_skewed(links, hubs, ["member"]), "node", "hub"))
         merges = []
         while not edges.isEmpty():
@@ -49,7 +49,7 @@ def hop_distances(links: DataFrame, origins: DataFrame) -> DataFrame:
     spark, folder = links.sparkSession, scratch_path(links.sparkSession, "rings")
     bridging = links.groupBy("member").count().where(F.col("count") > 1)
     unvisited, ring = join_skewed(links.select("node", "member"), bridging, ["member"], "left_semi"), origins
-    with LoopTables() as tables:
+    with ScratchTables() as tables:
         for distance in count():
             ring = ring.select("node", F.lit(distance).alias("distance"))
             ring.write.parquet(f"{folder}/{distance}")
@@ -73,7 +73,7 @@ def dense_core(links: DataFrame, min_members: int, min_nodes: int) -> DataFrame:
     def of_strong(rows: DataFrame, end: str) -> DataFrame:
         return join_skewed(rows, degrees[end].where(is_strong[end]), [end], "left_semi")
 
-    with LoopTables() as tables:
+    with ScratchTables() as tables:
         degrees["member"] = tables.store("member", links.groupBy("member").count())
         links = tables.store("links", of_strong(links, "member"))
         degrees["node"] = tables.store("node", links.groupBy("node").count())
@@ -110,7 +110,7 @@ def walk_scores(links: DataFrame, damping: float = 0.85, tolerance: float = 0.00
         return join_skewed(moves, amounts, [source]).groupBy(target).agg(F.sum(share).alias("score"))
 
     scores = moves.select("node", F.lit(1.0).alias("score"), F.lit(0.0).alias("velocity")).distinct()
-    with LoopTables() as tables:
+    with ScratchTables() as tables:
         while True:
             inflow = spread(spread(scores, "node", "member"), "member", "node").toDF("node", "inflow")
             miss = restart + carried * F.col("inflow") - F.col("score")

@@ -38,7 +38,7 @@ def run_analytics(files: DataFrame, warehouse: str, repo_limit: int = REPO_LIMIT
     """
     table_of = partial(published_table, files.sparkSession, warehouse)
     parsed = bronze.load_pages(files, warehouse)
-    snapshots = publish(table_of, None, "bronze_counts", bronze.page_counts(parsed))
+    snapshots = publish(table_of, parsed.select(SNAPSHOT).distinct(), "bronze_counts", bronze.page_counts(parsed))
     tables = publish_layers(parsed, partial(publish, table_of, snapshots), repo_limit)
     _log_findings(snapshots, tables["checks"])
     counted = {name: tables[name] for name in sorted(tables) if name not in _UNCOUNTED}
@@ -46,12 +46,10 @@ def run_analytics(files: DataFrame, warehouse: str, repo_limit: int = REPO_LIMIT
     return checks.dataset_row_counts(counted, readable)
 
 
-def publish(
-    table_of: Callable[[str], StoredTable], snapshots: DataFrame | None, name: str, rows: DataFrame
-) -> DataFrame:
+def publish(table_of: Callable[[str], StoredTable], snapshots: DataFrame, name: str, rows: DataFrame) -> DataFrame:
     """Store rows in place of all that the named table has for the ``snapshots``, and leave it fit for plain readers."""
     table = table_of(name)
-    stored = table.replace(rows, clear=snapshots and snapshots.withColumn("snapshot_date", F.col("extract_date")))
+    stored = table.replace(rows, clear=snapshots.withColumn("snapshot_date", F.col("extract_date")))
     table.retire_superseded()
     return stored
 

@@ -41,8 +41,8 @@ def staged(rows: DataFrame, reader: SparkSession, partition_by: Sequence[str] =
         yield reader.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
-class LoopTables(ExitStack):
-    """The tables of an iteration. Storing one frees its previous version, and leaving the block frees them all."""
+class ScratchTables(ExitStack):
+    """The working tables of a job. Storing one frees its previous version, and leaving the block frees them all."""
 
     def __init__(self) -> None:
         super().__init__()

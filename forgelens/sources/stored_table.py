@@ -101,7 +101,8 @@ class StoredTable:
             if outdated:
                 survivors = rows.where(F.col("_is_current") & F.col("_load").isin(outdated))
                 self._write(survivors, None, _number(loads[-1]) + 1)
-        for load in self._stored_loads() - (set(self._live_loads()) - set(outdated)):
+        # The oldest go first, so that a stop in between brings no replaced row back.
+        for load in sorted(self._stored_loads() - (set(self._live_loads()) - set(outdated))):
             filesystem.move(self.spark, f"{self.path}/_load={load}", f"{self.path}/_retired/{load}")
 
     def _write(

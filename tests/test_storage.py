@@ -125,7 +125,7 @@ def test_staged_rows_are_gone_after_their_block(spark, rows):
 
 
 def test_a_loop_keeps_only_the_latest_version_of_a_table(rows):
-    with scratch.LoopTables() as tables:
+    with scratch.ScratchTables() as tables:
         first = tables.store("state", rows(("a", 1)))
         second = tables.store("state", first.withColumn("value", F.col("value") + 1))
         first_file, second_file = (Path(state.inputFiles()[0].removeprefix("file:")) for state in (first, second))
