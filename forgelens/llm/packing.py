@@ -138,12 +138,15 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-def packing_manifest(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
-    """Where each piece of each document goes. A checksum, ``ids_crc32``, travels in place of its ids."""
-    pieces = cut_pieces(docs, tokenizer_path, capacity)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
+def pack_documents(
+    docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TOKENS, keep_ids: bool = True
+) -> DataFrame:
+    """Cut documents into pieces and pack those. Without ``keep_ids``, only the checksum ``ids_crc32`` is moved."""
+    pieces = cut_pieces(docs, tokenizer_path, capacity).withColumn("ids_crc32", F.crc32("ids"))
+    packed = pack(pieces if keep_ids else pieces.drop("ids"), capacity)
+    return packed.select(sorted(packed.columns, key=lambda name: name == "ids"))
 
 
 def query_best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every document in sequences of 4,096 tokens."""
-    return packing_manifest(read_documents(spark, data_dir), default_tokenizer())
+    return pack_documents(read_documents(spark, data_dir), default_tokenizer(), keep_ids=False)

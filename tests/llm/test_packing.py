@@ -112,6 +112,6 @@ def test_a_hot_length_is_packed_alike_however_it_is_partitioned(spark):
 
 
 def test_no_documents_give_no_pieces_and_an_overlong_piece_is_refused(spark):
-    assert packing.packing_manifest(corpus(spark, []), tokens.default_tokenizer()).isEmpty()
+    assert packing.pack_documents(corpus(spark, []), tokens.default_tokenizer()).isEmpty()
     with pytest.raises(ValueError, match="from 1 to 8"):
         packing.plan_sequences({9: 1}, 8)
