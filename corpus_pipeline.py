@@ -32,8 +32,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place of every piece of every document in a training sequence."""
-    return packing.packing_manifest(docs, tokens.default_tokenizer())
+    """The token ids of every piece of every document, with its place in a training sequence."""
+    return packing.pack_documents(docs, tokens.default_tokenizer())
 
 
 STAGES = [
