@@ -33,4 +33,4 @@ def test_each_stage_drops_what_it_should_and_nothing_else(spark):
 def test_no_documents_give_no_sequences(spark, tmp_path):
     corpus(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     packed = corpus_pipeline.run(spark, str(tmp_path))
-    assert packed.isEmpty() and "sequence_id" in packed.columns
+    assert packed.isEmpty() and packed.columns[-3:] == ["sequence_id", "offset", "ids"]
