@@ -39,7 +39,7 @@ def equivalent_sql(query: Query) -> str | None:
 
 def sql_beside(module: ModuleType, name: str) -> str | None:
     """The statement in ``sql/<name>.sql`` beside a module, if there is one."""
-    statement = resources.files(module.__package__) / "sql" / f"{name}.sql"
+    statement = resources.files(module) / "sql" / f"{name}.sql"
     if not statement.is_file():
         return None
     text = statement.read_text(encoding="utf-8")
