@@ -1,5 +1,8 @@
 """The corpus tables, and the steps on documents that several operators share."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,15 +50,21 @@ def broadcast_if_small(rows: DataFrame, bytes_per_row: int) -> DataFrame:
 
 
 def store(rows: DataFrame, label: str) -> DataFrame:
-    """Write rows to the shared folder and read them from there; the shuffle files that led to them are freed.
+    """Write rows to the shared folder, free the shuffle files that led to them, and read them from there."""
+    with freeing_shuffles(rows.sparkSession):
+        return materialize(rows, label)
+
 
-    Spark would keep those until the next garbage collection, so a job of several steps would need the disk
-    space of all of them at once.
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, each action frees its shuffle files when it ends.
+
+    Spark would keep them until the next garbage collection, so a job of several steps would need the disk space of
+    all of them at once.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP_SETTING)
-    settings.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
     try:
-        return materialize(rows, label)
+        yield
     finally:
-        settings.set(_SHUFFLE_CLEANUP_SETTING, before)
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)

@@ -5,8 +5,8 @@ Documents that agree in a whole band share a bucket. No bucket is ever paired up
 1. Documents with the same shingles are reduced to one.
 2. Each document is compared with one *hub*, the most central document of its buckets. That settles nearly every
    bucket, a huge group of near copies too, at one comparison a document.
-3. Where a bucket still holds documents of several hubs, an exact prefix filter finds the pairs that can be similar.
-   Documents that only share a passage meet in no prefix.
+3. Where a bucket still holds documents of several hubs, and more than two, an exact prefix filter finds the pairs
+   that can be similar. Documents that only share a passage meet in no prefix.
 
 Every link is checked on the whole texts, and the classes are the connected components of the links.
 """
@@ -15,15 +15,16 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forgelens.llm import dart_minhash
 from forgelens.llm.arrays import Batches, binary_array, mix, owners, small_batches
-from forgelens.llm.corpus import identified_texts, read_documents, store
+from forgelens.llm.corpus import broadcast_if_small, freeing_shuffles, identified_texts, read_documents, store
 from forgelens.llm.dart_minhash import SHINGLE_WORDS, weighted_shingles
 from forgelens.operators.graphs import connected_nodes
 from forgelens.operators.joins import join_skewed
+from forgelens.sources.scratch import ScratchTables
 
 _ROUNDING_SLACK = 1e-9
 
@@ -45,19 +46,15 @@ def find_near_copies(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFr
     and a row without an id is left out. Other columns are ignored.
     """
     texts = identified_texts(docs)
-    sketches = store(sketch(texts, likeness), "sketches")
-    originals = store(sketches.groupBy("digest").agg(F.min("doc_id").alias("doc_id")), "originals")
-    collisions = _collisions(sketches.join(originals, "doc_id", "left_semi"))
-    suspects = store(texts.join(collisions.select("doc_id").distinct(), "doc_id", "left_semi"), "suspects")
-
-    hubs = store(_similar(_hub_pairs(collisions), suspects, likeness), "hubs")
-    unsettled = suspects.join(_unsettled(collisions, hubs), "doc_id")
-    links = store(hubs.union(_similar(_prefix_pairs(unsettled, likeness), suspects, likeness)), "links")
-
-    ends = links.select(F.explode(F.array("doc_id", "other_id")).alias("node"), F.col("other_id").alias("member"))
-    classes = originals.join(connected_nodes(ends), F.col("doc_id") == F.col("node"), "left")
-    classes = classes.select("digest", F.coalesce("component", "doc_id").alias("class_id"))
-    members = store(join_skewed(sketches.select("doc_id", "digest").distinct(), classes, ["digest"]), "classes")
+    with ScratchTables() as tables, freeing_shuffles(docs.sparkSession):
+        sketches = tables.store("sketches", sketch(texts, likeness))
+        originals = tables.store("originals", sketches.groupBy("digest").agg(F.min("doc_id").alias("doc_id")))
+        links = _links(sketches.join(originals, "doc_id", "left_semi"), texts, likeness, tables)
+
+        ends = links.select(F.explode(F.array("doc_id", "other_id")).alias("node"), F.col("other_id").alias("member"))
+        classes = originals.join(connected_nodes(ends), F.col("doc_id") == F.col("node"), "left")
+        classes = classes.select("digest", F.coalesce("component", "doc_id").alias("class_id"))
+        members = store(join_skewed(sketches.select("doc_id", "digest").distinct(), classes, ["digest"]), "classes")
     sizes = members.groupBy("class_id").agg(F.count("*").alias("class_size"))
     return join_skewed(members, sizes, ["class_id"]).select(
         "doc_id", "class_id", "class_size", (F.col("doc_id") == F.col("class_id")).alias("kept")
@@ -86,12 +83,24 @@ def sketch(texts: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     return texts.mapInArrow(sign, "doc_id long, digest binary, buckets array<long>")
 
 
+def _links(sketches: DataFrame, texts: DataFrame, likeness: Likeness, tables: ScratchTables) -> DataFrame:
+    """Similar pairs of ``doc_id`` and ``other_id`` that connect all similar documents with a common bucket."""
+    collisions = tables.store("collisions", _collisions(sketches))
+    suspect_ids = broadcast_if_small(collisions.select("doc_id").distinct(), bytes_per_row=16)
+    suspects = tables.store("suspects", texts.join(suspect_ids, "doc_id", "left_semi"))
+    hubs = tables.store("hubs", _similar(_hub_pairs(collisions), suspects, likeness))
+
+    couples, crowds = _unsettled(collisions, hubs)
+    remaining = couples.union(_prefix_pairs(suspects.join(crowds, "doc_id"), likeness, tables)).distinct()
+    return tables.store("links", hubs.union(_similar(remaining, suspects, likeness)))
+
+
 def _collisions(sketches: DataFrame) -> DataFrame:
     """Each ``doc_id`` in each ``bucket`` that has several, with its ``centrality``: how often it meets another."""
     members = sketches.select("doc_id", F.explode("buckets").alias("bucket"))
     shared = members.groupBy("bucket").agg((F.count("*") - 1).alias("others")).where(F.col("others") > 0)
     centrality = F.sum("others").over(Window.partitionBy("doc_id")).alias("centrality")
-    return store(join_skewed(members, shared, ["bucket"]).select("bucket", "doc_id", centrality), "collisions")
+    return join_skewed(members, shared, ["bucket"]).select("bucket", "doc_id", centrality)
 
 
 def _hub_pairs(collisions: DataFrame) -> DataFrame:
@@ -102,23 +111,34 @@ def _hub_pairs(collisions: DataFrame) -> DataFrame:
     return pairs.where(F.col("doc_id") != F.col("other_id"))
 
 
-def _unsettled(collisions: DataFrame, hubs: DataFrame) -> DataFrame:
-    """The documents, each with its ``hub``, of the buckets that have several hubs. An unlinked one is its own hub."""
+def _unsettled(collisions: DataFrame, hubs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The buckets that have several hubs: those of two as pairs, and the documents of the others with their ``hub``.
+
+    A document that is not linked to a hub is its own.
+    """
     hub = F.coalesce("other_id", "doc_id").alias("hub")
     members = collisions.join(hubs, "doc_id", "left").select("bucket", "doc_id", hub)
-    mixed = members.groupBy("bucket").agg((F.min("hub") < F.max("hub")).alias("is_mixed")).where("is_mixed")
-    return join_skewed(members, mixed, ["bucket"], "left_semi").select("doc_id", "hub").distinct()
+    ends = F.struct(F.max("doc_id").alias("doc_id"), F.min("doc_id").alias("other_id"))
+    buckets = members.groupBy("bucket").agg(_has_several_hubs(), F.when(F.count("*") == 2, ends).alias("pair"))
+    crowds = join_skewed(members, buckets.where("is_mixed AND pair IS NULL"), ["bucket"], "left_semi")
+    return buckets.where("is_mixed AND pair IS NOT NULL").select("pair.*"), crowds.select("doc_id", "hub").distinct()
+
 
+def _has_several_hubs() -> Column:
+    return (F.min("hub") < F.max("hub")).alias("is_mixed")
 
-def _prefix_pairs(texts: DataFrame, likeness: Likeness) -> DataFrame:
+
+def _prefix_pairs(texts: DataFrame, likeness: Likeness, tables: ScratchTables) -> DataFrame:
     """All pairs of texts with different hubs that may reach the threshold t (Xiao et al., 2008).
 
     With shingles ordered rarest first, all that two texts share lies in the ``rest`` from their first common shingle
     on. That must be t / (1 + t) of their two totals, and so at least 2t / (1 + t) of the lighter text.
     """
     threshold = likeness.threshold - _ROUNDING_SLACK
-    prefixes = _prefixes(texts, likeness.words_per_shingle, threshold)
-    main_hubs = prefixes.groupBy("shingle").agg(F.mode("hub", deterministic=True).alias("main_hub"))
+    shingles = tables.store("shingles", _shingle_rows(texts, likeness.words_per_shingle))
+    prefixes = tables.store("shingles", _prefixes(shingles, threshold))
+    followings = prefixes.groupBy("shingle", "hub").count()
+    main_hubs = followings.groupBy("shingle").agg(F.max(F.struct("count", "hub"))["hub"].alias("main_hub"))
     prefixes = join_skewed(prefixes, main_hubs, ["shingle"]).withColumn("is_main", F.col("hub") == F.col("main_hub"))
 
     # The texts of a shingle's main hub are linked already. The second join key keeps them from meeting each other.
@@ -135,8 +155,8 @@ def _prefix_pairs(texts: DataFrame, likeness: Likeness) -> DataFrame:
     return pairs.select(F.greatest(*ids).alias("doc_id"), F.least(*ids).alias("other_id")).distinct()
 
 
-def _prefixes(texts: DataFrame, words_per_shingle: int, threshold: float) -> DataFrame:
-    """Each ``shingle`` that texts of several hubs have, where the ``rest`` is ``threshold`` of its text's ``total``."""
+def _shingle_rows(texts: DataFrame, words_per_shingle: int) -> DataFrame:
+    """Each ``shingle`` of each text, with its ``weight`` and the text's ``total``."""
 
     def list_shingles(batches: Batches) -> Batches:
         for batch in small_batches(batches):
@@ -145,14 +165,17 @@ def _prefixes(texts: DataFrame, words_per_shingle: int, threshold: float) -> Dat
             rows = holders.take(owners(np.diff(shingles.offsets))).append_column("weight", pa.array(shingles.weights))
             yield rows.append_column("shingle", pa.array(shingles.hashes.view(np.int64)))
 
-    schema = "doc_id long, hub long, total double, weight double, shingle long"
-    shingles = store(texts.mapInArrow(list_shingles, schema), "shingles")
-    spread = shingles.groupBy("shingle").agg(F.count("*").alias("holders"), (F.min("hub") < F.max("hub")).alias("joins"))
+    return texts.mapInArrow(list_shingles, "doc_id long, hub long, total double, weight double, shingle long")
+
+
+def _prefixes(shingles: DataFrame, threshold: float) -> DataFrame:
+    """Each ``shingle`` that texts of several hubs have, where the ``rest`` is ``threshold`` of its text's ``total``."""
+    spread = shingles.groupBy("shingle").agg(F.count("*").alias("holders"), _has_several_hubs())
     commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("holders"), "shingle")
-    rests = join_skewed(shingles, spread.where("joins"), ["shingle"]).select(
+    rests = join_skewed(shingles, spread.where("is_mixed"), ["shingle"]).select(
         "shingle", "doc_id", "hub", "total", F.sum("weight").over(commonest_first).alias("rest")
     )
-    return store(rests.where(F.col("rest") >= threshold * F.col("total")), "prefixes")
+    return rests.where(F.col("rest") >= threshold * F.col("total"))
 
 
 def _similar(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from forgelens.llm import dart_minhash, near_dedup
+from forgelens.sources.scratch import ScratchTables
 from tests.compare import rows_of
 from tests.llm.samples import corpus, prose, reworded, sample_texts
 
@@ -89,5 +90,7 @@ def test_neither_a_shared_passage_nor_a_linked_crowd_is_paired_up(spark):
     sharing = {number: f"{prose(1)} {prose(number, 25)}" for number in range(100, 200)}
     crowd = {number: reworded(prose(2), number) for number in range(100)}
     hub = F.when(F.col("doc_id") < 99, 0).otherwise(F.col("doc_id"))
-    pairs = near_dedup._prefix_pairs(corpus(spark, sharing | crowd).withColumn("hub", hub), near_dedup.Likeness())
-    assert rows_of(pairs) == [(99, number) for number in range(99)]
+    texts = corpus(spark, sharing | crowd).withColumn("hub", hub)
+    with ScratchTables() as tables:
+        pairs = rows_of(near_dedup._prefix_pairs(texts, near_dedup.Likeness(), tables))
+    assert pairs == [(99, number) for number in range(99)]
