@@ -74,21 +74,22 @@ def schedule(
     """The place of each measured document in the mixture, which is ordered by ``slot`` and then ``start``.
 
     ``weights`` are whole numbers that sum to at most ``MAX_PERIOD``. The key ``None`` stands for a null source and all
-    sources not named; without it they have no weight and get no slot. A document belongs to the ``block`` in which its
-    ``start`` in its stream lies. The mixture ends where a source would need more than ``epochs`` passes over its
-    documents; documents beyond that are listed too, but not ``kept``. Later passes add rows with a higher ``epoch``.
+    sources not named; without it they get no slot. The weight of a source without documents is ignored.
+
+    A document belongs to the ``block`` in which its ``start`` in its stream lies. The mixture ends where a source would
+    need more than ``epochs`` passes over its documents; documents beyond that are listed too, but not ``kept``. Later
+    passes add rows with a higher ``epoch``.
     """
-    sources = [*sorted(source for source in weights if source is not None), None]
-    shares = [weights.get(source, 0) for source in sources]
-    period = sum(shares)
-    if min(shares) < 0 or period > MAX_PERIOD:
+    if min(weights.values(), default=0) < 0 or sum(weights.values()) > MAX_PERIOD:
         raise ValueError(f"Weights must not be negative, nor sum to more than {MAX_PERIOD}.")
-    slots = pfair_period(shares)
-
+    sources = [*sorted(source for source in weights if source is not None), None]
     named = F.array_position(F.lit(sources[:-1]).cast("array<string>"), F.col("source"))
     sizes = sizes.withColumn("stream", F.when(named > 0, named - 1).otherwise(len(sources) - 1))
     supply = dict(sizes.groupBy("stream").sum("size").collect())
     lengths = [supply.get(stream, 0) for stream in range(len(sources))]
+
+    shares = [weights.get(source, 0) if length else 0 for source, length in zip(sources, lengths)]
+    period, slots = sum(shares), pfair_period(shares)
     first_missing = [(own, -(-epochs * length // block_size)) for own, length in zip(slots, lengths) if own]
     end = min((block // len(own) * period + own[block % len(own)] for own, block in first_missing), default=0)
 

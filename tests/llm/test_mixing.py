@@ -36,7 +36,7 @@ def test_no_source_is_ever_a_whole_block_from_its_share(weights):
 def test_the_mixture_keeps_its_weights_until_a_source_runs_out(spark):
     weights = {"web": 5, "code": 2, "books": 1}
     sizes = mixing.measure_documents(equal_documents(spark, web=900, code=60, books=200, unwanted=5))
-    placed = mixing.schedule(sizes, weights, block_size=30)
+    placed = mixing.schedule(sizes, {**weights, "absent": 3}, block_size=30)
 
     blocks = rows_of(placed.where("kept").select("slot", "source", "release", "deadline").distinct())
     assert [slot for slot, *_ in blocks] == list(range(len(blocks)))
