@@ -12,6 +12,8 @@ def build_session(app_name: str = "forgelens") -> SparkSession:
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         # Beyond 2,000 partitions Spark records only average block sizes, which would hide a hot key.
         .config("spark.shuffle.accurateBlockSkewedFactor", "5")
+        # Recording the Python call site of every column expression costs more than planning a short job.
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .getOrCreate()
     )
