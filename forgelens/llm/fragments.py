@@ -5,21 +5,23 @@ Neighbouring windows mostly share their anchor, and a *fragment* is such a run o
 anchor brings all equal windows together while moving each byte about four times, instead of once for each window.
 """
 
+import pickle
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from numpy.lib.stride_tricks import sliding_window_view
 
-from forgelens.llm.arrays import GOLDEN, bounds, distinct_ids, group_least, mix, ranges, run_starts, utf8_bytes
+from forgelens.llm.arrays import GOLDEN, bounds, distinct_ids, group_least, mix, owners, ranges, run_starts, utf8_bytes
 
 _PLACE_BITS = 17
 _WINDOWS_AT_ONCE = 2**16
 
 
 class Geometry(NamedTuple):
-    """The bytes in a window, at most 128, and in its anchor, at least 8. Longer anchors are rarer but cut more often."""
+    """The bytes in a window, at most 128, and in its anchor, at least 8. Longer anchors are rarer but cost more."""
 
     window: int = 50
     anchor: int = 16
@@ -45,6 +47,15 @@ class Spans(NamedTuple):
         starts, ends = starts[opens], ends[np.roll(opens, -1)]
         return Spans(ids[starts >> 32], starts & 0xFFFFFFFF, ends & 0xFFFFFFFF)
 
+    def packed(self) -> bytes:
+        """The spans in compressed form, for another task of the job."""
+        return _compress(tuple(self))
+
+    @staticmethod
+    def unpacked(content: bytes) -> "Spans":
+        """Undo :meth:`packed`."""
+        return Spans(*_decompress(content))
+
 
 class Fragments(NamedTuple):
     """Fragments as rows of bytes with the anchor in the middle, and zeros before ``first`` and from ``end`` on.
@@ -61,6 +72,25 @@ class Fragments(NamedTuple):
     copies: np.ndarray
     origins: np.ndarray
 
+    def is_text(self) -> np.ndarray:
+        """Which bytes of the rows belong to their fragments."""
+        columns = np.arange(self.rows.shape[1], dtype=np.uint8)
+        return (columns >= self.first[:, None]) & (columns < self.end[:, None])
+
+    def packed(self) -> bytes:
+        """The fragments for another task of the job. Text compresses best alone and without the zeros around it."""
+        numbers = _compress((self.rows.shape, *self._replace(rows=None)))
+        return pickle.dumps((numbers, zstandard.compress(self.rows[self.is_text()])))
+
+    @staticmethod
+    def unpacked(content: bytes) -> "Fragments":
+        """Undo :meth:`packed`."""
+        numbers, text = pickle.loads(content)
+        shape, *columns = _decompress(numbers)
+        fragments = Fragments(*columns)._replace(rows=np.zeros(shape, np.uint8))
+        fragments.rows[fragments.is_text()] = np.frombuffer(zstandard.decompress(text), np.uint8)
+        return fragments
+
     def take(self, numbers: np.ndarray) -> "Fragments":
         """The fragments with the given numbers."""
         origins = self.origins[ranges(bounds(self.copies)[numbers], self.copies[numbers])]
@@ -125,7 +155,8 @@ def cut_fragments(batch: pa.RecordBatch, geometry: Geometry, crowded: np.ndarray
 
         is_crowded = np.searchsorted(crowded, routes, "right") > np.searchsorted(crowded, routes)
         pieces = np.where(crosses_texts, 0, np.where(is_crowded, counts, 1))
-        text, anchors, routes, is_crowded, counts = (x.repeat(pieces) for x in (text, anchors, routes, is_crowded, counts))
+        run = owners(pieces)
+        text, anchors, routes, is_crowded, counts = text[run], anchors[run], routes[run], is_crowded[run], counts[run]
         first = (ranges(starts, pieces) - anchors + margin).astype(np.uint8)
         end = (first + np.where(is_crowded, 1, counts) + window - 1).astype(np.uint8)
         rows = rows_at[begin + anchors] * ((columns >= first[:, None]) & (columns < end[:, None]))
@@ -134,6 +165,14 @@ def cut_fragments(batch: pa.RecordBatch, geometry: Geometry, crowded: np.ndarray
         yield Fragments(routes, doc_ids[text], first, end, rows, np.ones(len(rows), np.int32), origins)
 
 
+def _compress(columns: tuple) -> bytes:
+    return zstandard.compress(pickle.dumps(columns, protocol=5))
+
+
+def _decompress(content: bytes) -> tuple:
+    return pickle.loads(zstandard.decompress(content))
+
+
 def _anchors(content: np.ndarray, geometry: Geometry) -> tuple[np.ndarray, np.ndarray]:
     """The hash at each place, and for each window its least hash, with the low bits replaced by its leftmost place."""
     eight_bytes_at = np.ndarray(len(content) - 7, "<u8", content, strides=(1,))

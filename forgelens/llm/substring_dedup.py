@@ -8,15 +8,13 @@
 """
 
 import math
-import pickle
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
-import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from forgelens.llm.arrays import (
@@ -39,8 +37,8 @@ from forgelens.session import parallelism
 from forgelens.sources import filesystem
 from forgelens.sources.scratch import scratch_path
 
-_PARCELS = pa.schema({"shard": pa.int64(), "is_spans": pa.bool_(), "content": pa.binary()})
-_PARCELS_DDL = "shard long, is_spans boolean, content binary"
+_PARCELS = pa.schema({"shard": pa.int32(), "is_spans": pa.bool_(), "content": pa.binary()})
+_PARCELS_DDL = "shard int, is_spans boolean, content binary"
 _FRAGMENTS_PER_SENDING = 2**18
 _MAX_CROWDED_ANCHORS = 2**22
 _SAMPLED_PER_CROWDED_ANCHOR = 100
@@ -49,14 +47,14 @@ _SAMPLED_PER_CROWDED_ANCHOR = 100
 class Sharding(NamedTuple):
     """How the work is divided. None of this changes the result.
 
-    A shard gets the fragments of about ``text_bytes`` of the corpus. One shuffle sends to at most ``fan_out`` shards, so
-    that parcels stay large enough to compress; a larger corpus takes more shuffles. The suffix sorter keeps
+    A shard gets the fragments of about ``text_bytes`` of the corpus. One shuffle sends to at most ``fan_out`` shards,
+    so that parcels stay large enough to compress; a larger corpus takes more shuffles. The suffix sorter keeps
     ``memory_bytes`` in memory and the rest in ``spill_dir``, a mounted folder. That defaults to the shared working
     folder if it is a mounted one; without any, the sorter stays in memory.
     """
 
-    text_bytes: int = 6 * 2**20
-    fan_out: int = 10_000
+    text_bytes: int = 4 * 2**20
+    fan_out: int = 2**14
     memory_bytes: int = 64 * 2**20
     spill_dir: str | None = None
 
@@ -90,10 +88,11 @@ def repeated_spans(texts: DataFrame, geometry: Geometry = Geometry(), sharding:
         for fragments in _sendings(batches, geometry, crowded.value):
             yield _parcels(fragments._replace(route=(fragments.route % np.uint64(shards)).astype(np.uint32)), reach)
 
-    parcels = texts.mapInArrow(send, _PARCELS_DDL)
+    # A task that is run again must send the same parcels, in whatever order its rows arrive.
+    parcels = texts.sortWithinPartitions("doc_id").mapInArrow(send, _PARCELS_DDL)
     while reach > 1:
         reach //= sharding.fan_out
-        parcels = _forward(parcels, reach)
+        parcels = _forward(_delivered(parcels, shards), reach)
 
     with filesystem.temporary_folder(spark, scratch_path(spark, "suffix-queues")) as folder:
         spill_dir = sharding.spill_dir or (folder.removeprefix("file:") if urlparse(folder).scheme == "file" else None)
@@ -106,7 +105,7 @@ def repeated_spans(texts: DataFrame, geometry: Geometry = Geometry(), sharding:
                 found += [copies, *_later_windows(arrived, geometry, Workspace(spill_dir, sharding.memory_bytes))]
             return pa.table(joined(found).merged()._asdict())
 
-        spans = parcels.groupBy("shard").applyInArrow(search, "doc_id long, start long, end long")
+        spans = _delivered(parcels, shards).applyInArrow(search, "doc_id long, start long, end long")
         # A document's spans come from all shards, so there is nothing to gather before the shuffle.
         by_document = spans.repartition("doc_id").groupBy("doc_id")
         return store(by_document.agg(F.collect_list(F.struct("start", "end")).alias("spans")), "repeats")
@@ -144,11 +143,10 @@ def _sendings(batches: Batches, geometry: Geometry, crowded: np.ndarray) -> Iter
 
 
 def _parcels(fragments: Fragments, reach: int) -> pa.RecordBatch:
-    """One parcel for every ``reach`` consecutive shards, addressed to any one of them, and one of the spans of copies."""
+    """A parcel for every ``reach`` consecutive shards, addressed to any of them, and one with the spans of copies."""
 
     def parcel(shard: int, columns: Fragments | Spans) -> dict:
-        content = zstandard.compress(pickle.dumps(tuple(columns), protocol=5))
-        return {"shard": shard, "is_spans": isinstance(columns, Spans), "content": content}
+        return {"shard": shard, "is_spans": isinstance(columns, Spans), "content": columns.packed()}
 
     fragments, copies = fragments.collapsed()
     lot = int(mix(fragments.doc_id.view(np.uint64)).sum())
@@ -156,7 +154,12 @@ def _parcels(fragments: Fragments, reach: int) -> pa.RecordBatch:
     return pa.RecordBatch.from_pylist([*rows, parcel(rows[lot % len(rows)]["shard"], copies)], _PARCELS)
 
 
-def _forward(parcels: DataFrame, reach: int) -> DataFrame:
+def _delivered(parcels: DataFrame, shards: int) -> GroupedData:
+    """One task for each shard. Hashing would give some tasks several."""
+    return parcels.repartitionById(shards, "shard").groupBy("shard")
+
+
+def _forward(parcels: GroupedData, reach: int) -> DataFrame:
     """Sort what each shard received into parcels for narrower ranges of shards."""
 
     def repack(shard: pa.Table) -> pa.Table:
@@ -164,12 +167,12 @@ def _forward(parcels: DataFrame, reach: int) -> DataFrame:
         onward = pa.Table.from_batches([_parcels(joined(arrived), reach)] if arrived else [], _PARCELS)
         return pa.concat_tables([onward, shard.filter(shard["is_spans"]).cast(_PARCELS)])
 
-    return parcels.groupBy("shard").applyInArrow(repack, _PARCELS_DDL)
+    return parcels.applyInArrow(repack, _PARCELS_DDL)
 
 
 def _opened[Columns: (Fragments, Spans)](shard: pa.Table, kind: type[Columns]) -> list[Columns]:
     contents = shard["content"].filter(shard["is_spans"].to_numpy() == (kind is Spans))
-    return [kind(*pickle.loads(zstandard.decompress(content.as_buffer()))) for content in contents]
+    return [kind.unpacked(content.as_py()) for content in contents]
 
 
 def _contested(fragments: Fragments, geometry: Geometry) -> Fragments:
@@ -191,8 +194,7 @@ def _later_windows(fragments: Fragments, geometry: Geometry, workspace: Workspac
     """The spans of the windows that a fragment of an earlier document has too."""
     fragments = _contested(fragments, geometry)
     lengths = (fragments.end - fragments.first).astype(np.int64)
-    offsets, columns = bounds(lengths), np.arange(fragments.rows.shape[1], dtype=np.uint8)
-    text = fragments.rows[(columns >= fragments.first[:, None]) & (columns < fragments.end[:, None])]
+    text, offsets = fragments.rows[fragments.is_text()], bounds(lengths)
     classes = prefix_classes(text, geometry.window, workspace)
 
     def windows() -> Iterator[tuple[np.ndarray, np.ndarray]]:
