@@ -80,7 +80,8 @@ def format_conversations(turns: DataFrame, costs: Costs = Costs(), turns_per_par
 
     Turns go by ``turn``, nulls first, and ties by role and text. A repeated row counts once, a null text is empty, a
     null or unknown role must be relabelled, and rows without a ``conv_id`` form one conversation. Markers within a
-    text lose their bars, so that no text can forge a turn. Other columns are ignored.
+    text lose their bars, so that no text can forge a turn; otherwise texts of any length stay whole. Other columns are
+    ignored, and an empty table gives no rows.
     """
     turns = turns.select("conv_id", "turn", _known_role().alias("role"), text_or_empty().alias("text"))
     steps = {role: _turn_step(role, costs) for role in (None, *FOLLOWERS)}

@@ -41,7 +41,7 @@ def identified_texts(docs: DataFrame) -> DataFrame:
 def keep_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Each document that ``verdicts`` marks as ``kept``, once, with all its columns."""
     kept = store(verdicts.where("kept").select("doc_id"), "kept-ids")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return docs.join(kept, docs["doc_id"] == kept["doc_id"], "left_semi").dropDuplicates(["doc_id"])
 
 
 def broadcast_if_small(rows: DataFrame, bytes_per_row: int) -> DataFrame:

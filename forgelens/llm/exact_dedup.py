@@ -86,8 +86,9 @@ def mark_copies(digests: DataFrame, index: DataFrame, lookups_per_task: int = DI
 def find_copies(docs: DataFrame, index: DataFrame | None = None) -> DataFrame:
     """:func:`mark_copies` for documents. Without an ``index``, the half with the lower ids is the history.
 
-    Of equal texts the least id then stays. A null text equals the empty one, a repeated row counts once, and a row
-    without an id is left out. Other columns are ignored.
+    Of equal texts the least id then stays. Texts of any length are compared whole, and a null text equals the empty
+    one. A repeated row counts once, a row without an id is left out, other columns are ignored, and an empty table
+    gives no rows.
     """
     digests = digest_documents(docs)
     if index is None:

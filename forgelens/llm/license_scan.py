@@ -68,8 +68,9 @@ def scan_licenses(docs: DataFrame, wordings: DataFrame | None = None) -> DataFra
 
     ``whole_text_license`` is the licence that the entire text is, and ``canonical_sha256`` the digest of that text.
     ``wordings`` has the columns of :func:`known_licenses`, which is the default; a wording that several licences
-    share finds them all. Without a match, as for a null or empty text, the list is empty and the terms are null. A
-    repeated row counts once, a row without an id is left out, and other columns are ignored.
+    share finds them all. Texts of any length are read whole. Without a match, as for a null or empty text, the list is
+    empty and the terms are null. A repeated row counts once, a row without an id is left out, other columns are
+    ignored, and an empty table gives no rows.
     """
     known = store(license_digests(known_licenses(docs.sparkSession) if wordings is None else wordings), "licenses")
     known = broadcast_if_small(known, bytes_per_row=256)

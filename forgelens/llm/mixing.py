@@ -115,7 +115,12 @@ def schedule(
 
 
 def mix_documents(docs: DataFrame, weights: Weights | None = None, block_size: int = BLOCK_BYTES) -> DataFrame:
-    """The documents of the mixture in its order, with all their columns. The default is :func:`capped_weights`."""
+    """The documents of the mixture in its order, with all their columns. The default is :func:`capped_weights`.
+
+    A null text is empty, and a document longer than a block stays whole and uses up the blocks that it runs into.
+    Documents are shuffled by their ids, so there are no ties. A repeated row counts once, a row without an id is left
+    out, other columns pass through whatever they are called, and an empty table gives no rows.
+    """
     sizes = measure_documents(docs)
     weights = capped_weights(sizes, block_size=block_size) if weights is None else weights
     places = store(schedule(sizes, weights, block_size).where("kept").select("doc_id", "slot", "start"), "mixture")

@@ -41,9 +41,10 @@ class Likeness(NamedTuple):
 def find_near_copies(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """Each ``doc_id`` with its ``class_id``, the least id that near copies chain it to, and the ``class_size``.
 
-    That least document is the one ``kept``. Similarity is the weighted Jaccard similarity of word shingles. Null and
-    empty texts form one class, a text shorter than a shingle matches only its copies, a repeated row counts once,
-    and a row without an id is left out. Other columns are ignored.
+    That least document is the one ``kept``. Similarity is the weighted Jaccard similarity of all word shingles, however
+    long a text is, and exactly the threshold counts. Null and empty texts form one class, and a text shorter than a
+    shingle matches only its copies. A repeated row counts once, a row without an id is left out, other columns are
+    ignored, and an empty table gives no rows.
     """
     texts = identified_texts(docs)
     with ScratchTables() as tables, freeing_shuffles(docs.sparkSession):

@@ -141,7 +141,11 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 def pack_documents(
     docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TOKENS, keep_ids: bool = True
 ) -> DataFrame:
-    """Cut documents into pieces and pack those. Without ``keep_ids``, only the checksum ``ids_crc32`` is moved."""
+    """Cut documents into pieces and pack those. Without ``keep_ids``, only the checksum ``ids_crc32`` is moved.
+
+    A null or empty text is one piece of one id, and a very long one as many pieces as it takes. A repeated row is
+    packed again, a row without an id is left out, other columns are ignored, and an empty table gives no rows.
+    """
     pieces = cut_pieces(docs, tokenizer_path, capacity).withColumn("ids_crc32", F.crc32("ids"))
     packed = pack(pieces if keep_ids else pieces.drop("ids"), capacity)
     return packed.select(sorted(packed.columns, key=lambda name: name == "ids"))

@@ -134,15 +134,16 @@ def verdict(cascade: Sequence[Rule], report: Sequence[str] = ()) -> Column:
 def judge_documents(docs: DataFrame, rules: Sequence[Rule] = RULES, report: Sequence[str] = ()) -> DataFrame:
     """Each row's ``doc_id``, the rule it is ``rejected_by``, the measures to ``report`` and whether it is ``kept``.
 
-    Every row is judged alone, repeated rows and those without an id too, and nothing is shuffled. A null text is
-    empty. Of several broken rules, the one that is named depends on their measured order.
+    Every row is judged alone, on its whole text of any length; so are repeated rows and those without an id, and
+    nothing is shuffled. A null text is empty, and so too short. Of several broken rules, the one that is named depends
+    on their measured order. Other columns are ignored, and an empty table gives no rows.
     """
     judged = docs.select("doc_id", verdict(order_rules(docs, rules), report).alias("verdict"))
     return judged.select("doc_id", "verdict.*", F.isnull("verdict.rejected_by").alias("kept"))
 
 
 def drop_low_quality(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
-    """The rows that break no rule, with all their columns."""
+    """The rows that :func:`judge_documents` would keep, with all their columns, whatever those are called."""
     return docs.where(verdict(order_rules(docs, rules))["rejected_by"].isNull())
 
 

@@ -65,7 +65,8 @@ def scan_versions(
     """Each row's ``keys``, such as a path and a commit, with the ``findings`` in its ``text``.
 
     A finding has a ``kind``, a ``start`` and an exclusive ``end`` in code points from 0. Findings are ordered by start,
-    then as the rules are listed. A null text is empty, keys may be null, and a repeated row is reported again.
+    then as the rules are listed. Texts of any length are scanned whole, and a null one is empty. Keys may be null, a
+    repeated row is reported again, other columns are ignored, and an empty table gives no rows.
 
     What is scanned anew is appended to the ledger. Each entry is true by itself and may come twice, so a run that
     stops halfway, or two runs at once, do no harm.

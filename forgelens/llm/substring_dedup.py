@@ -63,8 +63,10 @@ def remove_repeats(docs: DataFrame, geometry: Geometry = Geometry(), sharding: S
     """Each ``doc_id`` with its ``n_bytes``, the ``removed`` spans of those, and the bytes that are ``kept``.
 
     A byte is removed if it lies in a window that also occurs in a document with a smaller id, judged on the input.
-    Spans are maximal, sorted, and may cut through a character. A null text is empty, and one shorter than a window
-    stays whole. A repeated row gives its result again, a row without an id is left out, and other columns are ignored.
+    Spans are maximal, sorted, and may cut through a character. A null text is empty, one shorter than a window stays
+    whole, and a very long one is searched whole, a stretch at a time. A repeated row gives its result again; rows that
+    share only an id are one document, and are each cut at all its spans. A row without an id is left out, other columns
+    are ignored, and an empty table gives no rows.
     """
     texts = identified_texts(docs)
     spans = repeated_spans(texts, geometry, sharding)
@@ -219,7 +221,8 @@ def _cut_out(batches: Batches) -> Batches:
         content, offsets = utf8_bytes(batch["text"])
         listed = batch["spans"].flatten()
         rows = batch["spans"].value_parent_indices().to_numpy()
-        rows, starts, ends = Spans(rows, listed.field("start").to_numpy(), listed.field("end").to_numpy()).merged()
+        starts, ends = (np.minimum(listed.field(edge).to_numpy(), np.diff(offsets)[rows]) for edge in ("start", "end"))
+        rows, starts, ends = Spans(*(column[starts < ends] for column in (rows, starts, ends))).merged()
         first_spans = np.searchsorted(rows, np.arange(len(batch) + 1))
         kept = np.delete(content, ranges(offsets[rows] + starts, ends - starts))
         removed = pa.StructArray.from_arrays([starts, ends], ["start", "end"])

@@ -65,7 +65,11 @@ def train(
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
-    """Each row's ``doc_id`` with the ``score`` of its whole text, from 0 to 1. A null text is empty."""
+    """Each row's ``doc_id`` with the ``score`` of its whole text, however long, from 0 to 1.
+
+    A null or empty text gets the score of the bias alone. Repeated rows and rows without an id are scored like any
+    other, other columns are ignored, and an empty table gives no rows.
+    """
     shared_model = docs.sparkSession.sparkContext.broadcast(tuple(model))
 
     def score_batches(batches: Batches) -> Batches:

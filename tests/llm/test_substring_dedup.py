@@ -78,6 +78,15 @@ def test_a_crowded_anchor_is_spread_without_changing_the_result(spark):
     ]
 
 
+def test_rows_that_share_an_id_never_cut_into_other_texts(spark):
+    docs = corpus(spark, [(1, prose(1)), (2, "short"), (2, f"a new start: {prose(1)}"), (3, prose(3))], partitions=1)
+    assert rows_of(remove_repeats(docs).where("doc_id > 1"), "doc_id", "kept") == [
+        (2, b"a new start: "),
+        (2, b"short"),
+        (3, prose(3).encode()),
+    ]
+
+
 def test_nothing_to_remove(spark):
     assert remove_repeats(corpus(spark, [])).isEmpty()
     assert rows_of(remove_repeats(corpus(spark, {1: "short", 2: "short"})), "kept") == [(b"short",)] * 2
