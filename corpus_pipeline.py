@@ -1,8 +1,9 @@
 """From raw documents to packed training sequences: filter, deduplicate, mix and pack.
 
-Each stage takes all that the stage before it kept. All but the last return the columns of the documents, whatever
-those are. A null text counts as empty, so the first stage drops it; the second drops repeated rows and rows without an
-id; of equal or nearly equal texts the least id stays; and no documents give no pieces.
+Each stage takes all that the stage before it kept, and reads texts of any length whole. All but the last return the
+columns of the documents, whatever those are called, and all give no rows for an empty table. A null text counts as
+empty, so the first stage drops it; the second drops repeated rows and rows without an id; of equal or nearly equal
+texts the least id stays; and a null source is mixed like any other.
 """
 
 from pyspark.sql import DataFrame, SparkSession
