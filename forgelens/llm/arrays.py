@@ -91,3 +91,5 @@ def small_batches(batches: Batches, max_bytes: int = 2**20, max_rows: int = 4096
             rows = min(max(fitting, 1), max_rows)
             yield batch.slice(start, rows)
             start += rows
+        # A worker outlives its task, and Arrow's allocator would hold on to all that the task ever used.
+        pa.default_memory_pool().release_unused()
