@@ -60,9 +60,9 @@ def item_count(body: Column) -> Column:
     return F.array_size(page_items(body)).cast("long")
 
 
-def record_json(*fields: Column | str) -> Column:
-    """Columns as one JSON object, null fields included."""
-    return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
+def record_json(record: Column) -> Column:
+    """A struct as one JSON object, null fields included."""
+    return F.to_json(record, {"ignoreNullFields": "false"})
 
 
 def page_body(records: Column) -> Column:

@@ -50,7 +50,7 @@ def gather_pages(placed: DataFrame, keys: Sequence[str], page_size: int) -> Data
     """
     first, last, page = F.col("place"), F.col("place") + F.col("copies") - 1, F.col("page").cast("long")
     on_page = F.least(last, page * page_size) - F.greatest(first - 1, (page - 1) * page_size)
-    pieces = F.array_sort(F.collect_list(F.struct("place", "record", on_page.cast("int").alias("copies"))))
+    pieces = F.sort_array(F.collect_list(F.struct("place", "record", on_page.cast("int").alias("copies"))))
     records = F.flatten(F.transform(pieces, lambda piece: F.array_repeat(piece["record"], piece["copies"])))
     return (
         placed.withColumn("page", F.explode(F.sequence(page_of(first, page_size), page_of(last, page_size))))

@@ -3,6 +3,7 @@
 import operator
 from collections.abc import Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,26 +16,32 @@ def bucket_of(key: str) -> Column:
     return F.pmod(F.hash(key), F.lit(BUCKETS))
 
 
-def key_ranges(wanted: DataFrame, keys: Sequence[str]) -> dict[int, Column]:
-    """For each bucket that the first key of ``wanted`` falls in, a condition that all its keys there meet.
+class KeyRanges(NamedTuple):
+    """The ``buckets`` of some wanted keys, and a ``condition`` that all of those keys meet."""
 
-    The conditions are ranges of the keys, times aside, which Parquet can use to skip files and row groups. They
-    are exact for one key, and grow looser with more; a join still has to pick the rows.
-    """
-    ranged = [name for name, kind in wanted.select(*keys).dtypes if kind in ("string", "date", "bigint")]
-    limits = (F.struct(F.min(name), F.max(name), F.bool_or(F.isnull(name))) for name in ranged)
-    found = wanted.groupBy(bucket_of(keys[0])).agg(F.count("*"), *limits).collect()
-
-    def within(name: str, least, greatest, has_null: bool) -> Column:
-        in_range = F.col(name).between(least, greatest)
-        return in_range | F.isnull(name) if has_null else in_range
+    buckets: list[int]
+    condition: Column
 
-    return {
-        bucket: reduce(operator.and_, (within(name, *limit) for name, limit in zip(ranged, own)), F.lit(True))
-        for bucket, _, *own in found
-    }
 
+def key_ranges(wanted: DataFrame, keys: Sequence[str]) -> KeyRanges:
+    """Sum up the keys of ``wanted`` by the bucket of the first, as ranges by which Parquet can skip row groups.
 
-def in_any(ranges: dict[int, Column]) -> Column:
-    """Whether a row lies in any of the :func:`key_ranges`."""
-    return reduce(operator.or_, ranges.values(), F.lit(False))
+    The ranges are exact for a few keys and grow looser with more; a join still has to pick the rows.
+    """
+    ranged = [name for name, kind in wanted.select(*keys).dtypes if kind in ("string", "date", "bigint")]
+    limits = (F.struct(F.min(name), F.max(name), F.bool_or(F.isnull(name))).alias(name) for name in ranged)
+    found = wanted.groupBy(bucket_of(keys[0])).agg(F.count("*"), *limits).collect()
+    conditions = (_within(name, [row[name] for row in found]) for name in ranged)
+    return KeyRanges([row[0] for row in found], reduce(operator.and_, conditions, F.lit(bool(found))))
+
+
+def _within(name: str, limits: Sequence[tuple]) -> Column:
+    """Whether a column lies in any of the ranges, which are merged where they overlap."""
+    merged: list[list] = []
+    for least, greatest, _ in sorted(limit for limit in limits if limit[0] is not None):
+        if merged and least <= merged[-1][1]:
+            merged[-1][1] = max(merged[-1][1], greatest)
+        else:
+            merged.append([least, greatest])
+    is_wanted_null = F.isnull(name) if any(has_null for *_, has_null in limits) else F.lit(False)
+    return reduce(operator.or_, (F.col(name).between(*ends) for ends in merged), is_wanted_null)

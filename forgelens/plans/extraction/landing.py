@@ -72,8 +72,11 @@ def land_snapshot(zone: RawZone, runs: DataFrame, pages_of: PageSource, sources:
     ``pages_of`` gives the pages of those ``sources``, from tables or from the API.
     """
     runs = materialize(latest_runs(runs), "runs")
-    zone.replace(source_folders(runs, *sources), pages_of(runs))
-    return extraction_summary(landed_files(zone, runs, *SOURCES), expected=runs).drop("broken_pages")
+    written = zone.replace(source_folders(runs, *sources), pages_of(runs))
+    files = with_plain_names(zone.read(written.select("path")))
+    if landed_earlier := [source for source in SOURCES if source not in sources]:
+        files = files.union(landed_files(zone, runs, *landed_earlier))
+    return extraction_summary(files, expected=runs).drop("broken_pages")
 
 
 def reland_commits(zone: RawZone, runs: DataFrame, raw_commits: DataFrame) -> DataFrame:

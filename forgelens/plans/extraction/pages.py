@@ -15,7 +15,7 @@ from forgelens.functions.page_paths import page_file_name, page_path
 from forgelens.operators.concurrency import side_by_side
 from forgelens.operators.joins import join_skewed, stack
 from forgelens.operators.paging import gather_pages, page_of, place_in_small_groups, place_records, position_on_page
-from forgelens.operators.pruning import in_any, key_ranges
+from forgelens.operators.pruning import key_ranges
 from forgelens.operators.ranking import number_rows
 from forgelens.plans.extraction.runs import (
     commits_in_window,
@@ -47,7 +47,7 @@ def with_record_json(records: DataFrame) -> DataFrame:
     """Add ``record``, the JSON text to land, unless the rows still have the text that they came in."""
     if "record" in records.columns:
         return records
-    return records.withColumn("record", record_json(*(name for name in records.columns if name not in _PROVENANCE)))
+    return records.withColumn("record", record_json(_as_record(records)))
 
 
 def with_page_path(pages: DataFrame) -> DataFrame:
@@ -117,16 +117,24 @@ def _repo_pages(
     small, large = listed.where(is_small), listed.where(~is_small)
 
     # A blank record gives every listed repository a page 1, which shows that it was asked for.
-    records = stack([with_record_json(scope(offered, small)), small.select(SNAPSHOT_REPO)])
-    pages = _pages(place_in_small_groups(records, SNAPSHOT_REPO, order), source, page_size)
-    if ranges := key_ranges(large, SNAPSHOT_REPO):
-        records = join_skewed(with_record_json(scope(offered.where(in_any(ranges)), large)), large, SNAPSHOT_REPO)
+    records = stack([scope(offered, small).withColumn("record", _as_record(offered)), small.select(SNAPSHOT_REPO)])
+    # Records are smaller as structs, so they become text only after the shuffle.
+    placed = place_in_small_groups(records, SNAPSHOT_REPO, order).withColumn("record", record_json(F.col("record")))
+    pages = _pages(placed, source, page_size)
+
+    has_large, near_large = key_ranges(large, SNAPSHOT_REPO)
+    if has_large:
+        records = join_skewed(with_record_json(scope(offered.where(near_large), large)), large, SNAPSHOT_REPO)
         blanks = large.select(*SNAPSHOT_REPO, F.lit(1).alias("place"), F.lit(1).alias("copies"))
         placed = stack([place_records(records, SNAPSHOT_REPO, band, order), blanks])
         pages = pages.union(_pages(placed, source, page_size))
     return pages
 
 
+def _as_record(records: DataFrame) -> Column:
+    return F.struct(*(name for name in records.columns if name not in _PROVENANCE))
+
+
 def _pages(placed: DataFrame, source: str, page_size: int) -> DataFrame:
     pages = gather_pages(placed, SNAPSHOT_REPO, page_size).withColumns(
         {"source": F.lit(source), "records": F.array_compact("records")}

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from forgelens.defaults import REPO_LIMIT, WINDOW_DAYS
 from forgelens.functions.times import SECONDS_PER_DAY, parse_instant
 from forgelens.operators.joins import join_skewed
-from forgelens.operators.pruning import in_any, key_ranges
+from forgelens.operators.pruning import key_ranges
 from forgelens.operators.ranking import first_per_key, map_side_limit, top_per_group
 from forgelens.schemas import SNAPSHOT, SNAPSHOT_REPO, TABLE_SCHEMAS
 
@@ -56,7 +56,7 @@ def window_start() -> Column:
 
 def near_snapshots(runs: DataFrame) -> Column:
     """A filter that lets a scan skip the organisations and dates that the runs do not concern."""
-    return in_any(key_ranges(runs, SNAPSHOT))
+    return key_ranges(runs, SNAPSHOT).condition
 
 
 def may_be_active() -> Column:

@@ -11,6 +11,7 @@ Jobs take a zone as a frame of *files*: ``path``, ``written_at`` and ``body``, p
 """
 
 from collections.abc import Callable
+from contextlib import AbstractContextManager, ExitStack
 from datetime import UTC, datetime
 from functools import partial
 
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from forgelens.functions import page_paths
+from forgelens.operators.concurrency import side_by_side
 from forgelens.operators.joins import join_skewed
 from forgelens.session import parallelism
 from forgelens.sources import filesystem, page_io, tables
@@ -79,7 +81,11 @@ class RawZone:
 
     def files(self, folders: DataFrame | None = None) -> DataFrame:
         """The files with their bodies."""
-        contents = self._each(self._spread(self._list(folders)), page_io.read_bodies, page_io.CONTENT)
+        return self.read(self._list(folders))
+
+    def read(self, entries: DataFrame) -> DataFrame:
+        """The files at each ``path``, which must exist, without listing anything."""
+        contents = self._each(self._spread(entries), page_io.read_bodies, page_io.CONTENT)
         return with_path_keys(contents.select("path", "written_at", F.col("body").cast("string")))
 
     def stream(self, max_bytes_per_batch: int = tables.MAX_BYTES_PER_BATCH) -> DataFrame:
@@ -103,11 +109,8 @@ class RawZone:
         All pages are computed before any is written. Then first pages go first, because validation
         takes a page that is older than the page 1 beside it for a leftover.
         """
-        pages = pages.withColumn("wave", F.when(page_paths.is_first_page(F.col("path")), 1).otherwise(2))
-        with staged(pages, self.spark, partition_by=["wave"]) as computed:
-            for wave in (1, 2):
-                self._run(computed.where(F.col("wave") == wave).select("path", "body"), page_io.write_bodies)
-            return materialize(computed.drop("body", "wave"), "written")
+        with self._in_waves(pages) as computed:
+            return self._write_waves(computed)
 
     def replace(self, folders: DataFrame, pages: DataFrame) -> DataFrame:
         """:meth:`write` ``pages``, and make them the only pages in ``folders``.
@@ -115,17 +118,25 @@ class RawZone:
         A shorter run leaves pages of the run before it. Once the new pages are written, those go to a dated folder
         of the archive, and so does a folder that holds nothing else. Files that are no pages stay where they are.
         """
-        may_have_leftovers = filesystem.exists(self.spark, self.root)
-        written = self.write(pages)
-        if may_have_leftovers:
-            current = written.select("path", F.lit(True).alias("is_current"))
-            is_leftover = F.isnotnull("extract_date") & F.isnull("is_current")
-            found = self.listing(folders).join(current, "path", "left").select("path", is_leftover.alias("is_leftover"))
-            with staged(found, self.spark) as files:
+        with ExitStack() as tables:
+            steps = [self._in_waves(pages), staged(self.listing(folders), self.spark)]
+            computed, earlier = side_by_side(self.spark, tables.enter_context, steps)
+            written = self._write_waves(computed)
+            if not earlier.isEmpty():
                 archive = f"{self.archive}/{datetime.now(UTC):%Y%m%dT%H%M%S.%fZ}"
-                self._run(self._spread(_leftover_entries(files)), partial(page_io.archive_entries, archive=archive))
+                leftovers = self._spread(_leftover_entries(earlier, written))
+                self._run(leftovers, partial(page_io.archive_entries, archive=archive))
         return written
 
+    def _in_waves(self, pages: DataFrame) -> AbstractContextManager[DataFrame]:
+        wave = F.when(page_paths.is_first_page(F.col("path")), 1).otherwise(2)
+        return staged(pages.withColumn("wave", wave), self.spark, partition_by=["wave"])
+
+    def _write_waves(self, pages: DataFrame) -> DataFrame:
+        for wave in (1, 2):
+            self._run(pages.where(F.col("wave") == wave).select("path", "body"), page_io.write_bodies)
+        return materialize(pages.drop("body", "wave"), "written")
+
     def _run(self, entries: DataFrame, task: Callable) -> None:
         self._each(entries, task, page_io.RECEIPT).write.format("noop").mode("append").save()
 
@@ -148,9 +159,13 @@ class RawZone:
         return entries.mapInArrow(partial(task, self.root), from_arrow_schema(result))
 
 
-def _leftover_entries(files: DataFrame) -> DataFrame:
+def _leftover_entries(earlier: DataFrame, written: DataFrame) -> DataFrame:
     """The ``path`` of each repository folder that holds only leftovers, and of each other leftover."""
-    files = files.withColumn("folder", F.substring_index("path", "/", page_paths.REPO_FOLDER_DEPTH))
+    files = earlier.join(written.select("path", F.lit(True).alias("is_current")), "path", "full").select(
+        "path",
+        F.substring_index("path", "/", page_paths.REPO_FOLDER_DEPTH).alias("folder"),
+        (F.isnotnull("extract_date") & F.isnull("is_current")).alias("is_leftover"),
+    )
     folders = files.groupBy("folder").agg(F.bool_and("is_leftover").alias("is_abandoned"))
     leftovers = join_skewed(files.where("is_leftover"), folders, ["folder"])
     entry = F.when(F.col("is_abandoned"), F.col("folder")).otherwise(F.col("path"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from forgelens.operators.joins import join_skewed
-from forgelens.operators.pruning import bucket_of, in_any, key_ranges
+from forgelens.operators.pruning import bucket_of, key_ranges
 from forgelens.sources import filesystem
 
 # With this many loads to read, a table is compacted before the next.
@@ -58,8 +58,9 @@ class StoredTable:
         on, loads = list(on or self.keys), self._live_loads(before)
         if not loads:
             return self._empty()
-        ranges = key_ranges(wanted, on)
-        pushed = in_any(ranges) & F.col("_bucket").isin(*ranges) if self._bucketed else in_any(ranges)
+        buckets, pushed = key_ranges(wanted, on)
+        if self._bucketed:
+            pushed &= F.col("_bucket").isin(buckets)
         return join_skewed(self._rows_of(loads, pushed), wanted.select(on).distinct(), on, "left_semi")
 
     def replace(
