@@ -1,6 +1,7 @@
 """The whole analysis as one job: page files in, published Silver and Gold tables and checks out."""
 
 import logging
+import operator
 from collections.abc import Callable
 from functools import partial
 
@@ -72,13 +73,20 @@ def publish_layers(parsed: DataFrame, store: Publisher, repo_limit: int = REPO_L
         contributors=lambda: silver.clean_contributors(raw[CONTRIBUTORS], tables["repositories"]),
     )
     reports = gold.reports(**tables)
-    del reports["popularity_vs_activity"]
-    add(**reports, checks=lambda: checks.final_checks(raw[COMMITS], tables["commits"], tables["contributors"]))
-    parts = gold.split_behavior(tables["contributor_behavior"])
-    add(
-        popularity_vs_activity=lambda: gold.popularity_vs_activity(tables["repositories"], tables["repo_activity"]),
-        **{name: partial(parts.get, name) for name in parts},
-    )
+    count_commits, rank_authors = reports.pop("repo_activity"), reports.pop("contributor_behavior")
+
+    def set_stars_beside_activity() -> DataFrame:
+        add(repo_activity=count_commits)
+        return gold.popularity_vs_activity(tables["repositories"], tables["repo_activity"])
+
+    def add_author_reports() -> None:
+        behavior = rank_authors()
+        parts = {"contributor_behavior": behavior, **gold.split_behavior(behavior)}
+        add(**{name: partial(parts.get, name) for name in parts})
+
+    reports["popularity_vs_activity"] = set_stars_beside_activity
+    reports["checks"] = lambda: checks.final_checks(raw[COMMITS], tables["commits"], tables["contributors"])
+    side_by_side(parsed.sparkSession, operator.call, [add_author_reports, partial(add, **reports)])
     return tables
 
 
