@@ -2,7 +2,7 @@
 
 Texts are equal if they are identical once every run of white space is one space. The index is a table of shards,
 each a minimal perfect hash whose slots hold a whole SHA-256 digest and the id of the document that stays. It takes
-just over 40 bytes for each distinct text, and can be written as Parquet and used by any later run.
+just over 40 bytes for each distinct text, and can be written as Parquet, for any later run to use and extend.
 """
 
 import math
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgelens.llm import perfect_hash
-from forgelens.llm.arrays import utf8_bytes
+from forgelens.llm.arrays import Batches, binary_array, utf8_bytes
 from forgelens.llm.corpus import identified_texts, read_documents, store
 from forgelens.operators.joins import join_skewed
 from forgelens.session import parallelism
@@ -53,6 +53,17 @@ def build_index(digests: DataFrame, digests_per_shard: int = DIGESTS_PER_SHARD)
     return store(shards.applyInArrow(build_shard, _INDEX), "digest-index")
 
 
+def extend_index(index: DataFrame, digests: DataFrame, digests_per_shard: int = DIGESTS_PER_SHARD) -> DataFrame:
+    """A new index that also has the texts of further digested documents. Earlier winners stay, whatever their ids.
+
+    A perfect hash takes no new keys, so the shards are built again from their slots. No earlier text is read.
+    """
+    known = index.select("digests", "winners").mapInArrow(_list_slots, "digest binary, winner long")
+    claims = known.unionByName(digests.select("digest", "doc_id"), allowMissingColumns=True)
+    winners = claims.groupBy("digest").agg(F.coalesce(F.min("winner"), F.min("doc_id")).alias("doc_id"))
+    return build_index(store(winners, "winners"), digests_per_shard)
+
+
 def mark_copies(digests: DataFrame, index: DataFrame, lookups_per_task: int = DIGESTS_PER_SHARD) -> DataFrame:
     """Each digested document with the ``keep_id`` that stays for its text, and whether that is itself (``kept``).
 
@@ -105,6 +116,13 @@ def _as_words(digests: pa.ChunkedArray) -> np.ndarray:
     return utf8_bytes(digests.combine_chunks())[0].view("<u8").reshape(-1, 4)
 
 
+def _list_slots(batches: Batches) -> Batches:
+    for batch in batches:
+        winners = utf8_bytes(batch["winners"])[0].view("<i8")
+        digests = binary_array(utf8_bytes(batch["digests"])[0], 32 * np.arange(len(winners) + 1))
+        yield pa.record_batch({"digest": digests, "winner": winners})
+
+
 def _look_up(lookups: pa.Table, shards: pa.Table) -> pa.Table:
     """Add each digest's ``winner``. A stranger also hashes to some slot, so all 32 bytes there are compared."""
     keys = _as_words(lookups["digest"])

@@ -53,8 +53,21 @@ def test_a_stored_index_wins_over_new_documents_and_strangers_group_apart(spark,
     )
 
     found = exact_dedup.mark_copies(arriving, spark.read.parquet(str(tmp_path / "index")), lookups_per_task=10)
-    assert rows_of(found, "doc_id", "keep_id", "in_history") == [
-        (number, 1_150 + number // 2, True) if number < 300 else (
-            number, number // 2 * 2, False
-        ) for number in range(600)
+    members = [(number, 1_150 + number // 2, True) for number in range(300)]
+    strangers = [(number, number // 2 * 2, False) for number in range(300, 600)]
+    assert rows_of(found, "doc_id", "keep_id", "in_history") == members + strangers
+
+
+def test_an_extended_index_keeps_its_winners_and_gains_the_strangers(spark):
+    index = exact_dedup.build_index(exact_dedup.digest_documents(corpus(spark, [])))
+    for delivery in ({50: "a", 51: "b"}, {1: "a", 2: "c", 3: "c"}):
+        index = exact_dedup.extend_index(index, exact_dedup.digest_documents(corpus(spark, delivery)))
+
+    found = exact_dedup.find_copies(corpus(spark, {-4: "a", -3: "b", -2: "c", -1: "d", 2: "c"}), index)
+    assert rows_of(found, "doc_id", "keep_id", "kept", "in_history") == [
+        (-4, 50, False, True),
+        (-3, 51, False, True),
+        (-2, 2, False, True),
+        (-1, -1, True, False),
+        (2, 2, True, True),
     ]
