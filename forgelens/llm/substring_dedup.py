@@ -8,13 +8,14 @@
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby, pairwise
 from typing import NamedTuple
 from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgelens.llm.arrays import (
@@ -26,6 +27,7 @@ from forgelens.llm.arrays import (
     mix,
     owners,
     ranges,
+    run_starts,
     small_batches,
     utf8_bytes,
 )
@@ -47,17 +49,30 @@ _SAMPLED_PER_CROWDED_ANCHOR = 100
 class Sharding(NamedTuple):
     """How the work is divided. None of this changes the result.
 
-    A shard gets the fragments of about ``text_bytes`` of the corpus. One shuffle sends to at most ``fan_out`` shards,
-    so that parcels stay large enough to compress; a larger corpus takes more shuffles. The suffix sorter keeps
-    ``memory_bytes`` in memory and the rest in ``spill_dir``, a mounted folder. That defaults to the shared working
-    folder if it is a mounted one; without any, the sorter stays in memory.
+    A shard gets the fragments of about ``text_bytes`` of the corpus. One shuffle sends to at most ``fan_out`` ranges
+    of shards, since smaller parcels are slow to pack and compress badly. In a larger corpus each task takes up to
+    ``shards_per_task`` and sorts them apart by itself, and beyond that a further shuffle narrows the ranges. By
+    default one shuffle serves 128 GiB of text, and two serve 64 TiB.
+
+    The suffix sorter keeps ``memory_bytes`` in memory and the rest in ``spill_dir``, a mounted folder. That defaults
+    to the shared working folder if it is a mounted one; without any, the sorter stays in memory.
     """
 
     text_bytes: int = 4 * 2**20
-    fan_out: int = 2**14
+    fan_out: int = 512
+    shards_per_task: int = 64
     memory_bytes: int = 64 * 2**20
     spill_dir: str | None = None
 
+    def reaches(self, shards: int) -> list[int]:
+        """For each shuffle, how many consecutive shards share a parcel. After the last, those share a task."""
+        if self.fan_out < 2:
+            raise ValueError("A shuffle must send to at least two ranges of shards.")
+        reaches = [min(self.shards_per_task, math.ceil(shards / self.fan_out))]
+        while reaches[0] * self.fan_out < shards:
+            reaches.insert(0, reaches[0] * self.fan_out)
+        return reaches
+
 
 def remove_repeats(docs: DataFrame, geometry: Geometry = Geometry(), sharding: Sharding = Sharding()) -> DataFrame:
     """Each ``doc_id`` with its ``n_bytes``, the ``removed`` spans of those, and the bytes that are ``kept``.
@@ -78,24 +93,7 @@ def repeated_spans(texts: DataFrame, geometry: Geometry = Geometry(), sharding:
     """Each ``doc_id`` that repeats something, with the ``spans`` that do. They may overlap."""
     if not 8 <= geometry.anchor <= geometry.window <= 128:
         raise ValueError("A window has at most 128 bytes, and its anchor from 8 bytes to the whole window.")
-    spark = texts.sparkSession
-    corpus_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards = max(parallelism(spark), math.ceil(corpus_bytes / sharding.text_bytes))
-    crowded = spark.sparkContext.broadcast(_crowded_anchors(texts, geometry, sharding))
-    reach = 1
-    while reach * sharding.fan_out < shards:
-        reach *= sharding.fan_out
-
-    def send(batches: Batches, reach: int = reach) -> Batches:
-        for fragments in _sendings(batches, geometry, crowded.value):
-            yield _parcels(fragments._replace(route=(fragments.route % np.uint64(shards)).astype(np.uint32)), reach)
-
-    # A task that is run again must send the same parcels, in whatever order its rows arrive.
-    parcels = texts.sortWithinPartitions("doc_id").mapInArrow(send, _PARCELS_DDL)
-    while reach > 1:
-        reach //= sharding.fan_out
-        parcels = _forward(_delivered(parcels, shards), reach)
-
+    spark, parcels = texts.sparkSession, _sharded_parcels(texts, geometry, sharding)
     with filesystem.temporary_folder(spark, scratch_path(spark, "suffix-queues")) as folder:
         spill_dir = sharding.spill_dir or (folder.removeprefix("file:") if urlparse(folder).scheme == "file" else None)
 
@@ -107,12 +105,37 @@ def repeated_spans(texts: DataFrame, geometry: Geometry = Geometry(), sharding:
                 found += [copies, *_later_windows(arrived, geometry, Workspace(spill_dir, sharding.memory_bytes))]
             return pa.table(joined(found).merged()._asdict())
 
-        spans = _delivered(parcels, shards).applyInArrow(search, "doc_id long, start long, end long")
+        spans = _by_shard(parcels, search, "doc_id long, start long, end long")
         # A document's spans come from all shards, so there is nothing to gather before the shuffle.
         by_document = spans.repartition("doc_id").groupBy("doc_id")
         return store(by_document.agg(F.collect_list(F.struct("start", "end")).alias("spans")), "repeats")
 
 
+def _sharded_parcels(texts: DataFrame, geometry: Geometry, sharding: Sharding) -> DataFrame:
+    """The fragments of all texts in parcels for one shard each, partitioned so that a task has whole shards."""
+    spark = texts.sparkSession
+    corpus_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    shards = max(parallelism(spark), math.ceil(corpus_bytes / sharding.text_bytes))
+    reaches = sharding.reaches(shards)
+    per_task = reaches[-1]
+    crowded = spark.sparkContext.broadcast(_crowded_anchors(texts, geometry, sharding))
+
+    def send(batches: Batches) -> Batches:
+        for fragments in _sendings(batches, geometry, crowded.value):
+            routed = fragments._replace(route=(fragments.route % np.uint64(shards)).astype(np.uint32))
+            yield _parcels(routed, reaches[0])
+
+    def delivered(parcels: DataFrame) -> DataFrame:
+        """Every task gets equally many shards, which hashing would not ensure."""
+        return parcels.repartitionById(math.ceil(shards / per_task), F.expr(f"int(shard div {per_task})"))
+
+    # A task that is run again must send the same parcels, in whatever order its rows arrive.
+    parcels = delivered(texts.sortWithinPartitions("doc_id").mapInArrow(send, _PARCELS_DDL))
+    for reach in reaches[1:]:
+        parcels = delivered(_narrowed(parcels, reach))
+    return _narrowed(parcels, 1) if per_task > 1 else parcels
+
+
 def _crowded_anchors(texts: DataFrame, geometry: Geometry, sharding: Sharding) -> np.ndarray:
     """The routes of the anchors whose distinct fragments would fill half a shard, estimated on a sample.
 
@@ -156,12 +179,22 @@ def _parcels(fragments: Fragments, reach: int) -> pa.RecordBatch:
     return pa.RecordBatch.from_pylist([*rows, parcel(rows[lot % len(rows)]["shard"], copies)], _PARCELS)
 
 
-def _delivered(parcels: DataFrame, shards: int) -> GroupedData:
-    """One task for each shard. Hashing would give some tasks several."""
-    return parcels.repartitionById(shards, "shard").groupBy("shard")
+def _by_shard(parcels: DataFrame, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    """Apply ``work`` to the shards of each task in turn. Spark sorts them, on disk if need be, and shuffles nothing."""
+
+    def stretches(batches: Batches) -> Batches:
+        for batch in batches:
+            edges = [*np.flatnonzero(run_starts(batch["shard"].to_numpy())), len(batch)]
+            yield from (batch[start:end] for start, end in pairwise(edges))
+
+    def run(batches: Batches) -> Batches:
+        for _, shard in groupby(stretches(batches), lambda stretch: stretch["shard"][0].as_py()):
+            yield from work(pa.Table.from_batches(shard)).to_batches()
+
+    return parcels.sortWithinPartitions("shard").mapInArrow(run, schema)
 
 
-def _forward(parcels: GroupedData, reach: int) -> DataFrame:
+def _narrowed(parcels: DataFrame, reach: int) -> DataFrame:
     """Sort what each shard received into parcels for narrower ranges of shards."""
 
     def repack(shard: pa.Table) -> pa.Table:
@@ -169,7 +202,7 @@ def _forward(parcels: GroupedData, reach: int) -> DataFrame:
         onward = pa.Table.from_batches([_parcels(joined(arrived), reach)] if arrived else [], _PARCELS)
         return pa.concat_tables([onward, shard.filter(shard["is_spans"]).cast(_PARCELS)])
 
-    return parcels.applyInArrow(repack, _PARCELS_DDL)
+    return _by_shard(parcels, repack, _PARCELS_DDL)
 
 
 def _opened[Columns: (Fragments, Spans)](shard: pa.Table, kind: type[Columns]) -> list[Columns]:

@@ -31,6 +31,11 @@ def corpus(spark: SparkSession, rows: list[tuple] | dict, partitions: int = 3) -
     return docs.withColumns(dict.fromkeys(CLASHING_COLUMNS, F.lit("clash")))
 
 
+def shuffles(frame: DataFrame) -> int:
+    """How many shuffles lie between a frame and the tables that it reads."""
+    return frame._jdf.queryExecution().executedPlan().toString().count(" Exchange ")
+
+
 def sample_texts(data_dir: str) -> dict[int, str]:
     """The texts of the sample documents, by id."""
     return {row["doc_id"]: row["text"] for row in pq.read_table(Path(data_dir, "documents.parquet")).to_pylist()}

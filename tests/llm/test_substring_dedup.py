@@ -12,7 +12,7 @@ from forgelens.llm import substring_dedup
 from forgelens.llm.fragments import Geometry, cut_fragments, joined
 from forgelens.llm.substring_dedup import Sharding, remove_repeats
 from tests.compare import rows_of
-from tests.llm.samples import corpus, prose, reworded, sample_texts
+from tests.llm.samples import corpus, prose, reworded, sample_texts, shuffles
 
 
 def deduplicated(texts: dict[int, str | None], window: int = 50) -> dict[int, tuple]:
@@ -40,19 +40,17 @@ def test_the_query_removes_what_a_dictionary_of_windows_does(spark, sample_dir):
     "geometry, sharding",
     [
         (Geometry(), Sharding()),
-        (Geometry(), Sharding(text_bytes=20_000, fan_out=3, memory_bytes=0)),
+        (Geometry(), Sharding(text_bytes=20_000, fan_out=3, shards_per_task=1, memory_bytes=0)),
+        (Geometry(), Sharding(text_bytes=7_000, fan_out=3, shards_per_task=4)),
         (Geometry(window=21, anchor=8), Sharding(text_bytes=30_000)),
     ],
-    ids=["usual", "three shuffles, on disk", "short windows"],
+    ids=["usual", "three shuffles, on disk", "two shuffles, shared tasks", "short windows"],
 )
 def test_edges_periodic_texts_and_odd_rows(spark, geometry, sharding):
     random, digits = Random(0), "".join(map(str, range(100, 200)))
-    texts = [
-        digits[:50], digits[:49] + "x", f"é{digits[:50]}é", digits[60:90], digits[90:120], digits[60:120], None, ""
-    ]
-    texts += [
-        prose(1) * 2, reworded(prose(1), 7, 30), "a" * 70_000, "a" * 60, "\x00" * 55, "\x00" * 70, "ab" * 99, "ba" * 40
-    ]
+    texts = [digits[:50], digits[:49] + "x", f"é{digits[:50]}é", digits[60:90], digits[90:120], digits[60:120]]
+    texts += [None, "", prose(1) * 2, reworded(prose(1), 7, 30)]
+    texts += ["a" * 70_000, "a" * 60, "\x00" * 55, "\x00" * 70, "ab" * 99, "ba" * 40]
     texts += [prose(2, 12_000), prose(3, 40) + prose(2, 12_000)[65_000:66_000], "🦀" * 13, "🦁" + "🦀" * 12 + "🦂"]
     texts += ["".join(random.choices(["abcdefghij", "0123456789abc", "é", " "], k=60)) for _ in range(60)]
     rows = list(enumerate(texts, -5))
@@ -78,6 +76,21 @@ def test_a_crowded_anchor_is_spread_without_changing_the_result(spark):
     ]
 
 
+@pytest.mark.parametrize("gibibytes, reaches", [(1, [1]), (30, [15]), (128, [64]), (129, [2**15, 64])])
+def test_tasks_take_more_shards_before_another_shuffle_is_needed(gibibytes, reaches):
+    assert Sharding().reaches(gibibytes * 2**30 // Sharding().text_bytes) == reaches
+
+
+def test_a_task_sorts_its_shards_apart_without_a_shuffle_across_any_batches(spark, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
+    texts = {number: f"{prose(number, 30)} {prose(number // 3 + 100, 20)}" for number in range(60)}
+    docs, sharding = corpus(spark, texts), Sharding(text_bytes=1_000, fan_out=3)
+
+    assert shuffles(substring_dedup._sharded_parcels(docs, Geometry(), sharding)) == 1
+    expected = [(doc_id, *result) for doc_id, result in deduplicated(texts).items()]
+    assert rows_of(remove_repeats(docs, sharding=sharding)) == expected
+
+
 def test_rows_that_share_an_id_never_cut_into_other_texts(spark):
     docs = corpus(spark, [(1, prose(1)), (2, "short"), (2, f"a new start: {prose(1)}"), (3, prose(3))], partitions=1)
     assert rows_of(remove_repeats(docs).where("doc_id > 1"), "doc_id", "kept") == [
