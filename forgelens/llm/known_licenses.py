@@ -37,11 +37,14 @@ LICENSES = (
     License("Apache-2.0", "permissive", _versions("Apache License", "2")),
     _creative_commons("BY", "permissive", "Attribution"),
     _creative_commons("BY-SA", "copyleft", "Attribution-ShareAlike"),
+    License("MPL-1.1", "copyleft", ("Mozilla Public License 1.1",)),
     License("MPL-2.0", "copyleft", _versions("Mozilla Public License", "2")),
+    License("LGPL-2.1", "copyleft", ("LGPLv2.1", "GNU Lesser General Public License version 2.1")),
     License("LGPL-3.0", "copyleft", ("LGPLv3", *_versions("GNU Lesser General Public License", "3"))),
     License("GPL-2.0", "copyleft", ("GPLv2", *_versions("GNU General Public License", "2"))),
     License("GPL-3.0", "copyleft", ("GPLv3", *_versions("GNU General Public License", "3"))),
     License("AGPL-3.0", "copyleft", ("AGPLv3", *_versions("GNU Affero General Public License", "3"))),
+    License("GFDL-1.3", "copyleft", ("GNU Free Documentation License version 1.3",)),
     _creative_commons("BY-NC", "restricted", "Attribution-NonCommercial"),
     _creative_commons("BY-NC-SA", "restricted", "Attribution-NonCommercial-ShareAlike"),
     _creative_commons("BY-ND", "restricted", "Attribution-NoDerivatives"),
@@ -73,6 +76,23 @@ _HEADERS = {
     },
 }
 
+# The SHA-256 of the canonical text of long licences. A second one leaves out the appendix on how to apply them.
+_LONG_TEXT_DIGESTS = {
+    "b721575ca5fb1bf68a95a5bfbee82f7452e409712204268fb6af0fa054b2d22a": "CC0-1.0",
+    "9933ef71419e3300b420750a0db0df3e039a8a615a311b1c6ae6fa93ea8583e3": "Apache-2.0",
+    "e0ff3ddab972fb7fdc1744bf9521f9268c9632e79150fa74c2c43b108f8722b5": "Apache-2.0",
+    "60a58ce0e9144c70b0a522b28d9d39640cf466d0010bcd39bf3c0052c5c0d15e": "MPL-1.1",
+    "4364cccd4652a8fc392b5b6aac62a9f0526ec37544086b4af80a74dc7acb5c22": "MPL-2.0",
+    "e5e2e5cd67ccf54320313a1f389251935ab848290e99caef0d9cb3a996791685": "LGPL-2.1",
+    "f1a17f49391f81a345d7b732a3fd42883522eabdf4d27701a0baf4ff968cda76": "LGPL-2.1",
+    "b71725bbf49d51a998bd1759e9bc8c23683cbb84c58b3279aa1c5919e21bea59": "LGPL-3.0",
+    "d1b6f1ad9f103bb3e13064789167f83386f52867f64064a3c360e4b3fe2d172e": "GPL-2.0",
+    "2a11f3c702bf3c671da9265de1409820da83b9d75424efe64a27cf55b5a23cc2": "GPL-2.0",
+    "b9f4844a90d43a00c24f2bd4fad39059ae8dc75f427cbe7c3a815f85e4f72ebf": "GPL-3.0",
+    "526a01de97784f2b49c167dfefbec19a7f2ee390c39ec90e226afb0de5c369d0": "GPL-3.0",
+    "1c69351d70f093fb02eadb6f1093f8d31d33bca853fac3a726baccb111c2fc47": "GFDL-1.3",
+}
+
 
 def known_licenses(spark: SparkSession) -> DataFrame:
     """One row for each known wording: its ``license``, the ``terms`` of that, and its ``text``."""
@@ -82,6 +102,13 @@ def known_licenses(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(rows))
 
 
+def long_text_digests(spark: SparkSession) -> DataFrame:
+    """The ``digest``, ``license`` and ``terms`` of each long licence text, which is known by its digest alone."""
+    terms = {known.identifier: known.terms for known in LICENSES}
+    rows = [{"digest": digest, "license": name, "terms": terms[name]} for digest, name in _LONG_TEXT_DIGESTS.items()]
+    return spark.createDataFrame(pa.Table.from_pylist(rows))
+
+
 def _wordings(known: License) -> list[str]:
     names = [known.identifier, *known.names]
     names += [f"{name} License" for name in names if "License" not in name]

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgelens.llm.corpus import broadcast_if_small, identified_texts, read_documents, store
-from forgelens.llm.known_licenses import TERMS, known_licenses
+from forgelens.llm.known_licenses import TERMS, known_licenses, long_text_digests
 
 # Beginnings of words that licences spell in two ways, each with the spelling that counts.
 EQUIVALENT_SPELLINGS = {
@@ -58,21 +58,25 @@ def with_canonical_text(rows: DataFrame) -> DataFrame:
 def license_digests(wordings: DataFrame) -> DataFrame:
     """The ``digest``, ``license`` and ``terms`` of each wording. One without letters or digits is left out."""
     canonical = with_canonical_text(wordings.select("license", "terms", "text")).withColumn("text", _unbroken("text"))
-    return canonical.where(F.col("text") != "").select(
-        F.sha2("text", 256).alias("digest"), "license", "terms"
-    ).distinct()
+    digest = F.sha2("text", 256).alias("digest")
+    return canonical.where(F.col("text") != "").select(digest, "license", "terms").distinct()
+
+
+def known_digests(spark: SparkSession) -> DataFrame:
+    """The ``digest``, ``license`` and ``terms`` of every notice and licence text that is built in."""
+    return license_digests(known_licenses(spark)).unionByName(long_text_digests(spark))
 
 
 def scan_licenses(docs: DataFrame, wordings: DataFrame | None = None) -> DataFrame:
     """One row per ``doc_id``, with the sorted ``licenses`` found in it and the strictest of their ``terms``.
 
     ``whole_text_license`` is the licence that the entire text is, and ``canonical_sha256`` the digest of that text.
-    ``wordings`` has the columns of :func:`known_licenses`, which is the default; a wording that several licences
+    ``wordings``, with the columns of :func:`known_licenses`, replace :func:`known_digests`; one that several licences
     share finds them all. Texts of any length are read whole. Without a match, as for a null or empty text, the list is
     empty and the terms are null. A repeated row counts once, a row without an id is left out, other columns are
     ignored, and an empty table gives no rows.
     """
-    known = store(license_digests(known_licenses(docs.sparkSession) if wordings is None else wordings), "licenses")
+    known = store(known_digests(docs.sparkSession) if wordings is None else license_digests(wordings), "licenses")
     known = broadcast_if_small(known, bytes_per_row=256)
 
     text = F.col("text")

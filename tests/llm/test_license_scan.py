@@ -2,20 +2,22 @@
 
 import textwrap
 from importlib import resources
+from pathlib import Path
+
+import pytest
 
 from forgelens import llm
 from forgelens.llm import license_scan
-from forgelens.llm.known_licenses import known_licenses
 from tests.compare import rows_of
 from tests.llm.samples import corpus, prose, sample_texts
 
 MIT, BSD = ((resources.files(llm) / f"license_texts/{name}.txt").read_text() for name in ("MIT", "BSD-3-Clause"))
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
 
 
 def test_whole_texts_match_despite_layout_spelling_and_copyright_lines(spark):
-    body = MIT.split("\n", 3)[3].replace("sublicense", "sub-licence").replace(" and ", " & ").replace(
-        "HOLDERS", "OWNERS"
-    )
+    body = MIT.split("\n", 3)[3].replace("sublicense", "sub-licence")
+    body = body.replace(" and ", " & ").replace("HOLDERS", "OWNERS")
     texts = {
         1: "# © 2031 Ann Example\r\n" + textwrap.indent(textwrap.fill(body.upper(), 31), " # "),
         2: BSD.replace("<year> <copyright holders>", "1999 Bo Example.\nAll rights reserved.").replace("\n1.", "\n *"),
@@ -30,6 +32,22 @@ def test_whole_texts_match_despite_layout_spelling_and_copyright_lines(spark):
     ]
 
 
+@pytest.mark.skipif(not SYSTEM_LICENSES.is_dir(), reason="needs the licence texts that Debian installs")
+def test_long_licenses_match_whole_with_their_appendix_filled_in_or_left_out(spark):
+    names = ["CC0-1.0", "Apache-2.0", "MPL-1.1", "MPL-2.0", "LGPL-2.1", "GFDL-1.3"]
+    files = {name: name for name in names} | {f"{name}.0": name for name in ("LGPL-3", "GPL-2", "GPL-3")}
+    texts = {name: (SYSTEM_LICENSES / file).read_text() for name, file in files.items()}
+    cases = [
+        *texts.items(),
+        *((name, "".join(text.partition("END OF TERMS AND CONDITIONS")[:2])) for name, text in texts.items()),
+        ("Apache-2.0", texts["Apache-2.0"].replace("[yyyy] [name of copyright owner]", "2031 Ann Example")),
+        ("GPL-3.0", texts["GPL-3.0"].replace("https:", "http:").replace("License", "Licence").replace("\n", "\r\n")),
+        (None, texts["Apache-2.0"].replace("irrevocable", "revocable")),
+    ]
+    found = license_scan.scan_licenses(corpus(spark, {number: text for number, (_, text) in enumerate(cases)}))
+    assert rows_of(found, "doc_id", "whole_text_license") == list(enumerate(name for name, _ in cases))
+
+
 def test_notices_and_odd_rows(spark):
     header = (
         '// Licensed under the Apache License, Version 2.0 (the "License");\n// you may not use this file except in '
@@ -64,7 +82,7 @@ def test_given_wordings_match_with_or_without_a_broadcast(spark, monkeypatch):
 
 
 def test_no_two_known_licenses_share_a_digest(spark):
-    assert license_scan.license_digests(known_licenses(spark)).groupBy("digest").count().where("count > 1").isEmpty()
+    assert license_scan.known_digests(spark).groupBy("digest").count().where("count > 1").isEmpty()
 
 
 def test_the_query_finds_exactly_the_notice_lines(spark, sample_dir):
