@@ -80,9 +80,8 @@ def test_chains_crowds_the_threshold_and_odd_rows(spark):
     random.shuffle(texts)
     rows = list(enumerate(texts, -20))
 
-    assert rows_of(
-        near_dedup.find_near_copies(corpus(spark, [*rows, *rows[:9], (None, prose(2))]))
-    ) == classes(dict(rows))
+    found = near_dedup.find_near_copies(corpus(spark, [*rows, *rows[:9], (None, prose(2))]))
+    assert rows_of(found) == classes(dict(rows))
     assert near_dedup.find_near_copies(corpus(spark, [])).isEmpty()
 
 

@@ -22,9 +22,8 @@ def measured(text: str) -> tuple[int, ...]:
     triples = list(zip(words, words[1:], words[2:]))
     counts = Counter(triples)
     repeated = {start + step for start, triple in enumerate(triples) if counts[triple] > 1 for step in range(3)}
-    return len(words), len("".join(words)), len(
-        re.findall("[#*$%&|<>]", text)
-    ), len(lines) - len(set(lines)), len(repeated)
+    symbols = re.findall("[#*$%&|<>]", text)
+    return len(words), len("".join(words)), len(symbols), len(lines) - len(set(lines)), len(repeated)
 
 
 @given(st.lists(st.text("ab é#\n\n  \t\r\x0b\x1c\xa0\x00🦀", max_size=60), min_size=1, max_size=5))
