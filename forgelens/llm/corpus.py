@@ -38,10 +38,27 @@ def identified_texts(docs: DataFrame) -> DataFrame:
     return docs.where(F.isnotnull("doc_id")).select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
 
 
+def one_row_per_id(docs: DataFrame) -> DataFrame:
+    """The rows that have an id, with all their columns. Of several with one id, that with the least text stays.
+
+    Repeats are found among the ids alone, so only their texts are ever grouped.
+    """
+    identified = docs.where(F.isnotnull("doc_id"))
+    repeated = store(identified.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
+    if repeated.isEmpty():
+        return identified
+    least = F.min_by(F.struct("*"), text_or_empty()).alias("row")
+    thinned = _join_ids(identified, repeated, "left_semi").groupBy("doc_id").agg(least).select("row.*")
+    return _join_ids(identified, repeated, "left_anti").union(thinned)
+
+
 def keep_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """Each document that ``verdicts`` marks as ``kept``, once, with all its columns."""
-    kept = store(verdicts.where("kept").select("doc_id"), "kept-ids")
-    return docs.join(kept, docs["doc_id"] == kept["doc_id"], "left_semi").dropDuplicates(["doc_id"])
+    """Each document that ``verdicts`` marks as ``kept``, as :func:`one_row_per_id` gives it.
+
+    The texts meet the ids that go, which are the fewer. While those can be broadcast, no text is shuffled.
+    """
+    dropped = docs.select("doc_id").subtract(verdicts.where("kept").select("doc_id"))
+    return _join_ids(one_row_per_id(docs), store(dropped, "dropped-ids"), "left_anti")
 
 
 def broadcast_if_small(rows: DataFrame, bytes_per_row: int) -> DataFrame:
@@ -68,3 +85,7 @@ def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
+def _join_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    return docs.join(broadcast_if_small(ids, bytes_per_row=16), docs["doc_id"] == ids["doc_id"], how)

@@ -13,8 +13,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forgelens.llm.corpus import read_documents, store, text_or_empty
+from forgelens.llm.corpus import one_row_per_id, read_documents, store, text_or_empty
 from forgelens.llm.streams import line_up
+from forgelens.session import parallelism
 
 Weights = Mapping[str | None, int]
 
@@ -23,6 +24,7 @@ MAX_SOURCE_SHARE = 0.2
 MAX_PERIOD = 200_000
 
 _MAX_NAMED_SOURCES = 1000
+_TEXT_BYTES_PER_TASK = 64 * 2**20
 
 
 def pfair_period(weights: Sequence[int]) -> list[list[int]]:
@@ -121,11 +123,16 @@ def mix_documents(docs: DataFrame, weights: Weights | None = None, block_size: i
     Documents are shuffled by their ids, so there are no ties. A repeated row counts once, a row without an id is left
     out, other columns pass through whatever they are called, and an empty table gives no rows.
     """
+    docs = one_row_per_id(docs)
     sizes = measure_documents(docs)
     weights = capped_weights(sizes, block_size=block_size) if weights is None else weights
     places = store(schedule(sizes, weights, block_size).where("kept").select("doc_id", "slot", "start"), "mixture")
-    rows = docs.select("doc_id", F.struct("*").alias("row"))
-    return rows.join(places, "doc_id").dropDuplicates(["doc_id"]).orderBy("slot", "start").select("row.*")
+    placed = docs.select("doc_id", F.struct("*").alias("row")).join(places, "doc_id")
+    # Slots hold equal amounts of text, so they can be cut into even ranges without a pass that samples the rows.
+    slots = (places.agg(F.max("slot")).first()[0] or 0) + 1
+    tasks = max(parallelism(docs.sparkSession), math.ceil(slots * block_size / _TEXT_BYTES_PER_TASK))
+    in_ranges = placed.repartitionById(tasks, F.expr(f"int(slot * {tasks} div {slots})"))
+    return in_ranges.sortWithinPartitions("slot", "start").select("row.*")
 
 
 def _turns(spark: SparkSession, slots: Sequence[Sequence[int]]) -> DataFrame:
