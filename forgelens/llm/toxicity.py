@@ -1,6 +1,6 @@
 """A toxicity classifier: sparse logistic regression over hashed words, word pairs and skip-grams.
 
-All labelled texts are dealt into shards, each shard fits weights by FTRL-proximal, and those are averaged. The L1
+The labelled texts are dealt into shards, each shard fits weights by FTRL-proximal, and those are averaged. The L1
 penalty leaves so few that the model is broadcast, and scoring shuffles nothing.
 """
 
@@ -15,11 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgelens.llm.arrays import GOLDEN, Batches, bounds, mix, owners, run_starts, small_batches
-from forgelens.llm.corpus import broadcast_if_small, identified_texts, read_documents, read_labels, store, text_or_empty
+from forgelens.llm.corpus import identified_texts, read_documents, read_labels, store, text_or_empty
 from forgelens.llm.ftrl import Ftrl
 from forgelens.llm.words import byte_class, hash_words
 
 TOXIC_FROM = 0.7
+MAX_EXAMPLES = 1_000_000
 SHARD_BYTES = 8 * 2**20
 MAX_WEIGHTS = 2**20
 
@@ -38,6 +39,19 @@ class Model(NamedTuple):
     weights: np.ndarray
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> DataFrame:
+    """The ``text`` and ``label`` of the labelled documents: all, or a repeatable sample of at most ``max_examples``.
+
+    ``labels`` has ``doc_id`` and ``label``. The bound lets them be broadcast, so the corpus is never shuffled to find
+    its examples. A repeated label counts once, and one without an id or other than 0 or 1 is ignored.
+    """
+    valid = labels.where(F.isnotnull("doc_id") & F.col("label").isin(0, 1))
+    valid = valid.select(F.col("doc_id").cast("long"), F.col("label").cast("int")).distinct()
+    lot = F.pmod(F.xxhash64("doc_id"), F.lit(max(valid.count(), 1)))
+    drawn = valid.where(lot < max_examples).orderBy(lot, "doc_id", "label").limit(max_examples)
+    return identified_texts(docs).join(F.broadcast(drawn), "doc_id").select("text", "label")
+
+
 def train(
     examples: DataFrame, learner: Ftrl = Ftrl(), shard_bytes: int = SHARD_BYTES, max_weights: int = MAX_WEIGHTS
 ) -> Model:
@@ -59,9 +73,17 @@ def train(
         return pa.table({"feature": features[chosen], "share": weights[chosen] * len(rows) / count})
 
     shares = labelled.withColumn("shard", shard).groupBy("shard").applyInArrow(fit_shard, "feature long, share double")
-    averaged = shares.groupBy("feature").agg(F.round(F.sum("share"), 9).alias("weight"))
-    largest = averaged.orderBy(F.abs("weight").desc(), "feature").limit(max_weights).toArrow().sort_by("feature")
-    return Model(largest["feature"].to_numpy(), largest["weight"].to_numpy())
+    return _largest_weights(shares.groupBy("feature").agg(F.round(F.sum("share"), 9).alias("weight")), max_weights)
+
+
+def write_model(spark: SparkSession, model: Model, path: str) -> None:
+    """Write a model as a new Parquet table of ``feature`` and ``weight``, so that later jobs need not train."""
+    spark.createDataFrame(pa.table({"feature": model.features, "weight": model.weights})).write.parquet(path)
+
+
+def read_model(spark: SparkSession, path: str, max_weights: int = MAX_WEIGHTS) -> Model:
+    """The model that :func:`write_model` wrote, or its ``max_weights`` largest weights."""
+    return _largest_weights(spark.read.parquet(path), max_weights)
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
@@ -100,6 +122,11 @@ def hashed_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(numbers), (np.concatenate(hashes) >> 64 - _FEATURE_BITS).view(np.int64)
 
 
+def _largest_weights(weights: DataFrame, count: int) -> Model:
+    largest = weights.orderBy(F.abs("weight").desc(), "feature").limit(count).toArrow().sort_by("feature")
+    return Model(largest["feature"].to_numpy(), largest["weight"].to_numpy())
+
+
 def _distinct(texts: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     packed = np.sort(texts << _FEATURE_BITS | features)
     packed = packed[run_starts(packed)]
@@ -124,6 +151,6 @@ def query_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_documents(spark, data_dir)
     is_held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     labels = read_labels(spark, data_dir).where(~is_held_out).select("doc_id", F.col("toxic").alias("label"))
-    scores = score(docs, train(identified_texts(docs).join(broadcast_if_small(labels, bytes_per_row=32), "doc_id")))
+    scores = score(docs, train(labelled_texts(docs, labels)))
     predicted = (F.col("score") >= TOXIC_FROM).cast("int")
     return scores.select("doc_id", is_held_out.alias("held_out"), "score", predicted.alias("predicted"))

@@ -48,6 +48,24 @@ def test_held_out_documents_are_ranked_well_and_their_labels_unused(spark, sampl
     assert rows_of(toxicity.query_toxicity(spark, str(tmp_path))) == rows_of(scored)
 
 
+def test_all_labels_are_used_up_to_the_bound_and_a_repeatable_sample_beyond(spark):
+    docs = corpus(spark, {number: f"text {number}" for number in range(400)})
+    given = [(number, number // 200) for number in range(300)]
+    labels = spark.createDataFrame([*given, *given[:50], (None, 1), (300, None), (301, 7)], "doc_id long, label int")
+
+    everything = rows_of(toxicity.labelled_texts(docs, labels, max_examples=300))
+    assert everything == sorted((f"text {number}", label) for number, label in given)
+    sample, again = (rows_of(toxicity.labelled_texts(docs, labels.repartition(parts), 90)) for parts in (1, 5))
+    assert sample == again and set(sample) < set(everything)
+    assert 70 <= len(sample) <= 90 and 20 <= sum(label for _, label in sample) <= 40
+
+
+def test_a_model_reads_back_as_it_was_written(spark, tmp_path):
+    model = toxicity.Model(np.array([0, 5, 2**39]), np.array([-3.5, 0.25, 9.0]))
+    toxicity.write_model(spark, model, str(tmp_path / "model"))
+    assert np.array_equal(toxicity.read_model(spark, str(tmp_path / "model")), model)
+
+
 def test_odd_rows(spark):
     training = [*examples(range(280)), (None, 0), ("snarf", None), ("snarf", 7)]
     model = toxicity.train(spark.createDataFrame(training, "text string, label int"))
