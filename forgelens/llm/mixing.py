@@ -7,13 +7,16 @@ take one block each. After any number of slots, every source is less than one bl
 import heapq
 import math
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import batched, islice
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forgelens.llm.corpus import one_row_per_id, read_documents, store, text_or_empty
+from forgelens.llm.arrays import Batches, run_starts
+from forgelens.llm.corpus import broadcast_if_small, one_row_per_id, read_documents, store, text_or_empty
 from forgelens.llm.streams import line_up
 from forgelens.session import parallelism
 
@@ -21,28 +24,49 @@ Weights = Mapping[str | None, int]
 
 BLOCK_BYTES = 16_384
 MAX_SOURCE_SHARE = 0.2
-MAX_PERIOD = 200_000
 
 _MAX_NAMED_SOURCES = 1000
 _TEXT_BYTES_PER_TASK = 64 * 2**20
+_TURNS_PER_BATCH = 2**16
 
 
-def pfair_period(weights: Sequence[int]) -> list[list[int]]:
-    """For each stream, its slots among the first ``sum(weights)``. The schedule repeats after those.
+def pfair_turns(weights: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
+    """Each of the first ``sum(weights)`` slots, with the stream, number, release and deadline of its block.
 
     With a share w, block j (from 0) is released at slot ``floor(j / w)`` and due before ``ceil((j + 1) / w)``. Each
-    slot goes to the released block with the earliest deadline, and in a tie to the earlier stream.
+    slot goes to the released block with the earliest deadline, and in a tie to the earlier stream. Streams of equal
+    weight therefore take turns in order, and only the next block among them has to be queued.
     """
-    period = sum(weights)
-    slots: list[list[int]] = [[] for _ in weights]
-    releases = defaultdict(list, {0: [stream for stream, weight in enumerate(weights) if weight]})
-    ready: list[tuple[int, int]] = []
+    period = int(weights.sum())
+    releases: dict[int, list[tuple]] = defaultdict(list)
+    ready: list[tuple] = []
+
+    def blocks_of(streams: np.ndarray) -> Iterator[tuple]:
+        weight = int(weights[streams[0]])
+        for turn in range(weight):
+            for stream in streams.data:
+                yield -(-(turn + 1) * period // weight), stream, turn, turn * period // weight
+
+    def queue_next(blocks: Iterator[tuple], earliest: int) -> None:
+        if block := next(blocks, None):
+            releases[max(earliest, block[-1])].append((*block, blocks))
+
+    by_weight = np.argsort(weights, kind="stable")
+    for streams in np.split(by_weight, np.flatnonzero(run_starts(weights[by_weight])))[1:]:
+        queue_next(blocks_of(streams), 0)
     for slot in range(period):
-        for stream in releases.pop(slot, []):
-            heapq.heappush(ready, (-(-(len(slots[stream]) + 1) * period // weights[stream]), stream))
-        _, stream = heapq.heappop(ready)
+        for released in releases.pop(slot, []):
+            heapq.heappush(ready, released)
+        deadline, stream, turn, release, blocks = heapq.heappop(ready)
+        yield slot, stream, turn, release, deadline
+        queue_next(blocks, slot + 1)
+
+
+def pfair_period(weights: Sequence[int]) -> list[list[int]]:
+    """For each stream, its slots among the first ``sum(weights)``. The schedule repeats after those."""
+    slots: list[list[int]] = [[] for _ in weights]
+    for slot, stream, *_ in pfair_turns(np.array(weights, np.int64)):
         slots[stream].append(slot)
-        releases[max(slot + 1, len(slots[stream]) * period // weights[stream])].append(stream)
     return slots
 
 
@@ -65,9 +89,7 @@ def capped_weights(sizes: DataFrame, max_share: float = MAX_SOURCE_SHARE, block_
     supply = dict(totals.dropna().orderBy(F.desc("size"), "source").limit(_MAX_NAMED_SOURCES).collect())
     corpus_size = sizes.agg(F.sum("size")).first()[0] or 0
     supply[None] = corpus_size - sum(supply.values())
-    blocks = {source: math.ceil(min(size, max_share * corpus_size) / block_size) for source, size in supply.items()}
-    whole = max(sum(blocks.values()), MAX_PERIOD)
-    return {source: count * MAX_PERIOD // whole for source, count in blocks.items()}
+    return {source: math.ceil(min(size, max_share * corpus_size) / block_size) for source, size in supply.items()}
 
 
 def schedule(
@@ -75,43 +97,43 @@ def schedule(
 ) -> DataFrame:
     """The place of each measured document in the mixture, which is ordered by ``slot`` and then ``start``.
 
-    ``weights`` are whole numbers that sum to at most ``MAX_PERIOD``. The key ``None`` stands for a null source and all
-    sources not named; without it they get no slot. The weight of a source without documents is ignored.
+    ``weights`` are whole numbers. The key ``None`` stands for a null source and all sources not named; without it they
+    get no slot. The weight of a source without documents is ignored.
 
     A document belongs to the ``block`` in which its ``start`` in its stream lies. The mixture ends where a source would
     need more than ``epochs`` passes over its documents; documents beyond that are listed too, but not ``kept``. Later
     passes add rows with a higher ``epoch``.
     """
-    if min(weights.values(), default=0) < 0 or sum(weights.values()) > MAX_PERIOD:
-        raise ValueError(f"Weights must not be negative, nor sum to more than {MAX_PERIOD}.")
+    if min(weights.values(), default=0) < 0:
+        raise ValueError("Weights must not be negative.")
     sources = [*sorted(source for source in weights if source is not None), None]
     named = F.array_position(F.lit(sources[:-1]).cast("array<string>"), F.col("source"))
     sizes = sizes.withColumn("stream", F.when(named > 0, named - 1).otherwise(len(sources) - 1))
-    supply = dict(sizes.groupBy("stream").sum("size").collect())
-    lengths = [supply.get(stream, 0) for stream in range(len(sources))]
-
-    shares = [weights.get(source, 0) if length else 0 for source, length in zip(sources, lengths)]
-    period, slots = sum(shares), pfair_period(shares)
-    first_missing = [(own, -(-epochs * length // block_size)) for own, length in zip(slots, lengths) if own]
-    end = min((block // len(own) * period + own[block % len(own)] for own, block in first_missing), default=0)
-
-    weight, length = (
-        F.get(F.lit(values).cast("array<long>"), F.col("stream").cast("int")) for values in (shares, lengths)
-    )
+    shares = F.lit([weights.get(source, 0) for source in sources]).cast("array<long>")
+    streams = sizes.groupBy("stream").agg(F.sum("size").alias("length"))
+    streams = store(streams.withColumn("weight", F.get(shares, F.col("stream").cast("int"))), "streams")
+    sizes = sizes.join(streams, "stream")
+
+    weighted = streams.where("weight > 0")
+    first_missing = weighted.withColumn("block", F.expr(f"({epochs} * length + {block_size - 1}) div {block_size}"))
+    period = weighted.agg(F.sum("weight")).first()[0] or 0
+    turns = broadcast_if_small(store(_turns(first_missing), "turns"), bytes_per_row=128)
+
+    def place(blocks: DataFrame) -> DataFrame:
+        in_period = blocks.withColumn("turn", F.try_mod("block", "weight")).join(turns, ["stream", "turn"], "left")
+        earlier = F.expr(f"block div nullifzero(weight) * {period}")
+        return in_period.withColumns({name: earlier + F.col(name) for name in ("release", "deadline", "slot")})
+
+    end = place(first_missing).agg(F.min("slot")).first()[0] or 0
     blocks = (
         line_up(sizes, "stream", ["doc_id"], F.col("size"), "start", seed)
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))))
-        .withColumns({"start": F.col("start") + F.col("epoch") * length, "weight": F.nullifzero(weight)})
+        .withColumn("start", F.col("start") + F.col("epoch") * F.col("length"))
         .withColumn("block", F.expr(f"start div {block_size}"))
-        .withColumn("turn", F.col("block") % F.col("weight"))
     )
-    slot = F.expr(f"block div weight * {period} + slot_in_period")
-    placed = blocks.join(F.broadcast(_turns(sizes.sparkSession, slots)), ["stream", "turn"], "left").select(
-        *("doc_id", "source", "size", "epoch", "start", "block"),
-        F.expr(f"block * {period} div weight").alias("release"),
-        F.expr(f"((block + 1) * {period} + weight - 1) div weight").alias("deadline"),
-        slot.alias("slot"),
-        F.coalesce(slot < end, F.lit(False)).alias("kept"),
+    placed = place(blocks).select(
+        *("doc_id", "source", "size", "epoch", "start", "block", "release", "deadline", "slot"),
+        F.coalesce(F.col("slot") < end, F.lit(False)).alias("kept"),
     )
     return placed.where(F.col("kept") | (F.col("epoch") == 0))
 
@@ -135,14 +157,24 @@ def mix_documents(docs: DataFrame, weights: Weights | None = None, block_size: i
     return in_ranges.sortWithinPartitions("slot", "start").select("row.*")
 
 
-def _turns(spark: SparkSession, slots: Sequence[Sequence[int]]) -> DataFrame:
-    """One period as a table, which has at most ``MAX_PERIOD`` rows."""
-    columns = {
-        "stream": [stream for stream, own in enumerate(slots) for _ in own],
-        "turn": [turn for own in slots for turn in range(len(own))],
-        "slot_in_period": [slot for own in slots for slot in own],
-    }
-    return spark.createDataFrame(pa.table({name: pa.array(values, pa.int64()) for name, values in columns.items()}))
+def _turns(streams: DataFrame) -> DataFrame:
+    """One period as a table: the turns of each ``stream`` of some ``weight``, as far as its ``block``.
+
+    Every slot depends on those before it, so one task deals them all. It holds a few numbers for each stream, and
+    hands the slots on in batches.
+    """
+
+    def deal(batches: Batches) -> Batches:
+        if not (batches := list(batches)):
+            return
+        ids, weights, lasts = (column.to_numpy() for column in pa.Table.from_batches(batches).sort_by("stream").columns)
+        needed = (turn for turn in pfair_turns(weights) if turn[2] <= lasts[turn[1]])
+        for turns in batched(islice(needed, int(np.minimum(weights, lasts + 1).sum())), _TURNS_PER_BATCH):
+            slot, stream, *block = np.array(turns, np.int64).T
+            yield pa.record_batch([slot, ids[stream], *block], ["slot", "stream", "turn", "release", "deadline"])
+
+    together = streams.select("stream", "weight", "block").repartition(1)
+    return together.mapInArrow(deal, "slot long, stream long, turn long, release long, deadline long")
 
 
 def query_source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,6 +72,23 @@ def test_by_default_only_an_oversized_source_loses_documents(spark):
     assert len(mixed[0]) == 600
 
 
+def test_small_sources_stay_whole_among_very_many_blocks(spark):
+    large = [(number, "x" * 9_999, source) for number, source in enumerate(["hot"] * 20 + list("abcde") * 6)]
+    small = [(number, "", source) for number, source in enumerate(["tiny", None, *["small"] * 9], 100)]
+    sizes = mixing.measure_documents(corpus(spark, [*large, *small]))
+    placed = mixing.schedule(sizes, mixing.capped_weights(sizes, block_size=1), block_size=1)
+
+    kept = rows_of(placed.where("kept"), "source", "release", "slot", "deadline")
+    assert Counter(row[0] for row in kept) == {"hot": 11, **dict.fromkeys("abcde", 6), "tiny": 1, None: 1, "small": 9}
+    assert all(release <= slot < deadline for _, release, slot, deadline in kept)
+
+
+def test_only_the_ratio_of_the_weights_matters(spark):
+    sizes = mixing.measure_documents(equal_documents(spark, a=30, b=10))
+    small, large = (rows_of(mixing.schedule(sizes, {"a": 3 * n, "b": 2 * n}, block_size=10)) for n in (1, 10**12))
+    assert small == large
+
+
 def test_odd_rows(spark):
     rows = [(1, None, None), (2, "", "a"), (2, "", "a"), (None, "no id", "a"), (3, "long " * 500_000, "b")]
     assert rows_of(mixing.mix_documents(corpus(spark, rows)), "doc_id") == [(1,), (2,), (3,)]
