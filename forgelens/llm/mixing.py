@@ -20,12 +20,11 @@ from forgelens.llm.corpus import broadcast_if_small, one_row_per_id, read_docume
 from forgelens.llm.streams import line_up
 from forgelens.session import parallelism
 
-Weights = Mapping[str | None, int]
+Weights = Mapping[str | None, int] | DataFrame
 
 BLOCK_BYTES = 16_384
 MAX_SOURCE_SHARE = 0.2
 
-_MAX_NAMED_SOURCES = 1000
 _TEXT_BYTES_PER_TASK = 64 * 2**20
 _TURNS_PER_BATCH = 2**16
 
@@ -80,16 +79,14 @@ def measure_documents(docs: DataFrame) -> DataFrame:
     return store(sizes.distinct(), "sizes")
 
 
-def capped_weights(sizes: DataFrame, max_share: float = MAX_SOURCE_SHARE, block_size: int = BLOCK_BYTES) -> Weights:
-    """Weights by the sources' own sizes, except that none counts for more than ``max_share`` of the corpus.
+def capped_weights(sizes: DataFrame, max_share: float = MAX_SOURCE_SHARE, block_size: int = BLOCK_BYTES) -> DataFrame:
+    """Every ``source`` with its ``weight``: its size in blocks, counting for at most ``max_share`` of the corpus.
 
-    The thousand largest sources are named, and any others share the weight of ``None``.
+    The documents with a null source are one source, like any other.
     """
-    totals = sizes.groupBy("source").agg(F.sum("size").alias("size"))
-    supply = dict(totals.dropna().orderBy(F.desc("size"), "source").limit(_MAX_NAMED_SOURCES).collect())
     corpus_size = sizes.agg(F.sum("size")).first()[0] or 0
-    supply[None] = corpus_size - sum(supply.values())
-    return {source: math.ceil(min(size, max_share * corpus_size) / block_size) for source, size in supply.items()}
+    counted = F.least(F.sum("size"), F.lit(max_share * corpus_size))
+    return store(sizes.groupBy("source").agg(F.ceil(counted / block_size).alias("weight")), "weights")
 
 
 def schedule(
@@ -97,22 +94,18 @@ def schedule(
 ) -> DataFrame:
     """The place of each measured document in the mixture, which is ordered by ``slot`` and then ``start``.
 
-    ``weights`` are whole numbers. The key ``None`` stands for a null source and all sources not named; without it they
-    get no slot. The weight of a source without documents is ignored.
+    ``weights`` are whole numbers: a mapping, or a table with one ``weight`` for each ``source``. The source ``None``
+    stands for a null source and all sources not named; without it they get no slot. The weight of a source without
+    documents is ignored.
 
     A document belongs to the ``block`` in which its ``start`` in its stream lies. The mixture ends where a source would
     need more than ``epochs`` passes over its documents; documents beyond that are listed too, but not ``kept``. Later
     passes add rows with a higher ``epoch``.
     """
-    if min(weights.values(), default=0) < 0:
-        raise ValueError("Weights must not be negative.")
-    sources = [*sorted(source for source in weights if source is not None), None]
-    named = F.array_position(F.lit(sources[:-1]).cast("array<string>"), F.col("source"))
-    sizes = sizes.withColumn("stream", F.when(named > 0, named - 1).otherwise(len(sources) - 1))
-    shares = F.lit([weights.get(source, 0) for source in sources]).cast("array<long>")
-    streams = sizes.groupBy("stream").agg(F.sum("size").alias("length"))
-    streams = store(streams.withColumn("weight", F.get(shares, F.col("stream").cast("int"))), "streams")
-    sizes = sizes.join(streams, "stream")
+    streams = store(_streams(sizes, weights), "streams")
+    sizes = sizes.join(streams, "source", "left")
+    if unnamed := streams.where(F.isnull("source")).drop("source").first():
+        sizes = sizes.fillna(unnamed.asDict())
 
     weighted = streams.where("weight > 0")
     first_missing = weighted.withColumn("block", F.expr(f"({epochs} * length + {block_size - 1}) div {block_size}"))
@@ -157,6 +150,21 @@ def mix_documents(docs: DataFrame, weights: Weights | None = None, block_size: i
     return in_ranges.sortWithinPartitions("slot", "start").select("row.*")
 
 
+def _streams(sizes: DataFrame, weights: Weights) -> DataFrame:
+    """The ``length`` and ``weight`` of each ``stream``, numbered in order of ``source`` with the null one last."""
+    if isinstance(weights, Mapping):
+        weights = sizes.sparkSession.createDataFrame(list(weights.items()), "source string, weight long")
+    if not weights.where("weight < 0").isEmpty():
+        raise ValueError("Weights must not be negative.")
+    weights = weights.select(F.col("source").alias("name"), F.col("weight").cast("long"))
+    totals = sizes.groupBy("source").agg(F.sum("size").alias("size"))
+    named = totals.join(weights, F.col("source") == F.col("name"), "left")
+    lengths = named.groupBy(F.col("name").alias("source")).agg(F.sum("size").alias("length"))
+    ordered = lengths.join(weights, F.expr("source <=> name"), "left").orderBy(F.asc_nulls_last("source"))
+    stream = F.monotonically_increasing_id().alias("stream")
+    return ordered.select(stream, "source", "length", F.zeroifnull("weight").alias("weight"))
+
+
 def _turns(streams: DataFrame) -> DataFrame:
     """One period as a table: the turns of each ``stream`` of some ``weight``, as far as its ``block``.
 

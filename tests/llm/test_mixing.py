@@ -89,6 +89,20 @@ def test_only_the_ratio_of_the_weights_matters(spark):
     assert small == large
 
 
+def test_thousands_of_small_sources_each_get_their_own_blocks_and_lose_nothing(spark):
+    counts = {f"site{number}": 1 + number % 2 for number in range(5_000)}
+    docs = equal_documents(spark, **counts).union(corpus(spark, [(7_500, "x" * 9, None)]))
+    assert rows_of(mixing.mix_documents(docs, block_size=10), "doc_id") == [(number,) for number in range(7_501)]
+
+    sizes = mixing.measure_documents(docs)
+    placed = mixing.schedule(sizes, mixing.capped_weights(sizes, block_size=10), block_size=10).collect()
+    assert sorted(row.slot for row in placed) == list(range(7_501))
+    assert all(row.release <= row.slot < row.deadline for row in placed)
+    assert {(counts.get(row.source, 1), row.block, row.release, row.deadline) for row in placed} == {
+        (1, 0, 0, 7_501), (2, 0, 0, 3_751), (2, 1, 3_750, 7_501)
+    }
+
+
 def test_odd_rows(spark):
     rows = [(1, None, None), (2, "", "a"), (2, "", "a"), (None, "no id", "a"), (3, "long " * 500_000, "b")]
     assert rows_of(mixing.mix_documents(corpus(spark, rows)), "doc_id") == [(1,), (2,), (3,)]
