@@ -23,8 +23,13 @@ class Ftrl(NamedTuple):
     epochs: int = 20
     dropout: float = 0.3
 
-    def fit(self, examples: Sequence[np.ndarray], labels: Sequence[int], dimensions: int) -> np.ndarray:
-        """The weights. An example lists its distinct features, by numbers below ``dimensions``; the bias, 0, first."""
+    def fit(
+        self, examples: Sequence[np.ndarray], labels: Sequence[int], dimensions: int, logits: np.ndarray | None = None
+    ) -> np.ndarray:
+        """The weights. An example lists its distinct features, by numbers below ``dimensions``; the bias, 0, first.
+
+        Given an earlier model's ``logits`` of the examples, the weights are additions to it that leave its bias alone.
+        """
         pull, squares = np.zeros(dimensions), np.zeros(dimensions)
         chance = np.random.default_rng(0)
         for _ in range(self.epochs):
@@ -35,10 +40,13 @@ class Ftrl(NamedTuple):
                 own_pull, own_squares = pull[features], squares[features]
                 root = np.sqrt(own_squares)
                 weights = self._weights(own_pull, root)
-                gradient = (1 + math.tanh(weights.sum() / 2)) / 2 - labels[number]
+                logit = weights.sum() if logits is None else weights.sum() + logits[number]
+                gradient = (1 + math.tanh(logit / 2)) / 2 - labels[number]
                 own_squares += gradient**2
                 pull[features] = own_pull + gradient - (np.sqrt(own_squares) - root) / self.alpha * weights
                 squares[features] = own_squares
+                if logits is not None:
+                    pull[0] = 0
         return self._weights(pull, np.sqrt(squares))
 
     def _weights(self, pull: np.ndarray, root: np.ndarray) -> np.ndarray:

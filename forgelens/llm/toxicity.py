@@ -1,7 +1,8 @@
 """A toxicity classifier: sparse logistic regression over hashed words, word pairs and skip-grams.
 
-The labelled texts are dealt into shards, each shard fits weights by FTRL-proximal, and those are averaged. The L1
-penalty leaves so few that the model is broadcast, and scoring shuffles nothing.
+The labelled texts are dealt into shards, each shard fits weights by FTRL-proximal, and those are averaged. Features too
+rare for a shard to learn are then found and fitted by their evidence in all examples. The L1 penalty leaves so few
+weights that the model is broadcast, and scoring shuffles nothing.
 """
 
 import math
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgelens.llm.arrays import GOLDEN, Batches, bounds, mix, owners, run_starts, small_batches
-from forgelens.llm.corpus import identified_texts, read_documents, read_labels, store, text_or_empty
+from forgelens.llm.corpus import freeing_shuffles, identified_texts, read_documents, read_labels, store, text_or_empty
 from forgelens.llm.ftrl import Ftrl
 from forgelens.llm.words import byte_class, hash_words
 
@@ -63,7 +64,8 @@ def train(
     labelled = examples.where(F.col("label").isin(0, 1)).select(text_or_empty().alias("text"), "label")
     labelled = store(labelled.distinct(), "examples")
     count, size = labelled.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
-    shard = F.pmod(F.xxhash64("text"), F.lit(max(1, math.ceil((size or 0) / shard_bytes))))
+    shards = max(1, math.ceil((size or 0) / shard_bytes))
+    shard = F.pmod(F.xxhash64("text"), F.lit(shards))
 
     def fit_shard(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([("text", "ascending"), ("label", "ascending")])
@@ -72,8 +74,14 @@ def train(
         chosen = np.flatnonzero(weights)
         return pa.table({"feature": features[chosen], "share": weights[chosen] * len(rows) / count})
 
+    def add_up(shares: DataFrame) -> Model:
+        return _largest_weights(shares.groupBy("feature").agg(F.round(F.sum("share"), 9).alias("weight")), max_weights)
+
     shares = labelled.withColumn("shard", shard).groupBy("shard").applyInArrow(fit_shard, "feature long, share double")
-    return _largest_weights(shares.groupBy("feature").agg(F.round(F.sum("share"), 9).alias("weight")), max_weights)
+    if shards == 1:
+        return add_up(shares)
+    shares = store(shares, "shares")
+    return add_up(shares.union(_fit_missed(labelled, add_up(shares), learner)))
 
 
 def write_model(spark: SparkSession, model: Model, path: str) -> None:
@@ -122,6 +130,66 @@ def hashed_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(numbers), (np.concatenate(hashes) >> 64 - _FEATURE_BITS).view(np.int64)
 
 
+def _fit_missed(examples: DataFrame, model: Model, learner: Ftrl) -> DataFrame:
+    """The ``share`` to add to each ``feature`` that the model's errors, summed over all examples, pull past ``l1``.
+
+    One learner fits them to every example that has any; the others have no bearing on these weights.
+    """
+    broadcast = examples.sparkSession.sparkContext.broadcast
+    shared_model = broadcast(model)
+
+    def pulled_features(rows: DataFrame, among: np.ndarray | None = None) -> np.ndarray:
+        shared_among = None if among is None else broadcast(among)
+
+        def sum_errors(batches: Batches) -> Batches:
+            for batch in small_batches(batches):
+                texts, features, logits = _judge(batch["text"], shared_model.value)
+                errors = batch["label"].cast(pa.float64()).to_numpy() - (1 + np.tanh(logits / 2)) / 2
+                wanted = slice(None) if shared_among is None else _look_up(features, shared_among.value)[0]
+                distinct, numbers = np.unique(features[wanted], return_inverse=True)
+                yield pa.record_batch({"feature": distinct, "error": np.bincount(numbers, errors[texts[wanted]])})
+
+        sums = rows.mapInArrow(sum_errors, "feature long, error double").groupBy("feature")
+        pulled = sums.agg((F.sum("error") * learner.epochs).alias("pull")).where(F.round("pull", 9) > learner.l1)
+        with freeing_shuffles(rows.sparkSession):
+            return np.union1d(pulled.select("feature").toArrow()["feature"].to_numpy(), [_BIAS])
+
+    # Only toxic texts pull upwards, so they name the candidates, and the far more numerous rest is never shuffled.
+    missed = broadcast(pulled_features(examples, among=pulled_features(examples.where(F.col("label") == 1))))
+
+    def number_batches(batches: Batches) -> Batches:
+        for batch in small_batches(batches):
+            texts, features, logits = _judge(batch["text"], shared_model.value)
+            found, numbers = _look_up(features, missed.value)
+            per_text = pa.ListArray.from_arrays(bounds(np.bincount(texts[found])), numbers.astype(np.int32))
+            yield pa.record_batch({"lot": batch["lot"], "label": batch["label"], "logit": logits, "numbers": per_text})
+
+    def fit(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([("lot", "ascending"), ("label", "ascending")])
+        numbered, labels, logits = (rows[name].to_numpy() for name in ("numbers", "label", "logit"))
+        weights = learner.fit(numbered, labels, len(missed.value), logits)
+        chosen = np.flatnonzero(weights)
+        return pa.table({"feature": missed.value[chosen], "share": weights[chosen]})
+
+    drawn = examples.select(F.xxhash64("text").alias("lot"), F.col("label").cast("int"), "text")
+    judged = drawn.mapInArrow(number_batches, "lot long, label int, logit double, numbers array<int>")
+    return judged.where(F.size("numbers") > 1).groupBy().applyInArrow(fit, "feature long, share double")
+
+
+def _judge(texts: pa.Array, model: Model) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs of a text's number and a feature, and the logit of each text."""
+    owner, features = _distinct(*hashed_features(texts))
+    found, numbers = _look_up(features, model.features)
+    return owner, features, np.bincount(owner[found], model.weights[numbers], len(texts)).astype(float)
+
+
+def _look_up(features: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which features are among the sorted ``known``, and the places of those there."""
+    places = np.searchsorted(known, features)
+    found = np.append(known, -1)[places] == features
+    return found, places[found]
+
+
 def _largest_weights(weights: DataFrame, count: int) -> Model:
     largest = weights.orderBy(F.abs("weight").desc(), "feature").limit(count).toArrow().sort_by("feature")
     return Model(largest["feature"].to_numpy(), largest["weight"].to_numpy())

@@ -32,6 +32,15 @@ def test_words_pairs_and_skip_grams_are_learned_by_few_weights_across_shards(spa
     assert np.array_equal(again.features, model.features) and np.allclose(again.weights, model.weights)
 
 
+def test_a_rare_word_is_learned_however_thinly_the_shards_spread_it(spark):
+    rare = [(f"{prose(seed, 30)} blorp", 1) for seed in range(5_000, 5_008)]
+    training = spark.createDataFrame([*examples(range(700)), *rare], "text string, label int")
+    spread = toxicity.train(training, shard_bytes=10_000)
+    scores = rows_of(toxicity.score(corpus(spark, {1: f"{prose(6_000, 30)} blorp", 2: prose(6_000, 30)}), spread))
+
+    assert [score >= toxicity.TOXIC_FROM for _, score in scores] == [True, False]
+
+
 def test_held_out_documents_are_ranked_well_and_their_labels_unused(spark, sample_dir, tmp_path):
     scored = toxicity.query_toxicity(spark, sample_dir)
     labels = read_labels(spark, sample_dir)
