@@ -37,6 +37,21 @@ def near_spellings(key: Column) -> Column:
     return F.array_distinct(F.transform(places, lambda place: F.xxhash64(F.overlay(key, F.lit(""), place, 1))))
 
 
+def thirds(key: Column) -> Column:
+    """Hashes of the two ends and the middle of a key, each with the key's length."""
+    return F.array(*_ends(key, F.length(key)), _middle(key, 0))
+
+
+def near_thirds(key: Column) -> Column:
+    """Hashes that include one of the :func:`thirds` of every key that shares one of its :func:`near_spellings`.
+
+    Such a key is at most one character longer or shorter and has one of the same ends, unless it lost a
+    character at one end and gained one at the other, which moves the middle by one place.
+    """
+    ends = (end for growth in (-1, 0, 1) for end in _ends(key, F.length(key) + growth))
+    return F.array(*ends, _middle(key, -1), _middle(key, 1))
+
+
 def name_similarity(one: Column, other: Column) -> Column:
     """One less the edits between two keys for each character of the longer.
 
@@ -45,3 +60,14 @@ def name_similarity(one: Column, other: Column) -> Column:
     has_same_digits = F.regexp_replace(one, r"\D", "") == F.regexp_replace(other, r"\D", "")
     longer = F.greatest(F.length(one), F.length(other), F.lit(1))
     return F.when(has_same_digits, (longer - F.levenshtein(one, other)) / longer).otherwise(0.0)
+
+
+def _ends(key: Column, length: Column) -> list[Column]:
+    width = F.floor(length / 3).cast("int")
+    return [F.xxhash64(length, F.lit(side), end(key, width)) for side, end in enumerate((F.left, F.right))]
+
+
+def _middle(key: Column, shift: int) -> Column:
+    length = F.length(key)
+    width = F.floor(length / 3).cast("int")
+    return F.xxhash64(length, F.substr(key, width + 1 + shift, length - 2 * width))

@@ -2,15 +2,17 @@
 
 An anonymous entry has only a name. It is compared with the names under which accounts of the same
 organisation sign their commits. Names meet on shared lookup keys, and the accounts behind each key
-are reduced to one row first, so a name that thousands share costs no more than a rare one.
+are reduced to one row first, so a name that thousands share costs no more than a rare one. Typos are
+found beforehand among an organisation's distinct spellings, so a name has few keys whatever its length.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forgelens.functions.names import name_key, name_similarity, name_words, near_spellings
+from forgelens.functions.names import name_key, name_words
 from forgelens.functions.people import is_person
 from forgelens.operators.joins import join_skewed
+from forgelens.operators.typos import typo_pairs
 from forgelens.plans.layers.silver import distinct_contributors
 from forgelens.schemas import REPO, SNAPSHOT_REPO
 from forgelens.sources.scratch import materialize
@@ -42,6 +44,7 @@ def match_anonymous_contributors(
     to one account, ``ambiguous`` if to several, and ``unmatched`` if there is none.
     """
     anonymous = raw_contributors.where("login IS NULL AND name IS NOT NULL").select(*REPO, "name").distinct()
+    anonymous = _with_words(anonymous, "anonymous")
     sightings = materialize(_account_sightings(raw_contributors, raw_commits), "accounts")
     accounts = sightings.groupBy("contributor_id").agg(
         F.max_by("login", F.struct("last_seen", "login")).alias("login"),
@@ -54,6 +57,7 @@ def match_anonymous_contributors(
         .dropna()
         .distinct()
     )
+    aliases = _with_words(aliases, "aliases")
     is_unique = F.col("least_id") == F.col("greatest_id")
     matches = anonymous.join(_strongest_evidence(anonymous, aliases, min_similarity), [*REPO, "name"], "left").select(
         *REPO,
@@ -107,14 +111,20 @@ def _account_sightings(raw_contributors: DataFrame, raw_commits: DataFrame) -> D
 
 def _strongest_evidence(anonymous: DataFrame, aliases: DataFrame, min_similarity: float) -> DataFrame:
     """For each anonymous name with any evidence, its best ``strength`` and the range of accounts behind it."""
+    wanted, known = _spellings(anonymous, shorten=False), _spellings(aliases, shorten=True)
+    allows_typo = F.col("evidence").startswith("similar_")
+    typos = typo_pairs(wanted.where(allows_typo), known.where(allows_typo), ["org"], min_similarity)
+    corrected = join_skewed(wanted.where(allows_typo), typos, ["org", "spelling"]).drop("spelling")
+    lookups = wanted.where(~allows_typo).unionByName(corrected.withColumnRenamed("correction", "spelling"))
+    # An account's exact name is also one of the spellings that a typo can lead to, so it needs no row of its own.
     owners = (
-        _lookup_keys(aliases, shorten=True)
-        .groupBy("key", F.col("spelling").alias("known_spelling"))
+        known.where(~F.col("evidence").startswith("name_"))
+        .groupBy("scope", "spelling")
         .agg(F.min("contributor_id").alias("least_id"), F.max("contributor_id").alias("greatest_id"))
     )
+    # A name is looked up once per repository, so no key is hot and the owners can stay where they were reduced.
     return (
-        join_skewed(_lookup_keys(anonymous, shorten=False), owners, ["key"])
-        .where(name_similarity(F.col("spelling"), F.col("known_spelling")) >= min_similarity)
+        lookups.join(owners, ["scope", "spelling"])
         .groupBy("name", *REPO)
         .agg(
             F.min("strength").alias("strength"),
@@ -124,10 +134,16 @@ def _strongest_evidence(anonymous: DataFrame, aliases: DataFrame, min_similarity
     )
 
 
-def _lookup_keys(named: DataFrame, shorten: bool) -> DataFrame:
-    """One row per name and hashed ``key`` of a ``spelling`` of it; ``strength`` is a place in :data:`EVIDENCE`.
+def _with_words(named: DataFrame, label: str) -> DataFrame:
+    """Split each name into its ``words``, once for all the steps that read them."""
+    return materialize(named.withColumn("words", name_words(F.col("name"))), label)
 
-    With ``shorten``, a full name also gets the keys of its short forms; otherwise only a name that is one does.
+
+def _spellings(named: DataFrame, shorten: bool) -> DataFrame:
+    """One row per name, kind of ``evidence`` and ``spelling``; ``strength`` is a place in :data:`EVIDENCE`.
+
+    Equal spellings meet if they have one ``scope``, a hash of the form of the name and of where it counts.
+    With ``shorten``, a full name also gets its short forms; otherwise only a name that is one does.
     """
     full_name, is_full = F.col("full_name"), F.array_size("words") > 1
     given_name, family_name = F.get("words", 0), F.try_element_at("words", F.lit(-1))
@@ -141,15 +157,14 @@ def _lookup_keys(named: DataFrame, shorten: bool) -> DataFrame:
         "initial_in_repo": F.when(is_full & ((F.length(given_name) == 1) | shorten), F.array(with_initial)),
         "given_name_in_repo": F.when(~is_full | shorten, F.array(given_name)),
     }
-    evidence, spelling = F.get(F.lit(EVIDENCE), "strength"), F.col("spelling")
-    repo_scope, allows_typo = F.when(evidence.endswith("_repo"), F.col("repo_name")), evidence.startswith("similar")
-    variants = F.when(allows_typo, near_spellings(spelling)).otherwise(F.array(F.xxhash64(spelling)))
+    evidence = F.col("evidence")
+    repo_scope, form = F.when(evidence.endswith("_repo"), F.col("repo_name")), F.replace(evidence, F.lit("similar_"))
     return (
-        named.withColumn("words", name_words(F.col("name")))
-        .withColumn("full_name", name_key(F.col("words")))
+        named.withColumn("full_name", name_key(F.col("words")))
         .select("*", F.posexplode(F.array(*(spellings[kind] for kind in EVIDENCE))).alias("strength", "spellings"))
+        .withColumn("evidence", F.get(F.lit(EVIDENCE), "strength"))
         .withColumn("spelling", F.explode("spellings"))
-        .where(~spelling.isin(PLACEHOLDER_NAMES))
-        .withColumn("variant", F.explode(variants))
-        .select(*named.columns, "strength", spelling, F.xxhash64("org", repo_scope, "strength", "variant").alias("key"))
+        .where(~F.col("spelling").isin(PLACEHOLDER_NAMES))
+        .withColumn("scope", F.xxhash64("org", repo_scope, form))
+        .drop("words", "full_name", "spellings")
     )

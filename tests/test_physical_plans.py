@@ -10,8 +10,9 @@ from forgelens.operators.joins import join_skewed
 from forgelens.operators.ranking import number_rows
 from forgelens.plans.extraction.pages import snapshot_pages
 from forgelens.plans.extraction.runs import single_run
+from forgelens.plans.people.anonymous import match_anonymous_contributors
 from forgelens.sources.tables import read_records
-from tests.records import DAY, ORG
+from tests.records import DAY, ORG, commit, contributor, frame, sha_of
 
 QUERIES = all_queries()
 
@@ -27,6 +28,19 @@ def plan_of(capsys, configure):
     return explain
 
 
+@pytest.fixture
+def shuffled_rows(capsys, configure):
+    """A function that computes rows, as if no table were small enough to broadcast, and counts what is shuffled."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+    def count(rows) -> float:
+        rows.collect()
+        rows.explain("formatted")
+        return sum(map(float, re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", capsys.readouterr().out)))
+
+    return count
+
+
 @pytest.mark.parametrize(
     "name, unread",
     [
@@ -98,3 +112,13 @@ def test_one_huge_group_of_ties_is_numbered_by_many_tasks(spark, configure):
     rows = spark.range(80_000).withColumns({"key": F.lit("hot"), "score": F.lit(1)})
     slices = number_rows(rows, ["key"], ["score", "id"], "place").inputFiles()
     assert max(spark.read.parquet(part).count() for part in slices) < 20_000
+
+
+def test_names_that_resemble_no_anonymous_one_are_not_shuffled_once_per_letter(spark, shuffled_rows):
+    names = ["Kim Jones", *(f"{sha_of(number)} {sha_of(-number)}" for number in range(1, 300))]
+    commits = [commit(str(number), f"user{number}", account=number, name=name) for number, name in enumerate(names)]
+    matches = match_anonymous_contributors(
+        frame(spark, "raw_contributors", [contributor(1, name="Kim Joness")]), frame(spark, "raw_commits", commits)
+    )
+    assert len(names) < shuffled_rows(matches) < 25 * len(names)
+    assert [match.contributor_id for match in matches.collect()] == [0]
