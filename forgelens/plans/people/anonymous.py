@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from forgelens.functions.names import name_key, name_words
 from forgelens.functions.people import is_person
-from forgelens.operators.joins import join_skewed
+from forgelens.operators.joins import join_skewed, stack
 from forgelens.operators.typos import typo_pairs
 from forgelens.plans.layers.silver import distinct_contributors
 from forgelens.schemas import REPO, SNAPSHOT_REPO
@@ -76,8 +76,11 @@ def people_counts(contributors: DataFrame, matches: DataFrame) -> DataFrame:
     that ``matches`` gives to it. Every other entry stays a person of its own.
     """
     owners = matches.select(*REPO, "anonymous_name", F.col("contributor_id").alias("matched_id"))
-    entries = contributors.withColumn("anonymous_name", F.when(F.col("is_anonymous"), F.col("contributor_name")))
-    entries = join_skewed(entries, owners, [*REPO, "anonymous_name"], "left")
+    # Only anonymous entries can have an owner, so the others are not shuffled to look for one.
+    is_anonymous = F.col("is_anonymous").eqNullSafe(True)
+    anonymous = contributors.where(is_anonymous).withColumn("anonymous_name", F.col("contributor_name"))
+    owned = join_skewed(anonymous, owners, [*REPO, "anonymous_name"], "left")
+    entries = stack([owned, contributors.where(~is_anonymous)])
     account = F.coalesce("contributor_id", "matched_id")
     return entries.groupBy(SNAPSHOT_REPO).agg(
         F.count("*").alias("contributor_count_snapshot"),

@@ -10,7 +10,8 @@ from forgelens.operators.joins import join_skewed
 from forgelens.operators.ranking import number_rows
 from forgelens.plans.extraction.pages import snapshot_pages
 from forgelens.plans.extraction.runs import single_run
-from forgelens.plans.people.anonymous import match_anonymous_contributors
+from forgelens.plans.layers.silver import project_contributors
+from forgelens.plans.people.anonymous import match_anonymous_contributors, people_counts
 from forgelens.sources.tables import read_records
 from tests.records import DAY, ORG, commit, contributor, frame, sha_of
 
@@ -122,3 +123,14 @@ def test_names_that_resemble_no_anonymous_one_are_not_shuffled_once_per_letter(s
     )
     assert len(names) < shuffled_rows(matches) < 25 * len(names)
     assert [match.contributor_id for match in matches.collect()] == [0]
+
+
+def test_counting_people_shuffles_an_entry_with_a_login_once(spark, shuffled_rows):
+    accounts = [contributor(number, f"user{number}", id=number) for number in range(1, 501)]
+    entries = project_contributors(frame(spark, "raw_contributors", [*accounts, contributor(0, name="Kim Jones")]))
+    matches = spark.createDataFrame(
+        [(ORG, "core", "Kim Jones", 1)], "org string, repo_name string, anonymous_name string, contributor_id long"
+    )
+    counts = people_counts(entries, matches)
+    assert len(accounts) <= shuffled_rows(counts) < 1.1 * len(accounts)
+    assert [(row.matched_entries, row.people_count) for row in counts.collect()] == [(1, len(accounts))]
