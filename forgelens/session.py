@@ -1,5 +1,8 @@
 """The Spark session of the command line. Every job also runs on a session that the caller brings."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -28,3 +31,17 @@ def parallelism(spark: SparkSession) -> int:
     """The number of tasks for work that adaptive execution cannot size by its input."""
     cores = spark.sparkContext.defaultParallelism
     return cores if is_local(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+@contextmanager
+def temporary_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Give a SQL setting another value for the jobs that run within the block."""
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)

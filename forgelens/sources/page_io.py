@@ -71,21 +71,23 @@ def write_bodies(root: str, batches: Batches) -> Batches:
     """Write each ``body`` to its ``path``, and return the paths.
 
     A file appears under its name only once it is whole, so a lost or repeated task does no harm.
+    Its bytes go straight from the batch to the file, since Python's text can take four times the room.
     """
     filesystem, base = open_root(root)
 
-    def write(path: str, body: str) -> dict:
+    def write(path: str, body: pa.Buffer) -> dict:
         if posixpath.isabs(path) or ".." in path.split("/"):
             raise ValueError(f"{path!r} leads out of the raw zone")
         target = posixpath.join(base, path)
         draft = f"{target}.{uuid4().hex}.tmp"
         filesystem.create_dir(posixpath.dirname(target))
         with filesystem.open_output_stream(draft, compression=None) as stream:
-            stream.write(body.encode())
+            stream.write(body)
         filesystem.move(draft, target)
         return {"path": path}
 
-    return _batches((write(**file) for file in _rows(batches)), RECEIPT, _ENTRIES_PER_BATCH)
+    files = (file for batch in batches for file in zip(batch["path"], batch["body"], strict=True))
+    return _batches((write(path.as_py(), body.as_buffer()) for path, body in files), RECEIPT, _ENTRIES_PER_BATCH)
 
 
 def archive_entries(root: str, batches: Batches, archive: str) -> Batches:

@@ -24,7 +24,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from forgelens.functions import page_paths
 from forgelens.operators.concurrency import side_by_side
 from forgelens.operators.joins import join_skewed
-from forgelens.session import parallelism
+from forgelens.session import parallelism, temporary_setting
 from forgelens.sources import filesystem, page_io, tables
 from forgelens.sources.scratch import materialize, staged
 
@@ -34,6 +34,9 @@ cloudpickle.register_pickle_by_value(page_io)
 # A task opens this many subfolders itself.
 _NARROW_FOLDER = 4
 
+# A writing task gets its pages in batches of about this size. Spark's default would hand it thousands at once.
+_BYTES_PER_WRITE_BATCH = "2m"
+
 
 def with_path_keys(files: DataFrame) -> DataFrame:
     """Add the keys in each file's path."""
@@ -133,8 +136,9 @@ class RawZone:
         return staged(pages.withColumn("wave", wave), self.spark, partition_by=["wave"])
 
     def _write_waves(self, pages: DataFrame) -> DataFrame:
-        for wave in (1, 2):
-            self._run(pages.where(F.col("wave") == wave).select("path", "body"), page_io.write_bodies)
+        with temporary_setting(self.spark, "spark.sql.execution.arrow.maxBytesPerBatch", _BYTES_PER_WRITE_BATCH):
+            for wave in (1, 2):
+                self._run(pages.where(F.col("wave") == wave).select("path", "body"), page_io.write_bodies)
         return materialize(pages.drop("body", "wave"), "written")
 
     def _run(self, entries: DataFrame, task: Callable) -> None:
